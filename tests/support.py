@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,7 +27,10 @@ SPLIT_SMALL_SKEW = {
 
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    folder = Path(os.environ["TEST_DATA_DIR"]) / name
+    if name == "odd" and not folder.exists():
+        pytest.skip("TEST_DATA_DIR has no folder of odd tables")
+    return str(folder)
 
 
 def arrow_table(columns: str, rows: list) -> pa.Table:
