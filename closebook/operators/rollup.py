@@ -2,47 +2,50 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, product
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.logic import all_of, first_case
-from closebook.functions.text import recode
+from closebook.functions.logic import any_of
+from closebook.operators.reshape import fan_out
 
 TOTAL_LEVEL = "TOTAL"
 
 
 @dataclass(frozen=True)
 class Hierarchy:
-    """A dimension with named levels. A level groups by some columns; the first gives its label."""
+    """A dimension with named levels.
+
+    A level's first column gives its label. Any further ones, such as the team within a market, split
+    it finer; they stay in the result and are null at other levels.
+    """
 
     name: str
     total_label: str
     levels: Mapping[str, Sequence[str]]
 
-    @property
-    def columns(self) -> list[str]:
-        """Every column that some level groups by."""
-        return list(dict.fromkeys(chain(*self.levels.values())))
-
     @property
     def level_column(self) -> str:
         """The output column that names a row's level."""
         return f"{self.name}_level"
 
 
-def _level(hierarchy: Hierarchy) -> Column:
-    level = first_case(
-        (all_of(F.grouping(name) == int(name not in grouped) for name in hierarchy.columns), level)
-        for level, grouped in hierarchy.levels.items()
-    )
-    return level.otherwise(TOTAL_LEVEL).alias(hierarchy.level_column)
+def _at_every_level(rows: DataFrame, hierarchy: Hierarchy) -> DataFrame:
+    details = dict.fromkeys(name for _, *finer in hierarchy.levels.values() for name in finer)
 
+    def place(level: str, label: Column, finer: Sequence[str]) -> Column:
+        return F.struct(
+            F.lit(level).alias(hierarchy.level_column),
+            label.alias(hierarchy.name),
+            *[F.col(name) if name in finer else F.lit(None).alias(name) for name in details],
+        )
 
-def _label(hierarchy: Hierarchy) -> Column:
-    labels = {level: F.col(columns[0]) for level, columns in hierarchy.levels.items()}
-    return recode(F.col(hierarchy.level_column), labels, F.lit(hierarchy.total_label))
+    places = [
+        place(TOTAL_LEVEL, F.lit(hierarchy.total_label), []),
+        *[place(level, F.col(label), finer) for level, (label, *finer) in hierarchy.levels.items()],
+    ]
+    return fan_out(rows, places).drop(*[label for label, *_ in hierarchy.levels.values()])
 
 
 def hierarchy_totals(
@@ -54,17 +57,17 @@ def hierarchy_totals(
     """Sum ``measures`` per key for every combination of levels except the total of everything.
 
     Each hierarchy gives a label and a level column, so a null in the data is never taken for a
-    total. Grouping sets repeat their input once per combination, so they get the sums per leaf
-    rather than the rows.
+    total. Only the sums per leaf are repeated for each level, not the rows. These are SQL's grouping
+    sets, but Spark's own operator for them generates code too long to compile at twenty sets.
     """
-    columns = [*keys, *chain.from_iterable(hierarchy.columns for hierarchy in hierarchies)]
-    sums = [F.sum(measure).alias(measure) for measure in measures]
-    combinations = product(*[[(), *hierarchy.levels.values()] for hierarchy in hierarchies])
-    sets = [[*keys, *chain(*levels)] for levels in combinations if any(levels)]
-    return (
-        rows.groupBy(*columns)
-        .agg(*sums)
-        .groupingSets(sets, *columns)
-        .agg(*map(_level, hierarchies), *sums)
-        .withColumns({hierarchy.name: _label(hierarchy) for hierarchy in hierarchies})
-    )
+
+    def summed(figures: DataFrame) -> DataFrame:
+        sums = [F.sum(measure).alias(measure) for measure in measures]
+        return figures.groupBy(*figures.drop(*measures).columns).agg(*sums)
+
+    levels = [columns for hierarchy in hierarchies for columns in hierarchy.levels.values()]
+    totals = summed(rows.select(*keys, *dict.fromkeys(chain(*levels)), *measures))
+    for hierarchy in hierarchies:
+        totals = _at_every_level(totals, hierarchy)
+    below_total = any_of(F.col(hierarchy.level_column) != TOTAL_LEVEL for hierarchy in hierarchies)
+    return summed(totals.where(below_total))
