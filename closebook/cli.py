@@ -37,6 +37,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     elif name == "polling":
         command.add_argument("--every", help='keep running and poll this often, e.g. "5 minutes"')
         command.add_argument("--files-per-batch", type=int)
+    elif default is inspect.Parameter.empty:
+        command.add_argument(_flag(name), required=True)
     else:
         command.add_argument(_flag(name), default=default, **OPTION_FORMS.get(name, {}))
 
@@ -50,8 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of the delivered tables")
         command.add_argument("--save", metavar="NEW_FOLDER", help="write the result as Parquet")
-        for option, default in (job.__kwdefaults__ or {}).items():
-            _add_option(command, option, default)
+        for option in inspect.signature(job).parameters.values():
+            if option.kind is option.KEYWORD_ONLY:
+                _add_option(command, option.name, option.default)
     return parser
 
 

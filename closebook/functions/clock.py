@@ -11,10 +11,10 @@ def local_time(utc: Column, zone: str = OFFICE_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
-def local_now(zone: str = OFFICE_ZONE) -> Column:
-    """The current wall time of ``zone``."""
-    now = F.current_timestamp().cast("timestamp_ntz")
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), now)
+def wall_time(instant: Column, zone: str = OFFICE_ZONE) -> Column:
+    """An instant, such as ``current_timestamp()``, as the zoneless wall time of ``zone``."""
+    since_1970 = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return local_time(F.lit("1970-01-01").cast("timestamp_ntz") + since_1970, zone)
 
 
 def whole_seconds(moment: Column) -> Column:

@@ -17,7 +17,7 @@ def traffic_light(
     ``polarity`` is 1 where higher is better and -1 where lower is. A shortfall within ``tolerance``
     of the baseline is amber. Nothing against nothing is bad news for sales and good news for costs.
     """
-    # Spark rounds when it divides decimals or compares wide ones, which moves figures at the edge
+    # Dividing decimals or comparing wide ones loses places, which would move figures at the edge
     # of the band. So the test multiplies, on a type that leaves room for the tolerance's places.
     shortfall = (polarity * (baseline - measured)).cast("decimal(32,6)")
     return (

@@ -51,6 +51,12 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -
     return counted.where(F.col("row_count") > 1)
 
 
+def varies(column: str) -> Column:
+    """An aggregate: whether a group holds several values, null being one. It needs no distinct."""
+    valued = F.count(column)
+    return (valued > 0) & ((F.min(column) != F.max(column)) | (valued < F.count("*")))
+
+
 def missing_parents(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """A column's non-null values that a one-column table lacks, each with its ``row_count``."""
     used = children.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("row_count"))
@@ -92,6 +98,6 @@ def with_rejections(
         .agg(F.when(F.count(priority) == F.count("*"), F.min(priority)).alias("_winner"))
     )
     breaches["DUPLICATE", ", ".join(key)] = sound & ~F.col(priority).eqNullSafe(F.col("_winner"))
-    return lookup(marked, winners, key, nulls_match=True).select(
-        *rows.columns, _listed(breaches).alias("reasons")
-    )
+    reasons = F.when(any_of(breaches.values()), _listed(breaches)).otherwise(F.array())
+    judged = lookup(marked, winners, key, nulls_match=True)
+    return judged.select(*rows.columns, reasons.alias("reasons"))

@@ -9,16 +9,15 @@ from closebook.functions.amounts import repeatable_sum
 from closebook.operators.keyed import lookup
 from closebook.sources.scratch import materialize
 
+STEPS_PER_WRITE = 3
+
 
 def _refit(cells: DataFrame, factors: Sequence[str], shrinkage: float) -> DataFrame:
     """Move each level's fit by its mean residual in the training rows, less so for a rare level."""
     keys = ["_model", *factors]
     residual = repeatable_sum(F.col("_sum") - F.col("_rows") * F.col("fitted"))
-    effects = (
-        cells.where(F.col("_fold") != F.col("_model"))
-        .groupBy(*keys)
-        .agg((residual / (F.sum("_rows") + shrinkage)).alias("_effect"))
-    )
+    effect = F.try_divide(residual, F.sum("_rows") + shrinkage)
+    effects = cells.groupBy(*keys).agg(effect.alias("_effect"))
     moved = lookup(cells, effects, keys, nulls_match=True)
     return moved.withColumn("fitted", F.col("fitted") + F.zeroifnull("_effect")).drop("_effect")
 
@@ -29,25 +28,30 @@ def cross_fitted(
     target: Column,
     factors: Sequence[str],
     *,
-    folds: int = 10,
+    folds: int = 5,
     sweeps: int = 2,
     shrinkage: float = 1.0,
 ) -> DataFrame:
     """Add ``fitted``: the target as a sum of one effect per factor, learnt from other rows only.
 
-    Rows fall into folds by a hash of ``key``, and each fold is predicted by a model of the rest. All
-    models are fitted together by backfitting, on one row per combination of levels instead of on
-    the rows. A factor may have any number of levels; null is one, and an unseen one has no effect.
+    Rows fall into folds by a hash of ``key``, and each fold is predicted by a model of the rest.
+    All models are fitted together by backfitting, on one row per combination of levels instead of
+    on the rows. A factor may have any number of levels; null is one, and an unseen one has no
+    effect.
     """
     folded = rows.withColumn("_fold", F.pmod(F.xxhash64(key), F.lit(folds)))
+    trains = (F.col("_fold") != F.col("_model")).cast("int")
     cells = materialize(
-        folded.groupBy("_fold", *factors)
-        .agg(F.count("*").alias("_rows"), repeatable_sum(target).alias("_sum"))
-        .withColumn("_model", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
+        folded.withColumn("_model", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
+        .groupBy("_model", *factors)
+        .agg(F.sum(trains).alias("_rows"), repeatable_sum(trains * target).alias("_sum"))
         .withColumn("fitted", F.lit(0.0))
     )
     cells = _refit(cells, [], shrinkage=0.0)
-    for factor in list(factors) * sweeps:
-        cells = materialize(_refit(cells, [factor], shrinkage))
-    held_out = cells.where(F.col("_fold") == F.col("_model")).select("_fold", *factors, "fitted")
-    return lookup(folded, held_out, ["_fold", *factors], nulls_match=True).drop("_fold")
+    for step, factor in enumerate(list(factors) * sweeps, start=1):
+        cells = _refit(cells, [factor], shrinkage)
+        # A step reads the cells twice, so the plan doubles until it is cut.
+        if step % STEPS_PER_WRITE == 0:
+            cells = materialize(cells)
+    fits = cells.select(F.col("_model").alias("_fold"), *factors, "fitted")
+    return lookup(folded, fits, ["_fold", *factors], nulls_match=True).drop("_fold")

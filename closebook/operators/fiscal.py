@@ -12,7 +12,8 @@ from closebook.functions.periods import FULL_YEAR_PERIOD, TO_DATE_PERIOD, period
 from closebook.operators.reshape import fan_out
 
 
-def _summed(rows: DataFrame) -> DataFrame:
+def sum_per_cell(rows: DataFrame) -> DataFrame:
+    """Add up the amounts of rows that agree in everything else."""
     return rows.groupBy(*rows.drop("amount").columns).agg(sum_amount())
 
 
@@ -24,13 +25,13 @@ def to_date_totals(facts: DataFrame, month: Column | int, quarter: Column | int)
         "type_period": F.when(months, "YTD").otherwise("YTQ"),
         "period_no": F.lit(TO_DATE_PERIOD),
     }
-    return _summed(facts.where(months | quarters).withColumns(to_date))
+    return sum_per_cell(facts.where(months | quarters).withColumns(to_date))
 
 
 def synthetic_units(facts: DataFrame, members: DataFrame) -> DataFrame:
     """Rows for each ``unit`` in ``members``, as the sum of its member ``oru`` times ``factor``."""
     signed = {"oru": F.col("unit"), "amount": F.col("factor") * F.col("amount")}
-    return _summed(facts.join(members, "oru").withColumns(signed).select(*facts.columns))
+    return sum_per_cell(facts.join(members, "oru").withColumns(signed).select(*facts.columns))
 
 
 def roll_up_quarters(quarters: DataFrame, quarter: Column | int) -> DataFrame:
@@ -41,4 +42,4 @@ def roll_up_quarters(quarters: DataFrame, quarter: Column | int) -> DataFrame:
         F.when(number <= quarter, period("YTQ", TO_DATE_PERIOD)),
         period("FY", FULL_YEAR_PERIOD),
     ]
-    return _summed(fan_out(quarters, periods))
+    return sum_per_cell(fan_out(quarters, periods))

@@ -49,8 +49,8 @@ def dependency_waves(items: DataFrame, in_place: DataFrame) -> DataFrame:
     ready = F.count("needs").over(Window.partitionBy("item")) == 0
     waiting, providers = items, in_place
     for wave in count(1):
-        met = providers.select(F.col("provides").alias("needs"), F.lit(True).alias("met")).distinct()
-        unmet = lookup(waiting, met, ["needs"]).select(
+        met = providers.select(F.col("provides").alias("needs"), F.lit(True).alias("met"))
+        unmet = lookup(waiting, met.distinct(), ["needs"]).select(
             "item", "provides", F.when(F.col("met").isNull(), F.col("needs")).alias("needs")
         )
         state = write_new(

@@ -33,8 +33,9 @@ def _as_targets(state: DataFrame, *columns: str) -> DataFrame:
 def climb(links: DataFrame, with_path: bool = False) -> DataFrame:
     """Follow every node's chain to its end, leaving out the chains that run into a cycle.
 
-    ``outcome`` is ``ROOT`` if ``top`` is a node without a parent, and ``ORPHAN`` if it is a code that
-    is no node. ``distance`` counts the links to it, and ``path`` lists the nodes from there down.
+    ``outcome`` is ``ROOT`` if ``top`` is a node without a parent, and ``ORPHAN`` if it is a code
+    that is no node. ``distance`` counts the links to it, and ``path`` lists the nodes from there
+    down.
     """
     is_root, climbing = F.col("parent").isNull(), F.col("outcome").isNull()
     start = {
@@ -139,7 +140,7 @@ def _cut_above(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def faults(links: DataFrame) -> DataFrame:
-    """The nodes whose chain reaches no root, with the ``fault`` and the code that is its ``cause``."""
+    """The nodes whose chain reaches no root, with the ``fault`` and its ``cause``."""
     links = materialize(links)
     members = cycle_members(links)
     ends = climb(_cut_above(links, members)).join(

@@ -1,4 +1,4 @@
-"""Effective-dated history: versions that hold from ``start_date`` to ``end_date``, both inclusive."""
+"""History whose versions hold from ``start_date`` to ``end_date``, both inclusive."""
 
 from collections.abc import Sequence
 from datetime import date

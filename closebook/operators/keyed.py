@@ -32,7 +32,8 @@ def lookup(
     """Join ``rows`` to a table that was aggregated on ``keys``, in a way that survives a hot key.
 
     A plain join would reuse that aggregation's partitioning, and adaptive execution splits a hot
-    key only if both sides are shuffled for the join itself. Comparing null-safely brings that about.
+    key only if both sides are shuffled for the join itself. Comparing null-safely brings that
+    about.
     """
     known = per_key if nulls_match else per_key.dropna(subset=list(keys))
     aliases = {key: f"_lookup_{key}" for key in keys}

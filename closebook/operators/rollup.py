@@ -17,8 +17,8 @@ TOTAL_LEVEL = "TOTAL"
 class Hierarchy:
     """A dimension with named levels.
 
-    A level's first column gives its label. Any further ones, such as the team within a market, split
-    it finer; they stay in the result and are null at other levels.
+    A level's first column gives its label. Any further ones, such as the team within a market,
+    split it finer; they stay in the result and are null at other levels.
     """
 
     name: str
@@ -57,8 +57,9 @@ def hierarchy_totals(
     """Sum ``measures`` per key for every combination of levels except the total of everything.
 
     Each hierarchy gives a label and a level column, so a null in the data is never taken for a
-    total. Only the sums per leaf are repeated for each level, not the rows. These are SQL's grouping
-    sets, but Spark's own operator for them generates code too long to compile at twenty sets.
+    total. Only the sums per leaf are repeated for each level, not the rows. These are SQL's
+    grouping sets, but Spark's own operator for them generates code too long to compile at twenty
+    sets.
     """
 
     def summed(figures: DataFrame) -> DataFrame:

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from closebook.context import CURRENT_CLOSE, ReportingContext
 from closebook.functions.amounts import TOTAL, ratio, total
-from closebook.operators.reshape import pivot_max
 from closebook.plans.forecast.load import published_forecast
 from closebook.plans.forecast.normalize import (
     COMPARABLE_SALES,
     COMPARABLE_SALES_LAST_YEAR,
-    forecast_normalize,
+    kpi_lines,
 )
 from closebook.sources.warehouse import read_table
 
@@ -23,9 +22,10 @@ def revisions(old: DataFrame, new: DataFrame) -> DataFrame:
     Both sides go through one aggregation, which needs no outer join and matches nulls by itself.
     """
     is_new, amount = F.col("is_new"), F.col("amount")
-    sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     compared = (
-        sides.where(F.col("type_period").isin("ITM", "ITQ", "FY"))
+        old.withColumn("is_new", F.lit(False))
+        .unionByName(new.withColumn("is_new", F.lit(True)))
+        .where(F.col("type_period").isin("ITM", "ITQ", "FY"))
         .groupBy(*FIGURE)
         .agg(
             F.when(F.every(is_new), "ADDED")
@@ -46,10 +46,14 @@ def sales_growth(forecast: DataFrame) -> DataFrame:
     years = {"current": COMPARABLE_SALES, "prior": COMPARABLE_SALES_LAST_YEAR}
     period = ["oru", "type_period", "period_no"]
     sales = forecast.where(F.col("code").isin(*years.values())).dropna(subset=["type_period"])
-    cells = {year: F.col("code") == code for year, code in years.items()}
+    sums = [
+        F.sum(F.when(F.col("code") == code, F.col("amount"))).alias(year)
+        for year, code in years.items()
+    ]
     current, prior = total("current"), total("prior")
     return (
-        pivot_max(sales, [*period, "mru"], cells)
+        sales.groupBy(*period, "mru")
+        .agg(*sums)
         .dropna(subset=list(years))
         .groupBy(*period)
         .agg(
@@ -61,16 +65,21 @@ def sales_growth(forecast: DataFrame) -> DataFrame:
     )
 
 
+def _staged_lines(spark: SparkSession, data_dir: str, context: ReportingContext) -> DataFrame:
+    lines = read_table(spark, data_dir, "forecast_extract")
+    return kpi_lines(lines, read_table(spark, data_dir, "master_codes"), context)
+
+
 def forecast_revision(
     spark: SparkSession, data_dir: str, *, context: ReportingContext = CURRENT_CLOSE
 ) -> DataFrame:
     """The figures in which the staged forecast differs from the published one."""
     published = published_forecast(read_table(spark, data_dir, "kpi_results"))
-    return revisions(published, forecast_normalize(spark, data_dir, context=context))
+    return revisions(published, _staged_lines(spark, data_dir, context))
 
 
 def comparable_sales_growth(
     spark: SparkSession, data_dir: str, *, context: ReportingContext = CURRENT_CLOSE
 ) -> DataFrame:
     """The staged forecast's sales growth without currency effects."""
-    return sales_growth(forecast_normalize(spark, data_dir, context=context))
+    return sales_growth(_staged_lines(spark, data_dir, context))

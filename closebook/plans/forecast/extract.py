@@ -13,7 +13,7 @@ from closebook.operators.keyed import lookup
 from closebook.operators.reshape import union_all
 from closebook.plans.forecast.normalize import at_plan_rate, in_loaded_currency, may_be_rebooked
 from closebook.sources.codes import code_list
-from closebook.sources.delimited import read_csv_lines
+from closebook.sources.delimited import LINE_COLUMNS, read_csv_lines
 from closebook.sources.scratch import materialize
 from closebook.sources.stage import current_files
 from closebook.sources.warehouse import Warehouse, read_table
@@ -30,6 +30,21 @@ MEMO_ITEMS = ("990010_ME", "990020_ME")
 SKETCH_BITS = 14
 
 
+def _csv_lines(feed: DataFrame) -> DataFrame:
+    path = F.col("relative_path")
+    extracts = feed.where(path.startswith("forecast/") & path.endswith(".csv"))
+    return read_csv_lines(current_files(extracts, "file_bytes"), CSV_COLUMNS)
+
+
+def _rejected(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("reject_reason").isNotNull()).select("relative_path", *LINE_COLUMNS)
+
+
+def forecast_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV lines that a load would set aside, so that their senders can mend them first."""
+    return _rejected(_csv_lines(read_table(spark, data_dir, "stage_files")))
+
+
 def forecast_csv_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -38,14 +53,11 @@ def forecast_csv_load(
     Malformed lines go to ``forecast_staging_rejects`` with their file, line number and reason.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    path = F.col("relative_path")
-    feed = warehouse.read("stage_files").where(path.startswith("forecast/") & path.endswith(".csv"))
     with warehouse.log.step("forecast_csv_load") as step:
-        lines = materialize(read_csv_lines(current_files(feed, "file_bytes"), CSV_COLUMNS))
-        rejected, origin = F.col("reject_reason").isNotNull(), ["line_no", "line", "reject_reason"]
+        lines = materialize(_csv_lines(warehouse.read("stage_files")))
         written = warehouse.replace_together(
-            forecast_staging=lines.where(~rejected).drop(*origin),
-            forecast_staging_rejects=lines.where(rejected).select(path, *origin),
+            forecast_staging=lines.where(F.col("reject_reason").isNull()).drop(*LINE_COLUMNS),
+            forecast_staging_rejects=_rejected(lines),
         )
         step.record(written)
     return written["forecast_staging"].rows
@@ -108,19 +120,17 @@ def approx_unit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_units(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:
-    """The market units that send about ``share`` of the lines or more.
+    """The market units that send at least ``share`` of the lines.
 
-    One scan fills a frequent-items sketch of fixed size, however many units there are. It errs by
-    far less than the quarter of ``share`` that the threshold allows, so no heavy unit is missed.
+    An estimate would do, but exact counts scale better: they shrink before the shuffle and merge in
+    parallel, whereas one frequent-items sketch per input split would all meet in a single task.
     """
-    threshold = 0.75 * share
-    candidates = int(1 / threshold) + 1
-    sketch = F.call_function("approx_top_k", F.col("oru"), F.lit(candidates), F.lit(100 * candidates))
-    return (
+    counts = (
         read_table(spark, data_dir, "forecast_extract")
         .dropna(subset=["oru"])
-        .agg(F.count("*").alias("total_lines"), sketch.alias("units"))
-        .select("total_lines", F.inline("units").alias("oru", "line_count"))
-        .where(F.col("line_count") >= F.col("total_lines") * threshold)
-        .select("oru", "total_lines", "line_count")
+        .groupBy("oru")
+        .agg(F.count("*").alias("line_count"))
     )
+    total_lines = counts.agg(F.sum("line_count")).scalar().alias("total_lines")
+    units = counts.select("oru", total_lines, "line_count")
+    return units.where(F.col("line_count") / F.col("total_lines") >= share)

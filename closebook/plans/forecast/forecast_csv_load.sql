@@ -1,16 +1,4 @@
-WITH lines AS (
-    SELECT relative_path, unnest(regexp_split_to_array(decode(file_bytes), '\r?\n')[2:]) AS line
-    FROM ${current_files}
-    WHERE relative_path LIKE 'forecast/%.csv'
-), split AS (
-    SELECT relative_path, [
-        nullif(if(field[1] = '"', replace(field[2:-2], '""', '"'), field), '')
-        FOR field IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)
-    ] AS fields
-    FROM lines
-    WHERE regexp_full_match(',' || line, '(,("([^"]|"")*"|[^",][^,]*|)){6}')
-)
 SELECT relative_path, fields[1] AS currency, fields[2] AS time_label, fields[3] AS business,
        fields[4] AS oru, fields[5] AS plan_item, TRY_CAST(fields[6] AS DECIMAL(26, 6)) AS amount
-FROM split
-WHERE coalesce(regexp_full_match(fields[6], '-?[0-9]+([.][0-9]+)?'), true)
+FROM ${csv_lines}
+WHERE reject_reason IS NULL

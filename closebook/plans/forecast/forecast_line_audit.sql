@@ -1,6 +1,7 @@
 WITH lines AS (
     SELECT *, coalesce(currency = 'EUR_AOP_YR2', false) AS plan_rate,
-           EXISTS (FROM master_codes WHERE list_name = 'forecast_kpi' AND code = plan_item) AS mapped
+           EXISTS (FROM master_codes WHERE list_name = 'forecast_kpi' AND code = plan_item)
+               AS mapped
     FROM forecast_extract
 )
 SELECT oru, currency,

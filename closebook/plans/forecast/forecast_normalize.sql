@@ -11,7 +11,8 @@ WITH matched AS (
       AND NOT (coalesce(oru, 'P30011') = 'P30011' AND coalesce(item, '192410_BA') = '192410_BA')
 ), recoded AS (
     SELECT coalesce(CASE WHEN plan_rate THEN
-               MAP {2024: 'SALES_CSG_COMP_CY', 2023: 'SALES_CSG_COMP_LY'}[dated] END, mapped_to) AS code,
+               MAP {2024: 'SALES_CSG_COMP_CY', 2023: 'SALES_CSG_COMP_LY'}[dated] END,
+               mapped_to) AS code,
            coalesce(MAP {'P20004': 'L30023'}[oru],
                     if((oru, item) = ('P40005', '192410_BA'), 'L30011', NULL),
                     replace(oru, 'P', if(oru[:2] IN ('P2', 'P3'), 'L', ''))) AS oru,

@@ -93,7 +93,8 @@ def working_forecast(
     base = materialize(normalize(lines, codes, context))
     to_date = to_date_totals(base, context.calendar.load_month, context.quarter)
     real_units = base.unionByName(materialize(to_date))
-    all_units = real_units.unionByName(materialize(synthetic_units(real_units, _unit_members(codes))))
+    synthetic = synthetic_units(real_units, _unit_members(codes))
+    all_units = real_units.unionByName(materialize(synthetic))
     spliced = splice(all_units, results, scenario_name(context.working_forecast), context)
     # Market groups are not reported by business unit. A null unit might be either, and goes too.
     unreported = full_match(F.col("oru"), MARKET_GROUP) & full_match(F.col("mru"), BUSINESS_UNIT)

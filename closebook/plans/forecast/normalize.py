@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.context import CURRENT_CLOSE, ReportingContext
-from closebook.functions.amounts import sum_amount
 from closebook.functions.logic import is_true
 from closebook.functions.periods import parse_period
 from closebook.functions.text import recode
+from closebook.operators.fiscal import sum_per_cell
 from closebook.sources.codes import code_list
 from closebook.sources.warehouse import read_table
 
@@ -36,7 +36,7 @@ def at_plan_rate(context: ReportingContext) -> Column:
 
 
 def in_loaded_currency(context: ReportingContext) -> Column:
-    """Whether a line's currency is loaded. Day counts are the only local-currency lines that are."""
+    """Whether a line's currency is loaded. In local currency, only day counts are."""
     is_day_count = (F.col("currency") == LOCAL_CURRENCY) & (F.col("plan_item") == PERIOD_DAYS)
     return F.col("currency").isin(*REPORTING_CURRENCIES) | at_plan_rate(context) | is_day_count
 
@@ -56,8 +56,8 @@ def _market_unit(mapped_item: Column) -> Column:
     )
 
 
-def normalize(lines: DataFrame, codes: DataFrame, context: ReportingContext) -> DataFrame:
-    """Keep the lines that are loaded, give them the warehouse's codes and sum them per KPI cell.
+def kpi_lines(lines: DataFrame, codes: DataFrame, context: ReportingContext) -> DataFrame:
+    """The lines that are loaded, under the warehouse's codes and not yet summed.
 
     Plan-rate lines are the two sides of comparable sales: they become EUR, move to the year being
     loaded, and say in their code which year they came from.
@@ -74,7 +74,7 @@ def normalize(lines: DataFrame, codes: DataFrame, context: ReportingContext) ->
         lines.where(in_loaded_currency(context))
         .join(items, F.col("plan_item") == mapped_item, "left")
         .where((plan_rate | mapped_item.isNotNull()) & ~may_be_rebooked(mapped_item))
-        .groupBy(
+        .select(
             code.alias("code"),
             _market_unit(mapped_item).alias("oru"),
             recode(F.col("business"), PRODUCT_NAMES, F.col("business")).alias("mru"),
@@ -84,11 +84,16 @@ def normalize(lines: DataFrame, codes: DataFrame, context: ReportingContext) ->
             dated.type_period.alias("type_period"),
             F.when(plan_rate, "EUR").otherwise(F.col("currency")).alias("currency"),
             F.lit("VAL").alias("type_of_calc"),
+            "amount",
         )
-        .agg(sum_amount())
     )
 
 
+def normalize(lines: DataFrame, codes: DataFrame, context: ReportingContext) -> DataFrame:
+    """The loaded lines, summed to one row per KPI cell."""
+    return sum_per_cell(kpi_lines(lines, codes, context))
+
+
 def forecast_normalize(
     spark: SparkSession, data_dir: str, *, context: ReportingContext = CURRENT_CLOSE
 ) -> DataFrame:

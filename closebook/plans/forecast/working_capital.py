@@ -42,10 +42,9 @@ def _count_back(
 ) -> DataFrame:
     """Count back over the pivoted ``kpis``. Earlier years feed the count but are not returned."""
     euros = facts.where(F.col("code").isin(*kpis) & (F.col("currency") == "EUR"))
+    cells = {kpi: F.col("code") == kpi for kpi in kpis}
     figures = (
-        pivot_max(
-            _months_and_quarters(euros), [*SERIES, *TIME], {kpi: F.col("code") == kpi for kpi in kpis}
-        )
+        pivot_max(_months_and_quarters(euros), [*SERIES, *TIME], cells)
         .select(*SERIES, *TIME, balance.alias("balance"), flow.alias("flow"))
         .dropna(subset=["flow"])
     )
@@ -71,7 +70,7 @@ def days_sales(forecast: DataFrame, results: DataFrame, context: ReportingContex
 
 
 def days_payables(forecast: DataFrame, context: ReportingContext) -> DataFrame:
-    """The days in the whole periods of cost that payables cover, whatever sign they are booked with."""
+    """The days in the whole periods of cost that payables cover, whatever their signs."""
     amount = F.col("amount")
     unsigned = F.when(F.col("code") == PERIOD_DAYS, amount).otherwise(F.abs(amount))
     counted = _count_back(

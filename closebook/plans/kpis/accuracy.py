@@ -1,5 +1,7 @@
 """How well each market unit forecasts its quarters."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,12 @@ RANKED_AS = {"L30023": "L20004"}
 
 
 def quarter_pairs(wide: DataFrame, year: int) -> DataFrame:
-    """Per unit, product group and quarter: ``actual`` sales and the ``forecast`` of its first month.
+    """Per unit, product and quarter: ``actual`` sales and the ``forecast`` of its first month.
 
     This covers the reporting year, the year before and the quarter before that. A product that
     lacks either side is left out.
     """
-    quarters = [(year - 2, 4), *[(y, quarter) for y in (year - 1, year) for quarter in (1, 2, 3, 4)]]
+    quarters = [(year - 2, 4), *product((year - 1, year), (1, 2, 3, 4))]
     label = F.col("type_data")
     cells = [
         F.when(

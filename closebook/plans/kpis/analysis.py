@@ -37,7 +37,7 @@ def monthly_sales(results: DataFrame) -> DataFrame:
 
 
 def trailing_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's actual sales with earlier values and trailing totals, skipping missing months."""
+    """Each month's actual sales with earlier values and trailing totals, skipping gaps."""
     # One row per month, so the calendar bounds the window.
     series = Window.partitionBy("oru", "mru").orderBy("fiscal_year", "period_no")
     return monthly_sales(read_table(spark, data_dir, "kpi_results")).withColumns(

@@ -1,6 +1,6 @@
 """Publishing comparable sales growth (CSG), which arrives as percentages with months as columns."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.context import CURRENT_CLOSE, ReportingContext
@@ -87,4 +87,5 @@ def growth_kpi_load(
     context: ReportingContext = CURRENT_CLOSE,
 ) -> DataFrame:
     """Publish growth for plan, two years of actuals and the active forecast; return those rows."""
-    return Warehouse(spark, data_dir, output_dir).run("growth_kpi_load", publish_growth, context).rows
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    return warehouse.run("growth_kpi_load", publish_growth, context).rows

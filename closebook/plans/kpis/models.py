@@ -68,13 +68,18 @@ def sales_baseline(sales: DataFrame, context: ReportingContext) -> DataFrame:
     predicted = F.coalesce(F.exp(level + F.zeroifnull("growth") * years_ago), "plain_mean")
     closed_months = F.explode(F.sequence(F.lit(1), F.lit(context.month)))
     return series.withColumn("period_no", closed_months).select(
-        "oru", "mru", "period_no", month["actual"].alias("actual_amount"), predicted.alias("predicted")
+        "oru",
+        "mru",
+        "period_no",
+        month["actual"].alias("actual_amount"),
+        predicted.alias("predicted"),
     )
 
 
 def _median(ascending: Column) -> Column:
-    last = F.size(ascending) - 1
-    return (F.get(ascending, F.floor(last / 2).cast("int")) + F.get(ascending, F.ceil(last / 2).cast("int"))) / 2
+    middle = (F.size(ascending) - 1) / 2
+    below, above = F.floor(middle).cast("int"), F.ceil(middle).cast("int")
+    return (F.get(ascending, below) + F.get(ascending, above)) / 2
 
 
 def anomaly_scores(results: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closebook.functions.amounts import TOTAL, total
 from closebook.functions.periods import quarter_of
 from closebook.functions.text import classify
-from closebook.operators.checks import column_violations, duplicate_keys
+from closebook.operators.checks import column_violations, duplicate_keys, varies
 from closebook.sources.codes import ALL_MARKETS, ALL_PRODUCTS, BUSINESS_UNIT, MARKET_GROUP
 from closebook.sources.warehouse import read_table
 
@@ -54,13 +54,12 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI keys published more than once, and whether their amounts, null included, conflict."""
-    low, high, valued = F.min("amount"), F.max("amount"), F.count("amount")
     return duplicate_keys(
         read_table(spark, data_dir, "kpi_results"),
         KPI_KEY,
-        min_amount=low,
-        max_amount=high,
-        conflicting=(valued > 0) & ((low != high) | (valued < F.count("*"))),
+        min_amount=F.min("amount"),
+        max_amount=F.max("amount"),
+        conflicting=varies("amount"),
     )
 
 
@@ -69,6 +68,7 @@ def period_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     number, amount = F.col("period_no"), F.col("amount")
     is_month = (F.col("type_period") == "ITM") & number.between(1, 12)
     is_quarter = (F.col("type_period") == "ITQ") & number.between(1, 4)
+    quarter_no = F.when(is_month, quarter_of(number)).otherwise(number)
     additive = (F.col("type_of_calc") == "VAL") & ~F.col("code").isin(*BALANCES)
     series = ["sources", "code", "oru", "mru", "data_type", "fiscal_year", "currency"]
     quarter, months = total(F.when(is_quarter, amount)), total(F.when(is_month, amount))
@@ -77,7 +77,7 @@ def period_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_table(spark, data_dir, "kpi_results")
         .where(additive & amount.isNotNull() & (is_month | is_quarter))
-        .groupBy(*series, F.when(is_month, quarter_of(number)).otherwise(number).alias("quarter_no"))
+        .groupBy(*series, quarter_no.alias("quarter_no"))
         .agg(
             quarter.alias("quarter_amount"),
             months.alias("months_amount"),

@@ -1,17 +1,18 @@
 """Publishing cost lines, which arrive in millions with one column per scenario."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.context import CURRENT_CLOSE, ReportingContext
-from closebook.functions.amounts import MILLION
+from closebook.functions.amounts import MILLION, total
 from closebook.functions.logic import constants
 from closebook.functions.text import digits, full_match, recode
+from closebook.operators.keyed import lookup
 from closebook.operators.reshape import unpivot_cells
 from closebook.operators.rollup import TOTAL_LEVEL, Hierarchy, hierarchy_totals
 from closebook.sources.codes import ALL_MARKETS, ALL_PRODUCTS, code_list
 from closebook.sources.scratch import Written
-from closebook.sources.warehouse import Warehouse
+from closebook.sources.warehouse import Warehouse, read_table
 
 COST_SOURCE, MANUAL_SOURCE = "NMC", "MANUAL"
 MARKETS = Hierarchy("oru", ALL_MARKETS, {"UPPER": ["oru_upper"], "LOWER": ["oru_lower"]})
@@ -26,17 +27,32 @@ def _with_period(wide: DataFrame) -> DataFrame:
     )
 
 
+def _is_undated() -> Column:
+    return F.col("period_no").isNull() | F.col("fiscal_year").isNull()
+
+
 def _as_kpi_rows(millions: DataFrame) -> DataFrame:
-    return millions.select(
-        *FIGURE, "oru", "mru", (F.col("amount") * MILLION).alias("amount")
-    ).withColumns(constants(sources=COST_SOURCE, type_period="ITM", currency="EUR", type_of_calc="VAL"))
+    labels = constants(sources=COST_SOURCE, type_period="ITM", currency="EUR", type_of_calc="VAL")
+    euros = (F.col("amount") * MILLION).alias("amount")
+    return millions.select(*FIGURE, "oru", "mru", euros).withColumns(labels)
 
 
 def _unit_levels(codes: DataFrame, unit: str, group_pattern: str) -> DataFrame:
     """A hierarchy's entries. A code that is itself a group counts only where it maps to a group."""
-    lower = f"{unit}_lower"
-    levels = code_list(codes, f"{unit}_level", **{unit: "code", f"{unit}_upper": "lvl03", lower: "lvl04"})
-    return levels.where(~F.col(unit).like(group_pattern) | F.col(lower).like(group_pattern))
+    return (
+        code_list(codes, f"{unit}_level", code="code", upper="lvl03", lower="lvl04")
+        .where(~F.col("code").like(group_pattern) | F.col("lower").like(group_pattern))
+        .toDF(unit, f"{unit}_upper", f"{unit}_lower")
+    )
+
+
+def _mappings(codes: DataFrame) -> dict[str, DataFrame]:
+    """For each coded column of a cost line, the entries that it must match."""
+    return {
+        "kpi_code": code_list(codes, "scenario_kpi", kpi_code="code", code="mapped_to"),
+        "oru": _unit_levels(codes, "oru", ALL_MARKETS),
+        "mru": _unit_levels(codes, "mru", "BS____"),
+    }
 
 
 def scenario_totals(wide: DataFrame, codes: DataFrame, context: ReportingContext) -> DataFrame:
@@ -56,10 +72,9 @@ def scenario_totals(wide: DataFrame, codes: DataFrame, context: ReportingContext
         unpivot_cells(_with_period(wide).dropna(subset=ids), ids, list(scenarios), "scenario")
         .where(F.col("amount") != 0)
         .withColumn("data_type", recode(F.col("scenario"), scenarios))
-        .join(code_list(codes, "scenario_kpi", kpi_code="code", code="mapped_to"), "kpi_code")
-        .join(_unit_levels(codes, "oru", ALL_MARKETS), "oru")
-        .join(_unit_levels(codes, "mru", "BS____"), "mru")
     )
+    for column, entries in _mappings(codes).items():
+        cells = cells.join(entries, column)
     totals = hierarchy_totals(cells, FIGURE, [MARKETS, PRODUCTS], ["amount"]).fillna(
         {"oru": ALL_MARKETS, "mru": ALL_PRODUCTS}
     )
@@ -75,7 +90,7 @@ def scenario_totals(wide: DataFrame, codes: DataFrame, context: ReportingContext
 def publish_scenarios(warehouse: Warehouse, context: ReportingContext) -> Written:
     """Add the totals to the KPI table, in place of those added before, and report bad periods."""
     wide = warehouse.read("scenario_wide")
-    undated = _with_period(wide).where(F.col("period_no").isNull() | F.col("fiscal_year").isNull())
+    undated = _with_period(wide).where(_is_undated())
     warehouse.table("scenario_period_rejects").replace(undated.select(*wide.columns))
     rows = scenario_totals(wide, warehouse.read("master_codes"), context)
     return warehouse.table("kpi_results").append(rows, load="scenarios")
@@ -93,6 +108,22 @@ def scenario_rollup_load(
     return warehouse.run("scenario_rollup_load", publish_scenarios, context).rows
 
 
+def scenario_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every cost line: how many, and how much of this year's actuals, miss the totals.
+
+    A line's outcome is ``CLEAN`` or the first reason why ``scenario_rollup_load`` leaves it out.
+    """
+    lines = _with_period(read_table(spark, data_dir, "scenario_wide"))
+    outcome = F.when(_is_undated(), "BAD_PERIOD")
+    for column, entries in _mappings(read_table(spark, data_dir, "master_codes")).items():
+        known = entries.select(column, F.lit(True).alias(f"{column}_known")).distinct()
+        lines = lookup(lines, known, [column])
+        outcome = outcome.when(F.col(f"{column}_known").isNull(), f"UNMAPPED_{column.upper()}")
+    return lines.groupBy("kpi_code", outcome.otherwise("CLEAN").alias("outcome")).agg(
+        F.count("*").alias("line_count"), total("cy_actual").alias("cy_actual")
+    )
+
+
 def replace_source_slice(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

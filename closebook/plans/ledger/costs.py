@@ -35,7 +35,7 @@ def _measure(account_group: str, scenario: str, areas: tuple[str, ...]) -> Colum
 
 
 def cost_measures(ledger: DataFrame, year: int) -> DataFrame:
-    """The year's monthly measures as staged facts. The main markets need not add up to the total."""
+    """The year's monthly measures as staged facts. The markets need not add up to the total."""
     kept = ledger.where(
         (F.col("fiscal_year") == year)
         & (F.col("in_scope") == 1)

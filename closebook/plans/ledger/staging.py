@@ -37,6 +37,13 @@ def _offer_cells(cells: DataFrame) -> None:
     create_table_function("F_STG_SRC_CELLS", facts, STAGED_FACT)
 
 
+def _offer_standard_sources(warehouse: Warehouse, context: ReportingContext) -> None:
+    _offer_results(warehouse.read("kpi_results"))
+    _offer_cells(warehouse.read("report_cells"))
+    costs = cost_measures(warehouse.read("ledger_lines"), context.year)
+    create_table_function("F_STG_SRC_COSTS", costs, STAGED_FACT)
+
+
 def load_sources(warehouse: Warehouse, prefix: str = SOURCE_PREFIX) -> DataFrame:
     """Recreate ``staged_facts`` from all table functions with the prefix, logging each on its own.
 
@@ -68,13 +75,24 @@ def load_all_sources(
 ) -> DataFrame:
     """Offer KPI results, report cells and cost measures as sources, then load all sources."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    _offer_results(warehouse.read("kpi_results"))
-    _offer_cells(warehouse.read("report_cells"))
-    costs = cost_measures(warehouse.read("ledger_lines"), context.year)
-    create_table_function("F_STG_SRC_COSTS", costs, STAGED_FACT)
+    _offer_standard_sources(warehouse, context)
     return load_sources(warehouse)
 
 
+def source_load_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    context: ReportingContext = CURRENT_CLOSE,
+) -> DataFrame:
+    """Load all sources, and return from the log how many rows each one and the whole load wrote."""
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    _offer_standard_sources(warehouse, context)
+    load_sources(warehouse)
+    return warehouse.log.completed().select("step_name", "run_status", "rows_written")
+
+
 def source_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly control totals of the KPI results, read in SQL through their table function."""
     _offer_results(read_table(spark, data_dir, "kpi_results"))

@@ -48,7 +48,8 @@ def _reported_lines(ledger: DataFrame, context: ReportingContext) -> DataFrame:
         context.active_forecast: "FC",
     }
     scenario, year = F.col("data_type"), F.col("fiscal_year")
-    not_closed = (scenario == "Actual") & (year == context.year) & (F.col("period_no") > context.month)
+    after_close = (year == context.year) & (F.col("period_no") > context.month)
+    not_closed = (scenario == "Actual") & after_close
     return (
         ledger.where((F.col("is_co") == "YYY") & F.col("p_bg").isin(*COMMERCIAL_GROUPS))
         .where((year >= context.year - 1) & scenario.isin(*scenarios) & ~not_closed)
@@ -93,6 +94,6 @@ def hierarchy_totals_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ledger over both hierarchies, each row marked with its levels and none dropped."""
     keys = ["ri_01", "data_type", "fiscal_year"]
     lines = read_table(spark, data_dir, "ledger_lines").withColumn("line_count", F.lit(1))
-    return hierarchy_totals(lines, keys, [MARKETS, PRODUCTS], ["line_count", "value_k_eur"]).select(
-        *keys, "oru_level", "oru", "mru_level", "mru", "line_count", F.col("value_k_eur").cast(TOTAL)
-    )
+    totals = hierarchy_totals(lines, keys, [MARKETS, PRODUCTS], ["line_count", "value_k_eur"])
+    levels = ["oru_level", "oru", "mru_level", "mru"]
+    return totals.select(*keys, *levels, "line_count", F.col("value_k_eur").cast(TOTAL))

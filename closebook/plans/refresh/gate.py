@@ -1,7 +1,7 @@
 """When a warehouse may start its full refresh.
 
-The gate reads a table of signals. Each has a ``warehouse_id``, the moment ``at`` which it was given,
-a ``sequence`` of any orderable type that breaks ties, and one of these three:
+The gate reads a table of signals. Each has a ``warehouse_id``, the moment ``at`` which it was
+given, a ``sequence`` of any orderable type that breaks ties, and one of these three:
 
 - ``finished_process``: the name of a process that has just finished;
 - ``flag_active``: a new setting of the switch that allows automatic refreshes;
@@ -18,7 +18,7 @@ from closebook.sources.scratch import write_new
 
 
 def newest(signal: str) -> Column:
-    """An aggregate for the newest signal of one kind: a struct of ``at``, ``sequence``, ``value``."""
+    """An aggregate: the ``at``, ``sequence`` and ``value`` of the newest signal of one kind."""
     given = F.struct("at", "sequence", F.col(signal).alias("value"))
     return F.max(F.when(F.col(signal).isNotNull(), given))
 

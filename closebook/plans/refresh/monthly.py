@@ -26,8 +26,7 @@ STEPS: dict[str, Load] = {
 def _finished_steps(log: RunLog) -> dict[str, int]:
     """The steps that an interrupted refresh of the same close got through, with their rows."""
     latest = (
-        log.read()
-        .where((F.col("run_id") == log.run_id) & (F.col("run_status") == COMPLETED))
+        log.completed()
         .groupBy("step_name")
         .agg(F.max(F.unix_micros("ended_at")), F.max_by("rows_written", "ended_at"))
         .collect()

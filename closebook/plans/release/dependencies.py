@@ -66,7 +66,8 @@ def table_change_impact(
     """For each table, the objects that use it directly or through others, and how indirectly."""
     objects = read_table(spark, data_dir, "schema_objects").where(F.col("database_name") == source)
     used_by = objects.select(
-        F.explode(used_names(F.col("ddl_text"), source)).alias("source"), _own_name().alias("target")
+        F.explode(used_names(F.col("ddl_text"), source)).alias("source"),
+        _own_name().alias("target"),
     )
     tables = objects.where(F.col("object_type") == "BASE TABLE").select(_own_name().alias("node"))
     return (

@@ -7,7 +7,8 @@ WITH RECURSIVE flagged AS (
     FROM schema_objects WHERE database_name = 'PROD_DB'
 ), needy AS (
     SELECT *, [name FOR name IN regexp_extract_all(
-                   ddl_text, '(?:^|[^\w$])(DEV_DB[.][\w$]+[.][\w$]+)', 1) IF name <> own_name] AS uses
+                   ddl_text, '(?:^|[^\w$])(DEV_DB[.][\w$]+[.][\w$]+)', 1)
+               IF name <> own_name] AS uses
     FROM flagged
 ), steps(wave, names) AS (
     SELECT 1, list_distinct(names) FROM production

@@ -1,6 +1,7 @@
 WITH keys AS (
     SELECT process_id, coalesce(offered, 0) AS offered, coalesce(held, 0) AS held
-    FROM (SELECT process_id, employee_code, count(*) AS offered FROM ${eligibility_snapshot} GROUP BY ALL)
+    FROM (SELECT process_id, employee_code, count(*) AS offered
+          FROM ${eligibility_snapshot} GROUP BY ALL)
     FULL JOIN (SELECT process_id, employee_code, count(*) AS held FROM eligibility GROUP BY ALL)
         USING (process_id, employee_code)
 )

@@ -45,7 +45,7 @@ def merge_population(grid: DataFrame, eligible: DataFrame, processes: DataFrame)
 
 
 def hide_inactive(grid: DataFrame, refreshed: Column) -> DataFrame:
-    """Hide the inactive and show the active among refreshed rows, unless the flag was set by hand."""
+    """Hide the inactive and show the active among refreshed rows, unless frozen by hand."""
     automatic = refreshed & ~F.col("hidden_flag_frozen").eqNullSafe(1)
     hidden = F.when(F.col("status_code") == INACTIVE, 1)
     return assign_where(grid, automatic, {"hidden_flag": hidden})
@@ -77,12 +77,14 @@ def eligibility_sync(
         conflicts = _report_conflicts(warehouse, eligible)
 
         actions = Observation()
-        changes = merge_population(grid.read(), eligible, processes).observe(actions, *action_counts())
-        flagged = hide_inactive(surviving(changes), F.col(ACTION).isin(INSERT, UPDATE))
+        changes = merge_population(grid.read(), eligible, processes)
+        counted = changes.observe(actions, *action_counts())
+        flagged = hide_inactive(surviving(counted), F.col(ACTION).isin(INSERT, UPDATE))
         written = grid.replace(flagged.drop(ACTION))
 
         population = actions.get
-        flags = {"inserted": 0, "updated": population["inserted"] + population["updated"], "deleted": 0}
+        refreshed = population["inserted"] + population["updated"]
+        flags = {"inserted": 0, "updated": refreshed, "deleted": 0}
         step.rows_written = written.count
         step.counts = {
             **{f"population_{action}": rows for action, rows in population.items()},
@@ -139,7 +141,9 @@ def eligibility_status_merge(
     statuses = materialize(versions.select(*GRID_KEY, "status_code").distinct())
     _report_conflicts(warehouse, statuses)
 
-    changes = merge(grid.read(), statuses, GRID_KEY, insert=False, delete=False, skip_ambiguous=True)
+    changes = merge(
+        grid.read(), statuses, GRID_KEY, insert=False, delete=False, skip_ambiguous=True
+    )
     updated = F.col(ACTION) == UPDATE
     written = grid.replace(hide_inactive(changes, updated), audit_columns=[ACTION])
     return written.rows.select(

@@ -18,7 +18,7 @@ def employed_on(day: Column | date) -> Column:
 
 
 def staff_on(history: DataFrame, day: date, *columns: str) -> DataFrame:
-    """The named columns of each employee on a day. Of overlapping versions the last entered counts."""
+    """Each employee's columns on a day. Of overlapping versions the last entered counts."""
     versions = history.where(valid_on(day)).select("employee_code", "version_id", *columns)
     return latest_per_key(versions, ["employee_code"], ["version_id"]).drop("version_id")
 

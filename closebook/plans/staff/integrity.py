@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from closebook.operators.checks import Constraints, missing_parents, with_rejections
 from closebook.operators.ordered import number_rows
-from closebook.operators.reshape import union_all
+from closebook.operators.reshape import no_rows, union_all
 from closebook.sources.codes import code_list
 from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import Warehouse, read_table
@@ -17,16 +17,7 @@ EMPLOYEE_VERSIONS = """
 """
 
 
-def constrained_table_load(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
-    """Load employee history into the typed table ``employee_versions``; return the accepted rows.
-
-    The table is created if it is missing. Rows already in it stay, keep their unique key, and ids
-    go on from theirs. Rejected rows go to ``employee_version_rejects`` with all their reasons.
-    """
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    codes = warehouse.read("master_codes")
+def _judged_versions(history: DataFrame, codes: DataFrame, existing: DataFrame) -> DataFrame:
     constraints = Constraints(
         unique=["employee_code", "start_date"],
         required=["payee_id", "start_date", "end_date"],
@@ -36,18 +27,39 @@ def constrained_table_load(
             for kind in ("company", "job", "grade")
         },
     )
+    offered = history.select(existing.drop("id").columns)
+    return with_rejections(offered, constraints, existing, priority="version_id")
+
+
+def constrained_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule that keeps a version of employee history out of a new constrained table."""
+    history = read_table(spark, data_dir, "employee_history")
+    codes = read_table(spark, data_dir, "master_codes")
+    judged = _judged_versions(history, codes, no_rows(spark, EMPLOYEE_VERSIONS))
+    return judged.select("version_id", "employee_code", F.inline("reasons"))
+
+
+def constrained_table_load(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Load employee history into the typed table ``employee_versions``; return the accepted rows.
+
+    The table is created if it is missing. Rows already in it stay, keep their unique key, and ids
+    go on from theirs. Rejected rows go to ``employee_version_rejects`` with all their reasons.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
     with warehouse.log.step("constrained_table_load") as step:
         table = warehouse.table("employee_versions")
         table.create_if_absent(StructType.fromDDL(EMPLOYEE_VERSIONS))
         existing = table.read()
-        offered = warehouse.read("employee_history").select(existing.drop("id").columns)
-        judged = materialize(with_rejections(offered, constraints, existing, priority="version_id"))
+        history, codes = warehouse.read("employee_history"), warehouse.read("master_codes")
+        judged = materialize(_judged_versions(history, codes, existing))
         accepted = F.size("reasons") == 0
         rejects = warehouse.table("employee_version_rejects").replace(judged.where(~accepted))
 
         last_id = existing.agg(F.max("id")).first()[0] or 0
-        rows = number_rows(judged.where(accepted).drop("reasons"), ["version_id"], "id", last_id + 1)
-        written = table.append(rows)
+        rows = judged.where(accepted).drop("reasons")
+        written = table.append(number_rows(rows, ["version_id"], "id", start=last_id + 1))
         step.rows_written, step.counts = written.count, {"rejected": rejects.count}
     return written.rows
 

@@ -1,4 +1,4 @@
-"""The reporting hierarchy at the close: everyone with a version valid that day, under their manager."""
+"""The reporting hierarchy of everyone who has a version valid at the close."""
 
 from collections.abc import Sequence
 
@@ -82,6 +82,6 @@ def hierarchy_payroll_rollup(
 def hierarchy_faults(
     spark: SparkSession, data_dir: str, *, context: ReportingContext = CURRENT_CLOSE
 ) -> DataFrame:
-    """The employees whose line never reaches the top, with the missing code or the cycle to mend."""
+    """The employees whose line never reaches the top, with the missing code or the cycle."""
     found = hierarchy.faults(_links(spark, data_dir, context))
     return found.withColumnsRenamed({"node": "employee_code", "cause": "cause_code"})

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.operators.checks import duplicate_keys, varies
 from closebook.operators.intervals import point_in_time_join
 from closebook.plans.staff.history import employed_on
 from closebook.sources.warehouse import read_table
@@ -30,7 +31,7 @@ def _serving(processes: DataFrame, history: DataFrame, cutoff: str) -> DataFrame
 
 
 def eligible_versions(processes: DataFrame, history: DataFrame) -> DataFrame:
-    """The versions that make someone eligible: employed, with a status, at the eligibility cutoff."""
+    """The versions that make someone eligible: employed and with a status at the cutoff."""
     return _serving(processes, history, "eligibility_cutoff").where(
         F.col("status_code").isNotNull() & employed_on(F.col("eligibility_cutoff"))
     )
@@ -72,3 +73,10 @@ def eligibility_snapshot(
     """The employees eligible in each open pay review, with their pay data."""
     processes = open_processes(read_table(spark, data_dir, "merit_processes"), scope, process_id)
     return snapshot(processes, read_table(spark, data_dir, "employee_history"))
+
+
+def eligibility_ambiguities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that a synchronisation must skip, and the columns that their rows differ in."""
+    eligible = eligibility_snapshot(spark, data_dir)
+    disputed = [F.when(varies(name), name) for name in eligible.drop(*GRID_KEY).columns]
+    return duplicate_keys(eligible, GRID_KEY, disputed_columns=F.concat_ws(",", *disputed))

@@ -5,7 +5,8 @@ WITH offered AS (
 )
 SELECT * FROM eligibility
 WHERE process_id NOT IN (FROM chosen)
-   OR (process_id, employee_code) IN (SELECT (process_id, employee_code) FROM offered WHERE answers > 1)
+   OR (process_id, employee_code)
+       IN (SELECT (process_id, employee_code) FROM offered WHERE answers > 1)
 UNION ALL BY NAME
 SELECT o.* EXCLUDE (answers) REPLACE (if(g.process_id IS NULL, o.scope_id, g.scope_id) AS scope_id),
        CASE WHEN g.hidden_flag_frozen = 1 THEN g.hidden_flag WHEN o.status_code = 0 THEN 1 END

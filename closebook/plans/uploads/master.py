@@ -1,4 +1,4 @@
-"""The master invoice table: what accounting booked, with the corrections that people keep by hand."""
+"""The master invoice table: what accounting booked, with the hand-kept corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,25 +38,26 @@ def master_invoices(booked: DataFrame, hand_kept: DataFrame) -> DataFrame:
     return union_all([corrections, untouched])
 
 
+def publish_master(warehouse: Warehouse, site_rows: DataFrame, validated: DataFrame) -> DataFrame:
+    """Rebuild ``master_invoices``. A site's rows are what accounting booked in its register."""
+    booked = (
+        site_rows.withColumnRenamed("site", "register_name")
+        .withColumn("sheet_name", F.lit(SITE_SHEET))
+        .drop("category", "paid", "remark")
+    )
+    hand_kept = validated.where(F.col("sheet_name").isin(INVOICE_SHEETS))
+    with warehouse.log.step("invoice_master_merge") as step:
+        written = warehouse.table("master_invoices").replace(master_invoices(booked, hand_kept))
+        step.rows_written = written.count
+    return written.rows
+
+
 def invoice_master_merge(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild ``master_invoices`` from the site workbooks and the clean invoice workbooks.
-
-    A site's workbook lists what accounting booked in that site's register.
-    """
+    """Rebuild the master invoice table from the site workbooks and the clean invoice workbooks."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    with warehouse.log.step("invoice_master_merge") as step:
-        feed = warehouse.read("stage_files")
-        booked = (
-            site_invoices(site_sheets(feed))
-            .withColumnRenamed("site", "register_name")
-            .withColumn("sheet_name", F.lit(SITE_SHEET))
-            .drop("category", "paid", "remark")
-        )
-        validated = validated_rows(feed, warehouse.read("master_codes"))
-        hand_kept = validated.where(F.col("sheet_name").isin(INVOICE_SHEETS))
-        merged = master_invoices(materialize(booked), materialize(hand_kept))
-        written = warehouse.table("master_invoices").replace(merged)
-        step.rows_written = written.count
-    return written.rows
+    feed = warehouse.read("stage_files")
+    site_rows = materialize(site_invoices(site_sheets(feed)))
+    validated = materialize(validated_rows(feed, warehouse.read("master_codes")))
+    return publish_master(warehouse, site_rows, validated)

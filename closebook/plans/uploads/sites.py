@@ -40,7 +40,8 @@ def site_sheets(feed: DataFrame) -> DataFrame:
     unavailable = F.when(~is_upload(), "MISSING").when(content.isNull(), "LOCKED")
     files = changes.withColumns({"fault": unavailable, "file_bytes": F.when(is_upload(), content)})
     unreadable = F.when(F.col("error").isNotNull(), "UNREADABLE")
-    return read_sheets(files.drop("change_action")).withColumn("fault", F.coalesce("fault", unreadable))
+    sheets = read_sheets(files.drop("change_action"))
+    return sheets.withColumn("fault", F.coalesce("fault", unreadable))
 
 
 def site_invoices(sheets: DataFrame) -> DataFrame:
@@ -53,10 +54,11 @@ def file_statuses(sheets: DataFrame) -> DataFrame:
     """Per workbook: whether it loads or why not, its number of rows and its site's table name."""
     rows = F.max(F.when(F.col("sheet_name") == SITE_SHEET, F.col("row_no"))).cast("long")
     status = F.coalesce("fault", F.when(rows.isNull(), "NO_SHEET").otherwise("LOADED"))
+    table_name = F.concat(F.lit(SITE_TABLE_PREFIX), site_identifier(F.col("site")))
     return (
         sheets.groupBy("relative_path", "site", "fault")
         .agg(status.alias("file_status"), rows.alias("row_count"))
-        .withColumn("table_name", F.concat(F.lit(SITE_TABLE_PREFIX), site_identifier(F.col("site"))))
+        .withColumn("table_name", table_name)
         .drop("fault")
     )
 
@@ -66,39 +68,46 @@ def site_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_statuses(site_sheets(read_table(spark, data_dir, "stage_files")))
 
 
-def site_workbook_combine(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False
-) -> DataFrame:
-    """Combine the invoice sheets of all loadable site workbooks in ``combined_site_invoices``.
+def _rows_of_other_sites(stored: DataFrame, statuses: DataFrame) -> DataFrame:
+    reloaded = statuses.where(F.col("file_status") == "LOADED").select("site").distinct()
+    return lookup(stored, reloaded, ["site"], "left_anti", nulls_match=True)
 
-    ``site_invoices`` has the rows of each site replaced, while a site with no loadable file keeps
-    its earlier ones. ``site_file_status`` says what became of every file. Locked files are skipped;
-    so are missing and unreadable ones, unless ``strict`` stops the load before it changes invoices.
-    """
-    warehouse = Warehouse(spark, data_dir, output_dir)
+
+def load_sites(warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """Store the rows of all loadable site workbooks, and return them."""
     with warehouse.log.step("site_workbook_combine") as step:
-        unpacked = write_new(
+        sheets = write_new(
             site_sheets(warehouse.read("stage_files")),
             locked=F.count_if(F.col("fault") == "LOCKED"),
             broken=F.count_if(F.col("fault").isin("MISSING", "UNREADABLE")),
         )
-        statuses = warehouse.table("site_file_status").replace(file_statuses(unpacked.rows)).rows
-        if locked := unpacked.metrics["locked"]:
+        statuses = warehouse.table("site_file_status").replace(file_statuses(sheets.rows)).rows
+        if locked := sheets.metrics["locked"]:
             logger.warning("skipping %d locked site workbooks; see site_file_status", locked)
-        if strict and (broken := unpacked.metrics["broken"]):
-            raise SiteFileError(f"{broken} workbooks are missing or unreadable; see site_file_status")
+        if strict and (broken := sheets.metrics["broken"]):
+            raise SiteFileError(f"{broken} files are missing or unreadable; see site_file_status")
 
-        by_site = fresh = site_invoices(unpacked.rows)
+        by_site = fresh = site_invoices(sheets.rows)
         if warehouse.table("site_invoices").exists():
-            reloaded = statuses.where(F.col("file_status") == "LOADED").select("site").distinct()
-            earlier = warehouse.read("site_invoices")
-            by_site = fresh.union(lookup(earlier, reloaded, ["site"], "left_anti", nulls_match=True))
+            by_site = fresh.union(_rows_of_other_sites(warehouse.read("site_invoices"), statuses))
         written = warehouse.replace_together(site_invoices=by_site, combined_site_invoices=fresh)
         combined = written["combined_site_invoices"]
-        step.rows_written, step.counts = combined.count, unpacked.metrics
+        step.rows_written, step.counts = combined.count, sheets.metrics
     return combined.rows
 
 
+def site_workbook_combine(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Combine the invoice sheets of all loadable site workbooks in ``combined_site_invoices``.
+
+    ``site_invoices`` has the rows of each site replaced, while a site with no loadable file keeps
+    its earlier ones. ``site_file_status`` says what became of every file. Locked files are skipped;
+    so are missing and unreadable ones, unless ``strict`` stops the load before it changes invoices.
+    """
+    return load_sites(Warehouse(spark, data_dir, output_dir), strict)
+
+
 def double_booked_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices that stand in more than one site workbook."""
     per_file = (

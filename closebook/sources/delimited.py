@@ -7,6 +7,8 @@ from pyspark.sql.types import NumericType, StructType
 from closebook.functions.logic import all_of
 from closebook.functions.text import full_match
 
+LINE_COLUMNS = ["line_no", "line", "reject_reason"]
+
 # A field is quoted, with quotes doubled inside, or else runs to the next comma.
 _FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _PLAIN_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"

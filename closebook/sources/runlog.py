@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.operators.reshape import no_rows
 from closebook.sources import files
@@ -58,6 +59,11 @@ class RunLog:
             return no_rows(self.spark, LOG_COLUMNS)
         return self.spark.read.schema(LOG_COLUMNS).json(self.path)
 
+    def completed(self) -> DataFrame:
+        """The entries of the steps that this run has completed."""
+        this_run = self.read().where(F.col("run_id") == self.run_id)
+        return this_run.where(F.col("run_status") == COMPLETED)
+
     @contextmanager
     def step(self, name: str) -> Iterator[Step]:
         """Log the start of a block and then its end or its error. The error is raised on."""

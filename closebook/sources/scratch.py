@@ -30,12 +30,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/closebook/{uuid4().hex}"
+    """An unused path in the shared folder, among those of the same Spark application."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark).rstrip('/')}/closebook/{application}/{uuid4().hex}"
 
 
 def write_new(rows: DataFrame, folder: str | None = None, **metrics: Column) -> Written:
-    """Write Parquet to a new folder, in scratch by default, and take ``metrics`` in the same pass."""
+    """Write Parquet to a new folder, in scratch by default, taking ``metrics`` on the way."""
     spark = rows.sparkSession
     folder = folder or scratch_path(spark)
     observation = Observation()

@@ -7,6 +7,7 @@ A change has a ``change_id`` that orders the changes of one ``relative_path``, a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions.clock import wall_time
 from closebook.operators.keyed import latest_per_key
 from closebook.operators.reshape import conform
 from closebook.sources import files
@@ -40,28 +41,34 @@ def current_files(feed: DataFrame, *columns: str) -> DataFrame:
 
 
 def folder_feed(
-    spark: SparkSession, folder: str, name_pattern: str = "*", streaming: bool = False
+    spark: SparkSession,
+    folder: str,
+    name_pattern: str = "*",
+    *,
+    first_change_id: int = 0,
+    streaming: bool = False,
 ) -> DataFrame:
-    """The files of a real folder as a feed of uploads, for stages that keep no feed of their own.
+    """The files of a real folder as uploads, each with its modification time as ``change_id``.
 
-    Contents are read only if ``file_bytes`` is selected. Spark does not list empty files or names
-    starting with ``_`` or ``.``, and a stream does not notice a file overwritten in place; comparing
-    two listings does.
+    Contents are read only if ``file_bytes`` is selected, and only from ``first_change_id`` on.
+    Spark lists neither empty files nor names starting with ``_`` or ``.``. A stream does not notice
+    a file overwritten in place; the job ``stage_folder_capture`` does.
     """
     reader = spark.readStream if streaming else spark.read
+    modified = F.col("modificationTime")
     listed = (
         reader.format("binaryFile")
         .schema(_BINARY_FILE)
         .options(recursiveFileLookup="true", pathGlobFilter=name_pattern)
         .load(folder)
+        .where(modified >= F.timestamp_micros(F.lit(first_change_id)))
     )
     prefix = files.absolute(spark, folder).rstrip("/") + "/"
-    modified = F.col("modificationTime").cast("timestamp_ntz")
     changes = listed.select(
-        F.unix_micros("modificationTime").alias("change_id"),
+        F.unix_micros(modified).alias("change_id"),
         F.substr("path", F.lit(len(prefix) + 1)).alias("relative_path"),
         F.lit("INSERT").alias("change_action"),
-        F.convert_timezone(F.current_timezone(), F.lit("UTC"), modified).alias("changed_at"),
+        wall_time(modified, "UTC").alias("changed_at"),
         F.col("length").alias("size_bytes"),
         F.col("content").alias("file_bytes"),
     )

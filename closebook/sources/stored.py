@@ -8,16 +8,15 @@ that make up the table now. Until that listing is there, readers see the table a
 import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import reduce
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.functions.logic import all_of, any_of
-from closebook.operators.reshape import conform, no_rows
+from closebook.operators.reshape import conform, no_rows, union_all
 from closebook.sources import files
 from closebook.sources.scratch import Written, write_new
 
@@ -25,6 +24,23 @@ from closebook.sources.scratch import Written, write_new
 Slice = Mapping[str, Sequence[str | int | None]]
 
 
+@dataclass(frozen=True)
+class Upserts:
+    """Makes appends act as upserts: of a key's rows, only those of the highest ``version`` count.
+
+    One append may hold only one version of a key.
+    """
+
+    keys: Sequence[str]
+    version: str
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """Drop superseded rows. A key's window holds one version per append since compaction."""
+        newest = F.max(self.version).over(Window.partitionBy(*self.keys))
+        marked = rows.withColumn("_current", F.col(self.version) == newest)
+        return marked.where("_current").drop("_current")
+
+
 @dataclass
 class _Part:
     folder: str
@@ -37,6 +53,7 @@ class _Listing:
     version: int
     schema: StructType
     parts: list[_Part]
+    upserts: Upserts | None = None
 
 
 def _in_slice(where: Slice) -> Column:
@@ -76,12 +93,15 @@ class StoredTable:
             .where(~any_of(map(_in_slice, json.loads(replaced))))
             for replaced, folders in folders_by_filter.items()
         ]
-        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, listing.schema)
+        rows = union_all(scans) if scans else no_rows(self.spark, listing.schema)
+        return listing.upserts.current(rows) if listing.upserts and len(listing.parts) > 1 else rows
 
-    def create_if_absent(self, schema: StructType, folders: Sequence[str] = ()) -> None:
+    def create_if_absent(
+        self, schema: StructType, folders: Sequence[str] = (), upserts: Upserts | None = None
+    ) -> None:
         """Start the table empty, or from Parquet that stays where it is. An existing one stays."""
         if not self.exists():
-            self.publish(schema, folders)
+            self._commit(_Listing(0, schema, self._parts(folders), upserts))
 
     def new_folder(self) -> str:
         """An unused path within the table's folder."""
@@ -93,15 +113,14 @@ class StoredTable:
 
     def publish(self, schema: StructType, folders: Sequence[str]) -> None:
         """Make already written folders the whole table."""
-        parts = [_Part(files.absolute(self.spark, folder)) for folder in folders]
-        self._succeed(_Listing(self._version(), schema, parts))
+        self._commit(_Listing(self._version(), schema, self._parts(folders)))
 
     def replace(self, rows: DataFrame, audit_columns: Sequence[str] = ()) -> Written:
         """Make ``rows`` the whole table. ``audit_columns`` are written but not published."""
         version = self._version()
         written = self.stage(rows)
         schema = written.rows.drop(*audit_columns).schema
-        self._succeed(_Listing(version, schema, [_Part(written.folder)]))
+        self._commit(_Listing(version, schema, [_Part(written.folder)]))
         return written
 
     def append(self, rows: DataFrame, load: str | None = None) -> Written:
@@ -133,7 +152,13 @@ class StoredTable:
 
     def compact(self) -> Written:
         """Rewrite the table as one plain Parquet folder, without any replaced rows."""
-        return self.replace(self.read())
+        listing = self._listing()
+        written = self.stage(self.read())
+        self._commit(replace(listing, parts=[_Part(written.folder)]))
+        return written
+
+    def _parts(self, folders: Sequence[str]) -> list[_Part]:
+        return [_Part(files.absolute(self.spark, folder)) for folder in folders]
 
     def _version(self) -> int:
         newest = files.last_name(self.spark, f"{self.path}/_listings/*.json")
@@ -148,13 +173,18 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         saved = json.loads(files.read_text(self.spark, self._listing_path(version)))
         parts = [_Part(**part) for part in saved["parts"]]
-        return _Listing(version, StructType.fromJson(saved["schema"]), parts)
+        upserts = Upserts(**saved["upserts"]) if saved["upserts"] else None
+        return _Listing(version, StructType.fromJson(saved["schema"]), parts, upserts)
 
     def _add(self, listing: _Listing, new: _Part) -> None:
         kept = [part for part in listing.parts if new.load is None or part.load != new.load]
-        self._succeed(_Listing(listing.version, listing.schema, [*kept, new]))
+        self._commit(replace(listing, parts=[*kept, new]))
 
-    def _succeed(self, changed: _Listing) -> None:
+    def _commit(self, changed: _Listing) -> None:
         """Save the next listing. This fails if another job has published in the meantime."""
-        saved = {"schema": changed.schema.jsonValue(), "parts": list(map(asdict, changed.parts))}
+        saved = {
+            "schema": changed.schema.jsonValue(),
+            "parts": [asdict(part) for part in changed.parts],
+            "upserts": asdict(changed.upserts) if changed.upserts else None,
+        }
         files.create_text(self.spark, self._listing_path(changed.version + 1), json.dumps(saved))

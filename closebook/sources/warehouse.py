@@ -73,9 +73,10 @@ class Warehouse:
 
     def replace_together(self, **contents: DataFrame) -> dict[str, Written]:
         """Replace several tables, none of them before all of their rows are safely written."""
+        in_this_session = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor() as pool:
             writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self.table(name).stage), rows)
+                name: pool.submit(in_this_session(self.table(name).stage), rows)
                 for name, rows in contents.items()
             }
         staged = {name: write.result() for name, write in writes.items()}

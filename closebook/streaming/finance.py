@@ -21,11 +21,16 @@ MONTHLY_SIDES = {"actual_amount": " Act CY", "forecast_amount": " FC CY"}
 
 
 def stream_forecast_totals(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, polling: Polling = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    polling: Polling = CATCH_UP,
 ) -> DataFrame:
     """Keep monthly KPI totals per market unit current as forecast lines arrive."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    kpis = code_list(warehouse.read("master_codes"), "forecast_kpi", plan_item="code", code="mapped_to")
+    codes = warehouse.read("master_codes")
+    kpis = code_list(codes, "forecast_kpi", plan_item="code", code="mapped_to")
     label = F.col("time_label")
     keys = ["code", "oru", "currency", "fiscal_year", "period_no"]
     totals = (
@@ -44,17 +49,22 @@ def stream_forecast_totals(
 
 
 def stream_traffic_lights(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, polling: Polling = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    polling: Polling = CATCH_UP,
 ) -> DataFrame:
     """Keep the month's actual-against-forecast light current; either side's cell rescores it."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    scored = polarities(warehouse.read("master_codes")).where(F.col("comparison") == MONTHLY_COMPARISON)
+    codes = warehouse.read("master_codes")
+    scored = polarities(codes).where(F.col("comparison") == MONTHLY_COMPARISON)
     sides = {
         side: F.col("column_label") == F.concat(F.monthname("prompt_date"), F.lit(ending))
         for side, ending in MONTHLY_SIDES.items()
     }
-    cells = polling.read(warehouse, "report_cells").where(any_of(sides.values())).join(scored, "kpi_key")
+    cells = polling.read(warehouse, "report_cells").where(any_of(sides.values()))
     keys = [*PLACE, "polarity"]
     score = traffic_light(F.col("actual_amount"), F.col("forecast_amount"), F.col("polarity"))
-    lights = pivot_max(cells, keys, sides).withColumn("score", score)
+    lights = pivot_max(cells.join(scored, "kpi_key"), keys, sides).withColumn("score", score)
     return keep_current(lights, keys, warehouse, "monthly_lights", polling)

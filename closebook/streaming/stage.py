@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.clock import local_now, local_time
+from closebook.functions.clock import local_time, wall_time
 from closebook.functions.text import top_folder
 from closebook.operators.keyed import latest_per_key
 from closebook.operators.reshape import no_rows
 from closebook.plans.uploads.sites import SITE_LAYOUT, SITE_SHEET, site_sheets
 from closebook.sources.stage import is_upload, is_workbook
+from closebook.sources.stored import Upserts
 from closebook.sources.warehouse import Warehouse
 from closebook.sources.workbooks import is_data_row, typed_cells
-from closebook.streaming.upsert import CATCH_UP, Polling, UpsertTable, keep_current
+from closebook.streaming.upsert import CATCH_UP, Polling, add_batch, keep_current
 
 POLLING_INTERVAL = "5 minutes"
 
@@ -20,7 +21,9 @@ def _changes(warehouse: Warehouse, polling: Polling) -> DataFrame:
     return polling.read(warehouse, "stage_files").dropna(subset=["relative_path"])
 
 
-def record_arrivals(feed: DataFrame, warehouse: Warehouse, polling: Polling = CATCH_UP) -> DataFrame:
+def record_arrivals(
+    feed: DataFrame, warehouse: Warehouse, polling: Polling = CATCH_UP
+) -> DataFrame:
     """Append each upload in a streamed feed to ``file_arrivals``, and return that table.
 
     Spark's file sink commits a batch together with its position, so an upload is recorded once.
@@ -29,7 +32,7 @@ def record_arrivals(feed: DataFrame, warehouse: Warehouse, polling: Polling = CA
         "change_id",
         "relative_path",
         local_time(F.col("changed_at")).alias("arrived_local"),
-        local_now().alias("loaded_local"),
+        wall_time(F.current_timestamp()).alias("loaded_local"),
     )
     path = f"{warehouse.output_dir}/file_arrivals.parquet"
     writer = arrivals.writeStream.format("parquet").option("path", path)
@@ -38,7 +41,11 @@ def record_arrivals(feed: DataFrame, warehouse: Warehouse, polling: Polling = CA
 
 
 def file_arrival_consume(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, polling: Polling = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    polling: Polling = CATCH_UP,
 ) -> DataFrame:
     """Record every file arrival exactly once, in office time, across stops and restarts."""
     warehouse = Warehouse(spark, data_dir, output_dir)
@@ -46,7 +53,11 @@ def file_arrival_consume(
 
 
 def stream_stage_listing(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, polling: Polling = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    polling: Polling = CATCH_UP,
 ) -> DataFrame:
     """Keep the list of the stage's current files up to date.
 
@@ -56,13 +67,18 @@ def stream_stage_listing(
     changes = _changes(warehouse, polling).select(
         "relative_path", "change_id", "change_action", "changed_at", "size_bytes"
     )
-    paths = latest_per_key(changes, ["relative_path"], ["change_id"], uploads=F.count_if(is_upload()))
+    uploads = F.count_if(is_upload())
+    paths = latest_per_key(changes, ["relative_path"], ["change_id"], uploads=uploads)
     stored = keep_current(paths, ["relative_path"], warehouse, "stage_paths", polling)
     return stored.where(is_upload()).drop("change_action")
 
 
 def stream_arrival_windows(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, polling: Polling = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    polling: Polling = CATCH_UP,
 ) -> DataFrame:
     """Keep counts of uploads and deletions per five-minute interval and top folder."""
     warehouse = Warehouse(spark, data_dir, output_dir)
@@ -76,7 +92,9 @@ def stream_arrival_windows(
             F.zeroifnull(F.sum(F.when(is_upload(), F.col("size_bytes")))).alias("uploaded_bytes"),
         )
     )
-    return keep_current(counts, ["window_start", "top_folder"], warehouse, "stage_activity", polling)
+    return keep_current(
+        counts, ["window_start", "top_folder"], warehouse, "stage_activity", polling
+    )
 
 
 def _site_file_versions(changes: DataFrame) -> DataFrame:
@@ -96,15 +114,20 @@ def _site_file_versions(changes: DataFrame) -> DataFrame:
 
 
 def stream_site_workbooks(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, polling: Polling = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    polling: Polling = CATCH_UP,
 ) -> DataFrame:
-    """Load site workbooks as they arrive. An overwrite replaces a file's rows, a deletion removes them."""
+    """Load site workbooks as they arrive; overwrites replace and deletions remove their rows."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     changes = _changes(warehouse, polling).where(is_workbook("sites/"))
-    sink = UpsertTable(warehouse.table("site_file_rows"), ["relative_path"], version="change_id")
-    sink.table.create_if_absent(_site_file_versions(no_rows(spark, changes.schema)).schema)
+    table = warehouse.table("site_file_rows")
+    schema = _site_file_versions(no_rows(spark, changes.schema)).schema
+    table.create_if_absent(schema, upserts=Upserts(["relative_path"], "change_id"))
     writer = changes.writeStream.foreachBatch(
-        lambda batch, batch_id: sink.upsert(_site_file_versions(batch), batch_id)
+        lambda batch, batch_id: add_batch(table, _site_file_versions(batch), batch_id)
     )
     polling.run(writer, warehouse, "site_file_rows")
-    return sink.read().dropna(subset=["row_no"])
+    return table.read().dropna(subset=["row_no"])

@@ -7,8 +7,9 @@ from closebook.functions.logic import is_true
 from closebook.operators.keyed import lookup
 from closebook.operators.ordered import over_earlier_rows
 from closebook.plans.refresh.gate import ends_load, newest
+from closebook.sources.stored import Upserts
 from closebook.sources.warehouse import Warehouse
-from closebook.streaming.upsert import BATCH, CATCH_UP, MOST_BATCHES, Polling, UpsertTable
+from closebook.streaming.upsert import BATCH, CATCH_UP, Polling, add_batch
 
 
 def judge_finishes(history: DataFrame, arrived: DataFrame, upstream: str) -> DataFrame:
@@ -18,9 +19,10 @@ def judge_finishes(history: DataFrame, arrived: DataFrame, upstream: str) -> Dat
     ended. A warehouse's history before its earliest new signal collapses into a single row.
     """
     affected = arrived.groupBy("warehouse_id").agg(F.min("at").alias("since"))
+    moment = F.when(F.col("at") >= F.col("since"), F.col("at"))
     moments = (
         lookup(history, affected, ["warehouse_id"], "inner")
-        .groupBy("warehouse_id", F.when(F.col("at") >= F.col("since"), F.col("at")).alias("fired_at"))
+        .groupBy("warehouse_id", moment.alias("fired_at"))
         .agg(
             F.some(F.col("finished_process") == upstream).alias("finished"),
             newest("flag_active").alias("flag"),
@@ -50,16 +52,14 @@ def track_triggers(
     signals = signals.dropna(subset=["warehouse_id", "at"])
     history = warehouse.table("refresh_signals")
     history.create_if_absent(signals.schema)
-    triggers = UpsertTable(warehouse.table("refresh_triggers"), ["warehouse_id", "fired_at"])
-    columns = ["warehouse_id", "at AS fired_at", "at AS idle_since", f"0L AS {BATCH}"]
-    triggers.table.create_if_absent(signals.selectExpr(*columns).schema)
+    triggers = warehouse.table("refresh_triggers")
+    shape = signals.selectExpr("warehouse_id", "at fired_at", "at idle_since", f"0L {BATCH}")
+    triggers.create_if_absent(shape.schema, upserts=Upserts(["warehouse_id", "fired_at"], BATCH))
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        if len(history.folders()) >= MOST_BATCHES:
-            history.compact()
-        arrived = history.append(batch, load=f"batch {batch_id}").rows
+        arrived = add_batch(history, batch, batch_id).rows
         judged = judge_finishes(history.read(), arrived, upstream)
-        triggers.upsert(judged.withColumn(BATCH, F.lit(batch_id)), batch_id)
+        add_batch(triggers, judged.withColumn(BATCH, F.lit(batch_id)), batch_id)
 
     polling.run(signals.writeStream.foreachBatch(take), warehouse, "refresh_triggers")
     return triggers.read().dropna(subset=["idle_since"]).drop(BATCH)

@@ -1,16 +1,18 @@
 """Running a stream into a keyed table.
 
-No stream here has a watermark: a late row counts however late it is. State is one row per key.
+No stream here has a watermark: a late row counts however late it is. State is one row per key. A
+batch writes only the keys that it changes, and a compaction now and then drops older versions.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from closebook.sources.stored import StoredTable
+from closebook.sources.scratch import Written
+from closebook.sources.stored import StoredTable, Upserts
 from closebook.sources.warehouse import Warehouse, stream_table
 
 BATCH = "batch_id"
@@ -43,32 +45,12 @@ class Polling:
 CATCH_UP = Polling()
 
 
-@dataclass(frozen=True)
-class UpsertTable:
-    """A stored table in which a key's rows give way to that key's rows of a higher ``version``.
-
-    A batch writes only the keys that it changes, so its cost does not grow with the table. Readers
-    pick the highest version, and a compaction now and then drops the others.
-    """
-
-    table: StoredTable
-    keys: Sequence[str]
-    version: str = BATCH
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch that holds one version per key. Adding the same batch again is harmless."""
-        if len(self.table.folders()) >= MOST_BATCHES and not self.table.holds(f"batch {batch_id}"):
-            self.table.replace(self.read())
-        self.table.append(rows, load=f"batch {batch_id}")
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        rows = self.table.read()
-        if len(self.table.folders()) <= 1:
-            return rows
-        # A key has at most one version per batch since the last compaction.
-        newest = F.max(self.version).over(Window.partitionBy(*self.keys))
-        return rows.withColumn("_current", F.col(self.version) == newest).where("_current").drop("_current")
+def add_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> Written:
+    """Append a batch's rows. A batch that is run again takes the place of its first attempt."""
+    load = f"batch {batch_id}"
+    if len(table.folders()) >= MOST_BATCHES and not table.holds(load):
+        table.compact()
+    return table.append(rows, load)
 
 
 def keep_current(
@@ -79,10 +61,10 @@ def keep_current(
     def versioned(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
 
-    sink = UpsertTable(warehouse.table(name), keys)
-    sink.table.create_if_absent(versioned(aggregated, 0).schema)
+    table = warehouse.table(name)
+    table.create_if_absent(versioned(aggregated, 0).schema, upserts=Upserts(keys, BATCH))
     writer = aggregated.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: sink.upsert(versioned(changed, batch_id), batch_id)
+        lambda changed, batch_id: add_batch(table, versioned(changed, batch_id), batch_id)
     )
     polling.run(writer, warehouse, name)
-    return sink.read().drop(BATCH)
+    return table.read().drop(BATCH)

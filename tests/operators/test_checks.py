@@ -23,7 +23,11 @@ def test_widths_count_code_points_and_trailing_spaces(spark):
 def test_null_passes_a_foreign_key_but_not_a_domain(spark):
     rows, allowed = codes(spark, "a", "A", "A", "", "extra", None), codes(spark, "a", "a", None)
     assert bag(missing_parents(rows, "code", allowed)) == {("A", 2): 1, ("", 1): 1, ("extra", 1): 1}
-    assert bag(outside_domain(rows, "code", allowed, ["extra"])) == {("A",): 2, ("",): 1, (None,): 1}
+    assert bag(outside_domain(rows, "code", allowed, ["extra"])) == {
+        ("A",): 2,
+        ("",): 1,
+        (None,): 1,
+    }
 
 
 def test_only_sound_rows_compete_for_a_unique_key(spark):

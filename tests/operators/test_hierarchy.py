@@ -104,7 +104,9 @@ def test_subtree_totals(spark, parents):
         expected[node, distances.count(1), len(team), total, max(distances)] += 1
 
     rows = [(node, parent, values[node]) for node, parent in parents.items()]
-    totals = hierarchy.subtree_totals(frame(spark, "node string, parent string, value decimal(26,6)", rows))
+    totals = hierarchy.subtree_totals(
+        frame(spark, "node string, parent string, value decimal(26,6)", rows)
+    )
     assert bag(totals, "node", "children", "members", "total", "depth") == expected
 
 

@@ -57,7 +57,12 @@ def test_identical_rows_are_spread_over_tasks(spark):
 
 
 def test_latest_row_is_taken_whole_and_nulls_come_first(spark):
-    versions = [("a", None, 9, "undated"), ("a", 1, 1, "old"), ("a", 1, 2, None), ("b", None, 3, "x")]
+    versions = [
+        ("a", None, 9, "undated"),
+        ("a", 1, 1, "old"),
+        ("a", 1, 2, None),
+        ("b", None, 3, "x"),
+    ]
     rows = frame(spark, "key string, day int, id int, value string", versions)
     latest = latest_per_key(rows, ["key"], ["day", "id"], seen=F.count("*"))
     assert bag(latest) == {("a", 1, 2, None, 3): 1, ("b", None, 3, "x", 1): 1}

@@ -36,7 +36,10 @@ def test_a_null_level_is_told_from_the_total(spark):
     totals = hierarchy_totals(
         frame(spark, "region string, item string, amount int", rows),
         [],
-        [Hierarchy("market", "all", {"REGION": ["region"]}), Hierarchy("product", "any", {"ITEM": ["item"]})],
+        [
+            Hierarchy("market", "all", {"REGION": ["region"]}),
+            Hierarchy("product", "any", {"ITEM": ["item"]}),
+        ],
         ["amount"],
     )
     assert bag(totals, "market_level", "market", "product_level", "product", "amount") == Counter(
@@ -51,10 +54,13 @@ def test_a_null_level_is_told_from_the_total(spark):
 
 
 def test_unpivot_drops_only_null_cells_and_pivot_undoes_it(spark):
-    wide = frame(spark, "key string, a int, b int, c int", [("x", 1, None, 0), (None, None, 2, None)])
+    wide = frame(
+        spark, "key string, a int, b int, c int", [("x", 1, None, 0), (None, None, 2, None)]
+    )
     cells = unpivot_cells(wide, ["key"], ["a", "b", "c"], "name")
     assert bag(cells) == Counter([("x", "a", 1), ("x", "c", 0), (None, "b", 2)])
-    assert bag(pivot_max(cells, ["key"], {name: F.col("name") == name for name in "abc"})) == bag(wide)
+    pivoted = pivot_max(cells, ["key"], {name: F.col("name") == name for name in "abc"})
+    assert bag(pivoted) == bag(wide)
 
 
 def test_conform_refuses_a_column_that_would_be_lost(spark):

@@ -49,7 +49,8 @@ def test_unit_coverage_is_within_five_percent(spark, tables):
 def test_sketches_hold_beyond_their_exact_range_and_ignore_repeats(spark, tmp_path):
     unit = F.when(F.col("id") % 100 == 0, "heavy").when(F.col("id") % 250 == 1, "light")
     lines = spark.range(200_000).select(
-        F.coalesce(unit, F.col("id").cast("string")).alias("oru"), F.col("id").cast("string").alias("business")
+        F.coalesce(unit, F.col("id").cast("string")).alias("oru"),
+        F.col("id").cast("string").alias("business"),
     )
     estimates = set()
     for copy in (lines, lines.repartition(3)):
@@ -66,7 +67,9 @@ def test_heavy_units_are_all_found(spark, tables):
     truth = dict(sql_rows(counts, sample_dir(tables)))
     lines = sum(truth.values())
     found = approx_heavy_units(spark, sample_dir(tables)).collect()
-    assert {unit for unit, count in truth.items() if count >= 0.01 * lines} <= {row.oru for row in found}
+    assert {unit for unit, count in truth.items() if count >= 0.01 * lines} <= {
+        row.oru for row in found
+    }
     for row in found:
         assert row.total_lines == lines and truth[row.oru] >= 0.005 * lines
         assert abs(row.line_count - truth[row.oru]) <= 0.005 * lines
@@ -82,7 +85,9 @@ def test_salary_quartiles_stand_at_their_positions(spark, tables):
     """
     truth = {row[:2]: row[2] for row in sql_rows(groups, sample_dir(tables))}
     bands = approx_salary_bands(spark, sample_dir(tables)).collect()
-    assert {row[:2]: row.employees for row in bands} == {key: len(pay) for key, pay in truth.items()}
+    assert {row[:2]: row.employees for row in bands} == {
+        key: len(pay) for key, pay in truth.items()
+    }
     for row in bands:
         for share, salary in zip((0.25, 0.5, 0.75), row[3:]):
             salaries = truth[row[:2]]
@@ -93,7 +98,8 @@ def test_salary_quartiles_stand_at_their_positions(spark, tables):
 
 @samples
 def test_salary_benchmark_halves_the_error_of_the_median(spark, tables):
-    paid = f"SELECT employee_code, annual_salary FROM ({load_sql('staff_at_close')}) WHERE annual_salary > 0"
+    staff = load_sql("staff_at_close")
+    paid = f"SELECT employee_code, annual_salary FROM ({staff}) WHERE annual_salary > 0"
     rows = salary_benchmark_model(spark, sample_dir(tables)).collect()
     assert sorted(row[:2] for row in rows) == sorted(sql_rows(paid, sample_dir(tables)))
     assert all(0 < row.expected_salary < math.inf for row in rows)
@@ -121,7 +127,9 @@ def test_sales_baseline_beats_the_mean_in_most_series(spark, tables):
             training[oru, mru].append(float(amount))
         elif year == 2024:
             actuals[oru, mru, month] = amount
-    wanted = [(*key, month) for key in training if len(training[key]) >= 12 for month in range(1, 6)]
+    wanted = [
+        (*key, month) for key in training if len(training[key]) >= 12 for month in range(1, 6)
+    ]
     rows = sales_baseline_model(spark, sample_dir(tables)).collect()
     assert sorted(row[:4] for row in rows) == sorted((*key, actuals.get(key)) for key in wanted)
     assert all(math.isfinite(row.predicted) for row in rows)
@@ -145,9 +153,13 @@ def test_sales_baseline_is_blind_to_the_year_it_predicts(spark):
 
 def test_sales_baseline_recovers_season_and_growth_and_survives_a_series_of_losses(spark):
     months = [(year, month) for year in (2021, 2022, 2023) for month in range(1, 13)]
-    rows = [("growing", "x", year, month, Decimal(month * 2 ** (year - 2021))) for year, month in months]
+    rows = [
+        ("growing", "x", year, month, Decimal(month * 2 ** (year - 2021))) for year, month in months
+    ]
     rows += [("losing", "x", year, month, Decimal(-4)) for year, month in months]
-    sales = frame(spark, "oru string, mru string, fiscal_year int, period_no int, amount decimal(26,6)", rows)
+    sales = frame(
+        spark, "oru string, mru string, fiscal_year int, period_no int, amount decimal(26,6)", rows
+    )
     predicted = sales_baseline(sales, CURRENT_CLOSE).orderBy("oru", "period_no").collect()
     assert [row.predicted for row in predicted] == pytest.approx([8, 16, 24, 32, 40, *[-4] * 5])
 
@@ -164,7 +176,9 @@ def test_planted_errors_are_flagged_and_little_else(spark):
                 value *= dice.choice([10, 0, -1])
                 planted.add(tuple(key.values()))
             rows.append(key | {"type_period": "ITM", "amount": Decimal(round(value))})
-    rows.append({"oru": "new", "fiscal_year": 2024, "period_no": 1, "type_period": "ITM", "amount": 1})
+    rows.append(
+        {"oru": "new", "fiscal_year": 2024, "period_no": 1, "type_period": "ITM", "amount": 1}
+    )
 
     scores = anomaly_scores(frame(spark, "kpi_results", rows))
     flagged = set(bag(scores.where("is_anomaly"), "oru", "fiscal_year", "period_no"))

@@ -34,7 +34,10 @@ def line(time_label, amount, currency="EUR"):
 def test_forecast_is_replaced_whole_or_not_at_all(spark, tmp_path, output_dir):
     published = [{"sources": "BPC_MGMK", "code": "old"}, {"code": "other"}]
     data_dir = deliver(
-        tmp_path, forecast_extract=[line("2024.07", 5)], master_codes=SALES_ITEM, kpi_results=published
+        tmp_path,
+        forecast_extract=[line("2024.07", 5)],
+        master_codes=SALES_ITEM,
+        kpi_results=published,
     )
     expected = {("BPC_MGMK", "Sales", 5): 1, (None, "other", None): 1}
     for _ in range(2):
@@ -57,14 +60,20 @@ def test_december_close_loads_the_next_year(spark, tmp_path):
     lines = [line("2023.01", 1), line("2023.02", 2), line("2022.TOTAL", 4, "EUR_AOP_YR3")]
     data_dir = deliver(tmp_path, forecast_extract=lines, master_codes=SALES_ITEM)
     results = forecast_load(spark, data_dir, context=ReportingContext.for_month(2022, 12))
-    assert bag(results.where("type_period != 'ITM'"), "code", "fiscal_year", "type_period", "amount") == {
+    totals = results.where("type_period != 'ITM'")
+    assert bag(totals, "code", "fiscal_year", "type_period", "amount") == {
         ("Sales", 2023, "YTD", 1): 1,
         ("SALES_CSG_COMP_LY", 2023, "FY", 4): 1,
     }
 
 
 def test_growth_follows_the_given_forecast_and_copies_a_quarter_end_once(spark, tmp_path):
-    standard = {"source_system": "EFR", "select_led": "TOTAL", "bmc_select": "BMC", "period_view": "YTD"}
+    standard = {
+        "source_system": "EFR",
+        "select_led": "TOTAL",
+        "bmc_select": "BMC",
+        "period_view": "YTD",
+    }
     wide = [
         standard | {"type_data": label, "growth_06": Decimal(2)}
         for label in ("Actual2024", "FC2024004", "FC2024002")
@@ -127,7 +136,9 @@ def test_a_stopped_refresh_goes_on_where_it_stopped(spark, output_dir, monkeypat
     assert_same_rows(warehouse.read("kpi_results"), run_sql(unbroken, data_dir))
 
     def starts():
-        return Counter(row.step_name for row in warehouse.log.read().where("run_status = 'STARTED'").collect())
+        return Counter(
+            row.step_name for row in warehouse.log.read().where("run_status = 'STARTED'").collect()
+        )
 
     assert starts() == Counter([*monthly.STEPS, "forecast_accuracy_load", "TOTAL", "TOTAL"])
     monthly.full_refresh(spark, data_dir, output_dir=output_dir)

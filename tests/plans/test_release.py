@@ -32,7 +32,9 @@ def test_only_whole_words_are_rewritten(spark, tmp_path):
 
 
 def test_rewriting_respects_edits_of_the_stored_list(spark, tmp_path, output_dir):
-    objects = [defined(name, f"view {name}", database="TEST_DB") for name in ("NEW", "HELD", "DONE")]
+    objects = [
+        defined(name, f"view {name}", database="TEST_DB") for name in ("NEW", "HELD", "DONE")
+    ]
     data_dir = deliver(tmp_path, schema_objects=objects)
     release_prepare(spark, data_dir, output_dir=output_dir, source="TEST_DB")
     listed = Warehouse(spark, data_dir, output_dir).table(OBJECT_LIST)
@@ -46,7 +48,9 @@ def test_rewriting_respects_edits_of_the_stored_list(spark, tmp_path, output_dir
 
 
 def test_signatures_keep_only_types(spark, tmp_path):
-    objects = [defined("F", "", "FUNCTION", signature=given) for given in ("(A VARCHAR, B NUMBER)", "()")]
+    objects = [
+        defined("F", "", "FUNCTION", signature=given) for given in ("(A VARCHAR, B NUMBER)", "()")
+    ]
     arguments = routine_arguments(spark, deliver(tmp_path, schema_objects=objects))
     assert bag(arguments, "arg_no", "arg_name", "arg_type", "type_signature") == {
         (1, "A", "VARCHAR", "( VARCHAR, NUMBER)"): 1,

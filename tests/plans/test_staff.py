@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, bag, deliver, frame, run_sql, sample
 
 def version(version_id, employee_code, **columns):
     dates = {"start_date": date(2024, 1, 1), "end_date": date.max}
-    return {"version_id": version_id, "employee_code": employee_code, "payee_id": 1} | dates | columns
+    ids = {"version_id": version_id, "employee_code": employee_code, "payee_id": 1}
+    return ids | dates | columns
 
 
 def test_a_second_sync_changes_nothing_and_the_log_counts_each_merge(spark, output_dir):
@@ -27,7 +28,8 @@ def test_a_second_sync_changes_nothing_and_the_log_counts_each_merge(spark, outp
     warehouse = Warehouse(spark, data_dir, output_dir)
     logged = dict(warehouse.log.read().select("user_name", "counts").dropna().collect())
     _, inserted, updated, deleted, ambiguous = (
-        sum(column.to_pylist()) for column in run_sql(load_sql("eligibility_merge_counts"), data_dir)
+        sum(column.to_pylist())
+        for column in run_sql(load_sql("eligibility_merge_counts"), data_dir)
     )
     assert logged["first"] == {
         "population_inserted": inserted,
@@ -46,7 +48,9 @@ def test_syncing_one_process_or_none_leaves_the_others(spark):
     data_dir = sample_dir("sf0.01")
     process_id = run_sql(load_sql("eligibility_snapshot"), data_dir)["process_id"][0].as_py()
     one = f"WITH chosen AS (SELECT {process_id}) SELECT * FROM ({load_sql('synced_grid')})"
-    assert_same_rows(grid.eligibility_sync(spark, data_dir, process_id=process_id), run_sql(one, data_dir))
+    assert_same_rows(
+        grid.eligibility_sync(spark, data_dir, process_id=process_id), run_sql(one, data_dir)
+    )
     unchanged = grid.eligibility_scope_sync(spark, data_dir, scope="no such scope")
     assert_same_rows(unchanged, run_sql("FROM eligibility", data_dir))
 
@@ -68,7 +72,9 @@ def test_an_update_stores_the_other_columns_unchanged(spark, output_dir, job, ch
     assert bag(after, *changed) == bag(returned, *changed) != bag(before, *changed)
 
 
-def test_a_second_constrained_load_keeps_the_first_and_continues_its_ids(spark, tmp_path, output_dir):
+def test_a_second_constrained_load_keeps_the_first_and_continues_its_ids(
+    spark, tmp_path, output_dir
+):
     loads = [
         [version(5, "a"), version(3, "b")],
         [version(1, "a"), version(7, "c"), version(8, "d", payee_id=None, job_code="?")],
@@ -77,15 +83,24 @@ def test_a_second_constrained_load_keeps_the_first_and_continues_its_ids(spark,
         data_dir = deliver(tmp_path, employee_history=history, master_codes=[])
         constrained_table_load(spark, data_dir, output_dir=output_dir)
     warehouse = Warehouse(spark, data_dir, output_dir)
-    assert bag(warehouse.read("employee_versions"), "id", "version_id") == {(1, 3): 1, (2, 5): 1, (3, 7): 1}
-    assert dict(warehouse.read("employee_version_rejects").select("version_id", "reasons").collect()) == {
+    assert bag(warehouse.read("employee_versions"), "id", "version_id") == {
+        (1, 3): 1,
+        (2, 5): 1,
+        (3, 7): 1,
+    }
+    rejects = warehouse.read("employee_version_rejects")
+    assert dict(rejects.select("version_id", "reasons").collect()) == {
         1: [("DUPLICATE", "employee_code, start_date")],
         8: [("REQUIRED", "payee_id"), ("NO_PARENT", "job_code")],
     }
 
 
 def test_descendants_of_a_chosen_root(spark, tmp_path):
-    history = [version(1, "a"), version(2, "b", manager_code="a"), version(3, "c", manager_code="b")]
+    history = [
+        version(1, "a"),
+        version(2, "b", manager_code="a"),
+        version(3, "c", manager_code="b"),
+    ]
     below = hierarchy_descendants(spark, deliver(tmp_path, employee_history=history), roots=["b"])
     assert bag(below) == {("b", "a", "b", 0): 1, ("c", "b", "b", 1): 1}
 

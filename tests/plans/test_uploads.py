@@ -7,11 +7,13 @@ import pytest
 
 from closebook import Warehouse
 from closebook.plans.forecast.extract import forecast_csv_load
+from closebook.plans.refresh.workbooks import workbook_refresh
+from closebook.plans.uploads.capture import stage_folder_capture
 from closebook.plans.uploads.invoices import SHEET_TABLES, invoice_validated_load
 from closebook.plans.uploads.listing import stage_changes
 from closebook.plans.uploads.master import invoice_master_merge
 from closebook.plans.uploads.sheets import read_sheet_table, workbooks_to_tables
-from closebook.plans.uploads.sites import SiteFileError, site_workbook_combine
+from closebook.plans.uploads.sites import SiteFileError, site_ingest_status, site_workbook_combine
 from tests.support import bag, deliver
 from tests.workbook_builder import uploads, workbook
 
@@ -30,7 +32,9 @@ def site_book(*rows):
 def test_each_sheet_reads_back_as_its_own_table(spark, tmp_path, output_dir):
     texts = ['a,"b"\r\nc', " padded ", "NULL", None, "back\\", "#", "ż😀", *map(str, range(30))]
     files = {
-        "a/plan.v2.xlsx": workbook({"Q1 data": [["net value", "x"], *[[text, 1] for text in texts]]}),
+        "a/plan.v2.xlsx": workbook(
+            {"Q1 data": [["net value", "x"], *[[text, 1] for text in texts]]}
+        ),
         "b/empty.xlsm": workbook({"S": []}),
         "b/clash.xlsx": workbook({"Old copy": [["a"]], "old-copy": [["a"]]}),
         f"{'long' * 80}.xlsx": workbook({"S": [["a"], [True]]}),
@@ -81,7 +85,9 @@ def test_a_workbook_with_any_violation_loads_nothing(spark, tmp_path, output_dir
     assert warehouse.read("unreadable_invoices").first().relative_path == "invoices/locked.xlsx"
 
 
-def test_a_locked_site_keeps_its_rows_and_strict_mode_stops_on_damage(spark, tmp_path, output_dir, caplog):
+def test_a_locked_site_keeps_its_rows_and_strict_mode_stops_on_damage(
+    spark, tmp_path, output_dir, caplog
+):
     def load(north, south, **options):
         feed = uploads({"sites/n.xlsx": north}, site="NORTH")
         feed += uploads({"sites/s.xlsx": south}, first_id=2, site="ŁĄKA UL. 1")
@@ -105,7 +111,9 @@ def test_a_locked_site_keeps_its_rows_and_strict_mode_stops_on_damage(spark, tmp
 def test_hand_kept_rows_replace_booked_ones_once(spark, tmp_path, output_dir):
     booked = site_book(["kept", "t", 1], ["moved", "t", 10], ["moved", "t", 10], [None, "t", 2])
     hand_kept = {
-        "invoices/a.xlsx": invoice_book(Faktury_Manualne=[["moved", "t", 9, "EAST"], ["new", "t", 5, "EAST"]]),
+        "invoices/a.xlsx": invoice_book(
+            Faktury_Manualne=[["moved", "t", 9, "EAST"], ["new", "t", 5, "EAST"]]
+        ),
         "invoices/b.xlsx": invoice_book(
             Faktury_Przeniesione=[["moved", "t", 4, "SOUTH", 1], ["moved", "t", 6, "EAST", 2]],
             Faktury_Manualne=[["new", "t", 7, "EAST"]],
@@ -126,7 +134,10 @@ def test_hand_kept_rows_replace_booked_ones_once(spark, tmp_path, output_dir):
 
 
 def test_rejected_csv_lines_are_stored_with_their_file(spark, tmp_path, output_dir):
-    files = {"forecast/_a.csv": b"header\nEUR,2024.01,b,o,i,1\nshort\n", "forecast/locked.csv": None}
+    files = {
+        "forecast/_a.csv": b"header\nEUR,2024.01,b,o,i,1\nshort\n",
+        "forecast/locked.csv": None,
+    }
     data_dir = deliver(tmp_path, stage_files=uploads(files))
     assert forecast_csv_load(spark, data_dir, output_dir=output_dir).count() == 1
     rejects = Warehouse(spark, data_dir, output_dir).read("forecast_staging_rejects")
@@ -143,3 +154,42 @@ def test_the_stage_is_compared_with_the_listing_of_the_last_run(spark, tmp_path,
     assert changes(first) == {}
     again = uploads({"a": b""}, first_id=3, changed_at=datetime(2024, 5, 2))
     assert changes(first + again) == Counter([("a", "DELETE", True), ("a", "INSERT", True)])
+
+
+def test_a_refresh_keeps_a_locked_site_in_the_master_table(spark, tmp_path, output_dir):
+    hand_kept = {"invoices/a.xlsx": invoice_book(Faktury_Manualne=[["new", "t", 5, "EAST"]])}
+    for content in (site_book(["booked", "t", 1]), None):
+        feed = uploads({"sites/n.xlsx": content}, site="NORTH") + uploads(hand_kept, first_id=2)
+        data_dir = deliver(tmp_path, stage_files=feed, master_codes=REGISTERS)
+        audit = workbook_refresh(spark, data_dir, output_dir=output_dir)
+    assert bag(audit) == {
+        ("site_workbook_combine", "COMPLETED", 0): 1,
+        ("invoice_validated_load", "COMPLETED", 1): 1,
+        ("invoice_master_merge", "COMPLETED", 2): 1,
+    }
+
+
+def test_a_plain_folder_feeds_the_upload_jobs(spark, tmp_path):
+    data_dir, sites, manifest = str(tmp_path / "data"), tmp_path / "stage/sites", tmp_path / "m.csv"
+    sites.mkdir(parents=True)
+    manifest.write_text("path,site\nsites/n.xlsx,NORTH\nsites/s.xlsx,SOUTH\n")
+
+    def capture():
+        options = {"stage": str(sites.parent), "manifest": str(manifest)}
+        return [row[:3] for row in stage_folder_capture(spark, data_dir, **options).collect()]
+
+    for name in ("n", "s"):
+        (sites / f"{name}.xlsx").write_bytes(site_book(["d", "t", 1]))
+    assert capture() == [(1, "sites/n.xlsx", "INSERT"), (2, "sites/s.xlsx", "INSERT")]
+    assert capture() == []
+    (sites / "n.xlsx").write_bytes(site_book(["d", "t", 1], ["e", "t", 2]))
+    (sites / "s.xlsx").unlink()
+    assert capture() == [
+        (3, "sites/n.xlsx", "DELETE"),
+        (4, "sites/n.xlsx", "INSERT"),
+        (5, "sites/s.xlsx", "DELETE"),
+    ]
+    assert bag(site_ingest_status(spark, data_dir), "site", "file_status", "row_count") == {
+        ("NORTH", "LOADED", 2): 1,
+        ("SOUTH", "MISSING", None): 1,
+    }

@@ -15,7 +15,12 @@ from closebook.plans.uploads import invoices, sheets, sites
 from closebook.streaming.stage import stream_site_workbooks
 from tests.support import bag, sample_dir
 
-INVOICE_SHEETS = ["Faktury_Przeniesione", "Faktury_Manualne", "Faktury_Wynagrodzenie", "Faktury_Sprzedaz"]
+INVOICE_SHEETS = [
+    "Faktury_Przeniesione",
+    "Faktury_Manualne",
+    "Faktury_Wynagrodzenie",
+    "Faktury_Sprzedaz",
+]
 ALL_SHEETS = [*INVOICE_SHEETS, "Wartosci_Kontraktu"]
 
 
@@ -104,7 +109,9 @@ class Stage:
         found, seen = set(), set()
         for path, book in self.books.items():
             if path.startswith("invoices/"):
-                found |= {(path, name, "MISSING_SHEET", None, None) for name in ALL_SHEETS - book.keys()}
+                found |= {
+                    (path, name, "MISSING_SHEET", None, None) for name in ALL_SHEETS - book.keys()
+                }
         for path, name, headers, _, row in self.rows("invoices/", ALL_SHEETS):
             for header in {"VaV_Rejestr_Master", "VaV_Rejestr_Optima", "Budowa"} & set(headers):
                 if row.get(header) not in self.registers:
@@ -137,7 +144,8 @@ def test_workbook_cells(spark, stage):
     for path, name, headers, number, row in stage.rows():
         for column, header in enumerate(headers, start=1):
             text = None if row.get(header) == "NULL" else str(row.get(header, ""))
-            expected[path, name, number, column, stem(path), header.upper().replace(" ", "_"), text] += 1
+            heading = header.upper().replace(" ", "_")
+            expected[path, name, number, column, stem(path), heading, text] += 1
     assert bag(sheets.workbook_cells(spark, stage.folder)) == expected
 
 
@@ -191,7 +199,9 @@ def test_double_bookings(spark, stage):
         by_invoice[row["document_no"], row["tax_id"]].append(row)
     expected = Counter()
     for key, rows in by_invoice.items():
-        paths, places = {row["relative_path"] for row in rows}, {row["site"] for row in rows} - {None}
+        paths, places = {row["relative_path"] for row in rows}, {row["site"] for row in rows} - {
+            None,
+        }
         amounts = [row["amount"] for row in rows if row["amount"] is not None]
         if None not in key and len(paths) > 1:
             amount = sum(amounts) if amounts else None

@@ -19,8 +19,11 @@ def test_reads_back_whatever_the_csv_module_writes(spark):
     texts = ["".join(dice.choices('a ,"\\#\t;ż😀', k=dice.randrange(5))) for _ in range(4000)]
     rows = [*zip(texts[::2], texts[1::2]), ("x" * 100_000, '"' * 100_000)]
     written = io.StringIO()
-    csv.writer(written).writerows([("\ufeffName", "Note", "Amount"), *[(*row, "1") for row in rows]])
-    assert [(row.name, row.note, row.reject_reason) for row in parse(spark, written.getvalue())] == [
+    csv.writer(written).writerows(
+        [("\ufeffName", "Note", "Amount"), *[(*row, "1") for row in rows]]
+    )
+    parsed = parse(spark, written.getvalue())
+    assert [(row.name, row.note, row.reject_reason) for row in parsed] == [
         (name or None, note or None, None) for name, note in rows
     ]
 

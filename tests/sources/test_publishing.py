@@ -66,7 +66,11 @@ def test_append_goes_by_name_and_a_named_load_is_not_doubled(spark, table):
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
-    changes = [table.replace, table.append, lambda rows: table.replace_slice(rows, {"source": ["A"]})]
+    changes = [
+        table.replace,
+        table.append,
+        lambda rows: table.replace_slice(rows, {"source": ["A"]}),
+    ]
     for change in changes:
         with pytest.raises(Exception, match="out of luck"):
             change(failing(spark))
@@ -99,7 +103,9 @@ def test_tables_replaced_together_all_stay_if_one_fails(spark, output_dir):
 
 def test_a_published_table_supersedes_the_delivered_one_without_touching_it(spark, tmp_path):
     folder = deliver(tmp_path, kpi_results=[{"code": "delivered"}])
-    Warehouse(spark, folder, folder).table("kpi_results").append(frame(spark, "code string", [("new",)]))
+    Warehouse(spark, folder, folder).table("kpi_results").append(
+        frame(spark, "code string", [("new",)])
+    )
     assert bag(read_table(spark, folder, "kpi_results"), "code") == {("delivered",): 1, ("new",): 1}
     assert spark.read.parquet(f"{folder}/kpi_results.parquet").count() == 1
 

@@ -12,13 +12,19 @@ from tests.workbook_builder import Raw, workbook
 
 
 def unpack(spark, *contents):
-    return read_sheets(frame(spark, "relative_path int, file_bytes binary", list(enumerate(contents))))
+    return read_sheets(
+        frame(spark, "relative_path int, file_bytes binary", list(enumerate(contents)))
+    )
 
 
 def test_every_kind_of_cell(spark):
     cells = [
         (" a & b\r\n", "s", " a & b\r\n"),
-        (Raw('t="inlineStr"><is><r><t>ri</t></r><r><t>ch</t></r><rPh><t>x</t></rPh></is>'), "s", "rich"),
+        (
+            Raw('t="inlineStr"><is><r><t>ri</t></r><r><t>ch</t></r><rPh><t>x</t></rPh></is>'),
+            "s",
+            "rich",
+        ),
         (Decimal("1.50"), "n", "1.50"),
         (False, "b", "False"),
         (date(2024, 2, 29), "d", "2024-02-29"),
@@ -33,7 +39,7 @@ def test_every_kind_of_cell(spark):
         (None, "-", None),
     ]
     sheet = [["key", "value"], *[["row", given] for given, _, _ in cells]]
-    rows = unpack(spark, workbook({"Cells": sheet})).where(is_data_row()).orderBy("row_no").collect()
+    rows = unpack(spark, workbook({"Cells": sheet})).where(is_data_row()).sort("row_no").collect()
     assert [(row.kinds[1], row.texts[1]) for row in rows] == [case[1:] for case in cells]
 
 
@@ -62,10 +68,18 @@ def test_typed_columns_are_found_by_header_and_never_guessed_from_text(spark):
         [True, Decimal("2.0"), Raw("><v>1.5E3</v>"), date(2024, 5, 1), 12],
         ["true", "2", "1500", "2024-05-01", " x "],
     ]
-    types = {"code": "string", "day": "date", "net": "decimal(26,6)", "count": "int", "paid": "boolean"}
-    layout = {name: (name, data_type) for name, data_type in types.items()} | {"other": ("?", "boolean")}
-    typed = unpack(spark, workbook({"S": sheet})).where(is_data_row("S")).select(typed_cells(layout))
-    assert bag(typed) == Counter(
+    types = {
+        "code": "string",
+        "day": "date",
+        "net": "decimal(26,6)",
+        "count": "int",
+        "paid": "boolean",
+    }
+    layout = {name: (name, data_type) for name, data_type in types.items()} | {
+        "other": ("?", "boolean"),
+    }
+    rows = unpack(spark, workbook({"S": sheet})).where(is_data_row("S"))
+    assert bag(rows.select(typed_cells(layout))) == Counter(
         [("12", date(2024, 5, 1), 1500, 2, True, None), (" x ", None, None, None, None, None)]
     )
 

@@ -30,7 +30,8 @@ def test_time_labels(spark):
         "": (None, None, None),
         None: (None, None, None),
     }
-    assert apply(spark, lambda label: F.struct(*parse_period(label)), "string", expected) == expected
+    parsed = apply(spark, lambda label: F.struct(*parse_period(label)), "string", expected)
+    assert parsed == expected
 
 
 def test_december_close_loads_january_and_keeps_its_quarter(spark):
@@ -91,7 +92,8 @@ def test_names_and_paths(spark, function, expected):
 
 def test_full_match_covers_the_whole_text(spark):
     expected = {"L20001": True, "L2000\n": True, "L20001\n": False, "xL20001": False, None: None}
-    assert apply(spark, lambda code: text.full_match(code, "L2000."), "string", expected) == expected
+    matched = apply(spark, lambda code: text.full_match(code, "L2000."), "string", expected)
+    assert matched == expected
 
 
 def test_durations(spark):
@@ -108,6 +110,12 @@ def test_office_time_follows_daylight_saving_in_any_session_zone(spark, zone):
     }
     seconds = {datetime(2024, 3, 10, 2, 30, 0, 999_999): 1_710_037_800}
     with configured(spark, {"spark.sql.session.timeZone": zone}):
-        stamp = apply(spark, lambda utc: clock.backup_stamp(clock.local_time(utc)), "timestamp_ntz", stamps)
+        stamp = apply(
+            spark, lambda utc: clock.backup_stamp(clock.local_time(utc)), "timestamp_ntz", stamps
+        )
         assert stamp == stamps
+        # Los Angeles has this half past one twice.
+        instant = F.lit("2024-11-03T09:30:00.000001Z").cast("timestamp")
+        in_office = spark.range(1).select(clock.wall_time(instant)).first()[0]
+        assert in_office == datetime(2024, 11, 3, 10, 30, 0, 1)
         assert apply(spark, clock.whole_seconds, "timestamp_ntz", seconds) == seconds

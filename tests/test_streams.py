@@ -14,11 +14,12 @@ from closebook import Warehouse
 from closebook.jobs import all_jobs
 from closebook.plans.refresh.gate import refresh_where_open
 from closebook.sources.stage import folder_feed
+from closebook.sources.stored import Upserts
 from closebook.sql_files import load_sql
 from closebook.streaming import upsert
 from closebook.streaming.stage import record_arrivals, stream_site_workbooks, stream_stage_listing
 from closebook.streaming.triggers import track_triggers
-from closebook.streaming.upsert import Polling, UpsertTable
+from closebook.streaming.upsert import Polling, add_batch
 from tests.support import arrow_table, assert_same_rows, bag, frame, run_sql, sample_dir
 
 FILE_BY_FILE = Polling(files_per_batch=1)
@@ -43,7 +44,9 @@ def arriving(folder, name, table, pieces=(2, 1, 0)):
     (folder / f"{name}.parquet").mkdir()
     for files in pieces:
         for _ in range(files):
-            pq.write_table(table.take(shares.pop()), folder / f"{name}.parquet/{len(shares)}.parquet")
+            pq.write_table(
+                table.take(shares.pop()), folder / f"{name}.parquet/{len(shares)}.parquet"
+            )
         yield
 
 
@@ -62,25 +65,29 @@ def test_shuffled_batches_and_restarts(spark, tmp_path, output_dir, job, name):
 def test_late_older_workbook_versions_change_nothing(spark, tmp_path, output_dir, monkeypatch):
     monkeypatch.setattr(upsert, "MOST_BATCHES", 2)
     for _ in arriving(tmp_path, "stage_files", sample("stage_files"), pieces=(3, 2)):
-        result = stream_site_workbooks(spark, str(tmp_path), output_dir=output_dir, polling=FILE_BY_FILE)
+        result = stream_site_workbooks(
+            spark, str(tmp_path), output_dir=output_dir, polling=FILE_BY_FILE
+        )
     assert bag(result) == bag(stream_site_workbooks(spark, sample_dir("sf0.01")))
 
 
-def test_a_batch_that_was_written_but_not_committed_counts_once(spark, tmp_path, output_dir, monkeypatch):
-    write = UpsertTable.upsert
-
+def test_a_batch_that_was_written_but_not_committed_counts_once(
+    spark, tmp_path, output_dir, monkeypatch
+):
     def write_and_stop(table, rows, batch_id):
-        write(table, rows, batch_id)
+        add_batch(table, rows, batch_id)
         if batch_id == 1:
             raise ConnectionError("stopped before the position was saved")
 
     def run():
-        return stream_stage_listing(spark, str(tmp_path), output_dir=output_dir, polling=FILE_BY_FILE)
+        return stream_stage_listing(
+            spark, str(tmp_path), output_dir=output_dir, polling=FILE_BY_FILE
+        )
 
     next(arriving(tmp_path, "stage_files", sample("stage_files"), pieces=(4,)))
     monkeypatch.setattr(upsert, "MOST_BATCHES", 2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(UpsertTable, "upsert", write_and_stop)
+        patch.setattr(upsert, "add_batch", write_and_stop)
         run()
     assert_same_rows(run(), run_sql(load_sql("stream_stage_listing"), sample_dir("sf0.01")))
 
@@ -88,11 +95,12 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, tmp_path,
 def test_compaction_drops_superseded_versions(spark, output_dir, monkeypatch):
     monkeypatch.setattr(upsert, "MOST_BATCHES", 3)
     columns = "key string, batch_id bigint"
-    sink = UpsertTable(Warehouse(spark, output_dir, output_dir).table("keyed"), ["key"])
-    sink.table.create_if_absent(StructType.fromDDL(columns))
+    table = Warehouse(spark, output_dir, output_dir).table("keyed")
+    table.create_if_absent(StructType.fromDDL(columns), upserts=Upserts(["key"], "batch_id"))
     for batch, keys in enumerate([["a", None], [None], [None], ["b"]]):
-        sink.upsert(frame(spark, columns, [(key, batch) for key in keys]), batch)
-    assert bag(sink.read()) == bag(sink.table.read()) == Counter([("a", 0), (None, 2), ("b", 3)])
+        add_batch(table, frame(spark, columns, [(key, batch) for key in keys]), batch)
+    in_files = spark.read.parquet(*table.folders())
+    assert bag(table.read()) == bag(in_files) == Counter([("a", 0), (None, 2), ("b", 3)])
 
 
 def test_arrivals_in_a_real_folder_are_recorded_once(spark, tmp_path, output_dir):
@@ -119,7 +127,11 @@ def random_signals():
     ]
     moments = [None, *[datetime(2024, 1, 1) + timedelta(minutes=n) for n in range(60)]]
     return [
-        {"warehouse_id": dice.choice([1, 1, 1, 2, 3, None]), "at": dice.choice(moments), "sequence": n}
+        {
+            "warehouse_id": dice.choice([1, 1, 1, 2, 3, None]),
+            "at": dice.choice(moments),
+            "sequence": n,
+        }
         | dice.choice(kinds)
         for n in range(400)
     ]
@@ -133,13 +145,19 @@ def test_late_signals_add_and_withdraw_triggers(spark, tmp_path, output_dir):
     )
     expected = set()
     for finish in (signal for signal in placed if signal.get("finished_process") == "upstream"):
-        before = [s for s in placed if s["warehouse_id"] == finish["warehouse_id"] and s["at"] < finish["at"]]
+        before = [
+            s
+            for s in placed
+            if s["warehouse_id"] == finish["warehouse_id"] and s["at"] < finish["at"]
+        ]
         flags, lines = ([s for s in before if kind in s] for kind in ("flag_active", "log_text"))
         if flags and lines and flags[-1]["flag_active"] and "end" in lines[-1]["log_text"]:
             expected.add((finish["warehouse_id"], finish["at"], lines[-1]["at"]))
 
     warehouse = Warehouse(spark, str(tmp_path), output_dir)
-    for _ in arriving(tmp_path, "signals", arrow_table(SIGNALS, signals + signals[:50]), pieces=(3, 2)):
+    for _ in arriving(
+        tmp_path, "signals", arrow_table(SIGNALS, signals + signals[:50]), pieces=(3, 2)
+    ):
         stream = FILE_BY_FILE.read(warehouse, "signals", SIGNALS)
         triggers = track_triggers(stream, "upstream", warehouse, FILE_BY_FILE)
     assert expected and bag(triggers) == Counter(expected)
@@ -150,7 +168,9 @@ def test_the_refresh_is_called_only_where_the_gate_is_open(spark):
     ready = [(1, "upstream", None, None), (2, None, True, None), (3, None, None, "load end")]
     spoilers = [(4, "other", None, None), (4, None, False, None), (4, None, None, "load start")]
     histories = [ready, ready[:2], *[[*ready, spoiler] for spoiler in spoilers]]
-    signals = frame(spark, SIGNALS, [(id, now, *row) for id, rows in enumerate(histories) for row in rows])
+    signals = frame(
+        spark, SIGNALS, [(id, now, *row) for id, rows in enumerate(histories) for row in rows]
+    )
 
     calls = []
     gates = refresh_where_open(signals, "upstream", lambda ids: calls.append(ids.collect()))

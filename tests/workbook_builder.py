@@ -40,12 +40,13 @@ def workbook(sheets: dict[str, list[list]], properties: str = "") -> bytes:
             body = f"><v>{value}</v>"
         return f'<c r="{address}" {body}</c>'
 
+    def row(values, line):
+        cells = "".join(cell(value, column, line) for column, value in enumerate(values))
+        return f'<row r="{line}">{cells}</row>'
+
     parts = {"styles": ("styles.xml", STYLES)}
     for number, rows in enumerate(sheets.values()):
-        lines = "".join(
-            f'<row r="{line}">{"".join(cell(value, at, line) for at, value in enumerate(row))}</row>'
-            for line, row in enumerate(rows, start=1)
-        )
+        lines = "".join(row(values, line) for line, values in enumerate(rows, start=1))
         sheet = f"<worksheet {MAIN}><sheetData>{lines}</sheetData></worksheet>"
         parts[f"worksheet{number}"] = (f"worksheets/part{number}.xml", sheet)
     items = "".join(f"<si><t>{escape(text)}</t></si>" for text in strings).replace("\r", "_x000D_")
@@ -56,7 +57,8 @@ def workbook(sheets: dict[str, list[list]], properties: str = "") -> bytes:
         for id, (target, _) in parts.items()
     )
     names = "".join(
-        f'<sheet name={quoteattr(name)} r:id="worksheet{number}"/>' for number, name in enumerate(sheets)
+        f'<sheet name={quoteattr(name)} r:id="worksheet{number}"/>'
+        for number, name in enumerate(sheets)
     )
     book = f'<workbook {MAIN} xmlns:r="{LINKS}">{properties}<sheets>{names}</sheets></workbook>'
     content = io.BytesIO()
