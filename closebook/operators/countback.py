@@ -30,17 +30,15 @@ def countback(
             for back in range(lookback + 1)
         }
     )
-    balance = F.col("balance")
-    covered = elapsed = F.lit(0)
-    whole, prorated = [], []
+    open_balance, elapsed, stops = F.col("balance"), F.lit(0), []
     for back in range(lookback + 1):
         flow, days = F.col(f"_flow_{back}"), F.col(f"_days_{back}")
-        exceeded = covered + flow > balance
-        whole.append((exceeded, elapsed.cast(AMOUNT)))
-        prorated.append((exceeded, elapsed + days * ratio(balance - covered, flow)))
-        covered, elapsed = covered + flow, elapsed + days
-    return lagged.select(
+        last_share = days * ratio(open_balance, flow)
+        counted = F.struct(elapsed.cast(AMOUNT).alias("whole"), last_share.alias("share"))
+        stops.append((flow > open_balance, counted))
+        open_balance, elapsed = open_balance - flow, elapsed + days
+    return lagged.withColumn("_days", first_case(stops)).select(
         *periods.columns,
-        first_case(whole).alias("whole_days"),
-        first_case(prorated).alias("prorated_days"),
+        F.col("_days.whole").alias("whole_days"),
+        (F.col("_days.whole") + F.col("_days.share")).alias("prorated_days"),
     )

@@ -17,15 +17,24 @@ def sum_per_cell(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.drop("amount").columns).agg(sum_amount())
 
 
+def _is_to_date(month: Column | int, quarter: Column | int) -> Column:
+    kind, number = F.col("type_period"), F.col("period_no")
+    return ((kind == "ITM") & (number <= month)) | ((kind == "ITQ") & (number <= quarter))
+
+
+def _to_date_period() -> Column:
+    return period(F.when(F.col("type_period") == "ITM", "YTD").otherwise("YTQ"), TO_DATE_PERIOD)
+
+
 def to_date_totals(facts: DataFrame, month: Column | int, quarter: Column | int) -> DataFrame:
     """``YTD`` rows from the months up to ``month``, and ``YTQ`` rows likewise, for every year."""
-    months = (F.col("type_period") == "ITM") & (F.col("period_no") <= month)
-    quarters = (F.col("type_period") == "ITQ") & (F.col("period_no") <= quarter)
-    to_date = {
-        "type_period": F.when(months, "YTD").otherwise("YTQ"),
-        "period_no": F.lit(TO_DATE_PERIOD),
-    }
-    return sum_per_cell(facts.where(months | quarters).withColumns(to_date))
+    return sum_per_cell(fan_out(facts.where(_is_to_date(month, quarter)), [_to_date_period()]))
+
+
+def also_to_date(facts: DataFrame, month: Column | int, quarter: Column | int) -> DataFrame:
+    """Each row, and again under its to-date period, so that a single sum gives both figures."""
+    own = period(F.col("type_period"), F.col("period_no"))
+    return fan_out(facts, [own, F.when(_is_to_date(month, quarter), _to_date_period())])
 
 
 def synthetic_units(facts: DataFrame, members: DataFrame) -> DataFrame:

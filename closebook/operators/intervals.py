@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.logic import all_of, is_true
+from closebook.operators.keyed import lookup
 from closebook.operators.ordered import over_earlier_rows
 
 
@@ -32,6 +33,25 @@ def point_in_time_join(
     return probes.join(versions, same_key & valid_on(F.col(day)), how).drop(*aliases.values())
 
 
+def versions_on_days(
+    history: DataFrame, keys: Sequence[str], version: str, days: Sequence[date]
+) -> DataFrame:
+    """For each ``day``, each key's greatest ``version`` among those that hold on it.
+
+    One aggregation finds a key's winners for all days, and rows are repeated per day only after
+    the shuffles.
+    """
+    in_reach = history.where((F.col("start_date") <= max(days)) & (F.col("end_date") >= min(days)))
+    greatest = [F.max(F.when(valid_on(day), F.col(version))) for day in days]
+    winners = in_reach.groupBy(*keys).agg(F.array(*greatest).alias("_winners"))
+    return (
+        lookup(in_reach, winners, keys)
+        .select(*history.columns, F.posexplode("_winners").alias("_index", "_winner"))
+        .where(F.col("_winner") == F.col(version))
+        .select(*history.columns, F.get(F.lit(list(days)), F.col("_index")).alias("day"))
+    )
+
+
 def interval_faults(history: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The versions that are ``INVALID``, ``OVERLAP`` earlier ones or follow a ``GAP``.
 

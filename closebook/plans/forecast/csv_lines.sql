@@ -1,5 +1,5 @@
 WITH files AS (
-    SELECT relative_path, regexp_split_to_array(decode(file_bytes), '\r?\n') AS lines
+    SELECT relative_path, regexp_split_to_array(decode(file_bytes, 'replace'), '\r?\n') AS lines
     FROM ${current_files}
     WHERE relative_path LIKE 'forecast/%.csv'
 ), lines AS (

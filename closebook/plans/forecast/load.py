@@ -4,11 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.context import CURRENT_CLOSE, ReportingContext
-from closebook.functions.logic import constants
+from closebook.functions.logic import constants, is_true
 from closebook.functions.text import full_match, recode
-from closebook.operators.fiscal import roll_up_quarters, synthetic_units, to_date_totals
+from closebook.operators.fiscal import (
+    also_to_date,
+    roll_up_quarters,
+    sum_per_cell,
+    synthetic_units,
+    to_date_totals,
+)
 from closebook.operators.merge import ACTION, merge, surviving
-from closebook.plans.forecast.normalize import FORECAST_SOURCE, normalize, scenario_name
+from closebook.plans.forecast.normalize import FORECAST_SOURCE, kpi_lines, scenario_name
 from closebook.sources.codes import (
     ALL_PRODUCTS,
     BUSINESS_UNIT,
@@ -49,6 +55,11 @@ def _above_product_lines() -> Column:
     return ~F.col("mru").startswith("LI_")
 
 
+def _is_rebuilt(kpis: list[str]) -> Column:
+    from_quarters = F.col("type_period").isin("ITQ", "YTQ", "FY")
+    return from_quarters & F.col("code").isin(kpis) & _above_product_lines()
+
+
 def splice(
     forecast: DataFrame, results: DataFrame, scenario: str, context: ReportingContext
 ) -> DataFrame:
@@ -78,30 +89,31 @@ def merge_quarters(forecast: DataFrame, spliced: DataFrame) -> DataFrame:
     """Merge spliced figures over the forecast's quarters and years of the same KPIs."""
     # The set of codes is no larger than the two lists of spliced KPIs.
     source = write_new(spliced, codes=F.array_join(F.collect_set("code"), "\n"))
-    scope = (
-        F.col("type_period").isin("ITQ", "YTQ", "FY")
-        & F.col("code").isin(source.metrics["codes"].splitlines())
-        & _above_product_lines()
-    )
+    scope = _is_rebuilt(source.metrics["codes"].splitlines())
     return surviving(merge(forecast, source.rows, forecast.drop("amount").columns, scope=scope))
 
 
 def working_forecast(
     lines: DataFrame, codes: DataFrame, results: DataFrame, context: ReportingContext
 ) -> DataFrame:
-    """All rows of the new forecast. Each step also works on the rows that earlier steps added."""
-    base = materialize(normalize(lines, codes, context))
-    to_date = to_date_totals(base, context.calendar.load_month, context.quarter)
-    real_units = base.unionByName(materialize(to_date))
-    synthetic = synthetic_units(real_units, _unit_members(codes))
-    all_units = real_units.unionByName(materialize(synthetic))
-    spliced = splice(all_units, results, scenario_name(context.working_forecast), context)
+    """All rows of the new forecast. Each step also works on the rows that earlier steps added.
+
+    The lines are read and recoded once. Only the figures that the splice may rebuild go through
+    the merge.
+    """
+    recoded = kpi_lines(lines, codes, context)
+    dated = also_to_date(recoded, context.calendar.load_month, context.quarter)
+    real_units = materialize(sum_per_cell(dated))
+    figures = real_units.unionByName(materialize(synthetic_units(real_units, _unit_members(codes))))
+    rebuilt = _is_rebuilt([*SPLICED_KPIS, *SPLICED_TOTAL_KPIS])
+    quarters = materialize(figures.where(rebuilt))
+    spliced = splice(quarters, results, scenario_name(context.working_forecast), context)
     # Market groups are not reported by business unit. A null unit might be either, and goes too.
     unreported = full_match(F.col("oru"), MARKET_GROUP) & full_match(F.col("mru"), BUSINESS_UNIT)
     return (
-        merge_quarters(all_units, spliced)
+        figures.where(~is_true(rebuilt))
+        .unionByName(merge_quarters(quarters, spliced).drop(ACTION))
         .where(~unreported)
-        .drop(ACTION)
         .withColumns({"sources": F.lit(FORECAST_SOURCE), "calc_name": F.col("code")})
     )
 

@@ -1,6 +1,7 @@
 """Days sales outstanding (DSO) and days payables outstanding (DPO) of a forecast."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from closebook.context import CURRENT_CLOSE, ReportingContext
 from closebook.functions.amounts import MILLION
 from closebook.operators.countback import countback
 from closebook.operators.keyed import lookup
-from closebook.operators.reshape import pivot_max
+from closebook.operators.merge import assign_where
+from closebook.operators.reshape import fan_out, pivot_max
 from closebook.plans.forecast.load import published_forecast
 from closebook.plans.forecast.normalize import FORECAST_SOURCE, PERIOD_DAYS, normalize
 from closebook.sources.codes import ACTUAL_SALES, FORECAST_SALES
@@ -20,6 +22,7 @@ from closebook.sources.warehouse import Warehouse, read_table
 DISCOUNT, RECEIVABLES = "DSO_Discount", "DSO_Recivables"
 COST, PAYABLES = "DPO_Adj_Cos", "DPO_Recivables"
 DAYS_SALES, DAYS_PAYABLES = "Division DSO-DSO-", "REP_DPO"
+INPUT_KPIS = {DAYS_SALES: (FORECAST_SALES, DISCOUNT, RECEIVABLES), DAYS_PAYABLES: (COST, PAYABLES)}
 
 SERIES = ["oru", "mru", "type_period"]
 TIME = ["fiscal_year", "period_no"]
@@ -37,65 +40,90 @@ def period_lengths(forecast: DataFrame) -> DataFrame:
     return votes.groupBy(*PERIOD).agg(F.max(F.struct("count", "amount"))["amount"].alias("days"))
 
 
-def _count_back(
-    facts: DataFrame, kpis: Sequence[str], balance: Column, flow: Column, context: ReportingContext
+def with_last_years_sales(
+    forecast: DataFrame, results: DataFrame, context: ReportingContext
 ) -> DataFrame:
-    """Count back over the pivoted ``kpis``. Earlier years feed the count but are not returned."""
-    euros = facts.where(F.col("code").isin(*kpis) & (F.col("currency") == "EUR"))
-    cells = {kpi: F.col("code") == kpi for kpi in kpis}
-    figures = (
-        pivot_max(_months_and_quarters(euros), [*SERIES, *TIME], cells)
-        .select(*SERIES, *TIME, balance.alias("balance"), flow.alias("flow"))
-        .dropna(subset=["flow"])
-    )
-    counted = countback(lookup(figures, period_lengths(facts), PERIOD, "inner"), SERIES, TIME)
-    return counted.where(F.col("fiscal_year") == context.calendar.load_year)
-
-
-def days_sales(forecast: DataFrame, results: DataFrame, context: ReportingContext) -> DataFrame:
-    """The days of gross sales that receivables cover, reaching back into last year's actuals."""
+    """The forecast plus the actual sales that its first periods count back into."""
     last_year = results.where(
         (F.col("code") == ACTUAL_SALES)
         & (F.col("data_type") == "ACTUAL")
         & (F.col("fiscal_year") == context.calendar.load_year - 1)
     ).withColumn("code", F.lit(FORECAST_SALES))
-    counted = _count_back(
-        forecast.unionByName(last_year.select(*forecast.columns)),
-        [FORECAST_SALES, DISCOUNT, RECEIVABLES],
-        balance=F.col(RECEIVABLES),
-        flow=F.col(FORECAST_SALES) - F.zeroifnull(DISCOUNT),
-        context=context,
+    return forecast.unionByName(last_year.select(*forecast.columns))
+
+
+def countback_inputs(facts: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The ``balance``, ``flow`` and ``days`` of each ``measure``, EUR series and period.
+
+    Receivables are set against gross sales, and payables against cost whatever their signs. A
+    period without a flow or a length is left out.
+    """
+    kpis = [kpi for measure in measures for kpi in INPUT_KPIS[measure]]
+    code, amount = F.col("code"), F.col("amount")
+    euros = (
+        _months_and_quarters(facts)
+        .where(code.isin(kpis) & (F.col("currency") == "EUR"))
+        .transform(assign_where, code.isin(COST, PAYABLES), {"amount": F.abs(amount)})
     )
-    return counted.select(*SERIES, *TIME, F.col("prorated_days").alias("dso"))
+    wide = pivot_max(euros, [*SERIES, *TIME], {kpi: code == kpi for kpi in kpis})
+
+    def sides(measure: str, balance: str, flow: Column) -> Column:
+        return F.struct(
+            F.lit(measure).alias("measure"), F.col(balance).alias("balance"), flow.alias("flow")
+        )
 
+    rules = {
+        DAYS_SALES: (RECEIVABLES, F.col(FORECAST_SALES) - F.zeroifnull(DISCOUNT)),
+        DAYS_PAYABLES: (PAYABLES, F.col(COST)),
+    }
+    figures = fan_out(wide, [sides(measure, *rules[measure]) for measure in measures])
+    flowing = figures.drop(*kpis).dropna(subset=["flow"])
+    return lookup(flowing, period_lengths(facts), PERIOD, "inner")
 
-def days_payables(forecast: DataFrame, context: ReportingContext) -> DataFrame:
-    """The days in the whole periods of cost that payables cover, whatever their signs."""
-    amount = F.col("amount")
-    unsigned = F.when(F.col("code") == PERIOD_DAYS, amount).otherwise(F.abs(amount))
-    counted = _count_back(
-        forecast.withColumn("amount", unsigned),
-        [COST, PAYABLES],
-        balance=F.col(PAYABLES),
-        flow=F.col(COST),
-        context=context,
+
+def days_outstanding(
+    facts: DataFrame, measures: Sequence[str], context: ReportingContext
+) -> DataFrame:
+    """The countback of the year being loaded. Earlier years feed it but are not returned."""
+    counted = countback(countback_inputs(facts, measures), ["measure", *SERIES], TIME)
+    return counted.where(F.col("fiscal_year") == context.calendar.load_year)
+
+
+def _as_kpi_rows(counted: DataFrame, context: ReportingContext) -> DataFrame:
+    is_sales = F.col("measure") == DAYS_SALES
+    days = F.when(is_sales, F.col("prorated_days")).otherwise(F.col("whole_days"))
+    return counted.select(
+        F.col("measure").alias("code"),
+        "oru",
+        "mru",
+        *TIME,
+        "type_period",
+        F.lit(FORECAST_SOURCE).alias("sources"),
+        F.lit(context.working_forecast).alias("data_type"),
+        F.lit("EUR").alias("currency"),
+        F.lit("VAL").alias("type_of_calc"),
+        F.when(is_sales, "MANUAL").otherwise(DAYS_PAYABLES).alias("calc_name"),
+        (days * MILLION).alias("amount"),
     )
-    return counted.select(*SERIES, *TIME, F.col("whole_days").alias("dpo"))
 
 
 def dso_countback(
     spark: SparkSession, data_dir: str, *, context: ReportingContext = CURRENT_CLOSE
 ) -> DataFrame:
-    """Days sales outstanding of the published forecast, per unit pair and period."""
+    """Days sales outstanding: the days of recent gross sales that published receivables cover."""
     results = read_table(spark, data_dir, "kpi_results")
-    return days_sales(published_forecast(results), results, context)
+    facts = with_last_years_sales(published_forecast(results), results, context)
+    counted = days_outstanding(facts, [DAYS_SALES], context)
+    return counted.select(*SERIES, *TIME, F.col("prorated_days").alias("dso"))
 
 
 def dpo_countback(
     spark: SparkSession, data_dir: str, *, context: ReportingContext = CURRENT_CLOSE
 ) -> DataFrame:
-    """Days payables outstanding of the published forecast, per unit pair and period."""
-    return days_payables(published_forecast(read_table(spark, data_dir, "kpi_results")), context)
+    """Days payables outstanding: the days in the whole periods of cost that payables cover."""
+    facts = published_forecast(read_table(spark, data_dir, "kpi_results"))
+    counted = days_outstanding(facts, [DAYS_PAYABLES], context)
+    return counted.select(*SERIES, *TIME, F.col("whole_days").alias("dpo"))
 
 
 def working_capital_days_load(
@@ -111,30 +139,14 @@ def working_capital_days_load(
     to the forecast's source, so run this after ``forecast_load``, which replaces that source.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-
-    def kpi_rows(days: DataFrame, measure: str, code: str, calc_name: str) -> DataFrame:
-        return days.select(
-            F.lit(code).alias("code"),
-            "oru",
-            "mru",
-            *TIME,
-            "type_period",
-            F.lit(FORECAST_SOURCE).alias("sources"),
-            F.lit(context.working_forecast).alias("data_type"),
-            F.lit("EUR").alias("currency"),
-            F.lit("VAL").alias("type_of_calc"),
-            F.lit(calc_name).alias("calc_name"),
-            (F.col(measure) * MILLION).cast("double").alias("amount"),
-        )
-
     with warehouse.log.step("working_capital_days_load") as step:
         results = warehouse.table("kpi_results")
         lines, codes = warehouse.read("forecast_extract"), warehouse.read("master_codes")
-        needed = (FORECAST_SALES, DISCOUNT, RECEIVABLES, COST, PAYABLES, PERIOD_DAYS)
-        forecast = materialize(normalize(lines, codes, context).where(F.col("code").isin(*needed)))
-        dso = kpi_rows(days_sales(forecast, results.read(), context), "dso", DAYS_SALES, "MANUAL")
-        dpo = kpi_rows(days_payables(forecast, context), "dpo", DAYS_PAYABLES, DAYS_PAYABLES)
-        rows = materialize(dso.unionByName(dpo))
+        needed = F.col("code").isin(PERIOD_DAYS, *chain(*INPUT_KPIS.values()))
+        forecast = materialize(normalize(lines, codes, context).where(needed))
+        facts = with_last_years_sales(forecast, results.read(), context)
+        counted = days_outstanding(facts, [DAYS_SALES, DAYS_PAYABLES], context)
+        rows = materialize(_as_kpi_rows(counted, context))
         replaced = {"sources": [FORECAST_SOURCE], "code": [DAYS_SALES, DAYS_PAYABLES]}
         step.rows_written = results.replace_slice(rows, replaced).count
     return rows

@@ -6,7 +6,7 @@ WITH quarters AS (
            count(DISTINCT period_no) FILTER (type_period = 'ITM') AS months
     FROM kpi_results
     WHERE type_of_calc = 'VAL' AND code NOT IN ('DSO_Recivables', 'DPO_Recivables', 'REP_WC')
-      AND amount IS NOT NULL
+      AND amount IS NOT NULL AND period_no BETWEEN 1 AND 12
     GROUP BY ALL
 )
 SELECT * EXCLUDE (months), quarter_amount - months_amount AS difference,

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from closebook.context import CURRENT_CLOSE, ReportingContext
 from closebook.functions.amounts import ratio, total
-from closebook.operators.intervals import compact_intervals, interval_faults, valid_on
+from closebook.operators.intervals import (
+    compact_intervals,
+    interval_faults,
+    valid_on,
+    versions_on_days,
+)
 from closebook.operators.keyed import latest_per_key
 from closebook.sources.warehouse import read_table
 
@@ -32,26 +37,11 @@ def headcount_history(
         for year in (context.year - 1, context.year)
         for month in range(1, 13)
     ]
-    day = F.col("month_end")
-    versions = (
-        read_table(spark, data_dir, "employee_history")
-        .where((F.col("start_date") <= month_ends[-1]) & (F.col("end_date") >= month_ends[0]))
-        .withColumn("month_end", F.explode(F.lit(month_ends)))
-        .where(valid_on(day))
-        .select(
-            "employee_code",
-            day,
-            "version_id",
-            "company_code",
-            "status_code",
-            "annual_salary",
-            employed_on(day).alias("employed"),
-        )
-    )
+    history = read_table(spark, data_dir, "employee_history")
     return (
-        latest_per_key(versions, ["employee_code", "month_end"], ["version_id"])
-        .where(F.col("employed") & F.col("status_code").isNotNull())
-        .groupBy(day, "company_code")
+        versions_on_days(history, ["employee_code"], "version_id", month_ends)
+        .where(employed_on(F.col("day")) & F.col("status_code").isNotNull())
+        .groupBy(F.col("day").alias("month_end"), "company_code")
         .agg(
             F.count("*").alias("headcount"),
             F.count_if(F.col("status_code") == 0).alias("inactive"),

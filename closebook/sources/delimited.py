@@ -11,6 +11,7 @@ LINE_COLUMNS = ["line_no", "line", "reject_reason"]
 
 # A field is quoted, with quotes doubled inside, or else runs to the next comma.
 _FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
 _PLAIN_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 
 
@@ -19,15 +20,17 @@ def read_csv_lines(files: DataFrame, schema: str) -> DataFrame:
 
     Returns each non-empty data ``line`` with its ``line_no``, the files' other columns and the
     declared columns. Empty fields are null and nothing is trimmed. ``reject_reason`` is null for a
-    good line, ``FIELD_COUNT`` if it does not split into the declared fields, and ``BAD_VALUE`` if a
-    field does not fit its type.
+    good line, ``BAD_ENCODING`` if it is not UTF-8, ``FIELD_COUNT`` if it does not split into the
+    declared fields, and ``BAD_VALUE`` if a field does not fit its type.
     """
     fields = StructType.fromDDL(schema)
     carried = files.drop("file_bytes").columns
-    split = F.posexplode(F.split(F.col("file_bytes").cast("string"), "\r?\n"))
+    content = F.col("file_bytes").cast("string")
+    split = F.posexplode(F.split(content, "\r?\n"))
     as_text = ", ".join(f"{field.name} string" for field in fields)
     lines = (
-        files.select(*carried, split.alias("_index", "line"))
+        files.withColumn("_is_utf8", F.is_valid_utf8(content))
+        .select(*carried, "_is_utf8", split.alias("_index", "line"))
         .where((F.col("_index") > 0) & (F.col("line") != ""))
         .withColumn("_fields", F.from_csv("line", as_text, {"escape": '"', "lineSep": "\n"}))
     )
@@ -42,6 +45,10 @@ def read_csv_lines(files: DataFrame, schema: str) -> DataFrame:
         if field.dataType.typeName() != "string":
             fits.append(text.isNull() | value.isNotNull())
     splits_well = full_match(F.col("line"), ",".join([_FIELD] * len(fields)))
-    reason = F.when(~splits_well, "FIELD_COUNT").when(~all_of(fits), "BAD_VALUE")
+    reason = (
+        F.when(~F.col("_is_utf8") & F.col("line").contains(_UNDECODABLE), "BAD_ENCODING")
+        .when(~splits_well, "FIELD_COUNT")
+        .when(~all_of(fits), "BAD_VALUE")
+    )
     line_no = (F.col("_index") + 1).alias("line_no")
     return lines.select(*carried, line_no, "line", reason.alias("reject_reason"), *values)

@@ -9,8 +9,8 @@ from tests.support import frame
 COLUMNS = "name string, note string, amount decimal(26,6)"
 
 
-def parse(spark, content):
-    files = frame(spark, "file_bytes binary", [(content.encode(),), (b"",), (None,)])
+def parse(spark, content, encoding="utf-8"):
+    files = frame(spark, "file_bytes binary", [(content.encode(encoding),), (b"",), (None,)])
     return read_csv_lines(files, COLUMNS).orderBy("line_no").collect()
 
 
@@ -46,3 +46,8 @@ def test_malformed_lines_are_set_aside_with_their_reason(spark):
     parsed = parse(spark, "\n".join(["header", "", *lines]))
     assert {row.line: (row.reject_reason, row.amount) for row in parsed} == lines
     assert parsed[0].line_no == 3
+
+
+def test_a_line_in_another_encoding_is_rejected_rather_than_garbled(spark):
+    parsed = parse(spark, "header\nRückstellung,b,1\nplain,b,2", "latin-1")
+    assert [row.reject_reason for row in parsed] == ["BAD_ENCODING", None]
