@@ -3,11 +3,12 @@
 Every series is first reduced to one row per month, so the calendar bounds all windows here.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebook.context import CURRENT_CLOSE, ReportingContext
 from closebook.functions.amounts import repeatable_sum
+from closebook.functions.logic import is_true
 from closebook.plans.kpis.analysis import monthly_sales
 from closebook.sources.warehouse import read_table
 
@@ -82,35 +83,45 @@ def _median(ascending: Column) -> Column:
     return (F.get(ascending, below) + F.get(ascending, above)) / 2
 
 
+def _around(value: Column, window: WindowSpec) -> Column:
+    """The values of the rows next to a row, without its own, in ascending order."""
+    offsets = [offset for offset in range(-NEIGHBOURS, NEIGHBOURS + 1) if offset]
+    values = F.array(*[F.lag(value, offset).over(window) for offset in offsets])
+    return F.sort_array(F.array_compact(values))
+
+
 def anomaly_scores(results: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """Score each monthly figure by how far it lies from the months around it.
+    """Score each monthly figure by how far it lies from what the rest of its series suggests.
 
-    ``expected`` is the median of up to three months on either side, and ``score`` the distance from
-    it in units of the series' usual such distance. Both are medians, so a wrong figure neither
+    ``expected`` is the median of the months around it or, where that fits better, of the same month
+    in the quarters around it, as with five-week quarter ends. ``score`` is the distance from that
+    in units of the series' usual distance. All of these are medians, so a wrong figure neither
     hides itself nor implicates its neighbours. Series that are too short to judge get no score.
     """
     keys = ["sources", "code", "oru", "mru", "data_type", "currency", "type_of_calc"]
     time = ["fiscal_year", "period_no"]
-    in_time = Window.partitionBy(*keys).orderBy(*time)
-    whole_series = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    value = F.col("amount").cast("double")
-    offsets = [offset for offset in range(-NEIGHBOURS, NEIGHBOURS + 1) if offset]
-    around = F.array(*[F.lag(value, offset).over(in_time) for offset in offsets])
-    residual = value - F.col("expected")
-    usual_residual = F.percentile_approx(F.abs(residual), 0.5).over(whole_series) * MAD_TO_SIGMA
-    noise_floor = F.percentile_approx(F.abs(value), 0.5).over(whole_series) * NOISE_FLOOR
-    long_enough = F.count("*").over(whole_series) >= FEWEST_SCORED_MONTHS
-    score = F.when(long_enough, F.try_divide(residual, F.greatest(usual_residual, noise_floor)))
+    monthly = Window.partitionBy(*keys).orderBy(*time)
+    quarterly = Window.partitionBy(*keys, F.col("period_no") % 3).orderBy(*time)
+    series = Window.partitionBy(*keys)
+
+    value = F.col("_value")
+    by_month, by_quarter = _median(F.col("_months")), _median(F.col("_quarters"))
+    quarters_fit = F.abs(value - by_quarter) < F.abs(value - by_month)
+    usual_distance = F.median(F.abs(value - by_month)).over(series) * MAD_TO_SIGMA
+    noise_floor = F.median(F.abs(value)).over(series) * NOISE_FLOOR
+    score = F.try_divide(value - F.col("expected"), F.greatest(usual_distance, noise_floor))
     return (
         results.where((F.col("type_period") == "ITM") & F.col("period_no").between(1, 12))
         .dropna(subset=["fiscal_year", "amount"])
         .groupBy(*keys, *time)
         .agg(F.max("amount").alias("amount"))
-        .withColumn("_around", F.sort_array(F.array_compact(around)))
-        .withColumn("expected", _median(F.col("_around")))
-        .withColumn("score", score)
-        .withColumn("is_anomaly", F.coalesce(F.abs("score") > threshold, F.lit(False)))
-        .drop("_around")
+        .withColumn("_value", F.col("amount").cast("double"))
+        .withColumn("_months", _around(value, monthly))
+        .withColumn("_quarters", _around(value, quarterly))
+        .withColumn("expected", F.when(quarters_fit, by_quarter).otherwise(by_month))
+        .withColumn("score", F.when(F.count("*").over(series) >= FEWEST_SCORED_MONTHS, score))
+        .withColumn("is_anomaly", is_true(F.abs("score") > threshold))
+        .drop("_value", "_months", "_quarters")
     )
 
 

@@ -8,7 +8,7 @@ that make up the table now. Until that listing is there, readers see the table a
 import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +24,12 @@ from closebook.sources.scratch import Written, write_new
 Slice = Mapping[str, Sequence[str | int | None]]
 
 
+def _in_slice(where: Slice) -> Column:
+    return all_of(
+        any_of(F.col(name).eqNullSafe(value) for value in values) for name, values in where.items()
+    )
+
+
 @dataclass(frozen=True)
 class Upserts:
     """Makes appends act as upserts: of a key's rows, only those of the highest ``version`` count.
@@ -41,67 +47,76 @@ class Upserts:
         return marked.where("_current").drop("_current")
 
 
-@dataclass
-class _Part:
+@dataclass(frozen=True)
+class Part:
+    """A folder of a table, the load that wrote it, and the slices (as JSON) replaced since."""
+
     folder: str
     load: str | None = None
-    replaced: list[Slice] = field(default_factory=list)
+    replaced: Sequence[str] = ()
 
 
-@dataclass
-class _Listing:
-    version: int
+@dataclass(frozen=True)
+class Listing:
+    """What a table consists of at one time."""
+
     schema: StructType
-    parts: list[_Part]
+    parts: Sequence[Part] = ()
     upserts: Upserts | None = None
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The listed rows, with one scan for all folders that need the same filter."""
+        folders_by_filter = defaultdict(list)
+        for part in self.parts:
+            folders_by_filter[tuple(part.replaced)].append(part.folder)
+        scans = [
+            spark.read.schema(self.schema)
+            .parquet(*folders)
+            .where(~any_of(_in_slice(json.loads(where)) for where in replaced))
+            for replaced, folders in folders_by_filter.items()
+        ]
+        rows = union_all(scans) if scans else no_rows(spark, self.schema)
+        return self.upserts.current(rows) if self.upserts and len(self.parts) > 1 else rows
 
-def _in_slice(where: Slice) -> Column:
-    return all_of(
-        any_of(F.col(name).eqNullSafe(value) for value in values) for name, values in where.items()
-    )
+    def plus(self, new: Part) -> "Listing":
+        """With one more part, which takes the place of any from the same load."""
+        kept = [part for part in self.parts if new.load is None or part.load != new.load]
+        return replace(self, parts=[*kept, new])
 
 
 class StoredTable:
-    """A table in a folder, changed by one job at a time. No change ever deletes a file."""
+    """A table in a folder, changed by one job at a time. No change ever deletes a file.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Until something is published there, the table is its ``origin``, if it has one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, origin: Listing | None = None) -> None:
         self.spark = spark
         self.path = files.absolute(spark, path)
+        self._origin = origin
+        self._version_read: int | None = None
 
     def exists(self) -> bool:
-        """Whether anything, even an empty table, has been published here."""
-        return self._version() > 0
+        """Whether there is a table, be it an empty one."""
+        return self._origin is not None or self._version() > 0
+
+    def listing(self) -> Listing:
+        """What the table consists of now."""
+        return self._listing(self._version())
 
     def folders(self) -> list[str]:
         """The folders that the table is read from now; a retention job must spare these."""
-        return [part.folder for part in self._listing().parts]
-
-    def holds(self, load: str) -> bool:
-        """Whether rows appended under this name are still apart from the rest."""
-        return any(part.load == load for part in self._listing().parts)
+        return [part.folder for part in self.listing().parts]
 
     def read(self) -> DataFrame:
         """The table as it stands. Later changes do not affect the returned DataFrame."""
-        listing = self._listing()
-        folders_by_filter = defaultdict(list)
-        for part in listing.parts:
-            folders_by_filter[json.dumps(part.replaced)].append(part.folder)
-        scans = [
-            self.spark.read.schema(listing.schema)
-            .parquet(*folders)
-            .where(~any_of(map(_in_slice, json.loads(replaced))))
-            for replaced, folders in folders_by_filter.items()
-        ]
-        rows = union_all(scans) if scans else no_rows(self.spark, listing.schema)
-        return listing.upserts.current(rows) if listing.upserts and len(listing.parts) > 1 else rows
+        self._version_read = self._version()
+        return self._listing(self._version_read).read(self.spark)
 
-    def create_if_absent(
-        self, schema: StructType, folders: Sequence[str] = (), upserts: Upserts | None = None
-    ) -> None:
-        """Start the table empty, or from Parquet that stays where it is. An existing one stays."""
+    def create_if_absent(self, schema: StructType, upserts: Upserts | None = None) -> None:
+        """Start an empty table. An existing one stays as it is."""
         if not self.exists():
-            self._commit(_Listing(0, schema, self._parts(folders), upserts))
+            self._commit(Listing(schema, upserts=upserts), after=0)
 
     def new_folder(self) -> str:
         """An unused path within the table's folder."""
@@ -113,14 +128,17 @@ class StoredTable:
 
     def publish(self, schema: StructType, folders: Sequence[str]) -> None:
         """Make already written folders the whole table."""
-        self._commit(_Listing(self._version(), schema, self._parts(folders)))
+        self._commit(Listing(schema, [Part(folder) for folder in folders]), after=self._version())
 
     def replace(self, rows: DataFrame, audit_columns: Sequence[str] = ()) -> Written:
-        """Make ``rows`` the whole table. ``audit_columns`` are written but not published."""
-        version = self._version()
+        """Make ``rows`` the whole table. ``audit_columns`` are written but not published.
+
+        This fails rather than bury a change that another job has made since ``read``.
+        """
+        version = self._version() if self._version_read is None else self._version_read
         written = self.stage(rows)
         schema = written.rows.drop(*audit_columns).schema
-        self._commit(_Listing(version, schema, [_Part(written.folder)]))
+        self._commit(Listing(schema, [Part(written.folder)]), after=version)
         return written
 
     def append(self, rows: DataFrame, load: str | None = None) -> Written:
@@ -129,9 +147,10 @@ class StoredTable:
         Appending again under the same ``load`` name takes the place of the earlier rows, so a
         repeated step doubles nothing. ``replace`` and ``compact`` forget these names.
         """
-        listing = self._listing()
+        version = self._version()
+        listing = self._listing(version)
         written = self.stage(conform(rows, listing.schema))
-        self._add(listing, _Part(written.folder, load))
+        self._commit(listing.plus(Part(written.folder, load)), after=version)
         return written
 
     def replace_slice(self, rows: DataFrame, where: Slice) -> Written:
@@ -139,27 +158,24 @@ class StoredTable:
 
         The rest of the table is neither read nor rewritten: readers filter the old slice out.
         """
-        listing = self._listing()
-        where = {name: list(values) for name, values in where.items()}
+        version = self._version()
+        listing = self._listing(version)
         written = self.stage(conform(rows, listing.schema), strays=F.count_if(~_in_slice(where)))
-        if written.metrics["strays"]:
-            raise ValueError(f"{written.metrics['strays']} new rows lie outside the slice {where}")
-        for part in listing.parts:
-            if where not in part.replaced:
-                part.replaced.append(where)
-        self._add(listing, _Part(written.folder, load=json.dumps(where, sort_keys=True)))
+        if strays := written.metrics["strays"]:
+            raise ValueError(f"{strays} new rows lie outside the slice {where}")
+        name = json.dumps(where, sort_keys=True)
+        older = [replace(part, replaced=sorted({*part.replaced, name})) for part in listing.parts]
+        self._commit(replace(listing, parts=older).plus(Part(written.folder, name)), after=version)
         return written
 
     def compact(self) -> Written:
         """Rewrite the table as one plain Parquet folder, without any replaced rows."""
-        listing = self._listing()
-        written = self.stage(self.read())
-        self._commit(replace(listing, parts=[_Part(written.folder)]))
+        version = self._version()
+        listing = self._listing(version)
+        written = self.stage(listing.read(self.spark))
+        self._commit(replace(listing, parts=[Part(written.folder)]), after=version)
         return written
 
-    def _parts(self, folders: Sequence[str]) -> list[_Part]:
-        return [_Part(files.absolute(self.spark, folder)) for folder in folders]
-
     def _version(self) -> int:
         newest = files.last_name(self.spark, f"{self.path}/_listings/*.json")
         return int(newest.removesuffix(".json")) if newest else 0
@@ -167,24 +183,18 @@ class StoredTable:
     def _listing_path(self, version: int) -> str:
         return f"{self.path}/_listings/{version:012d}.json"
 
-    def _listing(self) -> _Listing:
-        version = self._version()
+    def _listing(self, version: int) -> Listing:
         if version == 0:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
+            if self._origin is None:
+                raise FileNotFoundError(f"no table was delivered or published as {self.path}")
+            return self._origin
         saved = json.loads(files.read_text(self.spark, self._listing_path(version)))
-        parts = [_Part(**part) for part in saved["parts"]]
+        parts = [Part(**part) for part in saved["parts"]]
         upserts = Upserts(**saved["upserts"]) if saved["upserts"] else None
-        return _Listing(version, StructType.fromJson(saved["schema"]), parts, upserts)
-
-    def _add(self, listing: _Listing, new: _Part) -> None:
-        kept = [part for part in listing.parts if new.load is None or part.load != new.load]
-        self._commit(replace(listing, parts=[*kept, new]))
-
-    def _commit(self, changed: _Listing) -> None:
-        """Save the next listing. This fails if another job has published in the meantime."""
-        saved = {
-            "schema": changed.schema.jsonValue(),
-            "parts": [asdict(part) for part in changed.parts],
-            "upserts": asdict(changed.upserts) if changed.upserts else None,
-        }
-        files.create_text(self.spark, self._listing_path(changed.version + 1), json.dumps(saved))
+        return Listing(StructType.fromJson(saved["schema"]), parts, upserts)
+
+    def _commit(self, listing: Listing, after: int) -> None:
+        """Save the listing that follows a version. This fails if another job already has."""
+        saved = json.dumps({**asdict(listing), "schema": listing.schema.jsonValue()})
+        files.create_text(self.spark, self._listing_path(after + 1), saved)
+        self._version_read = None

@@ -8,6 +8,7 @@ delivered one of its name, so with both in one folder each job sees what earlier
 import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +19,27 @@ from closebook.sources import files
 from closebook.sources.runlog import RunLog
 from closebook.sources.schemas import SCHEMAS
 from closebook.sources.scratch import Written, scratch_path
-from closebook.sources.stored import StoredTable
+from closebook.sources.stored import Listing, Part, StoredTable
+
+
+def _in_data_dir(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
+    if not re.fullmatch(r"\w+", name):
+        raise ValueError(f"not a table name: {name!r}")
+    path, origin = files.absolute(spark, f"{data_dir}/{name}.parquet"), None
+    if files.exists(spark, path):
+        schema = _declared(name) or spark.read.parquet(path).schema
+        origin = Listing(schema, [Part(path)])
+    return StoredTable(spark, f"{data_dir}/{name}", origin)
+
+
+@cache
+def _declared(name: str) -> StructType | None:
+    return StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table published in ``data_dir`` under this name, or else the delivered one."""
-    published = StoredTable(spark, f"{data_dir}/{name}")
-    if published.exists():
-        return published.read()
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return _in_data_dir(spark, data_dir, name).read()
 
 
 def stream_table(
@@ -56,32 +68,26 @@ class Warehouse:
         self.log = RunLog(spark, f"{self.output_dir}/run_log", user, run_id)
 
     def read(self, name: str) -> DataFrame:
-        """The current state of a published or delivered table."""
-        published = self._published(name)
-        if published.exists():
-            return published.read()
-        return read_table(self.spark, self.data_dir, name)
+        """The current state of a published or delivered table, which must exist."""
+        return self._open(name, if_missing=None).read()
 
     def table(self, name: str) -> StoredTable:
-        """A table to publish to. One that is also delivered starts from that, without a copy."""
-        table = self._published(name)
-        if name in SCHEMAS:
-            delivered = f"{self.data_dir}/{name}.parquet"
-            folders = [delivered] if files.exists(self.spark, delivered) else []
-            table.create_if_absent(StructType.fromDDL(SCHEMAS[name]), folders)
-        return table
+        """A table to publish to. It starts from the one in ``data_dir``, without a copy."""
+        declared = _declared(name)
+        return self._open(name, if_missing=Listing(declared) if declared else None)
 
     def replace_together(self, **contents: DataFrame) -> dict[str, Written]:
         """Replace several tables, none of them before all of their rows are safely written."""
-        in_this_session = inheritable_thread_target(self.spark)
+        tables = {name: self.table(name) for name in contents}
+        writes = {}
         with ThreadPoolExecutor() as pool:
-            writes = {
-                name: pool.submit(in_this_session(self.table(name).stage), rows)
-                for name, rows in contents.items()
-            }
+            for name, rows in contents.items():
+                # Wrapping anew gives each write its own copy of the caller's job group and tags.
+                stage = inheritable_thread_target(self.spark)(tables[name].stage)
+                writes[name] = pool.submit(stage, rows)
         staged = {name: write.result() for name, write in writes.items()}
         for name, written in staged.items():
-            self.table(name).publish(written.rows.schema, [written.folder])
+            tables[name].publish(written.rows.schema, [written.folder])
         return staged
 
     def run(self, name: str, load: "Load", context: ReportingContext) -> Written:
@@ -91,10 +97,10 @@ class Warehouse:
             step.rows_written = written.count
         return written
 
-    def _published(self, name: str) -> StoredTable:
-        if not re.fullmatch(r"\w+", name):
-            raise ValueError(f"not a table name: {name!r}")
-        return StoredTable(self.spark, f"{self.output_dir}/{name}")
+    def _open(self, name: str, if_missing: Listing | None) -> StoredTable:
+        given = _in_data_dir(self.spark, self.data_dir, name)
+        origin = given.listing() if given.exists() else if_missing
+        return StoredTable(self.spark, f"{self.output_dir}/{name}", origin)
 
 
 Load = Callable[[Warehouse, ReportingContext], Written]

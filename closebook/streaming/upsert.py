@@ -48,7 +48,8 @@ CATCH_UP = Polling()
 def add_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> Written:
     """Append a batch's rows. A batch that is run again takes the place of its first attempt."""
     load = f"batch {batch_id}"
-    if len(table.folders()) >= MOST_BATCHES and not table.holds(load):
+    held = [part.load for part in table.listing().parts]
+    if len(held) >= MOST_BATCHES and load not in held:
         table.compact()
     return table.append(rows, load)
 

@@ -185,3 +185,11 @@ def test_planted_errors_are_flagged_and_little_else(spark):
     assert len(flagged & planted) >= 0.95 * len(planted)
     assert len(flagged - planted) <= 0.005 * len(rows)
     assert bag(scores.where("oru = 'new'"), "score", "is_anomaly") == {(None, False): 1}
+
+
+def test_a_long_month_at_every_quarter_end_is_normal(spark):
+    rows = [
+        {"fiscal_year": 2024, "period_no": month, "type_period": "ITM", "amount": days}
+        for month, days in enumerate([28, 28, 35] * 4, start=1)
+    ]
+    assert bag(anomaly_scores(frame(spark, "kpi_results", rows)), "score") == {(0,): 12}

@@ -88,6 +88,14 @@ def test_a_change_never_buries_one_made_while_it_was_writing(spark, table, monke
     assert bag(table.read()) == Counter([*ROWS, ("other", 5)])
 
 
+def test_a_rewrite_fails_if_the_table_changed_since_it_was_read(spark, table):
+    stale = table.read()
+    StoredTable(spark, table.path).append(frame(spark, COLUMNS, [("other", 5)]))
+    with pytest.raises(FileExistsError):
+        table.replace(stale)
+    assert table.replace(table.read()).count == len(ROWS) + 1
+
+
 def test_create_if_absent_leaves_an_existing_table(table):
     table.create_if_absent(StructType.fromDDL("other int"))
     assert bag(table.read()) == Counter(ROWS)
@@ -110,6 +118,24 @@ def test_a_published_table_supersedes_the_delivered_one_without_touching_it(spar
     assert spark.read.parquet(f"{folder}/kpi_results.parquet").count() == 1
 
 
+def test_a_trial_run_starts_from_the_published_state_and_leaves_it(spark, tmp_path):
+    folder, row = deliver(tmp_path, kpi_results=[{}]), frame(spark, "code string", [("new",)])
+    Warehouse(spark, folder, folder).table("kpi_results").append(row)
+    trial = Warehouse(spark, folder)
+    trial.table("kpi_results").append(row)
+    assert trial.read("kpi_results").count() == 3
+    assert read_table(spark, folder, "kpi_results").count() == 2
+
+
+def test_a_run_on_a_mistyped_folder_does_not_hide_the_delivered_table(spark, tmp_path, output_dir):
+    mistyped = Warehouse(spark, str(tmp_path / "nowhere"), output_dir)
+    assert mistyped.table("kpi_results").read().count() == 0
+    with pytest.raises(FileNotFoundError):
+        mistyped.read("kpi_results")
+    data_dir = deliver(tmp_path, kpi_results=[{}])
+    assert Warehouse(spark, data_dir, output_dir).read("kpi_results").count() == 1
+
+
 def test_a_table_name_cannot_lead_out_of_the_warehouse(spark, output_dir):
     with pytest.raises(ValueError):
         Warehouse(spark, output_dir, output_dir).table("../elsewhere")
