@@ -20,67 +20,68 @@ def assign_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
     )
 
 
+def _offers(
+    source: DataFrame, keys: Sequence[str], values: Sequence[str], hold: Column
+) -> DataFrame:
+    """One row per source key, with its values as ``_new_<name>`` and whether it ``_applies``."""
+    message = F.concat(F.lit("several source rows for "), F.to_json(F.struct(*keys)))
+    applies = F.when(F.count("*") > 1, F.raise_error(message)).otherwise(~F.some(hold))
+    new_values = [F.first(name).alias(f"_new_{name}") for name in values]
+    return source.groupBy(*keys).agg(applies.alias("_applies"), *new_values)
+
+
 def merge(
     target: DataFrame,
     source: DataFrame,
     keys: Sequence[str],
     *,
     scope: Column | None = None,
+    hold: Column | None = None,
     update_columns: Sequence[str] | None = None,
+    insert_columns: Sequence[str] | None = None,
     insert: bool = True,
     delete: bool = True,
-    skip_ambiguous: bool = False,
 ) -> DataFrame:
     """Bring the target rows within ``scope`` in line with ``source``.
 
     Returns every target row and every inserted row, with its new values and its ``merge_action``;
     ``surviving`` then gives the table's new state.
 
-    - A matched row takes ``update_columns``, by default all that the source has, nulls included.
-    - A source row that matches nothing within the scope is inserted, even if its key exists
-      outside. Columns that the source lacks are null.
+    - A matched row takes ``update_columns``, nulls included.
+    - A source row that matches nothing within the scope is inserted with its ``insert_columns``,
+      even if its key exists outside. Both lists default to all columns that the tables share.
     - A row within the scope that the source lacks is deleted.
+    - A source row that meets ``hold`` changes nothing, but saves its key's rows from deletion.
     - A key containing a null matches nothing, and a null ``scope`` means outside.
-    - Several source rows for one key fail the job, or with ``skip_ambiguous`` leave that key alone.
+    - Several source rows for one key fail the job.
 
     This is a left join plus an anti join, because Spark cannot split a hot key of a full outer
     join. Rows outside the scope are not shuffled. Materialize a source that is costly to compute.
     """
     in_scope = F.lit(True) if scope is None else is_true(scope)
+    held = F.lit(False) if hold is None else is_true(hold)
     has_key = all_of(F.col(key).isNotNull() for key in keys)
-    offered = {name: f"_new_{name}" for name in source.columns if name not in keys}
-    updated = list(offered) if update_columns is None else update_columns
-
-    single = F.count("*") == 1
-    if not skip_ambiguous:
-        message = F.concat(F.lit("several source rows for "), F.to_json(F.struct(*keys)))
-        single = F.when(single, True).otherwise(F.raise_error(message))
-    offers = (
-        source.where(has_key)
-        .groupBy(*keys)
-        .agg(single.alias("_single"), *[F.first(name).alias(new) for name, new in offered.items()])
-    )
-
-    inside = target.where(in_scope)
-    action = (
-        F.when(F.col("_single"), UPDATE)
-        .when(F.col("_single").isNull(), DELETE if delete else KEEP)
-        .otherwise(KEEP)
-    )
-    new_values = {name: F.col(offered[name]) for name in updated}
-    changed = assign_where(lookup(inside, offers, keys), F.col("_single"), new_values)
+    shared = [name for name in source.columns if name in target.columns and name not in keys]
+    offers = _offers(source.where(has_key), keys, shared, held)
+
+    inside, applies = target.where(in_scope), F.col("_applies")
+    action = F.when(applies, UPDATE).when(applies.isNull() & delete, DELETE).otherwise(KEEP)
+    updated = shared if update_columns is None else update_columns
+    new_values = {name: F.col(f"_new_{name}") for name in updated}
+    changed = assign_where(lookup(inside, offers, keys), applies, new_values)
     parts = [
         target.where(~in_scope).withColumn(ACTION, F.lit(KEEP)),
         changed.select(*target.columns, action.alias(ACTION)),
     ]
     if insert:
         unmatched = (
-            offers.where("_single")
+            offers.where(applies)
             .join(inside.select(*keys).distinct(), list(keys), "left_anti")
-            .select(*keys, *[F.col(new).alias(name) for name, new in offered.items()])
+            .withColumnsRenamed({f"_new_{name}": name for name in shared})
         )
-        inserted = unmatched.unionByName(source.where(~has_key))
-        parts.append(inserted.withColumn(ACTION, F.lit(INSERT)))
+        inserted = [*keys, *(shared if insert_columns is None else insert_columns)]
+        for rows in (unmatched, source.where(~has_key & ~held)):
+            parts.append(rows.select(*inserted, F.lit(INSERT).alias(ACTION)))
     return union_all(parts)
 
 

@@ -28,12 +28,13 @@ MEMO_ITEMS = ("990010_ME", "990020_ME")
 
 # A sketch of 2^14 hashes is exact up to that many values and has a standard error of 0.8% beyond.
 SKETCH_BITS = 14
+SKETCHES_PER_MERGE = 1000
 
 
 def _csv_lines(feed: DataFrame) -> DataFrame:
     path = F.col("relative_path")
     extracts = feed.where(path.startswith("forecast/") & path.endswith(".csv"))
-    return read_csv_lines(current_files(extracts, "file_bytes"), CSV_COLUMNS)
+    return read_csv_lines(current_files(extracts), CSV_COLUMNS)
 
 
 def _rejected(lines: DataFrame) -> DataFrame:
@@ -109,13 +110,19 @@ def approx_unit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many pairs of market and product unit have delivered each item and period.
 
     A theta sketch keeps the smallest hashes, so neither repeats nor the order of lines move it.
+    Sketches are merged in two steps, so that no task gets one from every input split.
     """
+    cell = ["plan_item", "currency", "time_label"]
     sketch = F.theta_sketch_agg(F.xxhash64("oru", "business"), SKETCH_BITS)
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS))
     return (
         read_table(spark, data_dir, "forecast_extract")
         .dropna(subset=["oru", "business"])
-        .groupBy("plan_item", "currency", "time_label")
-        .agg(F.count("*").alias("line_count"), F.theta_sketch_estimate(sketch).alias("unit_pairs"))
+        .withColumn("splits", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy(*cell, "splits")
+        .agg(F.count("*").alias("lines"), sketch.alias("sketch"))
+        .groupBy(*cell)
+        .agg(F.sum("lines").alias("line_count"), estimate.alias("unit_pairs"))
     )
 
 

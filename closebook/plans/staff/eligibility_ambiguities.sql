@@ -1,4 +1,4 @@
-SELECT process_id, employee_code, count(*) AS row_count, concat_ws(',',
+SELECT process_id, employee_code, concat_ws(',',
            if(count(DISTINCT [payee_id]) > 1, 'payee_id', NULL),
            if(count(DISTINCT [status_code]) > 1, 'status_code', NULL),
            if(count(DISTINCT [job_code]) > 1, 'job_code', NULL),

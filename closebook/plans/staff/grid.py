@@ -7,7 +7,6 @@ key is reported in ``eligibility_conflicts``. One faulty record so never blocks
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators.checks import duplicate_keys
 from closebook.operators.keyed import latest_per_key
 from closebook.operators.merge import (
     ACTION,
@@ -20,7 +19,15 @@ from closebook.operators.merge import (
     surviving,
 )
 from closebook.operators.reshape import union_all
-from closebook.plans.staff.snapshot import GRID_KEY, eligible_versions, open_processes, snapshot
+from closebook.plans.staff.snapshot import (
+    DISPUTED,
+    GRID_KEY,
+    conflicts,
+    one_row_per_key,
+    open_processes,
+    population,
+    standings,
+)
 from closebook.sources.scratch import Written, materialize
 from closebook.sources.warehouse import Warehouse
 
@@ -28,8 +35,12 @@ INACTIVE = 0
 AMBIGUOUS = "AMBIGUOUS"
 
 
+def _is_disputed() -> Column:
+    return F.col(DISPUTED).isNotNull()
+
+
 def merge_population(grid: DataFrame, eligible: DataFrame, processes: DataFrame) -> DataFrame:
-    """Merge a snapshot into the rows of the given processes; all other rows are kept.
+    """Merge a population into the rows of the given processes; all other rows are kept.
 
     A row stays in the scope it was inserted with.
     """
@@ -39,8 +50,8 @@ def merge_population(grid: DataFrame, eligible: DataFrame, processes: DataFrame)
         eligible,
         GRID_KEY,
         scope=F.col("_chosen"),
-        update_columns=eligible.drop(*GRID_KEY, "scope_id").columns,
-        skip_ambiguous=True,
+        hold=_is_disputed(),
+        update_columns=eligible.drop(*GRID_KEY, "scope_id", DISPUTED).columns,
     ).drop("_chosen")
 
 
@@ -52,7 +63,17 @@ def hide_inactive(grid: DataFrame, refreshed: Column) -> DataFrame:
 
 
 def _report_conflicts(warehouse: Warehouse, source: DataFrame) -> Written:
-    return warehouse.table("eligibility_conflicts").replace(duplicate_keys(source, GRID_KEY))
+    return warehouse.table("eligibility_conflicts").replace(conflicts(source))
+
+
+def _counts_per_merge(actions: dict[str, int]) -> dict[str, int]:
+    """The population's counts and those of the flags, which every row that it wrote has set."""
+    flags = {"inserted": 0, "updated": actions["inserted"] + actions["updated"], "deleted": 0}
+    return {
+        f"{name}_{action}": rows
+        for name, counts in {"population": actions, "flags": flags}.items()
+        for action, rows in counts.items()
+    }
 
 
 def eligibility_sync(
@@ -73,24 +94,16 @@ def eligibility_sync(
     with warehouse.log.step("eligibility_sync") as step:
         grid = warehouse.table("eligibility")
         processes = open_processes(warehouse.read("merit_processes"), scope, process_id)
-        eligible = materialize(snapshot(processes, warehouse.read("employee_history")))
-        conflicts = _report_conflicts(warehouse, eligible)
+        eligible = materialize(population(processes, warehouse.read("employee_history")))
+        ambiguous = _report_conflicts(warehouse, eligible)
 
         actions = Observation()
         changes = merge_population(grid.read(), eligible, processes)
         counted = changes.observe(actions, *action_counts())
         flagged = hide_inactive(surviving(counted), F.col(ACTION).isin(INSERT, UPDATE))
         written = grid.replace(flagged.drop(ACTION))
-
-        population = actions.get
-        refreshed = population["inserted"] + population["updated"]
-        flags = {"inserted": 0, "updated": refreshed, "deleted": 0}
         step.rows_written = written.count
-        step.counts = {
-            **{f"population_{action}": rows for action, rows in population.items()},
-            **{f"flags_{action}": rows for action, rows in flags.items()},
-            "ambiguous_keys": conflicts.count,
-        }
+        step.counts = {**_counts_per_merge(actions.get), "ambiguous_keys": ambiguous.count}
     return written.rows
 
 
@@ -118,9 +131,10 @@ def eligibility_merge_counts(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     processes = open_processes(warehouse.read("merit_processes"))
-    eligible = materialize(snapshot(processes, warehouse.read("employee_history")).select(GRID_KEY))
+    history = warehouse.read("employee_history")
+    eligible = materialize(population(processes, history).select(*GRID_KEY, DISPUTED))
     changes = merge_population(warehouse.read("eligibility").select(GRID_KEY), eligible, processes)
-    skipped = duplicate_keys(eligible, GRID_KEY).select(*GRID_KEY, F.lit(AMBIGUOUS).alias(ACTION))
+    skipped = conflicts(eligible).select(*GRID_KEY, F.lit(AMBIGUOUS).alias(ACTION))
     affected = changes.where(F.col(ACTION) != KEEP).unionByName(skipped)
     actions = warehouse.table("eligibility_actions").replace(affected).rows
     return (
@@ -137,12 +151,12 @@ def eligibility_status_merge(
     warehouse = Warehouse(spark, data_dir, output_dir)
     grid = warehouse.table("eligibility")
     processes = open_processes(warehouse.read("merit_processes"))
-    versions = eligible_versions(processes, warehouse.read("employee_history"))
-    statuses = materialize(versions.select(*GRID_KEY, "status_code").distinct())
+    versions = standings(processes, warehouse.read("employee_history"))
+    statuses = materialize(one_row_per_key(versions.select(*GRID_KEY, "status_code")))
     _report_conflicts(warehouse, statuses)
 
     changes = merge(
-        grid.read(), statuses, GRID_KEY, insert=False, delete=False, skip_ambiguous=True
+        grid.read(), statuses, GRID_KEY, hold=_is_disputed(), insert=False, delete=False
     )
     updated = F.col(ACTION) == UPDATE
     written = grid.replace(hide_inactive(changes, updated), audit_columns=[ACTION])

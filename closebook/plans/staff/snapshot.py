@@ -1,15 +1,16 @@
 """Who is eligible in each open pay review process, according to employee history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators.checks import duplicate_keys, varies
+from closebook.operators.checks import varies
 from closebook.operators.intervals import point_in_time_join
 from closebook.plans.staff.history import employed_on
 from closebook.sources.warehouse import read_table
 
 ARCHIVED = 3
 GRID_KEY = ["process_id", "employee_code"]
+DISPUTED = "disputed_columns"
 PAY_DEFAULTS = {"country_code": "", "nb_of_months": 12}
 
 
@@ -30,22 +31,12 @@ def _serving(processes: DataFrame, history: DataFrame, cutoff: str) -> DataFrame
     return point_in_time_join(companies, history, ["company_code"], cutoff)
 
 
-def eligible_versions(processes: DataFrame, history: DataFrame) -> DataFrame:
-    """The versions that make someone eligible: employed and with a status at the cutoff."""
-    return _serving(processes, history, "eligibility_cutoff").where(
-        F.col("status_code").isNotNull() & employed_on(F.col("eligibility_cutoff"))
-    )
-
-
-def snapshot(processes: DataFrame, history: DataFrame) -> DataFrame:
-    """The eligible employees with that year's ratings, and their pay as of the data cutoff.
-
-    A process and employee have several rows only where overlapping versions or ratings disagree.
-    Both sides are made distinct before they meet, so repeated versions multiply nothing.
-    """
+def standings(processes: DataFrame, history: DataFrame) -> DataFrame:
+    """The versions, with that year's ratings, of those employed with a status at the cutoff."""
     ratings = F.filter("ratings", lambda rating: rating["rating_year"] == F.col("process_year"))
-    standing = (
-        eligible_versions(processes, history)
+    return (
+        _serving(processes, history, "eligibility_cutoff")
+        .where(F.col("status_code").isNotNull() & employed_on(F.col("eligibility_cutoff")))
         .withColumn("rating", F.explode_outer(ratings))
         .select(
             *GRID_KEY,
@@ -56,15 +47,56 @@ def snapshot(processes: DataFrame, history: DataFrame) -> DataFrame:
             "rating.performance",
             "rating.talent",
         )
-        .distinct()
     )
-    pay = (
+
+
+def _pay(processes: DataFrame, history: DataFrame) -> DataFrame:
+    return (
         _serving(processes, history, "data_cutoff")
         .select(*GRID_KEY, "country_code", "annual_salary", "nb_of_months")
         .fillna(PAY_DEFAULTS)
-        .distinct()
     )
-    return standing.join(pay, GRID_KEY, "left").fillna(PAY_DEFAULTS)
+
+
+def snapshot(processes: DataFrame, history: DataFrame) -> DataFrame:
+    """The eligible employees, with their pay as of the data cutoff.
+
+    A process and employee have several rows only where overlapping versions or ratings disagree.
+    Both sides are made distinct before they meet, so repeated versions multiply nothing.
+    """
+    eligible, pay = standings(processes, history).distinct(), _pay(processes, history).distinct()
+    return eligible.join(pay, GRID_KEY, "left").fillna(PAY_DEFAULTS)
+
+
+def one_row_per_key(versions: DataFrame, disputed: str = DISPUTED) -> DataFrame:
+    """Collapse each key's rows. ``disputed`` names the columns that they differ in, or is null."""
+    values = versions.drop(*GRID_KEY).columns
+    names = _joined(*[F.when(varies(name), name) for name in values]).alias(disputed)
+    return versions.groupBy(*GRID_KEY).agg(*[F.min(name).alias(name) for name in values], names)
+
+
+def _joined(*names: Column | str) -> Column:
+    return F.nullif(F.concat_ws(",", *names), F.lit(""))
+
+
+def population(processes: DataFrame, history: DataFrame) -> DataFrame:
+    """The snapshot with one row per key, and ``disputed_columns`` where it would have several.
+
+    An employee with many conflicting versions so costs one row instead of all their combinations.
+    """
+    eligible = one_row_per_key(standings(processes, history))
+    pay = one_row_per_key(_pay(processes, history), "disputed_pay")
+    return (
+        eligible.join(pay, GRID_KEY, "left")
+        .fillna(PAY_DEFAULTS)
+        .withColumn(DISPUTED, _joined(DISPUTED, "disputed_pay"))
+        .drop("disputed_pay")
+    )
+
+
+def conflicts(collapsed: DataFrame) -> DataFrame:
+    """The keys with ``disputed_columns``."""
+    return collapsed.select(*GRID_KEY, DISPUTED).dropna(subset=[DISPUTED])
 
 
 def eligibility_snapshot(
@@ -77,6 +109,5 @@ def eligibility_snapshot(
 
 def eligibility_ambiguities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that a synchronisation must skip, and the columns that their rows differ in."""
-    eligible = eligibility_snapshot(spark, data_dir)
-    disputed = [F.when(varies(name), name) for name in eligible.drop(*GRID_KEY).columns]
-    return duplicate_keys(eligible, GRID_KEY, disputed_columns=F.concat_ws(",", *disputed))
+    processes = open_processes(read_table(spark, data_dir, "merit_processes"))
+    return conflicts(population(processes, read_table(spark, data_dir, "employee_history")))

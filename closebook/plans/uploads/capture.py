@@ -5,19 +5,50 @@ from pyspark.sql import functions as F
 
 from closebook.functions.clock import wall_time
 from closebook.operators.ordered import number_rows
-from closebook.operators.reshape import conform, no_rows
-from closebook.plans.uploads.listing import ENTRY, compare_listings
-from closebook.sources import files
-from closebook.sources.schemas import SCHEMAS
+from closebook.operators.reshape import conform, no_rows, union_all
+from closebook.plans.uploads.listing import compare_listings
 from closebook.sources.scratch import materialize
-from closebook.sources.stage import current_files, folder_feed, is_upload
-from closebook.sources.warehouse import read_table
+from closebook.sources.stage import ENTRY, current_listing, folder_feed, is_upload
+from closebook.sources.warehouse import Warehouse
 
+CHANGE = ["relative_path", "change_action"]
 
-def _sites(spark: SparkSession, manifest: str | None) -> DataFrame:
+
+def _expected_files(spark: SparkSession, manifest: str | None) -> DataFrame:
     columns = "relative_path string, site string"
     listed = spark.read.csv(manifest, columns, header=True) if manifest else no_rows(spark, columns)
-    return listed.groupBy("relative_path").agg(F.min("site").alias("site"))
+    return listed.dropna().groupBy("relative_path").agg(F.min("site").alias("site"))
+
+
+def _new_changes(feed: DataFrame, listing: DataFrame, expected: DataFrame) -> DataFrame:
+    """The feed's next rows. An expected file that has never been there counts as deleted, once."""
+    seen = feed.select("relative_path").union(listing.select("relative_path")).distinct()
+    never_seen = expected.join(seen, "relative_path", "left_anti").select(
+        "relative_path", F.lit("DELETE").alias("change_action")
+    )
+    # An overwritten version ends when its successor arrives; a removal is dated when it is noticed.
+    upload_time = F.max(F.when(is_upload(), F.col("changed_at")))
+    changed_at = F.coalesce(
+        upload_time.over(Window.partitionBy("relative_path")),
+        wall_time(F.current_timestamp(), "UTC"),
+    )
+    changes = (
+        union_all([compare_listings(current_listing(feed), listing), never_seen])
+        .select(*CHANGE, "size_bytes", changed_at.alias("changed_at"))
+        .join(expected, "relative_path", "left")
+    )
+    last_id = feed.agg(F.max("change_id")).first()[0] or 0
+    return number_rows(changes, CHANGE, "change_id", start=last_id + 1)
+
+
+def _with_contents(changes: DataFrame, listing: DataFrame, stage: str) -> DataFrame:
+    """Add the uploads' bytes, without reading any file that is older than all of them."""
+    arrived = listing.join(changes, "relative_path", "left_semi")
+    oldest = arrived.agg(F.min("change_id")).first()[0]
+    if oldest is None:
+        return changes
+    recent = folder_feed(changes.sparkSession, stage, first_change_id=oldest)
+    return changes.join(recent.select(*CHANGE, *ENTRY, "file_bytes"), [*CHANGE, *ENTRY], "left")
 
 
 def stage_folder_capture(
@@ -28,33 +59,10 @@ def stage_folder_capture(
     All other upload jobs and streams read that feed, so they also see overwritten and removed
     files. ``manifest`` is a CSV file with a header that gives each site workbook's path and site.
     """
-    path, columns = f"{data_dir}/stage_files.parquet", SCHEMAS["stage_files"]
-    known = files.exists(spark, path)
-    feed = read_table(spark, data_dir, "stage_files") if known else no_rows(spark, columns)
+    feed = Warehouse(spark, data_dir).table("stage_files").read()
     listing = materialize(folder_feed(spark, stage).select("change_id", "relative_path", *ENTRY))
-    changes = number_rows(
-        compare_listings(current_files(feed, *ENTRY), listing).drop("overwritten"),
-        ["relative_path", "change_action"],
-        "change_id",
-        start=(feed.agg(F.max("change_id")).first()[0] or 0) + 1,
-    )
-
-    arrived = listing.join(changes, "relative_path", "left_semi")
-    recent = no_rows(spark, columns)
-    if (oldest := arrived.agg(F.min("change_id")).first()[0]) is not None:
-        recent = folder_feed(spark, stage, first_change_id=oldest)
-    version = ["relative_path", "change_action", *ENTRY]
-    # An overwritten version ends when its successor arrives; a removal is dated when it is noticed.
-    upload_time = F.max(F.when(is_upload(), F.col("changed_at")))
-    dated = F.coalesce(
-        upload_time.over(Window.partitionBy("relative_path")),
-        wall_time(F.current_timestamp(), "UTC"),
-    )
-    rows = (
-        changes.withColumn("changed_at", dated)
-        .join(_sites(spark, manifest), "relative_path", "left")
-        .join(recent.select(*version, "file_bytes"), version, "left")
-    )
-    if not (known and changes.isEmpty()):
-        conform(rows, columns).write.mode("append").parquet(path)
-    return changes.drop("changed_at")
+    changes = _new_changes(feed, listing, _expected_files(spark, manifest))
+    if not changes.isEmpty():
+        rows = conform(_with_contents(changes, listing, stage), feed.schema)
+        rows.write.mode("append").parquet(f"{data_dir}/stage_files.parquet")
+    return changes

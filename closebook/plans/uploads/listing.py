@@ -7,10 +7,9 @@ from closebook.functions.clock import backup_stamp, elapsed_hms, local_time, who
 from closebook.functions.text import base_name, extension, stem, top_folder
 from closebook.operators.ordered import over_earlier_rows
 from closebook.operators.reshape import fan_out
-from closebook.sources.stage import current_files, is_upload, is_workbook
+from closebook.sources.stage import ENTRY, current_listing, is_upload, is_workbook
 from closebook.sources.warehouse import Warehouse, read_table
 
-ENTRY = ["size_bytes", "changed_at"]
 # The moment, in UTC, that the stage is compared with until a listing has been stored.
 FIRST_LISTING = "2024-04-15 00:00:00"
 
@@ -18,7 +17,7 @@ FIRST_LISTING = "2024-04-15 00:00:00"
 def stage_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files now in the stage, with their path split into its parts."""
     path = F.col("relative_path")
-    return current_files(read_table(spark, data_dir, "stage_files"), *ENTRY).withColumns(
+    return current_listing(read_table(spark, data_dir, "stage_files")).withColumns(
         {
             "top_folder": top_folder(path),
             "base_name": base_name(path),
@@ -56,8 +55,8 @@ def stage_changes(
         earlier = stored.read()
     else:
         before = F.col("changed_at") < F.lit(since).cast("timestamp_ntz")
-        earlier = current_files(feed.where(before), *ENTRY)
-    return compare_listings(earlier, stored.replace(current_files(feed, *ENTRY)).rows)
+        earlier = current_listing(feed.where(before))
+    return compare_listings(earlier, stored.replace(current_listing(feed)).rows)
 
 
 def file_version_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,13 +35,16 @@ class SiteFileError(RuntimeError):
 
 def site_sheets(feed: DataFrame) -> DataFrame:
     """The newest change of every site workbook, unpacked; ``fault`` says why one has no sheets."""
-    changes = last_changes(feed.where(is_workbook("sites/")), "site", "file_bytes")
     content = F.col("file_bytes")
-    unavailable = F.when(~is_upload(), "MISSING").when(content.isNull(), "LOCKED")
-    files = changes.withColumns({"fault": unavailable, "file_bytes": F.when(is_upload(), content)})
+    files = last_changes(feed.where(is_workbook("sites/"))).select(
+        "relative_path",
+        "change_id",
+        "site",
+        F.when(~is_upload(), "MISSING").when(content.isNull(), "LOCKED").alias("fault"),
+        F.when(is_upload(), content).alias("file_bytes"),
+    )
     unreadable = F.when(F.col("error").isNotNull(), "UNREADABLE")
-    sheets = read_sheets(files.drop("change_action"))
-    return sheets.withColumn("fault", F.coalesce("fault", unreadable))
+    return read_sheets(files).withColumn("fault", F.coalesce("fault", unreadable))
 
 
 def site_invoices(sheets: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from closebook.operators.reshape import conform
 from closebook.sources import files
 from closebook.sources.schemas import SCHEMAS
 
+ENTRY = ["size_bytes", "changed_at"]
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -27,17 +28,29 @@ def is_workbook(folder: str = "") -> Column:
     return path.startswith(folder) & (path.endswith(".xlsx") | path.endswith(".xlsm"))
 
 
-def last_changes(feed: DataFrame, *columns: str) -> DataFrame:
-    """Each path's newest change, with its id, its action and the named columns."""
-    changes = feed.dropna(subset=["relative_path"]).select(
-        "relative_path", "change_id", "change_action", *columns
+def current_listing(feed: DataFrame) -> DataFrame:
+    """The path, size and time of the files now in the stage."""
+    changes = feed.select("relative_path", "change_id", "change_action", *ENTRY)
+    return (
+        latest_per_key(changes.dropna(subset=["relative_path"]), ["relative_path"], ["change_id"])
+        .where(is_upload())
+        .select("relative_path", *ENTRY)
     )
-    return latest_per_key(changes, ["relative_path"], ["change_id"])
 
 
-def current_files(feed: DataFrame, *columns: str) -> DataFrame:
-    """The files now in the stage: ``relative_path`` and the named columns."""
-    return last_changes(feed, *columns).where(is_upload()).select("relative_path", *columns)
+def last_changes(feed: DataFrame) -> DataFrame:
+    """Each path's newest change with its content, spread evenly over tasks for unpacking.
+
+    The newest ids are found first, so the contents of a much-changed path never meet in one task.
+    """
+    change = ["relative_path", "change_id"]
+    newest = feed.groupBy("relative_path").agg(F.max("change_id").alias("change_id"))
+    return feed.join(newest, change, "left_semi").repartition(*change)
+
+
+def current_files(feed: DataFrame) -> DataFrame:
+    """The path and the content of the files now in the stage."""
+    return last_changes(feed).where(is_upload()).select("relative_path", "file_bytes")
 
 
 def folder_feed(

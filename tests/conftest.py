@@ -12,8 +12,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.driver.memory": "6g",
-        # Many short jobs: spend less time on compiling, and reuse generated code.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # Each job runs on several sets of tables, and can reuse its generated code.
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         # Several partitions even for a few rows, so that what crosses their borders is tested.

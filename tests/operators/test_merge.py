@@ -30,38 +30,45 @@ def test_two_source_rows_for_a_key_fail_the_job(spark):
         merge(target, source, ["key"]).collect()
 
 
-def merged_row_by_row(target, source):
-    def offers(key):
-        return [value for other, value in source if key is not None and other == key]
+def test_updates_and_inserts_may_take_different_columns(spark):
+    target = frame(spark, TARGET, [("a", 1, "old", True)])
+    source = frame(spark, TARGET, [("a", 2, "new", False), ("b", 3, "new", False)])
+    changes = merge(target, source, ["key"], update_columns=["note"], insert_columns=["value"])
+    assert bag(changes) == {("a", 1, "new", True, "UPDATE"): 1, ("b", 3, None, None, "INSERT"): 1}
+
 
+def merged_row_by_row(target, source):
+    offers = {key: (value, hold) for key, value, hold in source if key is not None}
     for key, value, note, is_open in target:
-        if is_open and len(offers(key)) == 1:
-            yield key, offers(key)[0], note, is_open, "UPDATE"
+        if is_open and key in offers and not offers[key][1]:
+            yield key, offers[key][0], note, is_open, "UPDATE"
         else:
-            yield key, value, note, is_open, "DELETE" if is_open and not offers(key) else "KEEP"
-    held = {key for key, _, _, is_open in target if is_open}
-    for key, value in source:
-        if key is None or (key not in held and len(offers(key)) == 1):
+            yield key, value, note, is_open, "DELETE" if is_open and key not in offers else "KEEP"
+    present = {key for key, _, _, is_open in target if is_open} - {None}
+    for key, value, hold in source:
+        if key not in present and not hold:
             yield key, value, None, None, "INSERT"
 
 
-keys, values = st.sampled_from([None, "", "a", "A", "b"]), st.sampled_from([None, 1, 2])
+keys, values = st.sampled_from(["", "a", "A", "b"]), st.sampled_from([None, 1, 2])
+flags = st.sampled_from([True, False, None])
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(
-    target=st.lists(st.tuples(keys, values, st.just("note"), st.sampled_from([True, False, None]))),
-    source=st.lists(st.tuples(keys, values)),
+    target=st.lists(st.tuples(keys | st.none(), values, st.just("note"), flags)),
+    keyed=st.lists(st.tuples(keys, values, flags), unique_by=lambda row: row[0]),
+    keyless=st.lists(st.tuples(st.none(), values, flags)),
 )
-def test_agrees_with_a_row_by_row_merge(spark, target, source):
+def test_agrees_with_a_row_by_row_merge(spark, target, keyed, keyless):
     changes = merge(
         frame(spark, TARGET, target),
-        frame(spark, SOURCE, source),
+        frame(spark, f"{SOURCE}, disputed boolean", keyed + keyless),
         ["key"],
         scope=F.col("open"),
-        skip_ambiguous=True,
+        hold=F.col("disputed"),
     )
-    assert bag(changes) == Counter(merged_row_by_row(target, source))
+    assert bag(changes) == Counter(merged_row_by_row(target, keyed + keyless))
 
 
 def test_merging_again_changes_nothing(spark):

@@ -95,6 +95,22 @@ def test_a_second_constrained_load_keeps_the_first_and_continues_its_ids(
     }
 
 
+def test_many_conflicting_versions_are_never_combined(spark, tmp_path, output_dir):
+    process = (1, 1, "SC01", 1, 2024, date(2024, 5, 1), date(2024, 6, 1), ["C"])
+    history = [
+        version(n, "tangled", company_code="C", status_code=1, payee_id=n, annual_salary=n)
+        for n in range(50_000)
+    ]
+    held = [{"process_id": 1, "employee_code": "tangled", "job_code": "as entered"}]
+    data_dir = deliver(
+        tmp_path, merit_processes=[process], employee_history=history, eligibility=held
+    )
+    synced = grid.eligibility_sync(spark, data_dir, output_dir=output_dir)
+    assert bag(synced, "job_code") == {("as entered",): 1}
+    reported = Warehouse(spark, data_dir, output_dir).read("eligibility_conflicts")
+    assert reported.collect() == [(1, "tangled", "payee_id,annual_salary")]
+
+
 def test_descendants_of_a_chosen_root(spark, tmp_path):
     history = [
         version(1, "a"),

@@ -189,7 +189,11 @@ def test_a_plain_folder_feeds_the_upload_jobs(spark, tmp_path):
         (4, "sites/n.xlsx", "INSERT"),
         (5, "sites/s.xlsx", "DELETE"),
     ]
+    manifest.write_text(manifest.read_text() + "sites/e.xlsx,EAST\n")
+    assert capture() == [(6, "sites/e.xlsx", "DELETE")]
+    assert capture() == []
     assert bag(site_ingest_status(spark, data_dir), "site", "file_status", "row_count") == {
         ("NORTH", "LOADED", 2): 1,
         ("SOUTH", "MISSING", None): 1,
+        ("EAST", "MISSING", None): 1,
     }
