@@ -69,7 +69,10 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current state of a published or delivered table, which must exist."""
-        return self._open(name, if_missing=None).read()
+        table = self._open(name, if_missing=None)
+        if not table.exists():
+            raise FileNotFoundError(f"no table {name} in {self.data_dir} or {self.output_dir}")
+        return table.read()
 
     def table(self, name: str) -> StoredTable:
         """A table to publish to. It starts from the one in ``data_dir``, without a copy."""

@@ -1,7 +1,9 @@
 """Streams end in the same table for any order and batching of their input, and after restarts."""
 
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -44,9 +46,8 @@ def arriving(folder, name, table, pieces=(2, 1, 0)):
     (folder / f"{name}.parquet").mkdir()
     for files in pieces:
         for _ in range(files):
-            pq.write_table(
-                table.take(shares.pop()), folder / f"{name}.parquet/{len(shares)}.parquet"
-            )
+            pq.write_table(table.take(shares.pop()), folder / "incoming")
+            (folder / "incoming").rename(folder / f"{name}.parquet/{len(shares)}.parquet")
         yield
 
 
@@ -118,6 +119,27 @@ def test_arrivals_in_a_real_folder_are_recorded_once(spark, tmp_path, output_dir
     assert run() == {("a.csv",): 1, ("b.csv",): 1}
 
 
+def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, output_dir):
+    turns = arriving(tmp_path, "stage_files", sample("stage_files"), pieces=(1, 1))
+    next(turns)
+    options = {"output_dir": output_dir, "polling": Polling("1 second")}
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_stage_listing, spark, str(tmp_path), **options)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            next(turns)
+            stream.processAllAvailable()
+            # The first wait can end on a poll that began before the file was there.
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    expected = run_sql(load_sql("stream_stage_listing"), sample_dir("sf0.01"))
+    assert_same_rows(running.result(), expected)
+
+
 def random_signals():
     dice = random.Random(6)
     kinds = [
