@@ -13,11 +13,12 @@ from closebook.operators.keyed import lookup
 from closebook.operators.reshape import union_all
 from closebook.plans.forecast.normalize import at_plan_rate, in_loaded_currency, may_be_rebooked
 from closebook.sources.codes import code_list
-from closebook.sources.delimited import LINE_COLUMNS, read_csv_lines
+from closebook.sources.delimited import LINE_COLUMNS, lines_in_folder, lines_of_files, parse_lines
 from closebook.sources.scratch import materialize
 from closebook.sources.stage import current_files
 from closebook.sources.warehouse import Warehouse, read_table
 
+CSV_HEADER = "Currency,Time,Business,Oru,PlanItem,Amount"
 CSV_COLUMNS = """
     currency string, time_label string, business string, oru string, plan_item string,
     amount decimal(26,6)
@@ -31,31 +32,36 @@ SKETCH_BITS = 14
 SKETCHES_PER_MERGE = 1000
 
 
-def _csv_lines(feed: DataFrame) -> DataFrame:
-    path = F.col("relative_path")
-    extracts = feed.where(path.startswith("forecast/") & path.endswith(".csv"))
-    return read_csv_lines(current_files(extracts), CSV_COLUMNS)
+def _csv_lines(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    if folder is not None:
+        return parse_lines(lines_in_folder(spark, folder, CSV_HEADER), CSV_COLUMNS)
+    feed, path = read_table(spark, data_dir, "stage_files"), F.col("relative_path")
+    extracts = current_files(feed.where(path.startswith("forecast/") & path.endswith(".csv")))
+    return parse_lines(lines_of_files(extracts), CSV_COLUMNS)
 
 
 def _rejected(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("reject_reason").isNotNull()).select("relative_path", *LINE_COLUMNS)
 
 
-def forecast_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_csv_rejects(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """The CSV lines that a load would set aside, so that their senders can mend them first."""
-    return _rejected(_csv_lines(read_table(spark, data_dir, "stage_files")))
+    return _rejected(_csv_lines(spark, data_dir, folder))
 
 
 def forecast_csv_load(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Reload the forecast staging table from the uploaded CSV files.
 
     Malformed lines go to ``forecast_staging_rejects`` with their file, line number and reason.
+    Extracts too large to pass through the stage can be read straight from a ``folder`` instead.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     with warehouse.log.step("forecast_csv_load") as step:
-        lines = materialize(_csv_lines(warehouse.read("stage_files")))
+        lines = materialize(_csv_lines(spark, data_dir, folder))
         written = warehouse.replace_together(
             forecast_staging=lines.where(F.col("reject_reason").isNull()).drop(*LINE_COLUMNS),
             forecast_staging_rejects=_rejected(lines),

@@ -24,20 +24,17 @@ MAD_TO_SIGMA = 1.4826
 NOISE_FLOOR = 0.02
 
 
-def sales_baseline(sales: DataFrame, context: ReportingContext) -> DataFrame:
-    """Predict the year's closed months from the three years before it.
-
-    The logarithm of a series' sales is fitted by least squares as one level per calendar month plus
-    a yearly growth. Months without positive sales are credit notes or gaps, and teach nothing.
-    """
-    age, amount = F.col("fiscal_year") - context.year, F.col("amount")
+def _calendar_months(sales: DataFrame, year: int) -> DataFrame:
+    """Per series and month of the year, the moments of log sales (y) against years from now (x)."""
+    age, amount = F.col("fiscal_year") - year, F.col("amount")
     training = age < 0
     x = F.when(training & (amount > 0), age)
     y = F.when(training & (amount > 0), F.log(amount))
     points = F.count(x)
     mean_x, mean_y = F.try_divide(F.sum(x), points), F.try_divide(repeatable_sum(y), points)
-    calendar_months = (
-        sales.where(F.col("fiscal_year").between(context.year - TRAINING_YEARS, context.year))
+    return (
+        sales.where(F.col("fiscal_year").between(year - TRAINING_YEARS, year))
+        # One shuffle by series serves this aggregation and the next.
         .repartition("oru", "mru")
         .groupBy("oru", "mru", "period_no")
         .agg(
@@ -50,9 +47,18 @@ def sales_baseline(sales: DataFrame, context: ReportingContext) -> DataFrame:
             F.max(F.when(~training, amount)).alias("actual"),
         )
     )
+
+
+def sales_baseline(sales: DataFrame, context: ReportingContext) -> DataFrame:
+    """Predict the year's closed months from the three years before it.
+
+    The logarithm of a series' sales is fitted by least squares as one level per calendar month plus
+    a yearly growth. Months without positive sales are credit notes or gaps, and teach nothing.
+    """
     by_month = F.struct("period_no", F.struct("mean_x", "mean_y", "actual"))
     series = (
-        calendar_months.groupBy("oru", "mru")
+        _calendar_months(sales, context.year)
+        .groupBy("oru", "mru")
         .agg(
             F.sum("trained").alias("trained"),
             F.try_divide(F.sum("trained_sum"), F.sum("trained")).cast("double").alias("plain_mean"),

@@ -1,6 +1,9 @@
-"""CSV files whose content sits in a column, parsed without leaving the JVM."""
+"""UTF-8 CSV with one header line and no line breaks inside fields, parsed in the JVM.
 
-from pyspark.sql import DataFrame
+Files are first read as lines, so that a malformed one can be reported exactly as it was written.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
@@ -11,30 +14,48 @@ LINE_COLUMNS = ["line_no", "line", "reject_reason"]
 
 # A field is quoted, with quotes doubled inside, or else runs to the next comma.
 _FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
 _PLAIN_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 
 
-def read_csv_lines(files: DataFrame, schema: str) -> DataFrame:
-    """Parse UTF-8 ``file_bytes`` with one header line and no line breaks inside fields.
-
-    Returns each non-empty data ``line`` with its ``line_no``, the files' other columns and the
-    declared columns. Empty fields are null and nothing is trimmed. ``reject_reason`` is null for a
-    good line, ``BAD_ENCODING`` if it is not UTF-8, ``FIELD_COUNT`` if it does not split into the
-    declared fields, and ``BAD_VALUE`` if a field does not fit its type.
-    """
-    fields = StructType.fromDDL(schema)
-    carried = files.drop("file_bytes").columns
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """The data lines of files whose content is in ``file_bytes``."""
     content = F.col("file_bytes").cast("string")
-    split = F.posexplode(F.split(content, "\r?\n"))
-    as_text = ", ".join(f"{field.name} string" for field in fields)
-    lines = (
-        files.withColumn("_is_utf8", F.is_valid_utf8(content))
-        .select(*carried, "_is_utf8", split.alias("_index", "line"))
-        .where((F.col("_index") > 0) & (F.col("line") != ""))
-        .withColumn("_fields", F.from_csv("line", as_text, {"escape": '"', "lineSep": "\n"}))
+    split = F.posexplode(F.split(content, "\r?\n")).alias("index", "line")
+    garbled = F.col("line").contains("\N{REPLACEMENT CHARACTER}")
+    return (
+        files.withColumn("is_utf8", F.is_valid_utf8(content))
+        .select("relative_path", "is_utf8", split)
+        .where(F.col("index") > 0)
+        .select(
+            "relative_path",
+            (F.col("index") + 1).alias("line_no"),
+            "line",
+            (F.col("is_utf8") | ~garbled).alias("is_utf8"),
+        )
+    )
+
+
+def lines_in_folder(spark: SparkSession, folder: str, header: str) -> DataFrame:
+    """The data lines of a folder's CSV files. Tasks share a large file, so none is numbered."""
+    return (
+        spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+        .where(F.col("value") != header)
+        .select(
+            F.col("_metadata.file_name").alias("relative_path"),
+            F.lit(None).cast("int").alias("line_no"),
+            F.make_valid_utf8("value").alias("line"),
+            F.is_valid_utf8("value").alias("is_utf8"),
+        )
     )
 
+
+def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
+    """Add the declared columns to each non-empty line. Empty fields are null; nothing is trimmed.
+
+    ``reject_reason`` is null for a good line, ``BAD_ENCODING`` if it is not UTF-8, ``FIELD_COUNT``
+    if it does not split into the declared fields, and ``BAD_VALUE`` if one does not fit its type.
+    """
+    fields = StructType.fromDDL(schema)
     values, fits = [], []
     for field in fields:
         text = F.nullif(F.col("_fields")[field.name], F.lit(""))
@@ -44,11 +65,14 @@ def read_csv_lines(files: DataFrame, schema: str) -> DataFrame:
         values.append(value.alias(field.name))
         if field.dataType.typeName() != "string":
             fits.append(text.isNull() | value.isNotNull())
-    splits_well = full_match(F.col("line"), ",".join([_FIELD] * len(fields)))
     reason = (
-        F.when(~F.col("_is_utf8") & F.col("line").contains(_UNDECODABLE), "BAD_ENCODING")
-        .when(~splits_well, "FIELD_COUNT")
+        F.when(~F.col("is_utf8"), "BAD_ENCODING")
+        .when(~full_match(F.col("line"), ",".join([_FIELD] * len(fields))), "FIELD_COUNT")
         .when(~all_of(fits), "BAD_VALUE")
     )
-    line_no = (F.col("_index") + 1).alias("line_no")
-    return lines.select(*carried, line_no, "line", reason.alias("reject_reason"), *values)
+    as_text = ", ".join(f"{field.name} string" for field in fields)
+    return (
+        lines.where(F.col("line") != "")
+        .withColumn("_fields", F.from_csv("line", as_text, {"escape": '"', "lineSep": "\n"}))
+        .select("relative_path", "line_no", "line", reason.alias("reject_reason"), *values)
+    )

@@ -67,9 +67,8 @@ def test_heavy_units_are_all_found(spark, tables):
     truth = dict(sql_rows(counts, sample_dir(tables)))
     lines = sum(truth.values())
     found = approx_heavy_units(spark, sample_dir(tables)).collect()
-    assert {unit for unit, count in truth.items() if count >= 0.01 * lines} <= {
-        row.oru for row in found
-    }
+    heavy = {unit for unit, count in truth.items() if count >= 0.01 * lines}
+    assert heavy <= {row.oru for row in found}
     for row in found:
         assert row.total_lines == lines and truth[row.oru] >= 0.005 * lines
         assert abs(row.line_count - truth[row.oru]) <= 0.005 * lines

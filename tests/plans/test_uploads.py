@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from closebook import Warehouse
-from closebook.plans.forecast.extract import forecast_csv_load
+from closebook.plans.forecast.extract import CSV_HEADER, forecast_csv_load
 from closebook.plans.refresh.workbooks import workbook_refresh
 from closebook.plans.uploads.capture import stage_folder_capture
 from closebook.plans.uploads.invoices import SHEET_TABLES, invoice_validated_load
@@ -14,7 +14,7 @@ from closebook.plans.uploads.listing import stage_changes
 from closebook.plans.uploads.master import invoice_master_merge
 from closebook.plans.uploads.sheets import read_sheet_table, workbooks_to_tables
 from closebook.plans.uploads.sites import SiteFileError, site_ingest_status, site_workbook_combine
-from tests.support import bag, deliver
+from tests.support import bag, configured, deliver
 from tests.workbook_builder import uploads, workbook
 
 HEADERS = ["VaV_Dokument", "VaV_KntNipE", "Razem_Netto", "VaV_Rejestr_Master", "VaV_Wariant"]
@@ -144,6 +144,15 @@ def test_rejected_csv_lines_are_stored_with_their_file(spark, tmp_path, output_d
     assert rejects.collect() == [("forecast/_a.csv", 3, "short", "FIELD_COUNT")]
 
 
+def test_a_large_csv_file_in_a_folder_is_shared_by_several_tasks(spark, tmp_path):
+    lines = [f"EUR,2024.01,b,o,i,{amount}" for amount in range(2000)]
+    (tmp_path / "big.csv").write_text("\n".join([CSV_HEADER, *lines]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        loaded = forecast_csv_load(spark, str(tmp_path), folder=str(tmp_path))
+    assert len(loaded.inputFiles()) > 1
+    assert sorted(row.amount for row in loaded.collect()) == list(range(2000))
+
+
 def test_the_stage_is_compared_with_the_listing_of_the_last_run(spark, tmp_path, output_dir):
     def changes(feed):
         found = stage_changes(spark, deliver(tmp_path, stage_files=feed), output_dir=output_dir)

@@ -199,9 +199,8 @@ def test_double_bookings(spark, stage):
         by_invoice[row["document_no"], row["tax_id"]].append(row)
     expected = Counter()
     for key, rows in by_invoice.items():
-        paths, places = {row["relative_path"] for row in rows}, {row["site"] for row in rows} - {
-            None,
-        }
+        paths = {row["relative_path"] for row in rows}
+        places = {row["site"] for row in rows} - {None}
         amounts = [row["amount"] for row in rows if row["amount"] is not None]
         if None not in key and len(paths) > 1:
             amount = sum(amounts) if amounts else None

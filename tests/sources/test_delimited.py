@@ -3,18 +3,34 @@ import io
 import random
 from decimal import Decimal
 
-from closebook.sources.delimited import read_csv_lines
+import pytest
+
+from closebook.sources.delimited import lines_in_folder, lines_of_files, parse_lines
 from tests.support import frame
 
+HEADER = "Name,Note,Amount"
 COLUMNS = "name string, note string, amount decimal(26,6)"
 
 
-def parse(spark, content, encoding="utf-8"):
-    files = frame(spark, "file_bytes binary", [(content.encode(encoding),), (b"",), (None,)])
-    return read_csv_lines(files, COLUMNS).orderBy("line_no").collect()
+@pytest.fixture(params=["column", "folder"])
+def parse(request, spark, tmp_path):
+    """Parses a file's content that sits in a column, or in a folder."""
+
+    def parsed(content, encoding="utf-8"):
+        if request.param == "column":
+            contents = [("a.csv", content.encode(encoding)), ("b.csv", b""), ("c.csv", None)]
+            lines = lines_of_files(
+                frame(spark, "relative_path string, file_bytes binary", contents)
+            )
+        else:
+            (tmp_path / "a.csv").write_bytes(content.encode(encoding))
+            lines = lines_in_folder(spark, str(tmp_path), HEADER)
+        return parse_lines(lines, COLUMNS).collect()
+
+    return parsed
 
 
-def test_reads_back_whatever_the_csv_module_writes(spark):
+def test_reads_back_whatever_the_csv_module_writes(parse):
     dice = random.Random(11)
     texts = ["".join(dice.choices('a ,"\\#\t;ż😀', k=dice.randrange(5))) for _ in range(4000)]
     rows = [*zip(texts[::2], texts[1::2]), ("x" * 100_000, '"' * 100_000)]
@@ -22,13 +38,13 @@ def test_reads_back_whatever_the_csv_module_writes(spark):
     csv.writer(written).writerows(
         [("\ufeffName", "Note", "Amount"), *[(*row, "1") for row in rows]]
     )
-    parsed = parse(spark, written.getvalue())
+    parsed = parse(written.getvalue())
     assert [(row.name, row.note, row.reject_reason) for row in parsed] == [
         (name or None, note or None, None) for name, note in rows
     ]
 
 
-def test_malformed_lines_are_set_aside_with_their_reason(spark):
+def test_malformed_lines_are_set_aside_with_their_reason(parse):
     # These broken lines are made up for the test.
     lines = {
         "a,b,1.0000005": (None, Decimal("1.000001")),
@@ -43,11 +59,16 @@ def test_malformed_lines_are_set_aside_with_their_reason(spark):
         "a,b, 1": ("BAD_VALUE", None),
         "a,b," + "9" * 30: ("BAD_VALUE", None),
     }
-    parsed = parse(spark, "\n".join(["header", "", *lines]))
+    parsed = parse("\n".join([HEADER, "", *lines]))
     assert {row.line: (row.reject_reason, row.amount) for row in parsed} == lines
-    assert parsed[0].line_no == 3
+    assert {row.relative_path for row in parsed} == {"a.csv"}
+
+
+def test_line_numbers_count_the_header_and_empty_lines(spark):
+    files = frame(spark, "relative_path string, file_bytes binary", [("a.csv", b"h\n\na,b,1")])
+    assert parse_lines(lines_of_files(files), COLUMNS).first().line_no == 3
 
 
-def test_a_line_in_another_encoding_is_rejected_rather_than_garbled(spark):
-    parsed = parse(spark, "header\nRückstellung,b,1\nplain,b,2", "latin-1")
+def test_a_line_in_another_encoding_is_rejected_rather_than_garbled(parse):
+    parsed = parse(f"{HEADER}\nRückstellung,b,1\nplain,b,2", "latin-1")
     assert [row.reject_reason for row in parsed] == ["BAD_ENCODING", None]

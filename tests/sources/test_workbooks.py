@@ -75,9 +75,8 @@ def test_typed_columns_are_found_by_header_and_never_guessed_from_text(spark):
         "count": "int",
         "paid": "boolean",
     }
-    layout = {name: (name, data_type) for name, data_type in types.items()} | {
-        "other": ("?", "boolean"),
-    }
+    layout = {name: (name, data_type) for name, data_type in types.items()}
+    layout["other"] = ("no such header", "boolean")
     rows = unpack(spark, workbook({"S": sheet})).where(is_data_row("S"))
     assert bag(rows.select(typed_cells(layout))) == Counter(
         [("12", date(2024, 5, 1), 1500, 2, True, None), (" x ", None, None, None, None, None)]
