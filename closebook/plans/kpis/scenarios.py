@@ -129,7 +129,8 @@ def replace_source_slice(
 ) -> DataFrame:
     """Restate the cost source from this year's actual lines and withdraw all manual entries.
 
-    Returns the whole KPI table afterwards.
+    The manual source is replaced by no rows. Both replacements are one change of the table, so a
+    failure leaves neither. Returns the whole KPI table afterwards.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     actuals = (

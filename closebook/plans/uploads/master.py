@@ -27,9 +27,8 @@ def master_invoices(booked: DataFrame, hand_kept: DataFrame) -> DataFrame:
         F.count("*").alias("bookings"), F.min("register_name").alias("booked_register")
     )
     corrections = (
-        lookup(hand_kept, leading, INVOICE_KEY)
+        lookup(hand_kept, leading.join(bookings, INVOICE_KEY, "left"), INVOICE_KEY)
         .where(place == F.col("leading"))
-        .transform(lookup, bookings, INVOICE_KEY)
         .withColumn("original_register", F.coalesce("original_register", "booked_register"))
         .withColumn(ACTION, F.when(F.col("bookings").isNull(), INSERT).otherwise(UPDATE))
         .select(*hand_kept.columns, ACTION)
