@@ -21,12 +21,12 @@ from closebook.sources import files
 from closebook.sources.scratch import Written, write_new
 
 # The rows in which every named column holds one of the values given for it.
-Slice = Mapping[str, Sequence[str | int | None]]
+Slice = Mapping[str, Sequence[str | int]]
 
 
 def _in_slice(where: Slice) -> Column:
     return all_of(
-        any_of(F.col(name).eqNullSafe(value) for value in values) for name, values in where.items()
+        F.col(name).isNotNull() & F.col(name).isin(list(values)) for name, values in where.items()
     )
 
 
@@ -87,7 +87,8 @@ class Listing:
 class StoredTable:
     """A table in a folder, changed by one job at a time. No change ever deletes a file.
 
-    Until something is published there, the table is its ``origin``, if it has one.
+    Until something is published there, the table is its ``origin``, if it has one. A write that
+    follows a ``read`` fails if another job has changed the table in between.
     """
 
     def __init__(self, spark: SparkSession, path: str, origin: Listing | None = None) -> None:
@@ -131,11 +132,8 @@ class StoredTable:
         self._commit(Listing(schema, [Part(folder) for folder in folders]), after=self._version())
 
     def replace(self, rows: DataFrame, audit_columns: Sequence[str] = ()) -> Written:
-        """Make ``rows`` the whole table. ``audit_columns`` are written but not published.
-
-        This fails rather than bury a change that another job has made since ``read``.
-        """
-        version = self._version() if self._version_read is None else self._version_read
+        """Make ``rows`` the whole table. ``audit_columns`` are written but not published."""
+        version = self._base_version()
         written = self.stage(rows)
         schema = written.rows.drop(*audit_columns).schema
         self._commit(Listing(schema, [Part(written.folder)]), after=version)
@@ -147,7 +145,7 @@ class StoredTable:
         Appending again under the same ``load`` name takes the place of the earlier rows, so a
         repeated step doubles nothing. ``replace`` and ``compact`` forget these names.
         """
-        version = self._version()
+        version = self._base_version()
         listing = self._listing(version)
         written = self.stage(conform(rows, listing.schema))
         self._commit(listing.plus(Part(written.folder, load)), after=version)
@@ -158,7 +156,7 @@ class StoredTable:
 
         The rest of the table is neither read nor rewritten: readers filter the old slice out.
         """
-        version = self._version()
+        version = self._base_version()
         listing = self._listing(version)
         written = self.stage(conform(rows, listing.schema), strays=F.count_if(~_in_slice(where)))
         if strays := written.metrics["strays"]:
@@ -180,6 +178,10 @@ class StoredTable:
         newest = files.last_name(self.spark, f"{self.path}/_listings/*.json")
         return int(newest.removesuffix(".json")) if newest else 0
 
+    def _base_version(self) -> int:
+        """What a change builds on: the version that its rows may have been computed from."""
+        return self._version() if self._version_read is None else self._version_read
+
     def _listing_path(self, version: int) -> str:
         return f"{self.path}/_listings/{version:012d}.json"
 
