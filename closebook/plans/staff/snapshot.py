@@ -8,9 +8,11 @@ from closebook.operators.intervals import point_in_time_join
 from closebook.plans.staff.history import employed_on
 from closebook.sources.warehouse import read_table
 
+# The status of a process that is closed for good.
 ARCHIVED = 3
 GRID_KEY = ["process_id", "employee_code"]
 DISPUTED = "disputed_columns"
+# What the grid shows where history gives no country or number of pay months.
 PAY_DEFAULTS = {"country_code": "", "nb_of_months": 12}
 
 

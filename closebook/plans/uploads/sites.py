@@ -16,6 +16,7 @@ from closebook.sources.stage import is_upload, is_workbook, last_changes
 from closebook.sources.warehouse import Warehouse, read_table
 from closebook.sources.workbooks import is_data_row, read_sheets, typed_cells
 
+# A site workbook's invoice sheet, the start of its site's table name, and the sheet's columns.
 SITE_SHEET = "Faktury"
 SITE_TABLE_PREFIX = "T_Master_Excel_Przypisanie_"
 SITE_LAYOUT = {
@@ -91,7 +92,7 @@ def load_sites(warehouse: Warehouse, strict: bool = False) -> DataFrame:
             raise SiteFileError(f"{broken} files are missing or unreadable; see site_file_status")
 
         by_site = fresh = site_invoices(sheets.rows)
-        if warehouse.table("site_invoices").exists():
+        if warehouse.has("site_invoices"):
             by_site = fresh.union(_rows_of_other_sites(warehouse.read("site_invoices"), statuses))
         written = warehouse.replace_together(site_invoices=by_site, combined_site_invoices=fresh)
         combined = written["combined_site_invoices"]

@@ -67,6 +67,10 @@ class Warehouse:
         self.output_dir = output_dir or scratch_path(spark)
         self.log = RunLog(spark, f"{self.output_dir}/run_log", user, run_id)
 
+    def has(self, name: str) -> bool:
+        """Whether a table has been published or delivered."""
+        return self._open(name, if_missing=None).exists()
+
     def read(self, name: str) -> DataFrame:
         """The current state of a published or delivered table, which must exist."""
         table = self._open(name, if_missing=None)

@@ -12,7 +12,7 @@ from closebook.sources.stage import is_upload, is_workbook
 from closebook.sources.stored import Upserts
 from closebook.sources.warehouse import Warehouse
 from closebook.sources.workbooks import is_data_row, typed_cells
-from closebook.streaming.upsert import CATCH_UP, Polling, add_batch, keep_current
+from closebook.streaming.upsert import CATCH_UP, Polling, add_batch, keep_current, sink_table
 
 POLLING_INTERVAL = "5 minutes"
 
@@ -24,7 +24,7 @@ def _changes(warehouse: Warehouse, polling: Polling) -> DataFrame:
 def record_arrivals(
     feed: DataFrame, warehouse: Warehouse, polling: Polling = CATCH_UP
 ) -> DataFrame:
-    """Append each upload in a streamed feed to ``file_arrivals``, and return that table.
+    """Append each upload in a streamed feed to ``file_arrivals.parquet``, and return that table.
 
     Spark's file sink commits a batch together with its position, so an upload is recorded once.
     """
@@ -123,9 +123,8 @@ def stream_site_workbooks(
     """Load site workbooks as they arrive; overwrites replace and deletions remove their rows."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     changes = _changes(warehouse, polling).where(is_workbook("sites/"))
-    table = warehouse.table("site_file_rows")
     schema = _site_file_versions(no_rows(spark, changes.schema)).schema
-    table.create_if_absent(schema, upserts=Upserts(["relative_path"], "change_id"))
+    table = sink_table(warehouse, "site_file_rows", schema, Upserts(["relative_path"], "change_id"))
     writer = changes.writeStream.foreachBatch(
         lambda batch, batch_id: add_batch(table, _site_file_versions(batch), batch_id)
     )

@@ -9,7 +9,7 @@ from closebook.operators.ordered import over_earlier_rows
 from closebook.plans.refresh.gate import ends_load, newest
 from closebook.sources.stored import Upserts
 from closebook.sources.warehouse import Warehouse
-from closebook.streaming.upsert import BATCH, CATCH_UP, Polling, add_batch
+from closebook.streaming.upsert import BATCH, CATCH_UP, Polling, add_batch, sink_table
 
 
 def judge_finishes(history: DataFrame, arrived: DataFrame, upstream: str) -> DataFrame:
@@ -50,11 +50,10 @@ def track_triggers(
     into a table, not into stream state, where one warehouse's history would have to fit one task.
     """
     signals = signals.dropna(subset=["warehouse_id", "at"])
-    history = warehouse.table("refresh_signals")
-    history.create_if_absent(signals.schema)
-    triggers = warehouse.table("refresh_triggers")
+    history = sink_table(warehouse, "refresh_signals", signals.schema)
     shape = signals.selectExpr("warehouse_id", "at fired_at", "at idle_since", f"0L {BATCH}")
-    triggers.create_if_absent(shape.schema, upserts=Upserts(["warehouse_id", "fired_at"], BATCH))
+    per_finish = Upserts(["warehouse_id", "fired_at"], BATCH)
+    triggers = sink_table(warehouse, "refresh_triggers", shape.schema, per_finish)
 
     def take(batch: DataFrame, batch_id: int) -> None:
         arrived = add_batch(history, batch, batch_id).rows

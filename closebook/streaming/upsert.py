@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from closebook.sources.scratch import Written
 from closebook.sources.stored import StoredTable, Upserts
@@ -45,6 +46,15 @@ class Polling:
 CATCH_UP = Polling()
 
 
+def sink_table(
+    warehouse: Warehouse, name: str, schema: StructType, upserts: Upserts | None = None
+) -> StoredTable:
+    """A stream's table. It belongs with the stream's position, so it never starts from a copy."""
+    table = StoredTable(warehouse.spark, f"{warehouse.output_dir}/{name}")
+    table.create_if_absent(schema, upserts)
+    return table
+
+
 def add_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> Written:
     """Append a batch's rows. A batch that is run again takes the place of its first attempt."""
     load = f"batch {batch_id}"
@@ -62,8 +72,7 @@ def keep_current(
     def versioned(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
 
-    table = warehouse.table(name)
-    table.create_if_absent(versioned(aggregated, 0).schema, upserts=Upserts(keys, BATCH))
+    table = sink_table(warehouse, name, versioned(aggregated, 0).schema, Upserts(keys, BATCH))
     writer = aggregated.writeStream.outputMode("update").foreachBatch(
         lambda changed, batch_id: add_batch(table, versioned(changed, batch_id), batch_id)
     )

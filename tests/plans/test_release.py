@@ -77,7 +77,8 @@ def test_copies_outlive_the_recreated_tables(spark, output_dir):
     warehouse = Warehouse(spark, output_dir, output_dir)
     rows = frame(spark, "value int", [(1,), (1,), (None,)])
     warehouse.replace_together(changed=rows, other=rows, _TRANS_COPY_changed=rows.limit(1))
-    copies = recreate_tables(warehouse, {"changed": "value int, note string", "new": "id bigint"})
+    released = {"changed": "value int, note string", "new": "id bigint", "eligibility": "id bigint"}
+    copies = recreate_tables(warehouse, released)
     assert list(copies) == ["_TRANS_COPY_changed"]
     assert bag(warehouse.read("_TRANS_COPY_changed")) == bag(warehouse.read("other")) == bag(rows)
     assert warehouse.read("changed").columns == ["value", "note"]

@@ -93,6 +93,16 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(
     assert_same_rows(run(), run_sql(load_sql("stream_stage_listing"), sample_dir("sf0.01")))
 
 
+def test_a_trial_run_does_not_mix_with_the_batches_of_a_published_stream(spark, tmp_path):
+    folder = str(tmp_path)
+    turns = arriving(tmp_path, "stage_files", sample("stage_files"), pieces=(2, 1))
+    next(turns)
+    stream_stage_listing(spark, folder, output_dir=folder, polling=FILE_BY_FILE)
+    next(turns)
+    expected = run_sql(load_sql("stream_stage_listing"), sample_dir("sf0.01"))
+    assert_same_rows(stream_stage_listing(spark, folder), expected)
+
+
 def test_compaction_drops_superseded_versions(spark, output_dir, monkeypatch):
     monkeypatch.setattr(upsert, "MOST_BATCHES", 3)
     columns = "key string, batch_id bigint"
