@@ -25,8 +25,7 @@ def repair_labels(results: DataFrame) -> DataFrame:
 
 def update_where(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Repair the KPI table's labels, store it, and return it with the changed rows marked."""
-    results = Warehouse(spark, data_dir, output_dir).table("kpi_results")
-    return results.replace(repair_labels(results.read()), audit_columns=["changed"]).rows
+    return Warehouse(spark, data_dir, output_dir).table("kpi_results").update(repair_labels)
 
 
 def append_by_column_list(

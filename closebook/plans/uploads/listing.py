@@ -48,7 +48,10 @@ def compare_listings(earlier: DataFrame, later: DataFrame) -> DataFrame:
 def stage_changes(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, since: str = FIRST_LISTING
 ) -> DataFrame:
-    """The files added, removed or overwritten since the last run, or on the first run ``since``."""
+    """The files added, removed or overwritten since the last run, or on the first run ``since``.
+
+    The listing for the next comparison is stored only after the changes, so a failure loses none.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     feed, stored = warehouse.read("stage_files"), warehouse.table("last_stage_listing")
     if stored.exists():
@@ -56,7 +59,10 @@ def stage_changes(
     else:
         before = F.col("changed_at") < F.lit(since).cast("timestamp_ntz")
         earlier = current_listing(feed.where(before))
-    return compare_listings(earlier, stored.replace(current_listing(feed)).rows)
+    later = stored.stage(current_listing(feed))
+    changes = warehouse.table("last_stage_changes").replace(compare_listings(earlier, later.rows))
+    stored.publish(later.rows.schema, [later.folder])
+    return changes.rows
 
 
 def file_version_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:

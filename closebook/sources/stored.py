@@ -7,7 +7,7 @@ that make up the table now. Until that listing is there, readers see the table a
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
@@ -41,7 +41,7 @@ class Upserts:
     version: str
 
     def current(self, rows: DataFrame) -> DataFrame:
-        """Drop superseded rows. A key's window holds one version per append since compaction."""
+        """Drop superseded rows. A key's window holds at most one version per folder."""
         newest = F.max(self.version).over(Window.partitionBy(*self.keys))
         marked = rows.withColumn("_current", F.col(self.version) == newest)
         return marked.where("_current").drop("_current")
@@ -143,7 +143,7 @@ class StoredTable:
         """Add rows by column name, in the table's types; columns they lack are null.
 
         Appending again under the same ``load`` name takes the place of the earlier rows, so a
-        repeated step doubles nothing. ``replace`` and ``compact`` forget these names.
+        repeated step doubles nothing. ``replace`` and ``merge_loads`` forget these names.
         """
         version = self._base_version()
         listing = self._listing(version)
@@ -166,13 +166,31 @@ class StoredTable:
         self._commit(replace(listing, parts=older).plus(Part(written.folder, name)), after=version)
         return written
 
-    def compact(self) -> Written:
-        """Rewrite the table as one plain Parquet folder, without any replaced rows."""
+    def update(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Rewrite every row on its own, and return the rows with any columns that ``change`` adds.
+
+        Each named load is rewritten apart from the rest, so that it can still be replaced.
+        """
+        version = self._version()
+        listing = self._listing(version)
+        written = {}
+        for load in dict.fromkeys([None, *(part.load for part in listing.parts)]):
+            parts = [part for part in listing.parts if part.load == load]
+            written[load] = self.stage(change(replace(listing, parts=parts).read(self.spark)))
+        rewritten = [Part(part.folder, load) for load, part in written.items()]
+        self._commit(replace(listing, parts=rewritten), after=version)
+        return union_all(part.rows for part in written.values())
+
+    def compact(self) -> None:
+        """Rewrite the table without its replaced slices, which readers then no longer filter."""
+        self.update(lambda rows: rows)
+
+    def merge_loads(self) -> None:
+        """Rewrite the current rows as one folder. Their loads can then no longer be repeated."""
         version = self._version()
         listing = self._listing(version)
         written = self.stage(listing.read(self.spark))
         self._commit(replace(listing, parts=[Part(written.folder)]), after=version)
-        return written
 
     def _version(self) -> int:
         newest = files.last_name(self.spark, f"{self.path}/_listings/*.json")

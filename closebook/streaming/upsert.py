@@ -1,7 +1,7 @@
 """Running a stream into a keyed table.
 
 No stream here has a watermark: a late row counts however late it is. State is one row per key. A
-batch writes only the keys that it changes, and a compaction now and then drops older versions.
+batch writes only the keys that it changes, and merging batches now and then drops old versions.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ from closebook.sources.stored import StoredTable, Upserts
 from closebook.sources.warehouse import Warehouse, stream_table
 
 BATCH = "batch_id"
-# A table is compacted once this many batches have been added to it.
+# A table's batches are merged into one folder once there are this many.
 MOST_BATCHES = 24
 
 
@@ -60,7 +60,7 @@ def add_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> Written:
     load = f"batch {batch_id}"
     held = [part.load for part in table.listing().parts]
     if len(held) >= MOST_BATCHES and load not in held:
-        table.compact()
+        table.merge_loads()
     return table.append(rows, load)
 
 

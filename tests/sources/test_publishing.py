@@ -49,7 +49,8 @@ def test_rows_added_to_a_replaced_slice_stay_until_it_is_replaced_again(spark, t
     table.append(frame(spark, COLUMNS, [("A", 9)]))
     assert bag(table.read()) == Counter([("A", 9), *ROWS[2:]])
     table.replace_slice(frame(spark, COLUMNS, []), {"source": ["A"]})
-    assert bag(spark.read.parquet(table.compact().folder)) == Counter(ROWS[2:])
+    table.compact()
+    assert bag(spark.read.parquet(*table.folders())) == Counter(ROWS[2:])
 
 
 def test_rows_outside_the_slice_are_refused(spark, table):
@@ -65,6 +66,15 @@ def test_append_goes_by_name_and_a_named_load_is_not_doubled(spark, table):
     assert bag(table.read()) == Counter(ROWS + [(None, 9)] * 3)
 
 
+def test_a_named_load_is_not_doubled_after_an_update_or_a_compaction(spark, table):
+    table.append(frame(spark, COLUMNS, [("load", 5)]), "monthly")
+    doubled = {"value": F.col("value") * 2, "before": F.col("value")}
+    assert table.update(lambda rows: rows.withColumns(doubled)).where("before = 5").count() == 1
+    table.compact()
+    table.append(frame(spark, COLUMNS, [("load", 7)]), "monthly")
+    assert bag(table.read()) == Counter([("load", 7), *[(key, 2 * value) for key, value in ROWS]])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     changes = [
         table.replace,
