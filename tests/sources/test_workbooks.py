@@ -1,10 +1,14 @@
 import random
+import subprocess
+import sys
 from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark import cloudpickle
 
+from closebook.sources import xlsx
 from closebook.sources.stage import folder_feed
 from closebook.sources.workbooks import is_data_row, read_sheets, typed_cells, unreadable_files
 from tests.support import bag, frame
@@ -99,6 +103,12 @@ def test_no_flipped_byte_fails_the_job(spark):
     assert unpack(spark, *damaged).select("relative_path").distinct().count() == len(damaged)
 
 
+def test_executors_can_unpack_without_this_package(tmp_path):
+    load = "import pickle, sys; sys.modules['closebook'] = None; pickle.load(sys.stdin.buffer)"
+    task = cloudpickle.dumps(xlsx.unpack)
+    subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True)
+
+
 def test_a_large_sheet_comes_out_whole(spark):
     content = workbook({"S": [["n"], *[[n] for n in range(1, 25_001)]]})
     rows = unpack(spark, content, content).where("row_no = CAST(texts[0] AS INT)")
