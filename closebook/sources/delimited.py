@@ -36,7 +36,10 @@ def lines_of_files(files: DataFrame) -> DataFrame:
 
 
 def lines_in_folder(spark: SparkSession, folder: str, header: str) -> DataFrame:
-    """The data lines of a folder's CSV files. Tasks share a large file, so none is numbered."""
+    """The data lines of a folder's CSV files. Tasks share a large file, so none is numbered.
+
+    Spark does not list files whose name starts with ``_`` or ``.``.
+    """
     return (
         spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
         .where(F.col("value") != header)

@@ -1,9 +1,10 @@
-"""Small control files, on whichever file system Spark is set up to reach."""
+"""Small control files and streams of files, on whichever file system Spark is set up to reach."""
 
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -51,3 +52,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def arrivals(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. Spark's default would skip those dated over a week back."""
+    return spark.readStream.option("maxFileAge", "36500d")

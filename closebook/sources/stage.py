@@ -67,7 +67,7 @@ def folder_feed(
     Spark lists neither empty files nor names starting with ``_`` or ``.``. A stream does not notice
     a file overwritten in place; the job ``stage_folder_capture`` does.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = files.arrivals(spark) if streaming else spark.read
     modified = F.col("modificationTime")
     listed = (
         reader.format("binaryFile")

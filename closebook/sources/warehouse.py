@@ -48,7 +48,7 @@ def stream_table(
     """A delivered table as a stream of the files that arrive in it."""
     # Spark insists on a folder unless the path is a pattern, and a table may be a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(schema or SCHEMAS[name]).options(**options).parquet(pattern)
+    return files.arrivals(spark).schema(schema or SCHEMAS[name]).options(**options).parquet(pattern)
 
 
 class Warehouse:

@@ -1,5 +1,6 @@
 """Streams end in the same table for any order and batching of their input, and after restarts."""
 
+import os
 import random
 import time
 from collections import Counter
@@ -93,6 +94,17 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(
     assert_same_rows(run(), run_sql(load_sql("stream_stage_listing"), sample_dir("sf0.01")))
 
 
+def test_a_file_that_arrives_with_an_old_date_still_counts(spark, tmp_path, output_dir):
+    turns = arriving(tmp_path, "stage_files", sample("stage_files"), pieces=(1, 1))
+    next(turns)
+    stream_stage_listing(spark, str(tmp_path), output_dir=output_dir)
+    next(turns)
+    last_year = time.time() - 365 * 24 * 3600
+    os.utime(tmp_path / "stage_files.parquet/0.parquet", (last_year, last_year))
+    result = stream_stage_listing(spark, str(tmp_path), output_dir=output_dir)
+    assert_same_rows(result, run_sql(load_sql("stream_stage_listing"), sample_dir("sf0.01")))
+
+
 def test_a_trial_run_does_not_mix_with_the_batches_of_a_published_stream(spark, tmp_path):
     folder = str(tmp_path)
     turns = arriving(tmp_path, "stage_files", sample("stage_files"), pieces=(2, 1))
@@ -126,6 +138,7 @@ def test_arrivals_in_a_real_folder_are_recorded_once(spark, tmp_path, output_dir
     written = set(Path(output_dir).rglob("*.parquet"))
     assert run() == {("a.csv",): 1} and set(Path(output_dir).rglob("*.parquet")) == written
     (tmp_path / "stage" / "b.csv").write_text("b")
+    os.utime(tmp_path / "stage" / "b.csv", (1e9, 1e9))
     assert run() == {("a.csv",): 1, ("b.csv",): 1}
 
 
