@@ -101,9 +101,9 @@ def accuracy_rows(wide: DataFrame, year: int) -> DataFrame:
 
 
 def publish_accuracy(warehouse: Warehouse, context: ReportingContext) -> Written:
-    """Add accuracies and ranks to the KPI table in one write, in place of those added before."""
+    """Add accuracies and ranks to the KPI table, in place of any for the same close."""
     rows = accuracy_rows(warehouse.read("growth_wide"), context.year)
-    return warehouse.table("kpi_results").append(rows, load="accuracy")
+    return warehouse.table("kpi_results").append_once(rows, f"accuracy {context}")
 
 
 def forecast_accuracy_load(

@@ -1,6 +1,6 @@
 """Publishing comparable sales growth (CSG), which arrives as percentages with months as columns."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.context import CURRENT_CLOSE, ReportingContext
@@ -8,12 +8,16 @@ from closebook.functions.logic import constants
 from closebook.functions.periods import FULL_YEAR_PERIOD, TO_DATE_PERIOD, period, quarter_of
 from closebook.functions.text import recode
 from closebook.operators.reshape import fan_out, unpivot_cells
+from closebook.sources.codes import ALL_MARKETS
 from closebook.sources.scratch import Written
 from closebook.sources.warehouse import Warehouse
 
 GROWTH_SOURCE = "4Years"
 # The business units whose growth is also reported per technology.
 TECHNOLOGY_UNITS = ("BU4032", "BU4035", "BU0118", "BU9174", "BU9540")
+# The product units that the reports name differently: in any market, and in the total of all.
+PRODUCT_LABELS = {"Agriculture": "AGRI", "Agri_Excl_Fluence": "AGRI"}
+TOTAL_PRODUCT_LABELS = PRODUCT_LABELS | {"Agriculture": "AGRI_incl_Flu"}
 YEAR_CELL = "growth_fy"
 MONTH_CELLS = [f"growth_{month:02d}" for month in range(1, 13)]
 
@@ -31,6 +35,12 @@ def _reported_series(wide: DataFrame) -> DataFrame:
     return wide.where(is_standard | by_technology).withColumn("code", code)
 
 
+def _product_label() -> Column:
+    mru = F.col("mru")
+    in_total = F.when(F.col("oru") == ALL_MARKETS, recode(mru, TOTAL_PRODUCT_LABELS, mru))
+    return in_total.otherwise(recode(mru, PRODUCT_LABELS, mru))
+
+
 def _scenarios(context: ReportingContext) -> dict[str, tuple[str, int]]:
     """The source's scenario labels that are published, each with its data type and year."""
     year, (issue_year, issue_month) = context.year, context.active_forecast_issue
@@ -51,6 +61,7 @@ def growth_rows(wide: DataFrame, context: ReportingContext) -> DataFrame:
     scenarios, label = _scenarios(context), F.col("type_data")
     series = _reported_series(wide.where(label.isin(*scenarios))).withColumns(
         {
+            "mru": _product_label(),
             "data_type": recode(label, {old: name for old, (name, _) in scenarios.items()}),
             "fiscal_year": recode(label, {old: year for old, (_, year) in scenarios.items()}),
         }
@@ -74,9 +85,9 @@ def growth_rows(wide: DataFrame, context: ReportingContext) -> DataFrame:
 
 
 def publish_growth(warehouse: Warehouse, context: ReportingContext) -> Written:
-    """Add the growth rows to the KPI table, in place of those that this load added before."""
+    """Add the growth rows to the KPI table, in place of any from a run for the same close."""
     rows = growth_rows(warehouse.read("growth_wide"), context)
-    return warehouse.table("kpi_results").append(rows, load="growth")
+    return warehouse.table("kpi_results").append_once(rows, f"growth {context}")
 
 
 def growth_kpi_load(

@@ -14,7 +14,10 @@ WITH series AS (
     UNION ALL VALUES ('YTD', 13, 'FY', 12, NULL), ('YTD', 6, 'YTQ', 0, NULL),
                      ('YTD', 5, 'YTQ', 0, 'Actual')
 )
-SELECT '4Years' AS sources, code, oru, mru, data_type, fiscal_year, period_no::INTEGER AS period_no,
+SELECT '4Years' AS sources, code, oru,
+       CASE WHEN mru = 'Agriculture' AND oru = 'L00100' THEN 'AGRI_incl_Flu'
+            WHEN mru IN ('Agriculture', 'Agri_Excl_Fluence') THEN 'AGRI' ELSE mru END AS mru,
+       data_type, fiscal_year, period_no::INTEGER AS period_no,
        type_period, 'EUR' AS currency, 'PER' AS type_of_calc, NULL::VARCHAR AS calc_name,
        [growth_01, growth_02, growth_03, growth_04, growth_05, growth_06, growth_07, growth_08,
         growth_09, growth_10, growth_11, growth_12, growth_fy][cell] AS amount

@@ -26,4 +26,5 @@ SELECT 'NMC' AS sources, kpi AS code, coalesce(market, 'L00100') AS oru,
        month::INTEGER AS period_no, 'ITM' AS type_period, 'EUR' AS currency, 'VAL' AS type_of_calc,
        NULL::VARCHAR AS calc_name, (cells * 1000000)::DECIMAL(26, 6) AS amount
 FROM totals
-WHERE market_level = 0 OR oru <> 'L00100' OR NOT (mru LIKE 'BS____' OR mru LIKE 'BU____')
+WHERE market_level = 0 OR oru <> 'L00100'
+   OR NOT (mru LIKE 'BS____' OR mru LIKE 'BU____' OR mru LIKE 'B,____')

@@ -10,7 +10,7 @@ from closebook.functions.text import digits, full_match, recode
 from closebook.operators.keyed import lookup
 from closebook.operators.reshape import unpivot_cells
 from closebook.operators.rollup import TOTAL_LEVEL, Hierarchy, hierarchy_totals
-from closebook.sources.codes import ALL_MARKETS, ALL_PRODUCTS, code_list
+from closebook.sources.codes import ALL_MARKETS, ALL_PRODUCTS, BUSINESS_UNIT, code_list
 from closebook.sources.scratch import Written
 from closebook.sources.warehouse import Warehouse, read_table
 
@@ -82,18 +82,18 @@ def scenario_totals(wide: DataFrame, codes: DataFrame, context: ReportingContext
     poses_as_total = (
         (F.col(MARKETS.level_column) != TOTAL_LEVEL)
         & (F.col("oru") == ALL_MARKETS)
-        & full_match(F.col("mru"), "B[SU]....")
+        & full_match(F.col("mru"), BUSINESS_UNIT)
     )
     return _as_kpi_rows(totals.where(~poses_as_total))
 
 
 def publish_scenarios(warehouse: Warehouse, context: ReportingContext) -> Written:
-    """Add the totals to the KPI table, in place of those added before, and report bad periods."""
+    """Add the totals to the KPI table, in place of any for the same close; report bad periods."""
     wide = warehouse.read("scenario_wide")
     undated = _with_period(wide).where(_is_undated())
     warehouse.table("scenario_period_rejects").replace(undated.select(*wide.columns))
     rows = scenario_totals(wide, warehouse.read("master_codes"), context)
-    return warehouse.table("kpi_results").append(rows, load="scenarios")
+    return warehouse.table("kpi_results").append_once(rows, f"scenarios {context}")
 
 
 def scenario_rollup_load(

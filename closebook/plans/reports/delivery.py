@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closebook.operators.ordered import nulls_last, number_rows
 from closebook.plans.reports.traffic_lights import PLACE
 from closebook.sources.catalog import quoted
-from closebook.sources.warehouse import Warehouse, read_table
+from closebook.sources.warehouse import Warehouse
 
 # Each chart measure, with the KPI key and the scenario of the cells it shows.
 CHART_MEASURES = {
@@ -56,23 +56,22 @@ def create_chart_view(
 
 
 def measure_pivot_view(
-    spark: SparkSession, data_dir: str, *, table: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, table: str | None = None
 ) -> DataFrame:
     """Create the view ``chart_measures`` and return its rows.
 
-    It reads the catalog's ``table`` if one is named, and else the report cells in ``data_dir``.
+    It reads the catalog's ``table`` if one is named. Else it reads the warehouse's report cells,
+    and shows whatever this session later appends or publishes to them.
     """
-    if table is None:
-        table = "chart_cells"
-        read_table(spark, data_dir, "report_cells").createOrReplaceTempView(table)
-    create_chart_view(spark, "chart_measures", table)
+    warehouse = Warehouse(spark, data_dir, output_dir or data_dir)
+    create_chart_view(spark, "chart_measures", table or warehouse.table("report_cells").view())
     return spark.table("chart_measures")
 
 
 def latest_report_export(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace ``report_export`` by the newest close's cells, and return them as read back.
+    """Replace the folder ``report_export`` by the newest close's cells; return them as read back.
 
     The export's files, taken in name order, hold the rows in the order of their ``line_no``.
     """
@@ -82,4 +81,5 @@ def latest_report_export(
     order = [*EXPORT_ORDER, *cells.drop(*EXPORT_ORDER).columns]
     newest = cells.where(F.col("prompt_date") == F.lit(newest_close))
     lines = number_rows(newest, nulls_last(order), "line_no")
-    return warehouse.table("report_export").replace(lines).rows
+    path = warehouse.export("report_export", lines.write.parquet)
+    return spark.read.schema(lines.schema).parquet(path)

@@ -4,8 +4,6 @@ Where history gives several answers for a process and employee, the grid is left
 key is reported in ``eligibility_conflicts``. One faulty record so never blocks a whole review.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +29,10 @@ from closebook.plans.staff.snapshot import (
     standings,
 )
 from closebook.sources.scratch import Written, materialize
-from closebook.sources.stored import StoredTable
 from closebook.sources.warehouse import Warehouse
 
 INACTIVE = 0
 AMBIGUOUS = "AMBIGUOUS"
-# Up to this many processes are synchronised without reading or rewriting the rest of the grid.
-MOST_SLICED_PROCESSES = 1000
 
 
 def _is_disputed() -> Column:
@@ -71,18 +66,6 @@ def _report_conflicts(warehouse: Warehouse, source: DataFrame) -> Written:
     return warehouse.table("eligibility_conflicts").replace(conflicts(source))
 
 
-def _rewrite_processes(
-    grid: StoredTable, processes: DataFrame, change: Callable[[DataFrame], DataFrame]
-) -> Written:
-    """Store a change that affects only the rows of the given processes."""
-    listed = processes.select("process_id").take(MOST_SLICED_PROCESSES + 1)
-    if len(listed) > MOST_SLICED_PROCESSES:
-        return grid.replace(change(grid.read()))
-    ids = sorted(row.process_id for row in listed)
-    affected = grid.read().where(F.col("process_id").isin(ids))
-    return grid.replace_slice(change(affected), {"process_id": ids})
-
-
 def _counts_per_merge(actions: dict[str, int]) -> dict[str, int]:
     """The population's counts and those of the flags, which every row that it wrote has set."""
     flags = {"inserted": 0, "updated": actions["inserted"] + actions["updated"], "deleted": 0}
@@ -115,13 +98,9 @@ def eligibility_sync(
         ambiguous = _report_conflicts(warehouse, eligible)
 
         actions = Observation()
-
-        def synchronised(rows: DataFrame) -> DataFrame:
-            changes = merge_population(rows, eligible, processes).observe(actions, *action_counts())
-            refreshed = F.col(ACTION).isin(INSERT, UPDATE)
-            return hide_inactive(surviving(changes), refreshed).drop(ACTION)
-
-        written = _rewrite_processes(grid, processes, synchronised)
+        changes = merge_population(grid.read(), eligible, processes)
+        rows = surviving(changes.observe(actions, *action_counts()))
+        written = grid.replace(hide_inactive(rows, F.col(ACTION).isin(INSERT, UPDATE)).drop(ACTION))
         step.rows_written = written.count
         step.counts = {**_counts_per_merge(actions.get), "ambiguous_keys": ambiguous.count}
     return grid.read()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from closebook.functions.amounts import ratio, total
 from closebook.functions.logic import is_true
 from closebook.functions.text import site_identifier
-from closebook.operators.keyed import lookup
 from closebook.operators.reshape import union_all
 from closebook.plans.uploads.invoices import CONTRACTS, INVOICE_LAYOUT, validated_rows
 from closebook.sources.scratch import write_new
@@ -45,7 +44,7 @@ def site_sheets(feed: DataFrame) -> DataFrame:
         F.when(is_upload(), content).alias("file_bytes"),
     )
     unreadable = F.when(F.col("error").isNotNull(), "UNREADABLE")
-    return read_sheets(files).withColumn("fault", F.coalesce("fault", unreadable))
+    return read_sheets(files, SITE_SHEET).withColumn("fault", F.coalesce("fault", unreadable))
 
 
 def site_invoices(sheets: DataFrame) -> DataFrame:
@@ -72,9 +71,10 @@ def site_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_statuses(site_sheets(read_table(spark, data_dir, "stage_files")))
 
 
-def _rows_of_other_sites(stored: DataFrame, statuses: DataFrame) -> DataFrame:
-    reloaded = statuses.where(F.col("file_status") == "LOADED").select("site").distinct()
-    return lookup(stored, reloaded, ["site"], "left_anti", nulls_match=True)
+def _rows_out_of_reach(stored: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The earlier rows of the files that are still there, but cannot be read right now."""
+    waiting = statuses.where(F.col("file_status").isin("LOCKED", "UNREADABLE"))
+    return stored.join(waiting, "relative_path", "left_semi")
 
 
 def load_sites(warehouse: Warehouse, strict: bool = False) -> DataFrame:
@@ -92,9 +92,11 @@ def load_sites(warehouse: Warehouse, strict: bool = False) -> DataFrame:
             raise SiteFileError(f"{broken} files are missing or unreadable; see site_file_status")
 
         by_site = fresh = site_invoices(sheets.rows)
-        if warehouse.has("site_invoices"):
-            by_site = fresh.union(_rows_of_other_sites(warehouse.read("site_invoices"), statuses))
-        written = warehouse.replace_together(site_invoices=by_site, combined_site_invoices=fresh)
+        if (stored := warehouse.table("site_invoices")).exists():
+            by_site = fresh.union(_rows_out_of_reach(stored.read(), statuses))
+        written = warehouse.replace_together(
+            stored, site_invoices=by_site, combined_site_invoices=fresh
+        )
         combined = written["combined_site_invoices"]
         step.rows_written, step.counts = combined.count, sheets.metrics
     return combined.rows
@@ -105,9 +107,9 @@ def site_workbook_combine(
 ) -> DataFrame:
     """Combine the invoice sheets of all loadable site workbooks in ``combined_site_invoices``.
 
-    ``site_invoices`` has the rows of each site replaced, while a site with no loadable file keeps
-    its earlier ones. ``site_file_status`` says what became of every file. Locked files are skipped;
-    so are missing and unreadable ones, unless ``strict`` stops the load before it changes invoices.
+    ``site_invoices`` also keeps the earlier rows of each locked or unreadable file, but not of
+    a deleted one. ``site_file_status`` says what became of every file. Locked files are skipped; so
+    are missing and unreadable ones, unless ``strict`` stops the load before it changes invoices.
     """
     return load_sites(Warehouse(spark, data_dir, output_dir), strict)
 

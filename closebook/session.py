@@ -19,6 +19,11 @@ SETTINGS = {
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine's disk, do not double the number of files with a checksum file for each.
+LOCAL_SETTINGS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -34,6 +39,9 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    if is_local(spark):
+        cores = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+        for key, value in (LOCAL_SETTINGS | cores).items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
     return spark

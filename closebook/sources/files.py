@@ -1,5 +1,6 @@
 """Small control files and streams of files, on whichever file system Spark is set up to reach."""
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -25,11 +26,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def last_name(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among the files matching a glob pattern, if there are any."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
     file_system, location = locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+    return [match.getPath().toString() for match in file_system.globStatus(location) or []]
+
+
+def literal(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -42,19 +47,60 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that readers see whole or not at all. An existing file is never replaced."""
+def _drafted(spark: SparkSession, path: str, text: str) -> tuple[JavaObject, ...]:
+    """The file system, a new file beside the path that holds the text, and the path."""
     file_system, location = locate(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        # A checksum file beside it could not be renamed in the same step.
+        file_system = getattr(spark._jvm, "org.apache.hadoop.fs.RawLocalFileSystem")()
+        file_system.initialize(file_system.getUri(), spark._jsc.hadoopConfiguration())
     _, draft = locate(spark, f"{path.rpartition('/')[0]}/_{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    return file_system, draft, location
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that readers see whole or not at all. An existing file is never replaced."""
+    file_system, draft, location = _drafted(spark, path, text)
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a file in one step, where the file system can rename in one."""
+    file_system, draft, location = _drafted(spark, path, text)
+    if not file_system.rename(draft, location):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, location, overwrite)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path that is not yet taken."""
+    file_system, location = locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def swap_in(spark: SparkSession, new: str, path: str, archive: str) -> None:
+    """Move a folder to ``path``. What was there goes to ``archive``, and comes back on failure."""
+    if not exists(spark, path):
+        return move(spark, new, path)
+    move(spark, path, archive)
+    try:
+        move(spark, new, path)
+    except Exception:
+        move(spark, archive, path)
+        raise
+
+
 def arrivals(spark: SparkSession) -> DataStreamReader:
     """A reader of arriving files. Spark's default would skip those dated over a week back."""
     return spark.readStream.option("maxFileAge", "36500d")

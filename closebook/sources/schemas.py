@@ -65,6 +65,10 @@ SCHEMAS = {
         database_name string, object_schema string, object_type string, object_name string,
         argument_signature string, created_at timestamp_ntz, ddl_text string
     """,
+    "system_invoices": """
+        entry_id bigint, document_no string, tax_id string, issued_on date, amount decimal(26,6),
+        register_name string
+    """,
 }
 
 # The shape in which every source offers its rows to the staging table.

@@ -1,13 +1,19 @@
 """Intermediate results, kept where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.session import is_local
+from closebook.sources import files
+
+SLICE = "slice_name"
 
 
 @dataclass(frozen=True)
@@ -19,6 +25,11 @@ class Written:
     count: int
     metrics: dict[str, int | str]
 
+    def slices(self) -> dict[str, str]:
+        """The folder of each slice that got any rows, by its name."""
+        paths = files.matching(self.rows.sparkSession, f"{self.folder}/{SLICE}=*")
+        return {path.rpartition("=")[2]: path for path in paths}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -37,16 +48,34 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/closebook/{application}/{uuid4().hex}"
 
 
-def write_new(rows: DataFrame, folder: str | None = None, **metrics: Column) -> Written:
-    """Write Parquet to a new folder, in scratch by default, taking ``metrics`` on the way."""
+def write_new(
+    rows: DataFrame, folder: str | None = None, slices: Column | None = None, **metrics: Column
+) -> Written:
+    """Write Parquet to a new folder, in scratch by default, taking ``metrics`` on the way.
+
+    ``slices`` names a subfolder for each row. Its files hold all columns, like any others.
+    """
     spark = rows.sparkSession
     folder = folder or scratch_path(spark)
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    rows.observe(observation, F.count("*").alias("_rows"), *named).write.parquet(folder)
+    counted = rows.observe(observation, F.count("*").alias("_rows"), *named)
+    if slices is None:
+        counted.write.parquet(folder)
+    else:
+        counted.withColumn(SLICE, slices).write.parquet(folder, partitionBy=SLICE)
     observed = dict(observation.get)
     count = observed.pop("_rows")
-    return Written(folder, spark.read.schema(rows.schema).parquet(folder), count, observed)
+    written = spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+    return Written(folder, written, count, observed)
+
+
+def side_by_side(spark: SparkSession, writes: Sequence[Callable[[], Written]]) -> list[Written]:
+    """Run writes at the same time, and wait for all of them even if one fails."""
+    with ThreadPoolExecutor() as pool:
+        # Wrapping anew gives each write its own copy of the caller's job group and tags.
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    return [write.result() for write in running]
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,220 +1,252 @@
-"""All-or-nothing publishing of Parquet tables.
+"""Publishing Parquet tables: write first, then switch once.
 
-Parquet cannot be changed in place, and Spark cannot overwrite a table that the same job reads. So
-every change writes only its own rows to a new folder, and then adds a small listing of the folders
-that make up the table now. Until that listing is there, readers see the table as it was.
+Parquet cannot be changed in place, and Spark cannot overwrite a table that the same job reads. So a
+change writes new folders and then replaces one small pointer file. A table is the folders that its
+pointer names, plus the delivered and appended files that no change has taken over. Read as plain
+Parquet, these hold exactly its rows.
 """
 
 import json
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from functools import partial
+from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closebook.functions.logic import all_of, any_of
+from closebook.functions.logic import all_of, is_true
 from closebook.operators.reshape import conform, no_rows, union_all
 from closebook.sources import files
-from closebook.sources.scratch import Written, write_new
+from closebook.sources.layout import SLICED_BY, Place, declared_schema, slice_name, slice_names
+from closebook.sources.scratch import Written, side_by_side, write_new
 
 # The rows in which every named column holds one of the values given for it.
 Slice = Mapping[str, Sequence[str | int]]
 
 
-def _in_slice(where: Slice) -> Column:
-    return all_of(
-        F.col(name).isNotNull() & F.col(name).isin(list(values)) for name, values in where.items()
-    )
+class ConcurrentChangeError(RuntimeError):
+    """Another job changed a table after this one had read it."""
 
 
-@dataclass(frozen=True)
-class Upserts:
-    """Makes appends act as upserts: of a key's rows, only those of the highest ``version`` count.
+class Folder(NamedTuple):
+    """A folder of a table, with the slice that all its rows lie in and the load that wrote it."""
 
-    One append may hold only one version of a key.
-    """
-
-    keys: Sequence[str]
-    version: str
-
-    def current(self, rows: DataFrame) -> DataFrame:
-        """Drop superseded rows. A key's window holds at most one version per folder."""
-        newest = F.max(self.version).over(Window.partitionBy(*self.keys))
-        marked = rows.withColumn("_current", F.col(self.version) == newest)
-        return marked.where("_current").drop("_current")
-
-
-@dataclass(frozen=True)
-class Part:
-    """A folder of a table, the load that wrote it, and the slices (as JSON) replaced since."""
-
-    folder: str
+    path: str
+    slice: str | None = None
     load: str | None = None
-    replaced: Sequence[str] = ()
-
-
-@dataclass(frozen=True)
-class Listing:
-    """What a table consists of at one time."""
 
-    schema: StructType
-    parts: Sequence[Part] = ()
-    upserts: Upserts | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The listed rows, with one scan for all folders that need the same filter."""
-        folders_by_filter = defaultdict(list)
-        for part in self.parts:
-            folders_by_filter[tuple(part.replaced)].append(part.folder)
-        scans = [
-            spark.read.schema(self.schema)
-            .parquet(*folders)
-            .where(~any_of(_in_slice(json.loads(where)) for where in replaced))
-            for replaced, folders in folders_by_filter.items()
-        ]
-        rows = union_all(scans) if scans else no_rows(spark, self.schema)
-        return self.upserts.current(rows) if self.upserts and len(self.parts) > 1 else rows
+class State(NamedTuple):
+    """What the pointer says of a table."""
 
-    def plus(self, new: Part) -> "Listing":
-        """With one more part, which takes the place of any from the same load."""
-        kept = [part for part in self.parts if new.load is None or part.load != new.load]
-        return replace(self, parts=[*kept, new])
+    schema: StructType | None
+    folders: list[Folder]
+    taken_over: list[str]
 
 
 class StoredTable:
-    """A table in a folder, changed by one job at a time. No change ever deletes a file.
+    """A table in ``output_dir``, changed by one job at a time. No change ever deletes a file.
 
-    Until something is published there, the table is its ``origin``, if it has one. A write that
-    follows a ``read`` fails if another job has changed the table in between.
+    Until it is first changed there, it is the table of that name in ``data_dir``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, origin: Listing | None = None) -> None:
-        self.spark = spark
-        self.path = files.absolute(spark, path)
-        self._origin = origin
-        self._version_read: int | None = None
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        data_dir: str,
+        output_dir: str,
+        sliced_by: str | None = None,
+    ) -> None:
+        self.spark, self.name = spark, name
+        self.sliced_by = sliced_by or SLICED_BY.get(name)
+        folders = dict.fromkeys(files.absolute(spark, folder) for folder in (output_dir, data_dir))
+        self.places = [Place(folder, name) for folder in folders]
+        self._last_read: tuple[State, DataFrame | None] | None = None
 
     def exists(self) -> bool:
         """Whether there is a table, be it an empty one."""
-        return self._origin is not None or self._version() > 0
+        return self.is_rewritten() or bool(self._arrivals())
 
-    def listing(self) -> Listing:
-        """What the table consists of now."""
-        return self._listing(self._version())
+    def is_rewritten(self) -> bool:
+        """Whether it was changed otherwise than by deliveries and ``append``."""
+        return self._state().schema is not None
 
-    def folders(self) -> list[str]:
-        """The folders that the table is read from now; a retention job must spare these."""
-        return [part.folder for part in self.listing().parts]
+    def read(self, slices: Sequence[str | int] | None = None) -> DataFrame:
+        """The table as it stands, or some slices of it. Later changes do not affect the result."""
+        state, arrived = self._last_read = self._look()
+        if slices is None:
+            return self._rows(state, state.folders, arrived)
+        rows = self._rows(state, self._holding(state, slices), arrived)
+        return rows.where(F.col(self.sliced_by).isin(list(slices)))
 
-    def read(self) -> DataFrame:
-        """The table as it stands. Later changes do not affect the returned DataFrame."""
-        self._version_read = self._version()
-        return self._listing(self._version_read).read(self.spark)
+    def folders(self) -> list[str]:
+        """The paths that the table is read from now; a retention job must spare these."""
+        state, arrived = self._look()
+        loose = self._loose_files(state, arrived) if state.taken_over else self._arrivals()
+        return [folder.path for folder in state.folders] + loose
 
-    def create_if_absent(self, schema: StructType, upserts: Upserts | None = None) -> None:
-        """Start an empty table. An existing one stays as it is."""
-        if not self.exists():
-            self._commit(Listing(schema, upserts=upserts), after=0)
+    def view(self) -> str:
+        """The name of a view of the table, which each change made in this session repoints."""
+        state, arrived = self._look()
+        self._rows(state, state.folders, arrived).createOrReplaceTempView(self.places[0].view)
+        return self.places[0].view
 
     def new_folder(self) -> str:
         """An unused path within the table's folder."""
-        return f"{self.path}/{uuid4().hex}"
+        return f"{self.places[0].folder}/{uuid4().hex}"
 
     def stage(self, rows: DataFrame, **metrics: Column) -> Written:
-        """Write rows into the table's folder without showing them to readers yet."""
-        return write_new(rows, self.new_folder(), **metrics)
+        """Write rows, one folder per slice, without showing them to readers yet."""
+        slices = slice_names(F.col(self.sliced_by)) if self.sliced_by in rows.columns else None
+        return write_new(rows, self.new_folder(), slices, **metrics)
+
+    def create_if_absent(self, schema: StructType) -> None:
+        """Start an empty table. An existing one stays as it is."""
+        if not self.exists():
+            self.publish(schema, [])
 
     def publish(self, schema: StructType, folders: Sequence[str]) -> None:
         """Make already written folders the whole table."""
-        self._commit(Listing(schema, [Part(folder) for folder in folders]), after=self._version())
+        switch_together({self: self.replacement(schema, [Folder(path) for path in folders])})
 
     def replace(self, rows: DataFrame, audit_columns: Sequence[str] = ()) -> Written:
         """Make ``rows`` the whole table. ``audit_columns`` are written but not published."""
-        version = self._base_version()
+        self._base()
         written = self.stage(rows)
         schema = written.rows.drop(*audit_columns).schema
-        self._commit(Listing(schema, [Part(written.folder)]), after=version)
+        switch_together({self: self.replacement(schema, self._folders_of(written))})
         return written
 
-    def append(self, rows: DataFrame, load: str | None = None) -> Written:
+    def append(self, rows: DataFrame) -> Written:
         """Add rows by column name, in the table's types; columns they lack are null.
 
-        Appending again under the same ``load`` name takes the place of the earlier rows, so a
-        repeated step doubles nothing. ``replace`` and ``merge_loads`` forget these names.
+        Their finished folder is moved to where batch jobs and streams look for new files.
         """
-        version = self._base_version()
-        listing = self._listing(version)
-        written = self.stage(conform(rows, listing.schema))
-        self._commit(listing.plus(Part(written.folder, load)), after=version)
+        schema, path = self.read().schema, f"{self.places[0].appended}/{uuid4().hex}"
+        count = write_new(conform(rows, schema), draft := self.new_folder()).count
+        files.move(self.spark, draft, path)
+        self._changed()
+        return Written(path, self.spark.read.schema(schema).parquet(path), count, {})
+
+    def append_once(self, rows: DataFrame, load: str) -> Written:
+        """Add rows in the place of any that were added under the same ``load`` name."""
+        state, _ = self._base()
+        written = self.stage(conform(rows, state.schema))
+        others = [folder for folder in state.folders if folder.load != load]
+        switch_together({self: state._replace(folders=others + self._folders_of(written, load))})
         return written
 
     def replace_slice(self, rows: DataFrame, where: Slice) -> Written:
         """Put ``rows``, of which there may be none, in the place of one slice of the table.
 
-        The rest of the table is neither read nor rewritten: readers filter the old slice out.
+        Folders of other slices are not touched. Files that mix the slice with other rows, as
+        delivered ones do, have those rows rewritten.
         """
-        version = self._base_version()
-        listing = self._listing(version)
-        written = self.stage(conform(rows, listing.schema), strays=F.count_if(~_in_slice(where)))
-        if strays := written.metrics["strays"]:
+        state, arrived = self._base()
+        inside = is_true(all_of(F.col(name).isin(list(values)) for name, values in where.items()))
+        touched = self._holding(state, where.get(self.sliced_by))
+        mixed = [folder for folder in touched if not folder.slice or set(where) != {self.sliced_by}]
+        writes = [partial(self.stage, conform(rows, state.schema), strays=F.count_if(~inside))]
+        if mixed or self._loose_files(state, arrived):
+            writes.append(partial(self.stage, self._rows(state, mixed, arrived).where(~inside)))
+        written = side_by_side(self.spark, writes)
+        if strays := written[0].metrics["strays"]:
             raise ValueError(f"{strays} new rows lie outside the slice {where}")
-        name = json.dumps(where, sort_keys=True)
-        older = [replace(part, replaced=sorted({*part.replaced, name})) for part in listing.parts]
-        self._commit(replace(listing, parts=older).plus(Part(written.folder, name)), after=version)
-        return written
+        folders = [folder for folder in state.folders if folder not in touched]
+        folders += [folder for part in written for folder in self._folders_of(part)]
+        switch_together({self: self.replacement(state.schema, folders)})
+        return written[0]
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Rewrite every row on its own, and return the rows with any columns that ``change`` adds.
 
-        Each named load is rewritten apart from the rest, so that it can still be replaced.
+        Each named load is rewritten apart from the rest, so that it can still be repeated.
         """
-        version = self._version()
-        listing = self._listing(version)
-        written = {}
-        for load in dict.fromkeys([None, *(part.load for part in listing.parts)]):
-            parts = [part for part in listing.parts if part.load == load]
-            written[load] = self.stage(change(replace(listing, parts=parts).read(self.spark)))
-        rewritten = [Part(part.folder, load) for load, part in written.items()]
-        self._commit(replace(listing, parts=rewritten), after=version)
-        return union_all(part.rows for part in written.values())
-
-    def compact(self) -> None:
-        """Rewrite the table without its replaced slices, which readers then no longer filter."""
-        self.update(lambda rows: rows)
-
-    def merge_loads(self) -> None:
-        """Rewrite the current rows as one folder. Their loads can then no longer be repeated."""
-        version = self._version()
-        listing = self._listing(version)
-        written = self.stage(listing.read(self.spark))
-        self._commit(replace(listing, parts=[Part(written.folder)]), after=version)
-
-    def _version(self) -> int:
-        newest = files.last_name(self.spark, f"{self.path}/_listings/*.json")
-        return int(newest.removesuffix(".json")) if newest else 0
-
-    def _base_version(self) -> int:
-        """What a change builds on: the version that its rows may have been computed from."""
-        return self._version() if self._version_read is None else self._version_read
-
-    def _listing_path(self, version: int) -> str:
-        return f"{self.path}/_listings/{version:012d}.json"
-
-    def _listing(self, version: int) -> Listing:
-        if version == 0:
-            if self._origin is None:
-                raise FileNotFoundError(f"no table was delivered or published as {self.path}")
-            return self._origin
-        saved = json.loads(files.read_text(self.spark, self._listing_path(version)))
-        parts = [Part(**part) for part in saved["parts"]]
-        upserts = Upserts(**saved["upserts"]) if saved["upserts"] else None
-        return Listing(StructType.fromJson(saved["schema"]), parts, upserts)
-
-    def _commit(self, listing: Listing, after: int) -> None:
-        """Save the listing that follows a version. This fails if another job already has."""
-        saved = json.dumps({**asdict(listing), "schema": listing.schema.jsonValue()})
-        files.create_text(self.spark, self._listing_path(after + 1), saved)
-        self._version_read = None
+        state, arrived = self._base()
+        folders, results = [], []
+        for load in dict.fromkeys([None, *(folder.load for folder in state.folders)]):
+            own = [folder for folder in state.folders if folder.load == load]
+            written = self.stage(change(self._rows(state, own, None if load else arrived)))
+            folders += self._folders_of(written, load)
+            results.append(written.rows)
+        switch_together({self: self.replacement(state.schema, folders)})
+        return union_all(results)
+
+    def replacement(self, schema: StructType, folders: list[Folder]) -> State:
+        """The state in which these folders stand for everything that the table was read from."""
+        _, arrived = self._base()
+        return State(schema, folders, sorted(arrived.inputFiles()) if arrived else [])
+
+    def _state(self) -> State:
+        for place in self.places:
+            if saved := _pointer(self.spark, place).get(self.name):
+                folders = [Folder(*folder) for folder in saved["folders"]]
+                return State(StructType.fromJson(saved["schema"]), folders, saved["taken_over"])
+        return State(None, [], [])
+
+    def _arrivals(self) -> list[str]:
+        patterns = (place.arrivals for place in self.places)
+        return [path for pattern in patterns for path in files.matching(self.spark, pattern)]
+
+    def _look(self) -> tuple[State, DataFrame | None]:
+        state, paths = self._state(), self._arrivals()
+        schema = state.schema or declared_schema(self.name)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        arrived = reader.parquet(*paths) if paths else None
+        return state._replace(schema=arrived.schema if arrived else schema), arrived
+
+    def _base(self) -> tuple[State, DataFrame | None]:
+        """What a change builds on: the table as its rows may have been computed from."""
+        self._last_read = self._last_read or self._look()
+        return self._last_read
+
+    def _loose_files(self, state: State, arrived: DataFrame | None) -> list[str]:
+        listed = set(arrived.inputFiles()) if arrived else set()
+        return [files.literal(unquote(path)) for path in sorted(listed - set(state.taken_over))]
+
+    def _rows(self, state: State, folders: list[Folder], arrived: DataFrame | None) -> DataFrame:
+        if state.schema is None:
+            raise FileNotFoundError(f"no table {self.name} in {[p.root for p in self.places]}")
+        if arrived and not folders and not state.taken_over:
+            return arrived
+        paths = [folder.path for folder in folders] + self._loose_files(state, arrived)
+        reader = self.spark.read.schema(state.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else no_rows(self.spark, state.schema)
+
+    def _holding(self, state: State, slices: Sequence[str | int] | None) -> list[Folder]:
+        names = {None, *map(slice_name, slices or ())}
+        return [folder for folder in state.folders if slices is None or folder.slice in names]
+
+    def _folders_of(self, written: Written, load: str | None = None) -> list[Folder]:
+        if self.sliced_by not in written.rows.columns:
+            return [Folder(written.folder, None, load)]
+        return [Folder(path, name, load) for name, path in written.slices().items()]
+
+    def _changed(self) -> None:
+        self._last_read = None
+        if self.spark.catalog.tableExists(self.places[0].view):
+            self.view()
+
+
+def _pointer(spark: SparkSession, place: Place) -> dict:
+    exists = files.exists(spark, place.pointer)
+    return json.loads(files.read_text(spark, place.pointer)) if exists else {}
+
+
+def switch_together(states: Mapping[StoredTable, State]) -> None:
+    """Give tables that share a pointer their new states, in one step."""
+    first = next(iter(states))
+    saved = _pointer(first.spark, first.places[0])
+    for table, state in states.items():
+        if table.places[0].pointer != first.places[0].pointer:
+            raise ValueError(f"{table.name} and {first.name} are not declared to change together")
+        if table._state()[1:] != table._base()[0][1:]:
+            raise ConcurrentChangeError(f"{table.name} has changed since it was read")
+        saved[table.name] = state._asdict() | {"schema": state.schema.jsonValue()}
+    files.write_text(first.spark, first.places[0].pointer, json.dumps(saved))
+    for table in states:
+        table._changed()

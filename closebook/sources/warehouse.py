@@ -5,50 +5,30 @@ changed. Published tables live in ``<output_dir>/<table>/``. A published table t
 delivered one of its name, so with both in one folder each job sees what earlier jobs published.
 """
 
-import re
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from collections.abc import Callable, Mapping
+from functools import partial
+from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from closebook.context import ReportingContext
+from closebook.functions.text import recode
 from closebook.sources import files
 from closebook.sources.runlog import RunLog
-from closebook.sources.schemas import SCHEMAS
-from closebook.sources.scratch import Written, scratch_path
-from closebook.sources.stored import Listing, Part, StoredTable
+from closebook.sources.scratch import Written, scratch_path, side_by_side, write_new
+from closebook.sources.stored import Folder, StoredTable, switch_together
 
 
-def _in_data_dir(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
-    if not re.fullmatch(r"\w+", name):
-        raise ValueError(f"not a table name: {name!r}")
-    path, origin = files.absolute(spark, f"{data_dir}/{name}.parquet"), None
-    if files.exists(spark, path):
-        schema = _declared(name) or spark.read.parquet(path).schema
-        origin = Listing(schema, [Part(path)])
-    return StoredTable(spark, f"{data_dir}/{name}", origin)
-
-
-@cache
-def _declared(name: str) -> StructType | None:
-    return StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else None
+def _existing(table: StoredTable) -> DataFrame:
+    if not table.exists():
+        raise FileNotFoundError(f"no table {table.name} in {[p.root for p in table.places]}")
+    return table.read()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table published in ``data_dir`` under this name, or else the delivered one."""
-    return _in_data_dir(spark, data_dir, name).read()
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, schema: str | None = None, **options: str
-) -> DataFrame:
-    """A delivered table as a stream of the files that arrive in it."""
-    # Spark insists on a folder unless the path is a pattern, and a table may be a single file.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return files.arrivals(spark).schema(schema or SCHEMAS[name]).options(**options).parquet(pattern)
+    return _existing(StoredTable(spark, name, data_dir, data_dir))
 
 
 class Warehouse:
@@ -69,34 +49,56 @@ class Warehouse:
 
     def has(self, name: str) -> bool:
         """Whether a table has been published or delivered."""
-        return self._open(name, if_missing=None).exists()
+        return self.table(name).exists()
 
     def read(self, name: str) -> DataFrame:
         """The current state of a published or delivered table, which must exist."""
-        table = self._open(name, if_missing=None)
-        if not table.exists():
-            raise FileNotFoundError(f"no table {name} in {self.data_dir} or {self.output_dir}")
-        return table.read()
+        return _existing(self.table(name))
 
     def table(self, name: str) -> StoredTable:
         """A table to publish to. It starts from the one in ``data_dir``, without a copy."""
-        declared = _declared(name)
-        return self._open(name, if_missing=Listing(declared) if declared else None)
-
-    def replace_together(self, **contents: DataFrame) -> dict[str, Written]:
-        """Replace several tables, none of them before all of their rows are safely written."""
-        tables = {name: self.table(name) for name in contents}
-        writes = {}
-        with ThreadPoolExecutor() as pool:
-            for name, rows in contents.items():
-                # Wrapping anew gives each write its own copy of the caller's job group and tags.
-                stage = inheritable_thread_target(self.spark)(tables[name].stage)
-                writes[name] = pool.submit(stage, rows)
-        staged = {name: write.result() for name, write in writes.items()}
-        for name, written in staged.items():
-            tables[name].publish(written.rows.schema, [written.folder])
+        return StoredTable(self.spark, name, self.data_dir, self.output_dir)
+
+    def replace_together(self, *read: StoredTable, **contents: DataFrame) -> dict[str, Written]:
+        """Replace tables of one set, all or none. Pass any that the rows were ``read`` from."""
+        tables = {name: self.table(name) for name in contents} | {t.name: t for t in read}
+        writes = [partial(tables[name].stage, rows) for name, rows in contents.items()]
+        staged = dict(zip(contents, side_by_side(self.spark, writes)))
+        switch_together(
+            {
+                tables[name]: tables[name].replacement(new.rows.schema, [Folder(new.folder)])
+                for name, new in staged.items()
+            }
+        )
         return staged
 
+    def replace_split(self, rows: DataFrame, column: str, names: Mapping[str, str]) -> Written:
+        """Replace tables of one set, all or none, by rows whose ``column`` says which they go to.
+
+        This is a single write. Its metrics are the rows of each table.
+        """
+        tables, target = list(map(self.table, names.values())), recode(F.col(column), names)
+        counts = {name: F.count_if(target == name) for name in names.values()}
+        written = write_new(rows, tables[0].new_folder(), target, **counts)
+        folders = {name: [Folder(path)] for name, path in written.slices().items()}
+        schema = written.rows.schema
+        switch_together({t: t.replacement(schema, folders.get(t.name, [])) for t in tables})
+        return written
+
+    def export_path(self, name: str) -> str:
+        """The one folder in which other tools find an export."""
+        return f"{files.absolute(self.spark, self.output_dir)}/{name}"
+
+    def export(self, name: str, write: Callable[[str], object]) -> str:
+        """Have a new folder written, and then put it at ``export_path``.
+
+        An earlier export is kept under ``earlier_exports``, and comes back if the move fails.
+        """
+        path, version = self.export_path(name), f"{name}/{uuid4().hex}"
+        write(draft := f"{self.output_dir}/export_drafts/{version}")
+        files.swap_in(self.spark, draft, path, f"{self.output_dir}/earlier_exports/{version}")
+        return path
+
     def run(self, name: str, load: "Load", context: ReportingContext) -> Written:
         """Run a load as a logged step."""
         with self.log.step(name) as step:
@@ -104,10 +106,5 @@ class Warehouse:
             step.rows_written = written.count
         return written
 
-    def _open(self, name: str, if_missing: Listing | None) -> StoredTable:
-        given = _in_data_dir(self.spark, self.data_dir, name)
-        origin = given.listing() if given.exists() else if_missing
-        return StoredTable(self.spark, f"{self.output_dir}/{name}", origin)
-
 
 Load = Callable[[Warehouse, ReportingContext], Written]

@@ -45,7 +45,7 @@ def stream_forecast_totals(
             F.max("exported_at").alias("last_exported_at"),
         )
     )
-    return keep_current(totals, keys, warehouse, "forecast_totals", polling)
+    return keep_current(totals, keys, "oru", warehouse, "forecast_totals", polling)
 
 
 def stream_traffic_lights(
@@ -67,4 +67,4 @@ def stream_traffic_lights(
     keys = [*PLACE, "polarity"]
     score = traffic_light(F.col("actual_amount"), F.col("forecast_amount"), F.col("polarity"))
     lights = pivot_max(cells.join(scored, "kpi_key"), keys, sides).withColumn("score", score)
-    return keep_current(lights, keys, warehouse, "monthly_lights", polling)
+    return keep_current(lights, keys, "prompt_date", warehouse, "monthly_lights", polling)

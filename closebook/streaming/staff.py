@@ -33,4 +33,4 @@ def stream_employee_upsert(
         started, ["employee_code"], ["start_date", "version_id"], versions_seen=F.count("*")
     )
     table = f"employees_{context.month_end:%Y_%m}"
-    return keep_current(current, ["employee_code"], warehouse, table, polling)
+    return keep_current(current, ["employee_code"], "employee_code", warehouse, table, polling)

@@ -9,10 +9,9 @@ from closebook.operators.keyed import latest_per_key
 from closebook.operators.reshape import no_rows
 from closebook.plans.uploads.sites import SITE_LAYOUT, SITE_SHEET, site_sheets
 from closebook.sources.stage import is_upload, is_workbook
-from closebook.sources.stored import Upserts
 from closebook.sources.warehouse import Warehouse
 from closebook.sources.workbooks import is_data_row, typed_cells
-from closebook.streaming.upsert import CATCH_UP, Polling, add_batch, keep_current, sink_table
+from closebook.streaming.upsert import CATCH_UP, KeyedTable, Polling, keep_current
 
 POLLING_INTERVAL = "5 minutes"
 
@@ -69,7 +68,9 @@ def stream_stage_listing(
     )
     uploads = F.count_if(is_upload())
     paths = latest_per_key(changes, ["relative_path"], ["change_id"], uploads=uploads)
-    stored = keep_current(paths, ["relative_path"], warehouse, "stage_paths", polling)
+    stored = keep_current(
+        paths, ["relative_path"], "relative_path", warehouse, "stage_paths", polling
+    )
     return stored.where(is_upload()).drop("change_action")
 
 
@@ -92,9 +93,8 @@ def stream_arrival_windows(
             F.zeroifnull(F.sum(F.when(is_upload(), F.col("size_bytes")))).alias("uploaded_bytes"),
         )
     )
-    return keep_current(
-        counts, ["window_start", "top_folder"], warehouse, "stage_activity", polling
-    )
+    keys, day = ["window_start", "top_folder"], F.to_date("window_start")
+    return keep_current(counts, keys, day, warehouse, "stage_activity", polling)
 
 
 def _site_file_versions(changes: DataFrame) -> DataFrame:
@@ -124,9 +124,9 @@ def stream_site_workbooks(
     warehouse = Warehouse(spark, data_dir, output_dir)
     changes = _changes(warehouse, polling).where(is_workbook("sites/"))
     schema = _site_file_versions(no_rows(spark, changes.schema)).schema
-    table = sink_table(warehouse, "site_file_rows", schema, Upserts(["relative_path"], "change_id"))
+    table = KeyedTable(warehouse, "site_file_rows", schema, ["relative_path"], "relative_path")
     writer = changes.writeStream.foreachBatch(
-        lambda batch, batch_id: add_batch(table, _site_file_versions(batch), batch_id)
+        lambda batch, _: table.upsert(_site_file_versions(batch), "change_id")
     )
     polling.run(writer, warehouse, "site_file_rows")
     return table.read().dropna(subset=["row_no"])

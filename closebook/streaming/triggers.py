@@ -7,9 +7,9 @@ from closebook.functions.logic import is_true
 from closebook.operators.keyed import lookup
 from closebook.operators.ordered import over_earlier_rows
 from closebook.plans.refresh.gate import ends_load, newest
-from closebook.sources.stored import Upserts
+from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import Warehouse
-from closebook.streaming.upsert import BATCH, CATCH_UP, Polling, add_batch, sink_table
+from closebook.streaming.upsert import CATCH_UP, KeyedTable, Polling
 
 
 def judge_finishes(history: DataFrame, arrived: DataFrame, upstream: str) -> DataFrame:
@@ -48,17 +48,19 @@ def track_triggers(
 
     A late signal can add or withdraw a trigger however far back, so all signals are kept. They go
     into a table, not into stream state, where one warehouse's history would have to fit one task.
+    A batch reads the history of only those buckets of warehouses that it has signals for.
     """
     signals = signals.dropna(subset=["warehouse_id", "at"])
-    history = sink_table(warehouse, "refresh_signals", signals.schema)
-    shape = signals.selectExpr("warehouse_id", "at fired_at", "at idle_since", f"0L {BATCH}")
-    per_finish = Upserts(["warehouse_id", "fired_at"], BATCH)
-    triggers = sink_table(warehouse, "refresh_triggers", shape.schema, per_finish)
+    history = KeyedTable(
+        warehouse, "signal_history", signals.schema, signals.columns, "warehouse_id"
+    )
+    shape = signals.selectExpr("warehouse_id", "at fired_at", "at idle_since").schema
+    finish = ["warehouse_id", "fired_at"]
+    triggers = KeyedTable(warehouse, "refresh_triggers", shape, finish, "warehouse_id")
 
-    def take(batch: DataFrame, batch_id: int) -> None:
-        arrived = add_batch(history, batch, batch_id).rows
-        judged = judge_finishes(history.read(), arrived, upstream)
-        add_batch(triggers, judged.withColumn(BATCH, F.lit(batch_id)), batch_id)
+    def take(batch: DataFrame, _: int) -> None:
+        arrived = materialize(batch.distinct())
+        triggers.upsert(judge_finishes(history.upsert(arrived), arrived, upstream))
 
     polling.run(signals.writeStream.foreachBatch(take), warehouse, "refresh_triggers")
-    return triggers.read().dropna(subset=["idle_since"]).drop(BATCH)
+    return triggers.read().dropna(subset=["idle_since"])

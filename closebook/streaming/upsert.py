@@ -1,24 +1,29 @@
 """Running a stream into a keyed table.
 
-No stream here has a watermark: a late row counts however late it is. State is one row per key. A
-batch writes only the keys that it changes, and merging batches now and then drops old versions.
+No stream here has a watermark: a late row counts however late it is. State is one row per key. The
+table lies in one folder per hash bucket, and a batch reads and rewrites only those it touches.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from closebook.sources.scratch import Written
-from closebook.sources.stored import StoredTable, Upserts
-from closebook.sources.warehouse import Warehouse, stream_table
+from closebook.operators.reshape import union_all
+from closebook.sources import files
+from closebook.sources.schemas import SCHEMAS
+from closebook.sources.scratch import write_new
+from closebook.sources.stored import StoredTable
+from closebook.sources.warehouse import Warehouse
 
-BATCH = "batch_id"
-# A table's batches are merged into one folder once there are this many.
-MOST_BATCHES = 24
+BUCKET = "bucket"
+BUCKETS = 32
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -32,9 +37,14 @@ class Polling:
     files_per_batch: int | None = None
 
     def read(self, warehouse: Warehouse, name: str, schema: str | None = None) -> DataFrame:
-        """A delivered table as a stream."""
-        options = {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}
-        return stream_table(warehouse.spark, warehouse.data_dir, name, schema, **options)
+        """The files that are delivered or appended to a table, as a stream."""
+        table = warehouse.table(name)
+        if table.is_rewritten():
+            logger.warning("%s was rewritten; only delivered and appended rows are streamed", name)
+        reader = files.arrivals(warehouse.spark).schema(schema or SCHEMAS[name])
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return union_all(reader.parquet(place.arrivals) for place in table.places)
 
     def run(self, writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
         """Run a stream until it ends, starting where the last run of that name stopped."""
@@ -46,35 +56,56 @@ class Polling:
 CATCH_UP = Polling()
 
 
-def sink_table(
-    warehouse: Warehouse, name: str, schema: StructType, upserts: Upserts | None = None
-) -> StoredTable:
-    """A stream's table. It belongs with the stream's position, so it never starts from a copy."""
-    table = StoredTable(warehouse.spark, f"{warehouse.output_dir}/{name}")
-    table.create_if_absent(schema, upserts)
-    return table
+class KeyedTable:
+    """A stream's table. It belongs with the stream's position, so it never starts from a copy.
 
+    ``bucket_by`` must follow from the keys, and is best what the rows of one batch have in common.
+    """
 
-def add_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> Written:
-    """Append a batch's rows. A batch that is run again takes the place of its first attempt."""
-    load = f"batch {batch_id}"
-    held = [part.load for part in table.listing().parts]
-    if len(held) >= MOST_BATCHES and load not in held:
-        table.merge_loads()
-    return table.append(rows, load)
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        bucket_by: Column | str,
+    ) -> None:
+        folder = warehouse.output_dir
+        self.stored = StoredTable(warehouse.spark, name, folder, folder, sliced_by=BUCKET)
+        self.stored.create_if_absent(StructType(list(schema)).add(BUCKET, "long"))
+        self._keys, self._bucket = keys, F.pmod(F.xxhash64(bucket_by), BUCKETS)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.stored.read().drop(BUCKET)
+
+    def upsert(self, rows: DataFrame, *version: str) -> DataFrame:
+        """Let rows take the place of their keys' stored ones, unless those have a higher version.
+
+        Running a batch again changes nothing. Returns all rows of the buckets that were touched.
+        """
+        touched = F.array_join(F.collect_set(F.col(BUCKET).cast("string")), " ")
+        new = write_new(rows.withColumn(BUCKET, self._bucket), touched=touched)
+        buckets = list(map(int, new.metrics["touched"].split()))
+        if not buckets:
+            return new.rows.drop(BUCKET)
+        both = union_all([self.stored.read(buckets), new.rows.withColumn("_new", F.lit(True))])
+        rank = F.struct(*version, "_new")
+        ranked = both.withColumn("_wins", rank == F.max(rank).over(Window.partitionBy(*self._keys)))
+        current = ranked.where("_wins").drop("_new", "_wins").hint("rebalance", BUCKET)
+        return self.stored.replace_slice(current, {BUCKET: buckets}).rows.drop(BUCKET)
 
 
 def keep_current(
-    aggregated: DataFrame, keys: Sequence[str], warehouse: Warehouse, name: str, polling: Polling
+    aggregated: DataFrame,
+    keys: Sequence[str],
+    bucket_by: Column | str,
+    warehouse: Warehouse,
+    name: str,
+    polling: Polling,
 ) -> DataFrame:
     """Upsert the changing rows of a streaming aggregate into a table, and return that table."""
-
-    def versioned(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-
-    table = sink_table(warehouse, name, versioned(aggregated, 0).schema, Upserts(keys, BATCH))
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: add_batch(table, versioned(changed, batch_id), batch_id)
-    )
-    polling.run(writer, warehouse, name)
-    return table.read().drop(BATCH)
+    table = KeyedTable(warehouse, name, aggregated.schema, keys, bucket_by)
+    writer = aggregated.writeStream.outputMode("update")
+    polling.run(writer.foreachBatch(lambda changed, _: table.upsert(changed)), warehouse, name)
+    return table.read()

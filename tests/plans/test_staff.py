@@ -55,19 +55,6 @@ def test_syncing_one_process_or_none_leaves_the_others(spark):
     assert_same_rows(unchanged, run_sql("FROM eligibility", data_dir))
 
 
-@pytest.mark.parametrize("most, rewrites_all", [(1000, False), (0, True)])
-def test_a_scope_is_written_alone_unless_it_has_too_many_processes(
-    spark, output_dir, monkeypatch, most, rewrites_all
-):
-    monkeypatch.setattr(grid, "MOST_SLICED_PROCESSES", most)
-    data_dir = sample_dir("sf0.01")
-    synced = grid.eligibility_scope_sync(spark, data_dir, output_dir=output_dir)
-    assert_same_rows(synced, run_sql(load_sql("eligibility_scope_sync"), data_dir))
-    log = Warehouse(spark, data_dir, output_dir).log.read()
-    written = log.where("run_status = 'COMPLETED'").first().rows_written
-    assert (written == synced.count()) == rewrites_all
-
-
 @pytest.mark.parametrize(
     "job, changed",
     [

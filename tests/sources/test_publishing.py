@@ -1,27 +1,35 @@
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook import Warehouse
+from closebook.sources import files
+from closebook.sources.layout import TABLE_SETS
 from closebook.sources.scratch import scratch_path, shared_folder
-from closebook.sources.stored import StoredTable
+from closebook.sources.stored import ConcurrentChangeError, StoredTable
 from closebook.sources.warehouse import read_table
-from tests.support import bag, deliver, frame
+from tests.support import arrow_table, bag, deliver, frame
 
 COLUMNS = "source string, value bigint"
 ROWS = [("A", 1), ("A", 1), ("a", 2), ("", 3), (None, 4)]
 
 
-@pytest.fixture
-def table(spark, output_dir):
-    table = StoredTable(spark, output_dir)
+@pytest.fixture(params=[None, "source"], ids=["whole", "sliced"])
+def table(request, spark, output_dir):
+    table = StoredTable(spark, "values", output_dir, output_dir, sliced_by=request.param)
     table.replace(frame(spark, COLUMNS, ROWS))
     return table
 
 
+def as_another_job(table):
+    return Warehouse(table.spark, *[table.places[0].root] * 2).table(table.name)
+
+
 def failing(spark):
     """Rows of which some are written before a task fails."""
     value = F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("out of luck"))
@@ -39,7 +47,7 @@ def test_a_slice_is_replaced_exactly_and_also_by_nothing(spark, table):
     for value in (7, 8):
         table.replace_slice(frame(spark, COLUMNS, [("A", value)]), {"source": ["A"]})
     assert bag(table.read()) == Counter([("A", 8), *ROWS[2:]])
-    assert len(table.folders()) == 2
+    assert bag(spark.read.parquet(*table.folders())) == bag(table.read())
     table.replace_slice(frame(spark, COLUMNS, []), {"source": ["A", ""]})
     assert bag(table.read()) == Counter([("a", 2), (None, 4)])
 
@@ -49,7 +57,6 @@ def test_rows_added_to_a_replaced_slice_stay_until_it_is_replaced_again(spark, t
     table.append(frame(spark, COLUMNS, [("A", 9)]))
     assert bag(table.read()) == Counter([("A", 9), *ROWS[2:]])
     table.replace_slice(frame(spark, COLUMNS, []), {"source": ["A"]})
-    table.compact()
     assert bag(spark.read.parquet(*table.folders())) == Counter(ROWS[2:])
 
 
@@ -60,18 +67,18 @@ def test_rows_outside_the_slice_are_refused(spark, table):
 
 
 def test_append_goes_by_name_and_a_named_load_is_not_doubled(spark, table):
-    for load in (None, None, "monthly", "monthly"):
-        table.append(frame(spark, "value int", [(9,)]), load)
+    for _ in range(2):
+        table.append(frame(spark, "value int", [(9,)]))
+        table.append_once(frame(spark, "value int", [(9,)]), "monthly")
     assert table.read().dtypes == [("source", "string"), ("value", "bigint")]
     assert bag(table.read()) == Counter(ROWS + [(None, 9)] * 3)
 
 
-def test_a_named_load_is_not_doubled_after_an_update_or_a_compaction(spark, table):
-    table.append(frame(spark, COLUMNS, [("load", 5)]), "monthly")
+def test_a_named_load_is_not_doubled_after_an_update(spark, table):
+    table.append_once(frame(spark, COLUMNS, [("load", 5)]), "monthly")
     doubled = {"value": F.col("value") * 2, "before": F.col("value")}
     assert table.update(lambda rows: rows.withColumns(doubled)).where("before = 5").count() == 1
-    table.compact()
-    table.append(frame(spark, COLUMNS, [("load", 7)]), "monthly")
+    table.append_once(frame(spark, COLUMNS, [("load", 7)]), "monthly")
     assert bag(table.read()) == Counter([("load", 7), *[(key, 2 * value) for key, value in ROWS]])
 
 
@@ -89,34 +96,69 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 
 def test_a_change_never_buries_one_made_while_it_was_writing(spark, table, monkeypatch):
     def stage_slowly(rows, **metrics):
-        StoredTable(spark, table.path).append(frame(spark, COLUMNS, [("other", 5)]))
+        as_another_job(table).append_once(frame(spark, COLUMNS, [("other", 5)]), "other")
         return StoredTable.stage(table, rows, **metrics)
 
     monkeypatch.setattr(table, "stage", stage_slowly)
-    with pytest.raises(FileExistsError):
-        table.append(frame(spark, COLUMNS, [("slow", 6)]))
+    with pytest.raises(ConcurrentChangeError):
+        table.append_once(frame(spark, COLUMNS, [("slow", 6)]), "slow")
     assert bag(table.read()) == Counter([*ROWS, ("other", 5)])
 
 
 def test_a_rewrite_fails_if_the_table_changed_since_it_was_read(spark, table):
     stale = table.read()
-    StoredTable(spark, table.path).append(frame(spark, COLUMNS, [("other", 5)]))
-    with pytest.raises(FileExistsError):
+    as_another_job(table).append_once(frame(spark, COLUMNS, [("other", 5)]), "other")
+    with pytest.raises(ConcurrentChangeError):
         table.replace(stale)
+    with pytest.raises(ConcurrentChangeError):
+        table.publish(stale.schema, [table.stage(stale).folder])
     assert table.replace(table.read()).count == len(ROWS) + 1
 
 
+def test_rows_appended_during_a_rewrite_outlive_it(spark, table):
+    stale = table.read()
+    as_another_job(table).append(frame(spark, COLUMNS, [("other", 5)]))
+    table.replace(stale)
+    assert bag(table.read()) == Counter([*ROWS, ("other", 5)])
+
+
+def test_a_slice_is_a_folder_and_later_deliveries_still_count(spark, tmp_path):
+    def arrive(name, *sources):
+        rows = arrow_table("sources string", [(source,) for source in sources])
+        pq.write_table(rows, tmp_path / "kpi_results.parquet" / name)
+
+    (tmp_path / "kpi_results.parquet").mkdir()
+    table = Warehouse(spark, str(tmp_path), str(tmp_path)).table("kpi_results")
+    arrive("first file.parquet", "A", "B", "B", None)
+    table.replace_slice(frame(spark, "sources string", [("A",)]), {"sources": ["A"]})
+    before = set(table.folders())
+    table.replace_slice(frame(spark, "sources string", []), {"sources": ["A"]})
+    assert len(before) == 3 and set(table.folders()) < before
+    arrive("second [1].parquet", "C")
+    assert bag(table.read(), "sources") == {("B",): 2, (None,): 1, ("C",): 1}
+
+
 def test_create_if_absent_leaves_an_existing_table(table):
     table.create_if_absent(StructType.fromDDL("other int"))
     assert bag(table.read()) == Counter(ROWS)
 
 
 def test_tables_replaced_together_all_stay_if_one_fails(spark, output_dir):
-    warehouse = Warehouse(spark, output_dir, output_dir)
-    warehouse.replace_together(one=frame(spark, COLUMNS, ROWS), two=frame(spark, COLUMNS, ROWS))
+    warehouse, names = Warehouse(spark, output_dir, output_dir), TABLE_SETS["site_invoices"]
+    warehouse.replace_together(**dict.fromkeys(names, frame(spark, COLUMNS, ROWS)))
     with pytest.raises(Exception, match="out of luck"):
-        warehouse.replace_together(one=frame(spark, COLUMNS, []), two=failing(spark))
-    assert bag(warehouse.read("one")) == bag(warehouse.read("two")) == Counter(ROWS)
+        warehouse.replace_together(**dict(zip(names, [frame(spark, COLUMNS, []), failing(spark)])))
+    with pytest.raises(ValueError, match="not declared to change together"):
+        warehouse.replace_together(**dict.fromkeys([*names, "other"], frame(spark, COLUMNS, [])))
+    assert [bag(warehouse.read(name)) for name in names] == [Counter(ROWS)] * 2
+
+
+def test_an_export_stays_if_its_successor_cannot_be_moved_in(spark, output_dir):
+    warehouse = Warehouse(spark, output_dir, output_dir)
+    path = warehouse.export("out", frame(spark, COLUMNS, ROWS).write.parquet)
+    with pytest.raises(Exception, match="export_drafts"):
+        warehouse.export("out", lambda draft: None)
+    assert files.exists(spark, path) and bag(spark.read.parquet(path)) == Counter(ROWS)
 
 
 def test_a_published_table_supersedes_the_delivered_one_without_touching_it(spark, tmp_path):
@@ -146,9 +188,13 @@ def test_a_run_on_a_mistyped_folder_does_not_hide_the_delivered_table(spark, tmp
     assert Warehouse(spark, data_dir, output_dir).read("kpi_results").count() == 1
 
 
-def test_a_table_name_cannot_lead_out_of_the_warehouse(spark, output_dir):
-    with pytest.raises(ValueError):
-        Warehouse(spark, output_dir, output_dir).table("../elsewhere")
+def test_any_name_gets_a_table_of_its_own_inside_the_warehouse(spark, tmp_path, output_dir):
+    warehouse = Warehouse(spark, output_dir, output_dir)
+    names = ["../elsewhere", "", "a b", "a_b", "{a,*}", "ż" * 300, "ż" * 301]
+    for name in names:
+        warehouse.table(name).replace(frame(spark, "name string", [(name,)]))
+    assert [warehouse.read(name).first().name for name in names] == names
+    assert list(tmp_path.iterdir()) == [Path(output_dir)]
 
 
 def test_the_log_records_start_end_rows_and_errors(spark, output_dir):
