@@ -1,5 +1,7 @@
 """Taking in the planning system's extract, and checking what it delivered."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from closebook.functions.text import full_match
 from closebook.operators.checks import outside_domain
 from closebook.operators.keyed import lookup
 from closebook.operators.reshape import union_all
+from closebook.plans.forecast.load import publish_forecast
 from closebook.plans.forecast.normalize import at_plan_rate, in_loaded_currency, may_be_rebooked
 from closebook.sources.codes import code_list
 from closebook.sources.delimited import LINE_COLUMNS, lines_in_folder, lines_of_files, parse_lines
@@ -18,7 +21,7 @@ from closebook.sources.scratch import materialize
 from closebook.sources.stage import current_files
 from closebook.sources.warehouse import Warehouse, read_table
 
-CSV_HEADER = "Currency,Time,Business,Oru,PlanItem,Amount"
+STAGE, STAGING = "stage_files", "forecast_staging"
 CSV_COLUMNS = """
     currency string, time_label string, business string, oru string, plan_item string,
     amount decimal(26,6)
@@ -32,10 +35,10 @@ SKETCH_BITS = 14
 SKETCHES_PER_MERGE = 1000
 
 
-def _csv_lines(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+def _csv_lines(warehouse: Warehouse, stage: str, folder: str | None) -> DataFrame:
     if folder is not None:
-        return parse_lines(lines_in_folder(spark, folder, CSV_HEADER), CSV_COLUMNS)
-    feed, path = read_table(spark, data_dir, "stage_files"), F.col("relative_path")
+        return parse_lines(lines_in_folder(warehouse.spark, folder), CSV_COLUMNS)
+    feed, path = warehouse.read(stage), F.col("relative_path")
     extracts = current_files(feed.where(path.startswith("forecast/") & path.endswith(".csv")))
     return parse_lines(lines_of_files(extracts), CSV_COLUMNS)
 
@@ -48,7 +51,19 @@ def forecast_csv_rejects(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
     """The CSV lines that a load would set aside, so that their senders can mend them first."""
-    return _rejected(_csv_lines(spark, data_dir, folder))
+    return _rejected(_csv_lines(Warehouse(spark, data_dir), STAGE, folder))
+
+
+def stage_forecast(warehouse: Warehouse, stage: str, folder: str | None) -> DataFrame:
+    """Replace the staging table and its rejects, both or neither, and return the staged rows."""
+    with warehouse.log.step("forecast_csv_load") as step:
+        lines = materialize(_csv_lines(warehouse, stage, folder))
+        written = warehouse.replace_together(
+            forecast_staging=lines.where(F.col("reject_reason").isNull()).drop(*LINE_COLUMNS),
+            forecast_staging_rejects=_rejected(lines),
+        )
+        step.record(written)
+    return written[STAGING].rows
 
 
 def forecast_csv_load(
@@ -59,15 +74,27 @@ def forecast_csv_load(
     Malformed lines go to ``forecast_staging_rejects`` with their file, line number and reason.
     Extracts too large to pass through the stage can be read straight from a ``folder`` instead.
     """
+    return stage_forecast(Warehouse(spark, data_dir, output_dir), STAGE, folder)
+
+
+def forecast_files_publish(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    stage: str = STAGE,
+    folder: str | None = None,
+    context: ReportingContext = CURRENT_CLOSE,
+) -> DataFrame:
+    """Take the forecast from its CSV files through the staging table into the KPI table.
+
+    The files come from the feed named ``stage``, or from a ``folder``. Returns the whole KPI table,
+    which a failure leaves as it was.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    with warehouse.log.step("forecast_csv_load") as step:
-        lines = materialize(_csv_lines(spark, data_dir, folder))
-        written = warehouse.replace_together(
-            forecast_staging=lines.where(F.col("reject_reason").isNull()).drop(*LINE_COLUMNS),
-            forecast_staging_rejects=_rejected(lines),
-        )
-        step.record(written)
-    return written["forecast_staging"].rows
+    stage_forecast(warehouse, stage, folder)
+    warehouse.run("forecast_load", partial(publish_forecast, lines=STAGING), context)
+    return warehouse.read("kpi_results")
 
 
 def line_outcomes(lines: DataFrame, codes: DataFrame, context: ReportingContext) -> DataFrame:

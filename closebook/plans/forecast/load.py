@@ -104,7 +104,7 @@ def working_forecast(
     recoded = kpi_lines(lines, codes, context)
     dated = also_to_date(recoded, context.calendar.load_month, context.quarter)
     real_units = materialize(sum_per_cell(dated))
-    figures = real_units.unionByName(materialize(synthetic_units(real_units, _unit_members(codes))))
+    figures = real_units.unionByName(synthetic_units(real_units, _unit_members(codes)))
     rebuilt = _is_rebuilt([*SPLICED_KPIS, *SPLICED_TOTAL_KPIS])
     quarters = materialize(figures.where(rebuilt))
     spliced = splice(quarters, results, scenario_name(context.working_forecast), context)
@@ -118,11 +118,12 @@ def working_forecast(
     )
 
 
-def publish_forecast(warehouse: Warehouse, context: ReportingContext) -> Written:
-    """Replace the forecast's rows in the KPI table."""
-    results = warehouse.table("kpi_results")
-    lines, codes = warehouse.read("forecast_extract"), warehouse.read("master_codes")
-    rows = working_forecast(lines, codes, results.read(), context)
+def publish_forecast(
+    warehouse: Warehouse, context: ReportingContext, lines: str = "forecast_extract"
+) -> Written:
+    """Replace the forecast's rows in the KPI table by those made from the table named ``lines``."""
+    results, codes = warehouse.table("kpi_results"), warehouse.read("master_codes")
+    rows = working_forecast(warehouse.read(lines), codes, results.read(), context)
     return results.replace_slice(rows, {"sources": [FORECAST_SOURCE]})
 
 

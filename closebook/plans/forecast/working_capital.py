@@ -14,7 +14,7 @@ from closebook.operators.merge import assign_where
 from closebook.operators.reshape import fan_out, pivot_max
 from closebook.plans.forecast.load import published_forecast
 from closebook.plans.forecast.normalize import FORECAST_SOURCE, PERIOD_DAYS, normalize
-from closebook.sources.codes import ACTUAL_SALES, FORECAST_SALES
+from closebook.sources.codes import ACTUAL_SALES, FORECAST_SALES, code_list
 from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import Warehouse, read_table
 
@@ -40,16 +40,35 @@ def period_lengths(forecast: DataFrame) -> DataFrame:
     return votes.groupBy(*PERIOD).agg(F.max(F.struct("count", "amount"))["amount"].alias("days"))
 
 
+def _is_last_years_sales(context: ReportingContext) -> Column:
+    return (
+        (F.col("code") == ACTUAL_SALES)
+        & (F.col("data_type") == "ACTUAL")
+        & (F.col("fiscal_year") == context.calendar.load_year - 1)
+    )
+
+
 def with_last_years_sales(
     forecast: DataFrame, results: DataFrame, context: ReportingContext
 ) -> DataFrame:
     """The forecast plus the actual sales that its first periods count back into."""
-    last_year = results.where(
-        (F.col("code") == ACTUAL_SALES)
-        & (F.col("data_type") == "ACTUAL")
-        & (F.col("fiscal_year") == context.calendar.load_year - 1)
-    ).withColumn("code", F.lit(FORECAST_SALES))
-    return forecast.unionByName(last_year.select(*forecast.columns))
+    last_year = results.where(_is_last_years_sales(context)).select(*forecast.columns)
+    return forecast.unionByName(last_year.withColumn("code", F.lit(FORECAST_SALES)))
+
+
+def _published_with_last_years_sales(results: DataFrame, context: ReportingContext) -> DataFrame:
+    """The same for the published forecast, in one scan. A row that is both counts as both."""
+    published, last_year = F.col("sources") == FORECAST_SOURCE, _is_last_years_sales(context)
+    as_sales = F.when(last_year, F.struct(F.lit(FORECAST_SALES).alias("code")))
+    wanted = F.col("code").isin(PERIOD_DAYS, ACTUAL_SALES, *INPUT_KPIS[DAYS_SALES])
+    roles = [F.when(published, F.struct("code")), as_sales]
+    return fan_out(results.where(wanted & (published | last_year)), roles)
+
+
+def _lines_of(kpis: Sequence[str], lines: DataFrame, codes: DataFrame) -> DataFrame:
+    """The lines whose item is mapped to any of the KPIs."""
+    items = code_list(codes.where(F.col("mapped_to").isin(kpis)), "forecast_kpi", plan_item="code")
+    return lines.join(items, "plan_item", "left_semi")
 
 
 def countback_inputs(facts: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -111,8 +130,7 @@ def dso_countback(
     spark: SparkSession, data_dir: str, *, context: ReportingContext = CURRENT_CLOSE
 ) -> DataFrame:
     """Days sales outstanding: the days of recent gross sales that published receivables cover."""
-    results = read_table(spark, data_dir, "kpi_results")
-    facts = with_last_years_sales(published_forecast(results), results, context)
+    facts = _published_with_last_years_sales(read_table(spark, data_dir, "kpi_results"), context)
     counted = days_outstanding(facts, [DAYS_SALES], context)
     return counted.select(*SERIES, *TIME, F.col("prorated_days").alias("dso"))
 
@@ -142,11 +160,12 @@ def working_capital_days_load(
     with warehouse.log.step("working_capital_days_load") as step:
         results = warehouse.table("kpi_results")
         lines, codes = warehouse.read("forecast_extract"), warehouse.read("master_codes")
-        needed = F.col("code").isin(PERIOD_DAYS, *chain(*INPUT_KPIS.values()))
-        forecast = materialize(normalize(lines, codes, context).where(needed))
+        kpis = [PERIOD_DAYS, *chain(*INPUT_KPIS.values())]
+        forecast = normalize(_lines_of(kpis, lines, codes), codes, context)
+        forecast = materialize(forecast.where(F.col("code").isin(kpis)))
         facts = with_last_years_sales(forecast, results.read(), context)
         counted = days_outstanding(facts, [DAYS_SALES, DAYS_PAYABLES], context)
-        rows = materialize(_as_kpi_rows(counted, context))
         replaced = {"sources": [FORECAST_SOURCE], "code": [DAYS_SALES, DAYS_PAYABLES]}
-        step.rows_written = results.replace_slice(rows, replaced).count
-    return rows
+        written = results.replace_slice(_as_kpi_rows(counted, context), replaced)
+        step.rows_written = written.count
+    return written.rows

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from closebook.functions.clock import wall_time
 from closebook.operators.ordered import number_rows
-from closebook.operators.reshape import conform, no_rows, union_all
+from closebook.operators.reshape import no_rows, union_all
 from closebook.plans.uploads.listing import compare_listings
-from closebook.sources.scratch import materialize
-from closebook.sources.stage import ENTRY, current_listing, folder_feed, is_upload
+from closebook.sources.folders import with_contents
+from closebook.sources.stage import current_listing, folder_listing, is_upload
 from closebook.sources.warehouse import Warehouse
 
 CHANGE = ["relative_path", "change_action"]
@@ -41,16 +41,6 @@ def _new_changes(feed: DataFrame, listing: DataFrame, expected: DataFrame) -> Da
     return number_rows(changes, CHANGE, "change_id", start=last_id + 1)
 
 
-def _with_contents(changes: DataFrame, listing: DataFrame, stage: str) -> DataFrame:
-    """Add the uploads' bytes, without reading any file that is older than all of them."""
-    arrived = listing.join(changes, "relative_path", "left_semi")
-    oldest = arrived.agg(F.min("change_id")).first()[0]
-    if oldest is None:
-        return changes
-    recent = folder_feed(changes.sparkSession, stage, first_change_id=oldest)
-    return changes.join(recent.select(*CHANGE, *ENTRY, "file_bytes"), [*CHANGE, *ENTRY], "left")
-
-
 def stage_folder_capture(
     spark: SparkSession, data_dir: str, *, stage: str, manifest: str | None = None
 ) -> DataFrame:
@@ -59,10 +49,10 @@ def stage_folder_capture(
     All other upload jobs and streams read that feed, so they also see overwritten and removed
     files. ``manifest`` is a CSV file with a header that gives each site workbook's path and site.
     """
-    feed = Warehouse(spark, data_dir).table("stage_files").read()
-    listing = materialize(folder_feed(spark, stage).select("change_id", "relative_path", *ENTRY))
-    changes = _new_changes(feed, listing, _expected_files(spark, manifest))
+    feed = Warehouse(spark, data_dir, data_dir).table("stage_files")
+    expected = _expected_files(spark, manifest)
+    changes = _new_changes(feed.read(), folder_listing(spark, stage), expected)
     if not changes.isEmpty():
-        rows = conform(_with_contents(changes, listing, stage), feed.schema)
-        rows.write.mode("append").parquet(f"{data_dir}/stage_files.parquet")
+        uploads = with_contents(changes.where(is_upload()), stage)
+        feed.append(union_all([uploads, changes.where(~is_upload())]))
     return changes

@@ -1,15 +1,24 @@
 """UTF-8 CSV with one header line and no line breaks inside fields, parsed in the JVM.
 
-Files are first read as lines, so that a malformed one can be reported exactly as it was written.
+Files are first cut into blocks of whole lines, which tasks share, and then into numbered lines, so
+that a malformed one can be reported exactly as and where it was written.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Iterator
+from io import BufferedReader
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from closebook.functions.logic import all_of
 from closebook.functions.text import full_match
+from closebook.sources.folders import expand_rows, list_files, open_folder, spread
+from closebook.sources.scratch import materialize
 
+BLOCK_BYTES = 1 << 20
+BLOCKS_PER_TASK = 128
 LINE_COLUMNS = ["line_no", "line", "reject_reason"]
 
 # A field is quoted, with quotes doubled inside, or else runs to the next comma.
@@ -17,39 +26,61 @@ _FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _PLAIN_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """The data lines of files whose content is in ``file_bytes``."""
-    content = F.col("file_bytes").cast("string")
+def _data_lines(blocks: DataFrame) -> DataFrame:
+    """The lines of blocks that know their ``lines_before``, but for each file's first line."""
+    content = F.col("block").cast("string")
     split = F.posexplode(F.split(content, "\r?\n")).alias("index", "line")
     garbled = F.col("line").contains("\N{REPLACEMENT CHARACTER}")
     return (
-        files.withColumn("is_utf8", F.is_valid_utf8(content))
-        .select("relative_path", "is_utf8", split)
-        .where(F.col("index") > 0)
+        blocks.withColumn("is_utf8", F.is_valid_utf8(content))
+        .select("relative_path", "lines_before", "is_utf8", split)
         .select(
             "relative_path",
-            (F.col("index") + 1).alias("line_no"),
+            (F.col("lines_before") + F.col("index") + 1).cast("int").alias("line_no"),
             "line",
             (F.col("is_utf8") | ~garbled).alias("is_utf8"),
         )
+        .where(F.col("line_no") > 1)
     )
 
 
-def lines_in_folder(spark: SparkSession, folder: str, header: str) -> DataFrame:
-    """The data lines of a folder's CSV files. Tasks share a large file, so none is numbered.
+def lines_of_files(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The data lines of files whose content is in ``file_bytes``."""
 
-    Spark does not list files whose name starts with ``_`` or ``.``.
-    """
-    return (
-        spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
-        .where(F.col("value") != header)
-        .select(
-            F.col("_metadata.file_name").alias("relative_path"),
-            F.lit(None).cast("int").alias("line_no"),
-            F.make_valid_utf8("value").alias("line"),
-            F.is_valid_utf8("value").alias("is_utf8"),
-        )
-    )
+    def blocks(relative_path: str, file_bytes: bytes | None) -> Iterator[tuple]:
+        start = lines = 0
+        while start < len(file_bytes or b""):
+            end = file_bytes.find(b"\n", start + block_bytes) + 1 or len(file_bytes)
+            yield lines, file_bytes[start:end]
+            start, lines = end, lines + file_bytes.count(b"\n", start, end)
+
+    contents = files.select("relative_path", "file_bytes")
+    cut = expand_rows(contents, blocks, "lines_before bigint, block binary")
+    return _data_lines(spread(cut, "relative_path", "lines_before"))
+
+
+def lines_in_folder(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The data lines of all CSV files under a folder. A task reads only its part of a file."""
+    system, root = open_folder(spark, folder)
+
+    def block(relative_path: str, start: int) -> Iterator[tuple]:
+        """The lines that begin after ``start``, or at 0, and no later than the next start."""
+        with BufferedReader(system.open_input_file(f"{root}/{relative_path}")) as file:
+            file.seek(start)
+            skipped = len(file.readline(block_bytes + 1)) if start else 0
+            if skipped <= block_bytes:
+                lines = file.read(block_bytes - skipped) + file.readline()
+                yield lines.count(b"\n"), lines
+
+    listed = list_files(spark, folder).where(F.col("relative_path").endswith(".csv"))
+    start = F.explode(F.sequence(F.lit(0), "size_bytes", F.lit(block_bytes))).alias("start")
+    starts = listed.select("relative_path", start)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(starts.count() / BLOCKS_PER_TASK))
+    starts = starts.repartition(tasks)
+    blocks = materialize(expand_rows(starts, block, "lines bigint, block binary"))
+    so_far = F.sum("lines").over(Window.partitionBy("relative_path").orderBy("start"))
+    numbers = blocks.select(*starts.columns, (so_far - F.col("lines")).alias("lines_before"))
+    return _data_lines(blocks.join(numbers, starts.columns))
 
 
 def parse_lines(lines: DataFrame, schema: str) -> DataFrame:

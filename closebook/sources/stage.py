@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 
 from closebook.functions.clock import wall_time
 from closebook.operators.keyed import latest_per_key
-from closebook.operators.reshape import conform
-from closebook.sources import files
-from closebook.sources.schemas import SCHEMAS
+from closebook.sources.folders import list_files, spread
 
 ENTRY = ["size_bytes", "changed_at"]
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def is_upload() -> Column:
@@ -45,7 +42,7 @@ def last_changes(feed: DataFrame) -> DataFrame:
     """
     change = ["relative_path", "change_id"]
     newest = feed.groupBy("relative_path").agg(F.max("change_id").alias("change_id"))
-    return feed.join(newest, change, "left_semi").repartition(*change)
+    return spread(feed.join(newest, change, "left_semi"), *change)
 
 
 def current_files(feed: DataFrame) -> DataFrame:
@@ -53,36 +50,7 @@ def current_files(feed: DataFrame) -> DataFrame:
     return last_changes(feed).where(is_upload()).select("relative_path", "file_bytes")
 
 
-def folder_feed(
-    spark: SparkSession,
-    folder: str,
-    name_pattern: str = "*",
-    *,
-    first_change_id: int = 0,
-    streaming: bool = False,
-) -> DataFrame:
-    """The files of a real folder as uploads, each with its modification time as ``change_id``.
-
-    Contents are read only if ``file_bytes`` is selected, and only from ``first_change_id`` on.
-    Spark lists neither empty files nor names starting with ``_`` or ``.``. A stream does not notice
-    a file overwritten in place; the job ``stage_folder_capture`` does.
-    """
-    reader = files.arrivals(spark) if streaming else spark.read
-    modified = F.col("modificationTime")
-    listed = (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .options(recursiveFileLookup="true", pathGlobFilter=name_pattern)
-        .load(folder)
-        .where(modified >= F.timestamp_micros(F.lit(first_change_id)))
-    )
-    prefix = files.absolute(spark, folder).rstrip("/") + "/"
-    changes = listed.select(
-        F.unix_micros(modified).alias("change_id"),
-        F.substr("path", F.lit(len(prefix) + 1)).alias("relative_path"),
-        F.lit("INSERT").alias("change_action"),
-        wall_time(modified, "UTC").alias("changed_at"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").alias("file_bytes"),
-    )
-    return conform(changes, SCHEMAS["stage_files"])
+def folder_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The path, size and time of every file in a real folder, whatever its name or size."""
+    changed_at = wall_time(F.timestamp_micros("modified"), "UTC").alias("changed_at")
+    return list_files(spark, folder).select("relative_path", "size_bytes", changed_at)

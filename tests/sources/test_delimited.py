@@ -16,16 +16,16 @@ COLUMNS = "name string, note string, amount decimal(26,6)"
 def parse(request, spark, tmp_path):
     """Parses a file's content that sits in a column, or in a folder."""
 
-    def parsed(content, encoding="utf-8"):
+    def parsed(content, encoding="utf-8", block_bytes=5000):
         if request.param == "column":
             contents = [("a.csv", content.encode(encoding)), ("b.csv", b""), ("c.csv", None)]
             lines = lines_of_files(
-                frame(spark, "relative_path string, file_bytes binary", contents)
+                frame(spark, "relative_path string, file_bytes binary", contents), block_bytes
             )
         else:
             (tmp_path / "a.csv").write_bytes(content.encode(encoding))
-            lines = lines_in_folder(spark, str(tmp_path), HEADER)
-        return parse_lines(lines, COLUMNS).collect()
+            lines = lines_in_folder(spark, str(tmp_path), block_bytes)
+        return parse_lines(lines, COLUMNS).sort("line_no").collect()
 
     return parsed
 
@@ -64,9 +64,10 @@ def test_malformed_lines_are_set_aside_with_their_reason(parse):
     assert {row.relative_path for row in parsed} == {"a.csv"}
 
 
-def test_line_numbers_count_the_header_and_empty_lines(spark):
-    files = frame(spark, "relative_path string, file_bytes binary", [("a.csv", b"h\n\na,b,1")])
-    assert parse_lines(lines_of_files(files), COLUMNS).first().line_no == 3
+@pytest.mark.parametrize("block_bytes", [1, 2, 6, 7, 100])
+def test_line_numbers_count_the_header_and_empty_lines(parse, block_bytes):
+    parsed = parse("h\n\na,b,3\r\na,b,4\n\n\nlong name,b,7\na,b,8", block_bytes=block_bytes)
+    assert [(row.line_no, row.amount) for row in parsed] == [(n, n) for n in (3, 4, 7, 8)]
 
 
 def test_a_line_in_another_encoding_is_rejected_rather_than_garbled(parse):

@@ -7,9 +7,11 @@ from decimal import Decimal
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from closebook.sources import xlsx
-from closebook.sources.stage import folder_feed
+from closebook.sources.folders import with_contents
+from closebook.sources.stage import folder_listing
 from closebook.sources.workbooks import is_data_row, read_sheets, typed_cells, unreadable_files
 from tests.support import bag, frame
 from tests.workbook_builder import Raw, workbook
@@ -116,11 +118,11 @@ def test_a_large_sheet_comes_out_whole(spark):
 
 
 @pytest.mark.parametrize("folder", ["stage", "our stage ż"])
-def test_a_real_folder_reads_as_a_feed(spark, tmp_path, folder):
+def test_a_real_folder_is_listed_and_read(spark, tmp_path, folder):
     (tmp_path / folder / "sites").mkdir(parents=True)
     (tmp_path / folder / "sites" / "Zał 100%+.xlsx").write_bytes(b"abc")
     (tmp_path / folder / "notes.txt").write_bytes(b"x")
-    feed = folder_feed(spark, str(tmp_path / folder), "*.xlsx")
-    assert bag(feed, "relative_path", "change_action", "size_bytes", "file_bytes") == {
-        ("sites/Zał 100%+.xlsx", "INSERT", 3, b"abc"): 1
-    }
+    listed = folder_listing(spark, str(tmp_path / folder)).where("size_bytes > 1")
+    gone = listed.withColumn("relative_path", F.lit("gone"))
+    read = with_contents(listed.union(gone), str(tmp_path / folder)).drop("changed_at")
+    assert bag(read) == {("sites/Zał 100%+.xlsx", 3, b"abc"): 1, ("gone", 3, None): 1}

@@ -6,6 +6,7 @@ import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,14 +17,16 @@ from pyspark.sql.types import StructType
 from closebook import Warehouse
 from closebook.jobs import all_jobs
 from closebook.plans.refresh.gate import refresh_where_open
-from closebook.sources.stage import folder_feed
-from closebook.sources.stored import Upserts
+from closebook.plans.uploads.capture import stage_folder_capture
 from closebook.sql_files import load_sql
-from closebook.streaming import upsert
-from closebook.streaming.stage import record_arrivals, stream_site_workbooks, stream_stage_listing
+from closebook.streaming.stage import (
+    file_arrival_consume,
+    stream_site_workbooks,
+    stream_stage_listing,
+)
 from closebook.streaming.triggers import track_triggers
-from closebook.streaming.upsert import Polling, add_batch
-from tests.support import arrow_table, assert_same_rows, bag, frame, run_sql, sample_dir
+from closebook.streaming.upsert import KeyedTable, Polling
+from tests.support import arrow_table, assert_same_rows, bag, deliver, frame, run_sql, sample_dir
 
 FILE_BY_FILE = Polling(files_per_batch=1)
 STREAMED_TABLES = {
@@ -64,8 +67,7 @@ def test_shuffled_batches_and_restarts(spark, tmp_path, output_dir, job, name):
     assert_same_rows(result, run_sql(load_sql(job), sample_dir("sf0.01")))
 
 
-def test_late_older_workbook_versions_change_nothing(spark, tmp_path, output_dir, monkeypatch):
-    monkeypatch.setattr(upsert, "MOST_BATCHES", 2)
+def test_late_older_workbook_versions_change_nothing(spark, tmp_path, output_dir):
     for _ in arriving(tmp_path, "stage_files", sample("stage_files"), pieces=(3, 2)):
         result = stream_site_workbooks(
             spark, str(tmp_path), output_dir=output_dir, polling=FILE_BY_FILE
@@ -76,9 +78,11 @@ def test_late_older_workbook_versions_change_nothing(spark, tmp_path, output_dir
 def test_a_batch_that_was_written_but_not_committed_counts_once(
     spark, tmp_path, output_dir, monkeypatch
 ):
-    def write_and_stop(table, rows, batch_id):
-        add_batch(table, rows, batch_id)
-        if batch_id == 1:
+    upsert, batches = KeyedTable.upsert, count()
+
+    def write_and_stop(table, rows):
+        upsert(table, rows)
+        if next(batches) == 1:
             raise ConnectionError("stopped before the position was saved")
 
     def run():
@@ -87,9 +91,8 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(
         )
 
     next(arriving(tmp_path, "stage_files", sample("stage_files"), pieces=(4,)))
-    monkeypatch.setattr(upsert, "MOST_BATCHES", 2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(upsert, "add_batch", write_and_stop)
+        patch.setattr(KeyedTable, "upsert", write_and_stop)
         run()
     assert_same_rows(run(), run_sql(load_sql("stream_stage_listing"), sample_dir("sf0.01")))
 
@@ -115,31 +118,52 @@ def test_a_trial_run_does_not_mix_with_the_batches_of_a_published_stream(spark,
     assert_same_rows(stream_stage_listing(spark, folder), expected)
 
 
-def test_compaction_drops_superseded_versions(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(upsert, "MOST_BATCHES", 3)
-    columns = "key string, batch_id bigint"
-    table = Warehouse(spark, output_dir, output_dir).table("keyed")
-    table.create_if_absent(StructType.fromDDL(columns), upserts=Upserts(["key"], "batch_id"))
-    for batch, keys in enumerate([["a", None], [None], [None], ["b"]]):
-        add_batch(table, frame(spark, columns, [(key, batch) for key in keys]), batch)
-    in_files = spark.read.parquet(*table.folders())
+def test_a_batch_reads_and_rewrites_only_its_own_buckets(spark, output_dir):
+    columns, warehouse = "key string, batch int", Warehouse(spark, output_dir, output_dir)
+    table = KeyedTable(warehouse, "keyed", StructType.fromDDL(columns), ["key"], "key")
+    table.upsert(frame(spark, columns, [("a", 0)]))
+    (untouched,) = Path(table.stored.folders()[0].removeprefix("file:")).glob("*.parquet")
+    content = untouched.read_bytes()
+    # Damaged on purpose for a while: a batch that opened this bucket would fail.
+    untouched.write_bytes(bytes(len(content)))
+    for batch, key in enumerate([None, None, "b"], start=1):
+        table.upsert(frame(spark, columns, [(key, batch)]))
+    untouched.write_bytes(content)
+    in_files = spark.read.parquet(*table.stored.folders()).drop("bucket")
     assert bag(table.read()) == bag(in_files) == Counter([("a", 0), (None, 2), ("b", 3)])
 
 
+@pytest.mark.parametrize("same_folder", [True, False])
+def test_a_stream_takes_appended_rows_too(spark, tmp_path, output_dir, same_folder):
+    def upload(number):
+        return [{"change_id": number, "relative_path": "a.csv", "change_action": "INSERT"}]
+
+    data_dir = deliver(tmp_path, stage_files=upload(1))
+    published = data_dir if same_folder else output_dir
+    for number in (2, 3):
+        feed = Warehouse(spark, data_dir, published).table("stage_files")
+        feed.append(frame(spark, "stage_files", upload(number)))
+        arrivals = file_arrival_consume(spark, data_dir, output_dir=published)
+        assert bag(arrivals, "change_id") == bag(feed.read(), "change_id")
+        assert arrivals.count() == number
+
+
 def test_arrivals_in_a_real_folder_are_recorded_once(spark, tmp_path, output_dir):
     def run():
-        feed = folder_feed(spark, str(tmp_path / "stage"), streaming=True)
-        return bag(record_arrivals(feed, Warehouse(spark, output_dir, output_dir)), "relative_path")
+        stage_folder_capture(spark, str(tmp_path), stage=str(tmp_path / "stage"))
+        arrivals = file_arrival_consume(spark, str(tmp_path), output_dir=output_dir)
+        return sorted(row.relative_path for row in arrivals.collect())
 
-    (tmp_path / "stage").mkdir()
-    assert run() == {}
+    (tmp_path / "stage/_in box").mkdir(parents=True)
+    assert run() == []
     (tmp_path / "stage" / "a.csv").write_text("a")
-    assert run() == {("a.csv",): 1}
+    assert run() == ["a.csv"]
     written = set(Path(output_dir).rglob("*.parquet"))
-    assert run() == {("a.csv",): 1} and set(Path(output_dir).rglob("*.parquet")) == written
-    (tmp_path / "stage" / "b.csv").write_text("b")
-    os.utime(tmp_path / "stage" / "b.csv", (1e9, 1e9))
-    assert run() == {("a.csv",): 1, ("b.csv",): 1}
+    assert run() == ["a.csv"] and set(Path(output_dir).rglob("*.parquet")) == written
+    for name, text in {"_in box/_x.csv": "x", ".hidden": "h", "empty.csv": ""}.items():
+        (tmp_path / "stage" / name).write_text(text)
+        os.utime(tmp_path / "stage" / name, (1e9, 1e9))
+    assert run() == [".hidden", "_in box/_x.csv", "a.csv", "empty.csv"]
 
 
 def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, output_dir):
