@@ -18,10 +18,10 @@ def workbook_refresh(
 ) -> DataFrame:
     """Load the invoice and site workbooks, rebuild the master table, and return the audit.
 
-    Each workbook is unpacked once. The master table is built from the stored rows per site, so a
-    site whose workbook is locked right now keeps its invoices there.
+    Each workbook is unpacked once. A site workbook that is locked right now keeps its earlier
+    invoices in ``site_invoices``, and a deleted one loses them.
     """
     warehouse = Warehouse(spark, data_dir, output_dir, user)
     load_sites(warehouse, strict)
-    publish_master(warehouse, warehouse.read("site_invoices"), load_invoices(warehouse))
+    publish_master(warehouse, load_invoices(warehouse))
     return warehouse.log.completed().select("step_name", "run_status", "rows_written")

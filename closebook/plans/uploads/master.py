@@ -3,23 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions.amounts import total
 from closebook.operators.keyed import lookup
 from closebook.operators.merge import ACTION, INSERT, KEEP, UPDATE
 from closebook.operators.reshape import union_all
 from closebook.plans.uploads.invoices import INVOICE_SHEETS, validated_rows
-from closebook.plans.uploads.sites import INVOICE_KEY, SITE_SHEET, site_invoices, site_sheets
+from closebook.plans.uploads.sites import INVOICE_KEY, site_invoices, site_sheets
 from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import Warehouse
 
+REASON = "superseded_reason"
+RESTATED, KEPT_ELSEWHERE = "RESTATED_BY_HAND", "KEPT_ELSEWHERE"
 
-def master_invoices(booked: DataFrame, hand_kept: DataFrame) -> DataFrame:
-    """Let hand-kept rows take the place of the booked rows of the same document and tax id.
+
+def merged_invoices(booked: DataFrame, validated: DataFrame) -> DataFrame:
+    """Every booked and hand-kept invoice row, with a ``superseded_reason`` if another displaces it.
 
     A booked invoice that nobody touched stays (``KEEP``). One that was transferred to other
-    registers or restated gives way to the hand-kept rows (``UPDATE``), and one that accounting
-    lacks is added (``INSERT``). An invoice kept by hand in several places counts once: transfers go
-    before the other sheets, and then the first path wins.
+    registers or restated gives way to the hand-kept rows of its document and tax id (``UPDATE``),
+    and one that accounting lacks is added (``INSERT``). An invoice kept by hand in several places
+    counts once: transfers go before the other sheets, and then the first path wins.
     """
+    hand_kept = validated.where(F.col("sheet_name").isin(INVOICE_SHEETS))
     precedence = F.array_position(F.lit(INVOICE_SHEETS), F.col("sheet_name"))
     place = F.struct(precedence.alias("precedence"), "relative_path")
     leading = hand_kept.groupBy(*INVOICE_KEY).agg(F.min(place).alias("leading"))
@@ -28,35 +33,93 @@ def master_invoices(booked: DataFrame, hand_kept: DataFrame) -> DataFrame:
     )
     corrections = (
         lookup(hand_kept, leading.join(bookings, INVOICE_KEY, "left"), INVOICE_KEY)
-        .where(place == F.col("leading"))
         .withColumn("original_register", F.coalesce("original_register", "booked_register"))
         .withColumn(ACTION, F.when(F.col("bookings").isNull(), INSERT).otherwise(UPDATE))
-        .select(*hand_kept.columns, ACTION)
+        .withColumn(REASON, F.when(place != F.col("leading"), KEPT_ELSEWHERE))
+        .drop("bookings", "booked_register")
+    )
+    originals = lookup(booked, leading, INVOICE_KEY).withColumns(
+        {ACTION: F.lit(KEEP), REASON: F.when(F.col("leading").isNotNull(), RESTATED)}
     )
-    untouched = lookup(booked, leading, INVOICE_KEY, "left_anti").withColumn(ACTION, F.lit(KEEP))
-    return union_all([corrections, untouched])
+    rows = union_all([corrections, originals])
+    return rows.withColumn("superseded_by", F.col("leading.relative_path")).drop("leading")
 
 
-def publish_master(warehouse: Warehouse, site_rows: DataFrame, validated: DataFrame) -> DataFrame:
-    """Rebuild ``master_invoices``. A site's rows are what accounting booked in its register."""
-    booked = (
-        site_rows.withColumnRenamed("site", "register_name")
-        .withColumn("sheet_name", F.lit(SITE_SHEET))
-        .drop("category", "paid", "remark")
-    )
-    hand_kept = validated.where(F.col("sheet_name").isin(INVOICE_SHEETS))
+def master_rows(merged: DataFrame) -> DataFrame:
+    """The merged rows that count."""
+    return merged.where(F.col(REASON).isNull()).drop(REASON, "superseded_by")
+
+
+def publish_master(warehouse: Warehouse, validated: DataFrame) -> DataFrame:
+    """Rebuild ``master_invoices``, and ``superseded_invoices`` with every row that is not in it."""
     with warehouse.log.step("invoice_master_merge") as step:
-        written = warehouse.table("master_invoices").replace(master_invoices(booked, hand_kept))
-        step.rows_written = written.count
-    return written.rows
+        merged = materialize(merged_invoices(warehouse.read("system_invoices"), validated))
+        written = warehouse.replace_together(
+            master_invoices=master_rows(merged),
+            superseded_invoices=merged.dropna(subset=[REASON]).drop(ACTION),
+        )
+        master = written["master_invoices"]
+        step.rows_written = master.count
+        step.counts = {"superseded": written["superseded_invoices"].count}
+    return master.rows
+
+
+def _validated(warehouse: Warehouse) -> DataFrame:
+    feed, codes = warehouse.read("stage_files"), warehouse.read("master_codes")
+    return materialize(validated_rows(feed, codes))
 
 
 def invoice_master_merge(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the master invoice table from the site workbooks and the clean invoice workbooks."""
+    """Rebuild the master invoice table from accounting's bookings and the clean workbooks."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    feed = warehouse.read("stage_files")
-    site_rows = materialize(site_invoices(site_sheets(feed)))
-    validated = materialize(validated_rows(feed, warehouse.read("master_codes")))
-    return publish_master(warehouse, site_rows, validated)
+    return publish_master(warehouse, _validated(warehouse))
+
+
+def reconcile(site_rows: DataFrame, master: DataFrame) -> DataFrame:
+    """Set each site's own invoices against those booked in its register; ``match_status`` says how.
+
+    ``UNIDENTIFIED`` lacks a document or tax id. ``MATCHED`` and ``AMOUNT_DIFFERS`` stand on both
+    sides, and ``NOT_AT_SITE`` only in the register. What only the site lists is in an
+    ``OTHER_REGISTER`` or ``NOT_BOOKED`` at all.
+    """
+    entries = site_rows.dropna(subset=["site"]).select("site", *INVOICE_KEY, "amount")
+    registers = master.selectExpr("register_name AS site", *INVOICE_KEY, "amount")
+    bookings = lookup(registers, entries.select("site").distinct(), ["site"], "left_semi")
+    at_site = F.col("at_site")
+    sides = (
+        entries.withColumn("at_site", F.lit(True))
+        .union(bookings.withColumn("at_site", F.lit(False)))
+        .groupBy("site", *INVOICE_KEY)
+        .agg(
+            total(F.when(at_site, F.col("amount"))).alias("site_amount"),
+            total(F.when(~at_site, F.col("amount"))).alias("master_amount"),
+            F.some(at_site).alias("listed"),
+            F.some(~at_site).alias("booked"),
+        )
+    )
+    anywhere = master.select(*INVOICE_KEY, F.lit(True).alias("known")).distinct()
+    status = (
+        F.when(F.col("document_no").isNull() | F.col("tax_id").isNull(), "UNIDENTIFIED")
+        .when(F.col("site_amount") == F.col("master_amount"), "MATCHED")
+        .when(F.col("listed") & F.col("booked"), "AMOUNT_DIFFERS")
+        .when(F.col("booked"), "NOT_AT_SITE")
+        .when(F.col("known"), "OTHER_REGISTER")
+        .otherwise("NOT_BOOKED")
+    )
+    return lookup(sides, anywhere, INVOICE_KEY).select(
+        "site", *INVOICE_KEY, "site_amount", "master_amount", status.alias("match_status")
+    )
+
+
+def site_invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the unbooked, misbooked and overlooked invoices of every building site."""
+    warehouse = Warehouse(spark, data_dir)
+    site_rows = site_invoices(site_sheets(warehouse.read("stage_files")))
+    master = master_rows(merged_invoices(warehouse.read("system_invoices"), _validated(warehouse)))
+    needed = [*INVOICE_KEY, "amount"]
+    return reconcile(
+        materialize(site_rows.select("site", *needed)),
+        materialize(master.select("register_name", *needed)),
+    )

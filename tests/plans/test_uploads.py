@@ -6,15 +6,19 @@ from datetime import datetime
 import pytest
 
 from closebook import Warehouse
-from closebook.plans.forecast.extract import CSV_HEADER, forecast_csv_load
+from closebook.plans.forecast.extract import forecast_csv_load, forecast_files_publish
 from closebook.plans.refresh.workbooks import workbook_refresh
 from closebook.plans.uploads.capture import stage_folder_capture
+from closebook.plans.uploads.database import invoice_database_reload
 from closebook.plans.uploads.invoices import SHEET_TABLES, invoice_validated_load
 from closebook.plans.uploads.listing import stage_changes
-from closebook.plans.uploads.master import invoice_master_merge
+from closebook.plans.uploads.master import invoice_master_merge, reconcile
 from closebook.plans.uploads.sheets import read_sheet_table, workbooks_to_tables
 from closebook.plans.uploads.sites import SiteFileError, site_ingest_status, site_workbook_combine
-from tests.support import bag, configured, deliver
+from closebook.sources import files
+from closebook.sources.jdbc import DatabaseTable, embedded_database
+from closebook.sources.stage import current_files
+from tests.support import bag, configured, deliver, frame
 from tests.workbook_builder import uploads, workbook
 
 HEADERS = ["VaV_Dokument", "VaV_KntNipE", "Razem_Netto", "VaV_Rejestr_Master", "VaV_Wariant"]
@@ -109,7 +113,10 @@ def test_a_locked_site_keeps_its_rows_and_strict_mode_stops_on_damage(
 
 
 def test_hand_kept_rows_replace_booked_ones_once(spark, tmp_path, output_dir):
-    booked = site_book(["kept", "t", 1], ["moved", "t", 10], ["moved", "t", 10], [None, "t", 2])
+    booked = [
+        (entry, document, "t", None, amount, "NORTH")
+        for entry, (document, amount) in enumerate([("kept", 1), *[("moved", 10)] * 2, (None, 2)])
+    ]
     hand_kept = {
         "invoices/a.xlsx": invoice_book(
             Faktury_Manualne=[["moved", "t", 9, "EAST"], ["new", "t", 5, "EAST"]]
@@ -120,8 +127,8 @@ def test_hand_kept_rows_replace_booked_ones_once(spark, tmp_path, output_dir):
         ),
         "invoices/faulty.xlsx": invoice_book(Faktury_Manualne=[["kept", "t", 8, "NOWHERE"]]),
     }
-    feed = uploads({"sites/n.xlsx": booked}, site="NORTH") + uploads(hand_kept, first_id=2)
-    data_dir = deliver(tmp_path, stage_files=feed, master_codes=REGISTERS)
+    feed = uploads(hand_kept)
+    data_dir = deliver(tmp_path, stage_files=feed, master_codes=REGISTERS, system_invoices=booked)
     master = invoice_master_merge(spark, data_dir, output_dir=output_dir)
     columns = ["document_no", "original_register", "register_name", "amount", "merge_action"]
     assert bag(master, *columns) == {
@@ -131,6 +138,120 @@ def test_hand_kept_rows_replace_booked_ones_once(spark, tmp_path, output_dir):
         ("moved", "NORTH", "EAST", 6, "UPDATE"): 1,
         ("new", None, "EAST", 5, "INSERT"): 1,
     }
+    superseded = Warehouse(spark, data_dir, output_dir).read("superseded_invoices")
+    assert bag(superseded, "document_no", "amount", "superseded_reason", "superseded_by") == {
+        ("moved", 10, "RESTATED_BY_HAND", "invoices/b.xlsx"): 2,
+        ("moved", 9, "KEPT_ELSEWHERE", "invoices/b.xlsx"): 1,
+        ("new", 7, "KEPT_ELSEWHERE", "invoices/a.xlsx"): 1,
+    }
+
+
+def test_each_site_invoice_gets_its_match_status(spark):
+    columns = "document_no string, tax_id string, amount decimal(26,6)"
+    at_site = [("equal", 1), ("equal", 2), ("more", 5), ("blank", None), (None, 7)]
+    at_site += [("elsewhere", 8), ("nowhere", 9)]
+    in_register = [("equal", 3), ("more", 4), ("blank", None), (None, 7), ("overlooked", 6)]
+    entries = [*((name, "t", n, "N") for name, n in at_site), ("no site", "t", 1, None)]
+    master = [(name, "t", n, "N") for name, n in in_register]
+    master += [("elsewhere", "t", 8, None), ("nowhere", "T", 9, "no site has this register")]
+    found = reconcile(
+        frame(spark, f"{columns}, site string", entries),
+        frame(spark, f"{columns}, register_name string", master),
+    )
+    assert bag(found.drop("site", "tax_id")) == {
+        ("equal", 3, 3, "MATCHED"): 1,
+        ("more", 5, 4, "AMOUNT_DIFFERS"): 1,
+        ("blank", None, None, "AMOUNT_DIFFERS"): 1,
+        (None, 7, 7, "UNIDENTIFIED"): 1,
+        ("overlooked", None, 6, "NOT_AT_SITE"): 1,
+        ("elsewhere", 8, None, "OTHER_REGISTER"): 1,
+        ("nowhere", 9, None, "NOT_BOOKED"): 1,
+    }
+
+
+def test_a_failure_at_any_switch_leaves_all_five_invoice_tables_old(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    def load(version):
+        book = invoice_book(**dict.fromkeys(SHEET_TABLES, [["d", "t", 1, "EAST"]]))
+        feed = uploads({f"invoices/{version}.xlsx": book})
+        data_dir = deliver(tmp_path, stage_files=feed, master_codes=REGISTERS)
+        invoice_validated_load(spark, data_dir, output_dir=output_dir)
+
+    def sources():
+        warehouse = Warehouse(spark, output_dir, output_dir)
+        return {warehouse.read(name).first().relative_path for name in SHEET_TABLES.values()}
+
+    def switch(*arguments, write=files.write_text):
+        if not next(succeeds):
+            raise ConnectionError("stopped at a switch")
+        write(*arguments)
+
+    load("old")
+    monkeypatch.setattr(files, "write_text", switch)
+    for succeeds in (iter([False]), iter([True, False])):
+        with pytest.raises(ConnectionError):
+            load("new")
+        assert sources() == {"invoices/old.xlsx"}
+    succeeds = iter([True, True, False])
+    load("new")
+    assert sources() == {"invoices/new.xlsx"}
+
+
+def test_existing_database_tables_are_refilled_and_keep_their_rules(spark, tmp_path):
+    def reload(*rows):
+        feed = uploads({"invoices/a.xlsx": invoice_book(Faktury_Manualne=rows)})
+        data_dir = deliver(tmp_path, stage_files=feed, master_codes=REGISTERS)
+        return invoice_database_reload(spark, data_dir, url=url, tables=list("ABCDE"))
+
+    url = embedded_database(spark, "accounting")
+    columns = """
+        origin VARCHAR(9) DEFAULT 'WORKBOOK', amount DECIMAL(26, 6) CHECK (amount > 0),
+        original_register VARCHAR(9), register_name CLOB, issued_on DATE, variant_no INT,
+        tax_id VARCHAR(9), document_no VARCHAR(9)
+    """
+    for name in "ABCDE":
+        DatabaseTable(url, name).execute(spark, f"CREATE TABLE {name} ({columns})")
+        DatabaseTable(url, name).execute(spark, f"INSERT INTO {name} (origin) VALUES ('OLD')")
+    for _ in range(2):
+        assert reload([" Żó ", "t", 5, "EAST"]).collect() == [
+            ("Faktury_Manualne", " Żó ", "t", None, None, "EAST", None, 5, "WORKBOOK")
+        ]
+    with pytest.raises(Exception, match="check constraint"):
+        reload(["d", "t", -5, "EAST"])
+
+
+def test_workbooks_are_unpacked_by_several_tasks_however_small(spark):
+    feed = frame(spark, "stage_files", uploads({f"{n}.xlsx": b"" for n in range(40)}))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        tasks = bag(current_files(feed).selectExpr("spark_partition_id()"))
+    assert len(tasks) > spark.sparkContext.defaultParallelism // 2
+
+
+@pytest.mark.parametrize("route", ["stage", "folder"])
+def test_csv_files_reach_the_kpi_table_by_either_route(spark, tmp_path, output_dir, route):
+    contents = {
+        "forecast/a/x.csv": b'"Currency","Time"\nEUR,2024.07,b,o,item,1\n\nshort\n',
+        "forecast/b/x.csv": b"header\r\nEUR,2024.07,b,o,item,2\r\nEUR,2024.07,b,o,item,2",
+        "forecast/_y.csv": b"header\nEUR,2024.07,b,o,item,10\nEUR,2024.07,b,o,item,ten\n",
+        "forecast/empty.csv": b"",
+    }
+    for path, content in contents.items():
+        (tmp_path / "box" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "box" / path).write_bytes(content)
+    data_dir = deliver(
+        tmp_path,
+        stage_files=uploads(contents) if route == "stage" else [],
+        master_codes=[{"list_name": "forecast_kpi", "code": "item", "mapped_to": "Sales"}],
+        kpi_results=[{"sources": "BPC_MGMK", "code": "old"}, {"code": "other"}],
+    )
+    folder = str(tmp_path / "box") if route == "folder" else None
+    results = forecast_files_publish(spark, data_dir, output_dir=output_dir, folder=folder)
+    assert bag(results, "code", "amount") == {("Sales", 15): 1, ("other", None): 1}
+    assert bag(Warehouse(spark, data_dir, output_dir).read("forecast_staging_rejects")) == {
+        ("forecast/a/x.csv", 4, "short", "FIELD_COUNT"): 1,
+        ("forecast/_y.csv", 3, "EUR,2024.07,b,o,item,ten", "BAD_VALUE"): 1,
+    }
 
 
 def test_rejected_csv_lines_are_stored_with_their_file(spark, tmp_path, output_dir):
@@ -145,12 +266,11 @@ def test_rejected_csv_lines_are_stored_with_their_file(spark, tmp_path, output_d
 
 
 def test_a_large_csv_file_in_a_folder_is_shared_by_several_tasks(spark, tmp_path):
-    lines = [f"EUR,2024.01,b,o,i,{amount}" for amount in range(2000)]
-    (tmp_path / "big.csv").write_text("\n".join([CSV_HEADER, *lines]))
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
-        loaded = forecast_csv_load(spark, str(tmp_path), folder=str(tmp_path))
+    lines = [f"EUR,2024.01,b,o,i,{amount}" for amount in range(150_000)]
+    (tmp_path / "big.csv").write_text("\n".join(["header", *lines]))
+    loaded = forecast_csv_load(spark, str(tmp_path), folder=str(tmp_path))
     assert len(loaded.inputFiles()) > 1
-    assert sorted(row.amount for row in loaded.collect()) == list(range(2000))
+    assert sorted(row.amount for row in loaded.collect()) == list(range(150_000))
 
 
 def test_the_stage_is_compared_with_the_listing_of_the_last_run(spark, tmp_path, output_dir):
@@ -165,17 +285,26 @@ def test_the_stage_is_compared_with_the_listing_of_the_last_run(spark, tmp_path,
     assert changes(first + again) == Counter([("a", "DELETE", True), ("a", "INSERT", True)])
 
 
-def test_a_refresh_keeps_a_locked_site_in_the_master_table(spark, tmp_path, output_dir):
+def test_a_refresh_keeps_a_locked_file_and_drops_a_deleted_one(spark, tmp_path, output_dir):
     hand_kept = {"invoices/a.xlsx": invoice_book(Faktury_Manualne=[["new", "t", 5, "EAST"]])}
-    for content in (site_book(["booked", "t", 1]), None):
-        feed = uploads({"sites/n.xlsx": content}, site="NORTH") + uploads(hand_kept, first_id=2)
-        data_dir = deliver(tmp_path, stage_files=feed, master_codes=REGISTERS)
+    old, new = site_book(["old", "t", 1]), site_book(["new", "t", 1])
+    first = uploads(hand_kept) + uploads({"sites/gone.xlsx": old}, first_id=2, site="SOUTH")
+    first += uploads({"sites/a.xlsx": old, "sites/b.xlsx": old}, first_id=3, site="NORTH")
+    later = uploads({"sites/a.xlsx": None, "sites/b.xlsx": new}, first_id=5, site="NORTH")
+    later += [{"change_id": 7, "relative_path": "sites/gone.xlsx", "change_action": "DELETE"}]
+    for feed in (first, first + later):
+        data_dir = deliver(tmp_path, stage_files=feed, master_codes=REGISTERS, system_invoices=[{}])
         audit = workbook_refresh(spark, data_dir, output_dir=output_dir)
     assert bag(audit) == {
-        ("site_workbook_combine", "COMPLETED", 0): 1,
+        ("site_workbook_combine", "COMPLETED", 1): 1,
         ("invoice_validated_load", "COMPLETED", 1): 1,
         ("invoice_master_merge", "COMPLETED", 2): 1,
     }
+    stored = Warehouse(spark, data_dir, output_dir).read("site_invoices")
+    assert bag(stored, "relative_path", "document_no") == {
+        ("sites/a.xlsx", "old"): 1,
+        ("sites/b.xlsx", "new"): 1,
+    }
 
 
 def test_a_plain_folder_feeds_the_upload_jobs(spark, tmp_path):
