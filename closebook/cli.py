@@ -15,6 +15,8 @@ from closebook.streaming.upsert import Polling
 OPTION_FORMS = {
     "process_id": {"type": int},
     "roots": {"nargs": "+"},
+    "schemas": {"nargs": "+"},
+    "tables": {"nargs": "+"},
     "share": {"type": float},
     "strict": {"action": "store_true"},
 }
@@ -38,7 +40,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         command.add_argument("--every", help='keep running and poll this often, e.g. "5 minutes"')
         command.add_argument("--files-per-batch", type=int)
     elif default is inspect.Parameter.empty:
-        command.add_argument(_flag(name), required=True)
+        command.add_argument(_flag(name), required=True, **OPTION_FORMS.get(name, {}))
     else:
         command.add_argument(_flag(name), default=default, **OPTION_FORMS.get(name, {}))
 

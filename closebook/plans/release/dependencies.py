@@ -71,7 +71,7 @@ def table_change_impact(
     )
     tables = objects.where(F.col("object_type") == "BASE TABLE").select(_own_name().alias("node"))
     return (
-        reachable(tables, materialize(used_by))
+        reachable(tables, used_by)
         .where(F.col("distance") > 0)
         .select("origin.*", "node.*", "distance")
         .toDF("table_schema", "table_name", "object_schema", "object_name", "distance")

@@ -1,13 +1,15 @@
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from closebook import Warehouse
 from closebook.operators.merge import assign_where
-from closebook.plans.release.backup import recreate_tables
+from closebook.plans.release.backup import TABLE, PooledTables, SeparateTables
 from closebook.plans.release.dependencies import release_waves
 from closebook.plans.release.inventory import OBJECT_LIST, release_prepare, routine_arguments
 from closebook.plans.release.rewrite import release_rewrite
+from closebook.plans.release.schemas import schemas_apply, schemas_prepare
 from tests.support import bag, deliver, frame
 
 
@@ -33,7 +35,7 @@ def test_only_whole_words_are_rewritten(spark, tmp_path):
 
 def test_rewriting_respects_edits_of_the_stored_list(spark, tmp_path, output_dir):
     objects = [
-        defined(name, f"view {name}", database="TEST_DB") for name in ("NEW", "HELD", "DONE")
+        defined(name, f"{name} TEST_DB.T", database="TEST_DB") for name in ("NEW", "HELD", "DONE")
     ]
     data_dir = deliver(tmp_path, schema_objects=objects)
     release_prepare(spark, data_dir, output_dir=output_dir, source="TEST_DB")
@@ -42,8 +44,8 @@ def test_rewriting_respects_edits_of_the_stored_list(spark, tmp_path, output_dir
     edited = assign_where(listed.read(), F.col("obj_name") == "HELD", {"to_release": F.lit(0)})
     listed.replace(assign_where(edited, F.col("obj_name") == "DONE", done))
 
-    rewritten = release_rewrite(spark, data_dir, output_dir=output_dir, source="TEST_DB")
-    assert bag(rewritten, "release_ddl") == {("view PROD_DB.S$1.NEW",): 1, ("by hand",): 1}
+    rewritten = bag(release_rewrite(spark, data_dir, output_dir=output_dir), "release_ddl")
+    assert rewritten == {("PROD_DB.S$1.NEW PROD_DB.T",): 1, ("by hand",): 1}
     assert listed.read().count() == 3
 
 
@@ -73,13 +75,81 @@ def test_waves_follow_whole_qualified_names(spark, tmp_path):
     assert dict(waves.select("obj_name", "wave").collect()) == expected
 
 
-def test_copies_outlive_the_recreated_tables(spark, output_dir):
-    warehouse = Warehouse(spark, output_dir, output_dir)
+def test_objects_are_numbered_by_status_kind_age_and_name(spark, tmp_path):
+    def made(database, kind, name, day, ddl="ddl"):
+        return (database, "S", kind, name, None, datetime(2024, 1, day), ddl)
+
+    objects = [
+        made("DEV_DB", "VIEW", "same", 1, "from dev_db.s.t"),
+        made("PROD_DB", "VIEW", "same", 1, "FROM PROD_DB.S.T"),
+        made("PROD_DB", "FILE_FORMAT", "dropped", 1),
+        made("DEV_DB", "VIEW", "a young", 3),
+        made("DEV_DB", "VIEW", "B young", 3),
+        made("DEV_DB", "VIEW", "old", 2),
+        made("DEV_DB", "BASE TABLE", "spaced", 9, "a b"),
+        made("PROD_DB", "BASE TABLE", "spaced", 1, "a  b"),
+        made("DEV_DB", "FILE_FORMAT", "format", 9),
+        made("DEV_DB", "FILE_FORMAT", "A_TEMP_B", 1),
+    ]
+    listed = release_prepare(spark, deliver(tmp_path, schema_objects=objects))
+    assert sorted(listed.drop("object_schema", "obj_type").collect()) == [
+        (1, "format", "SOURCE_ONLY", 1),
+        (2, "spaced", "DIFFERENT", 1),
+        (3, "old", "SOURCE_ONLY", 1),
+        (4, "B young", "SOURCE_ONLY", 1),
+        (5, "a young", "SOURCE_ONLY", 1),
+        (6, "dropped", "TARGET_ONLY", 0),
+        (7, "same", "SAME", 0),
+    ]
+
+
+def test_one_schema_goes_into_another_and_a_restart_loses_no_backup(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    def table(database, schema, name, column):
+        ddl = f"table {name} ({column}) like {database}.{schema}.BASE"
+        return (database, schema, "BASE TABLE", name, None, datetime(2024, 1, 1), ddl)
+
+    columns = {"CHANGED": "b", "HELD": "b", "SAME": "a"}
+    objects = [table("DEV_DB", "WORK", name, column) for name, column in columns.items()]
+    objects += [table("PROD_DB", "LIVE", name, "a") for name in columns]
+    data_dir = deliver(tmp_path, schema_objects=[*objects, table("DEV_DB", "OTHER", "X", "a")])
+    warehouse = Warehouse(spark, data_dir, output_dir)
     rows = frame(spark, "value int", [(1,), (1,), (None,)])
-    warehouse.replace_together(changed=rows, other=rows, _TRANS_COPY_changed=rows.limit(1))
-    released = {"changed": "value int, note string", "new": "id bigint", "eligibility": "id bigint"}
-    copies = recreate_tables(warehouse, released)
-    assert list(copies) == ["_TRANS_COPY_changed"]
-    assert bag(warehouse.read("_TRANS_COPY_changed")) == bag(warehouse.read("other")) == bag(rows)
-    assert warehouse.read("changed").columns == ["value", "note"]
-    assert warehouse.read("changed").count() == warehouse.read("new").count() == 0
+    for name in columns:
+        warehouse.table(f"LIVE.{name}").replace(rows)
+    warehouse.table("LIVE._TRANS_COPY_CHANGED").replace(rows.limit(1))
+
+    listed = schemas_prepare(spark, data_dir, schemas=["WORK=LIVE"], output_dir=output_dir)
+    reviewed = assign_where(listed, F.col("obj_name") == "HELD", {"to_release": F.lit(0)})
+    warehouse.table(OBJECT_LIST).replace(reviewed)
+
+    def empty_and_stop(tables, chosen, empty=SeparateTables.empty):
+        empty(tables, chosen)
+        raise ConnectionError("stopped before the list was updated")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(SeparateTables, "empty", empty_and_stop)
+        schemas_apply(spark, data_dir, output_dir=output_dir)
+    for _ in range(2):
+        released = schemas_apply(spark, data_dir, output_dir=output_dir)
+    assert sorted(released.select("obj_name", "obj_status", "release_ddl").collect()) == [
+        ("CHANGED", "DIFFERENT", "table PROD_DB.LIVE.CHANGED (b) like PROD_DB.LIVE.BASE"),
+        ("HELD", "DIFFERENT", None),
+        ("SAME", "SAME", None),
+    ]
+    assert warehouse.read("LIVE.CHANGED").isEmpty() and not warehouse.has("LIVE._TRANS_COPY_HELD")
+    for name in ("_TRANS_COPY_CHANGED", "HELD", "SAME"):
+        assert bag(warehouse.read(f"LIVE.{name}")) == bag(rows)
+
+
+def test_pooled_copies_replace_older_ones_and_outlive_their_tables(spark, output_dir):
+    columns = "table_schema string, table_name string, value int"
+    untouched = [("S", "other", 3), ("T", "a b", 4)]
+    rows = [("S", "a b", 1), ("S", "a b", 1), ("S", "_TRANS_COPY_a b", 2), *untouched]
+    tables = PooledTables(Warehouse(spark, output_dir, output_dir).table("pool"))
+    tables.stored.replace(frame(spark, columns, rows))
+    chosen = frame(spark, columns, [("S", "a b", 0), ("S", "absent", 0)]).select(*TABLE)
+    tables.back_up(chosen)
+    tables.empty(chosen)
+    assert sorted(tables.stored.read().collect()) == [("S", "_TRANS_COPY_a b", 1)] * 2 + untouched
