@@ -13,10 +13,12 @@ from closebook import ReportingContext, Warehouse
 from closebook.context import CURRENT_CLOSE
 from closebook.plans.forecast.load import forecast_load
 from closebook.plans.forecast.working_capital import working_capital_days_load
+from closebook.plans.kpis.accuracy import forecast_accuracy_load
 from closebook.plans.kpis.growth import growth_kpi_load
 from closebook.plans.kpis.scenarios import scenario_rollup_load
 from closebook.plans.ledger.staging import load_all_sources, load_sources
 from closebook.plans.refresh import monthly
+from closebook.plans.refresh.gated import refresh_if_open
 from closebook.plans.reports.delivery import latest_report_export, measure_pivot_view
 from closebook.plans.reports.traffic_lights import traffic_light_load
 from closebook.sources.catalog import create_table_function
@@ -146,6 +148,41 @@ def test_a_stopped_refresh_goes_on_where_it_stopped(spark, output_dir, monkeypat
     assert_same_rows(warehouse.read("kpi_results"), run_sql(unbroken, data_dir))
 
 
+def test_each_close_keeps_its_rows_once_when_another_is_loaded(spark, output_dir):
+    data_dir, august = sample_dir("sf0.001"), ReportingContext.for_month(2024, 8)
+    for close in (CURRENT_CLOSE, august, CURRENT_CLOSE):
+        monthly.full_refresh(spark, data_dir, output_dir=output_dir, context=close)
+    expected = bag(Warehouse(spark, data_dir).read("kpi_results"))
+    for load in (growth_kpi_load, forecast_accuracy_load, scenario_rollup_load):
+        expected += bag(load(spark, data_dir)) + bag(load(spark, data_dir, context=august))
+    stored = Warehouse(spark, data_dir, output_dir).read("kpi_results")
+    assert bag(stored.where("NOT sources <=> 'BPC_MGMK'")) == {
+        row: copies for row, copies in expected.items() if row[0] != "BPC_MGMK"
+    }
+
+
+def test_an_open_gate_starts_one_refresh_and_a_closed_one_none(spark, output_dir, monkeypatch):
+    columns = "warehouse_id int, at int, sequence int, finished_process string, log_text string"
+    rows = [(number, 1, 1, "feed", "end") for number in (1, 2, 3)] + [(4, 1, 1, "other", "end")]
+    signals = frame(spark, columns, rows).selectExpr("*", "warehouse_id < 3 AS flag_active")
+    warehouse, meanwhile = Warehouse(spark, sample_dir("sf0.001"), output_dir), []
+
+    def publish_while_asked_again(warehouse, context):
+        meanwhile.append(refresh_if_open(signals.limit(1), "feed", warehouse).first())
+        return monthly.publish_growth(warehouse, context)
+
+    monkeypatch.setattr(monthly, "STEPS", {"growth_kpi_load": publish_while_asked_again})
+    closed = [(3, "FLAG_OFF", 0, 0), (4, "UPSTREAM_NOT_LAST", 0, 0)]
+    assert bag(refresh_if_open(signals.offset(2), "feed", warehouse)) == Counter(closed)
+    assert warehouse.log.read().isEmpty()
+
+    written = growth_kpi_load(spark, warehouse.data_dir).count()
+    opened = [(number, "REFRESHED", 1, written) for number in (1, 2)]
+    for _ in range(2):
+        assert bag(refresh_if_open(signals, "feed", warehouse)) == Counter(opened + closed)
+    assert meanwhile == [(1, "LOAD_NOT_IDLE", 0, 0)] * 2
+
+
 def test_all_sources_load_once_with_unique_ids(spark, output_dir):
     data_dir = sample_dir("sf0.01")
     create_table_function("F_STG_OTHER", frame(spark, STAGED_FACT, [{}]), STAGED_FACT)
@@ -184,10 +221,21 @@ def test_the_chart_view_follows_its_table(spark, tmp_path):
     assert spark.table("chart_measures").first().customer_nps_chart_mat_nps == 2
 
 
+def test_the_chart_view_follows_what_is_published(spark, tmp_path):
+    def cell(amount):
+        return [{"kpi_key": "50070020", "data_type": "Actual", "amount": amount}]
+
+    folder = deliver(tmp_path, report_cells=cell(1))
+    cells = Warehouse(spark, folder, folder).table("report_cells")
+    assert measure_pivot_view(spark, folder).first()[-1] == 1
+    for change, amount in [(cells.append, 2), (cells.replace, 0)]:
+        change(frame(spark, "report_cells", cell(amount)))
+        assert spark.table("chart_measures").first().customer_nps_chart_mat_nps == amount
+
+
 def test_export_files_hold_the_lines_in_name_order(spark, output_dir):
     latest_report_export(spark, sample_dir("sf0.001"), output_dir=output_dir)
     lines = latest_report_export(spark, sample_dir("sf0.01"), output_dir=output_dir).count()
-    (folder,) = Warehouse(spark, output_dir, output_dir).table("report_export").folders()
-    files = sorted(Path(folder.removeprefix("file:")).glob("*.parquet"))
+    files = sorted(Path(output_dir, "report_export").rglob("*.parquet"))
     numbers = [number for file in files for number in pq.read_table(file)["line_no"].to_pylist()]
     assert len(files) > 1 and numbers == list(range(1, lines + 1))
