@@ -1,28 +1,16 @@
-"""Statistical yardsticks for published figures: one small model per series, fitted in Spark SQL.
+"""A statistical baseline for sales: one small model per series, fitted in Spark SQL."""
 
-Every series is first reduced to one row per month, so the calendar bounds all windows here.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.context import CURRENT_CLOSE, ReportingContext
 from closebook.functions.amounts import repeatable_sum
-from closebook.functions.logic import is_true
 from closebook.plans.kpis.analysis import monthly_sales
 from closebook.sources.warehouse import read_table
 
 TRAINING_YEARS = 3
 FEWEST_TRAINING_MONTHS = 12
 
-NEIGHBOURS = 3
-FEWEST_SCORED_MONTHS = 8
-ANOMALY_THRESHOLD = 5.0
-# Turns the median absolute deviation of normal noise into its standard deviation.
-MAD_TO_SIGMA = 1.4826
-# Deviations below this share of a series' typical figure are taken for normal in any series.
-NOISE_FLOOR = 0.02
-
 
 def _calendar_months(sales: DataFrame, year: int) -> DataFrame:
     """Per series and month of the year, the moments of log sales (y) against years from now (x)."""
@@ -83,61 +71,8 @@ def sales_baseline(sales: DataFrame, context: ReportingContext) -> DataFrame:
     )
 
 
-def _median(ascending: Column) -> Column:
-    middle = (F.size(ascending) - 1) / 2
-    below, above = F.floor(middle).cast("int"), F.ceil(middle).cast("int")
-    return (F.get(ascending, below) + F.get(ascending, above)) / 2
-
-
-def _around(value: Column, window: WindowSpec) -> Column:
-    """The values of the rows next to a row, without its own, in ascending order."""
-    offsets = [offset for offset in range(-NEIGHBOURS, NEIGHBOURS + 1) if offset]
-    values = F.array(*[F.lag(value, offset).over(window) for offset in offsets])
-    return F.sort_array(F.array_compact(values))
-
-
-def anomaly_scores(results: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """Score each monthly figure by how far it lies from what the rest of its series suggests.
-
-    ``expected`` is the median of the months around it or, where that fits better, of the same month
-    in the quarters around it, as with five-week quarter ends. ``score`` is the distance from that
-    in units of the series' usual distance. All of these are medians, so a wrong figure neither
-    hides itself nor implicates its neighbours. Series that are too short to judge get no score.
-    """
-    keys = ["sources", "code", "oru", "mru", "data_type", "currency", "type_of_calc"]
-    time = ["fiscal_year", "period_no"]
-    monthly = Window.partitionBy(*keys).orderBy(*time)
-    quarterly = Window.partitionBy(*keys, F.col("period_no") % 3).orderBy(*time)
-    series = Window.partitionBy(*keys)
-
-    value = F.col("_value")
-    by_month, by_quarter = _median(F.col("_months")), _median(F.col("_quarters"))
-    quarters_fit = F.abs(value - by_quarter) < F.abs(value - by_month)
-    usual_distance = F.median(F.abs(value - by_month)).over(series) * MAD_TO_SIGMA
-    noise_floor = F.median(F.abs(value)).over(series) * NOISE_FLOOR
-    score = F.try_divide(value - F.col("expected"), F.greatest(usual_distance, noise_floor))
-    return (
-        results.where((F.col("type_period") == "ITM") & F.col("period_no").between(1, 12))
-        .dropna(subset=["fiscal_year", "amount"])
-        .groupBy(*keys, *time)
-        .agg(F.max("amount").alias("amount"))
-        .withColumn("_value", F.col("amount").cast("double"))
-        .withColumn("_months", _around(value, monthly))
-        .withColumn("_quarters", _around(value, quarterly))
-        .withColumn("expected", F.when(quarters_fit, by_quarter).otherwise(by_month))
-        .withColumn("score", F.when(F.count("*").over(series) >= FEWEST_SCORED_MONTHS, score))
-        .withColumn("is_anomaly", is_true(F.abs("score") > threshold))
-        .drop("_value", "_months", "_quarters")
-    )
-
-
 def sales_baseline_model(
     spark: SparkSession, data_dir: str, *, context: ReportingContext = CURRENT_CLOSE
 ) -> DataFrame:
     """A statistical baseline for each unit pair's sales, beside this year's actuals."""
     return sales_baseline(monthly_sales(read_table(spark, data_dir, "kpi_results")), context)
-
-
-def kpi_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every monthly KPI figure with a score, and a flag on those that look wrong."""
-    return anomaly_scores(read_table(spark, data_dir, "kpi_results"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from closebook.context import CURRENT_CLOSE
 from closebook.plans.forecast.extract import approx_heavy_units, approx_unit_coverage
 from closebook.plans.kpis.analysis import monthly_sales
-from closebook.plans.kpis.models import anomaly_scores, sales_baseline, sales_baseline_model
+from closebook.plans.kpis.anomalies import anomaly_scores
+from closebook.plans.kpis.models import sales_baseline, sales_baseline_model
 from closebook.plans.staff.history import staff_on
 from closebook.plans.staff.pay import (
     POSITION,
@@ -183,7 +184,7 @@ def test_planted_errors_are_flagged_and_little_else(spark):
     flagged = set(bag(scores.where("is_anomaly"), "oru", "fiscal_year", "period_no"))
     assert len(flagged & planted) >= 0.95 * len(planted)
     assert len(flagged - planted) <= 0.005 * len(rows)
-    assert bag(scores.where("oru = 'new'"), "score", "is_anomaly") == {(None, False): 1}
+    assert bag(scores.where("oru = 'new'"), "score", "is_anomaly") == {(None, None): 1}
 
 
 def test_a_long_month_at_every_quarter_end_is_normal(spark):
@@ -192,3 +193,28 @@ def test_a_long_month_at_every_quarter_end_is_normal(spark):
         for month, days in enumerate([28, 28, 35] * 4, start=1)
     ]
     assert bag(anomaly_scores(frame(spark, "kpi_results", rows)), "score") == {(0,): 12}
+
+
+def test_no_figure_passes_for_clean_without_being_scored(spark):
+    wrong = 1_000_000_000
+    series = {
+        "short": [100] * 6 + [wrong],
+        "very short": [100, 103, wrong],
+        "zeros": [0] * 5 + [wrong] + [0] * 6,
+        "constant": [100] * 5 + [101] + [100] * 6,
+        "noisy": [100, 104, 97, 102, 99, 95, 103, 100],
+        "lone": [7],
+    }
+    figures = [(name, "ITM", *at) for name, own in series.items() for at in enumerate(own, 1)]
+    figures += [("noisy", "ITM", 3, -wrong), ("noisy", "ITM", 9, None)]
+    figures += [("quarters", "ITQ", *at) for at in enumerate([10, 11, wrong, 10], 1)]
+    rows = [dict(zip(["oru", "type_period", "period_no", "amount"], row)) for row in figures]
+    scores = anomaly_scores(frame(spark, "kpi_results", rows * 2)).collect()
+    assert len(scores) == len(rows)
+    assert {(row.oru, row.amount) for row in scores if row.is_anomaly} == {
+        *((name, wrong) for name in ("short", "very short", "zeros", "quarters")),
+        ("constant", 101),
+        ("noisy", -wrong),
+    }
+    unscored = {(row.oru, row.score_status) for row in scores if row.is_anomaly is None}
+    assert unscored == {("lone", "NOTHING_TO_COMPARE"), ("noisy", "NO_AMOUNT")}
