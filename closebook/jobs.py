@@ -26,3 +26,12 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         and not name.startswith("_")
         and inspect.getfullargspec(function).args == ["spark", "data_dir"]
     }
+
+
+def plain_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that need nothing but the folder of tables."""
+    return {
+        name: job
+        for name, job in all_jobs().items()
+        if len(inspect.getfullargspec(job).kwonlyargs) == len(job.__kwdefaults__ or {})
+    }

@@ -60,7 +60,7 @@ def varies(column: str) -> Column:
 def missing_parents(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """A column's non-null values that a one-column table lacks, each with its ``row_count``."""
     used = children.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("row_count"))
-    return lookup(used, parents.toDF(column).distinct(), [column], "left_anti")
+    return used.join(parents.toDF(column).distinct(), column, "left_anti")
 
 
 def outside_domain(

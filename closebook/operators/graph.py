@@ -1,39 +1,75 @@
 """Walks over graphs in which a node may have many parents.
 
-Each step is a join whose result is written to the shared folder, so there is no limit on depth and
-a lost executor costs one step at most.
+A node with a single edge into it is reached one step after its parent, so chains and trees of such
+nodes are first contracted by pointer jumping. The walk then takes a pass per junction on a path,
+however long the chains between, and each pass writes only the distances that it improves. There is
+no limit on depth, and a lost executor costs one pass at most.
 """
 
+from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.operators.keyed import lookup
-from closebook.sources.scratch import scratch_path, write_new
+from closebook.operators.hierarchy import climb
+from closebook.sources.scratch import materialize, scratch_path, write_new
+
+PAIR = ["origin", "node"]
+
+# From the hops, the distances that just changed and the best so far, the distances on offer.
+Relax = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+
+
+def _along(reached: DataFrame, hops: DataFrame) -> DataFrame:
+    arrived = reached.withColumnRenamed("node", "source").join(hops, "source")
+    return arrived.withColumn("distance", F.col("distance") + F.col("length"))
+
+
+def _walk(seeds: DataFrame, edges: DataFrame, relax: Relax) -> DataFrame:
+    edges = materialize(edges.select("source", F.col("target").alias("node")).distinct())
+    folder = scratch_path(seeds.sparkSession)
+    changed = write_new(seeds.distinct().withColumn("distance", F.lit(0)), f"{folder}/pass=0")
+
+    inputs = edges.groupBy("node").agg(F.count("*").alias("edges"), F.min("source").alias("parent"))
+    links = inputs.where("edges = 1").join(changed.rows, "node", "left_anti").drop("edges")
+    chains = climb(links).selectExpr("top AS source", "node", "distance AS length")
+    heads = chains.toDF("head", "source", "depth")
+    hops = materialize(
+        edges.join(chains, "node", "left_anti")
+        .join(heads, "source", "left")
+        .withColumns({"source": F.coalesce("head", "source"), "length": F.zeroifnull("depth") + 1})
+        .select("source", "node", "length")
+    )
+    for number in count(1):
+        known = seeds.sparkSession.read.schema(changed.rows.schema).parquet(folder)
+        best = known.groupBy(*PAIR).agg(F.min("distance").alias("distance"))
+        compared = relax(hops, changed.rows, best).join(best.toDF(*PAIR, "before"), PAIR, "left")
+        improved = compared.where("before IS NULL OR distance < before").drop("before")
+        changed = write_new(improved, f"{folder}/pass={number}")
+        if not changed.count:
+            return best.union(_along(best, chains).select(*best.columns))
+
+
+def _by_any_edge(hops: DataFrame, changed: DataFrame, best: DataFrame) -> DataFrame:
+    return _along(changed, hops).groupBy(*PAIR).agg(F.min("distance").alias("distance"))
 
 
 def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """Breadth-first search from all seeds (``node``) at once, along ``source`` to ``target``.
+    """Search from all seeds (``node``) at once, along ``source`` to ``target``.
 
-    Returns ``origin``, ``node`` and their shortest ``distance``; a seed reaches itself at 0. The
-    edges are read in every step, so materialize them if they are costly to compute.
+    Returns ``origin``, ``node`` and their shortest ``distance``; a seed reaches itself at 0.
     """
-    spark = seeds.sparkSession
-    folder = scratch_path(spark)
-    start = seeds.select(F.col("node").alias("origin"), "node").distinct()
-    frontier = write_new(start, f"{folder}/distance=0")
-    for distance in count(1):
-        visited = spark.read.schema(start.schema).parquet(folder)
-        found = (
-            frontier.rows.join(edges, F.col("node") == F.col("source"))
-            .select("origin", F.col("target").alias("node"))
-            .distinct()
-            .join(visited, ["origin", "node"], "left_anti")
-        )
-        frontier = write_new(found, f"{folder}/distance={distance}")
-        if frontier.count == 0:
-            return visited
+    return _walk(seeds.select(F.col("node").alias("origin"), "node"), edges, _by_any_edge)
+
+
+def _by_all_needs(hops: DataFrame, changed: DataFrame, best: DataFrame) -> DataFrame:
+    """A name is there with its first provider, and an item can go once all its names are."""
+    offers, is_item = _by_any_edge(hops, changed, best), F.col("node.item").isNotNull()
+    needs = offers.where(is_item).select(*PAIR).join(hops, "node")
+    met = needs.join(best.withColumnRenamed("node", "source"), ["origin", "source"], "left")
+    last = F.when(F.count("distance") == F.count("*"), F.max(F.col("distance") + F.col("length")))
+    return offers.where(~is_item).union(met.groupBy(*PAIR).agg(last.alias("distance")).dropna())
 
 
 def dependency_waves(items: DataFrame, in_place: DataFrame) -> DataFrame:
@@ -43,20 +79,22 @@ def dependency_waves(items: DataFrame, in_place: DataFrame) -> DataFrame:
     item ``provides``. ``in_place`` provides names from the start. Any one provider of a name meets
     the need for it, from the next wave on.
     """
-    spark = items.sparkSession
-    folder = scratch_path(spark)
-    # One item's needs are as few as the names in one definition.
-    ready = F.count("needs").over(Window.partitionBy("item")) == 0
-    waiting, providers = items, in_place
-    for wave in count(1):
-        met = providers.select(F.col("provides").alias("needs"), F.lit(True).alias("met"))
-        unmet = lookup(waiting, met.distinct(), ["needs"]).select(
-            "item", "provides", F.when(F.col("met").isNull(), F.col("needs")).alias("needs")
-        )
-        state = write_new(
-            unmet.withColumn("ready", ready), f"{folder}/wave={wave}", ready=F.count_if("ready")
+
+    def node(item: str | None, name: str | None) -> Column:
+        fields = {"item": item, "provides": name}
+        typed = (
+            (F.col(given) if given else F.lit(None)).cast(items.schema[field].dataType).alias(field)
+            for field, given in fields.items()
         )
-        if state.metrics["ready"] in (0, state.count):
-            waves = spark.read.schema(state.rows.schema).parquet(folder)
-            return waves.where("ready").select("item", "wave").distinct()
-        waiting, providers = state.rows.where(~F.col("ready")), state.rows.where("ready")
+        return F.struct(*typed)
+
+    items = materialize(items)
+    unmet = items.dropna(subset=["needs"]).join(in_place.toDF("needs"), "needs", "left_anti")
+    needed = unmet.select(node(None, "needs"), node("item", None))
+    provided = items.select(node("item", None), node(None, "provides"))
+    edges = needed.union(provided).toDF("source", "target")
+    free = items.join(unmet.select("item"), "item", "left_anti")
+    seeds = free.select(F.lit(0).alias("origin"), node("item", None).alias("node"))
+    # From one item to the next are two edges, by way of a name.
+    waves = _walk(seeds, edges, _by_all_needs).selectExpr("node.item", "int(distance / 2) + 1 wave")
+    return waves.dropna(subset=["item"])

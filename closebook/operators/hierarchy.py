@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.amounts import TOTAL, total
-from closebook.operators.graph import reachable
 from closebook.operators.keyed import lookup
 from closebook.operators.ordered import over_earlier_rows
 from closebook.operators.reshape import union_all
@@ -72,13 +71,20 @@ def subtrees(links: DataFrame, is_root: Column) -> DataFrame:
     A node below two chosen roots is listed under both. A root on a cycle raises ``CycleError``.
     """
     links = materialize(links)
-    seeds = links.where(is_root)
-    downwards = links.select(F.col("parent").alias("source"), F.col("node").alias("target"))
-    below = reachable(seeds.select("node"), downwards)
-    own_parent = seeds.select(F.col("node").alias("origin"), F.col("parent").alias("node"))
-    if looping := below.join(own_parent, ["origin", "node"]).head():
-        raise CycleError(f"root {looping.origin} lies on a cycle")
-    return links.join(below.withColumnRenamed("origin", "top"), "node")
+    roots = links.where(is_root).selectExpr("node", "node AS top", "0 AS distance")
+    below, jumps, span = materialize(roots), links.selectExpr("node", "parent AS top"), 1
+    while True:
+        # ``jumps`` leads ``span`` links up, and ``below`` has all that lies closer under a root.
+        further = jumps.join(_as_targets(below, "distance"), "top").select(
+            "node", "above.top", (F.col("above.distance") + span).alias("distance")
+        )
+        found = write_new(further, looping=F.count_if(F.col("node") == F.col("top")))
+        if found.metrics["looping"]:
+            raise CycleError(f"root {found.rows.where('node = top').first().top} lies on a cycle")
+        if not found.count:
+            return links.join(below, "node")
+        below, span = below.union(found.rows), span * 2
+        jumps = materialize(jumps.join(_as_targets(jumps), "top").select("node", "above.top"))
 
 
 def ancestors(links: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from closebook import build_session
 
@@ -28,3 +29,20 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "published")
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of everything that is written or checkpointed during a test."""
+    plans = []
+
+    def recording(action):
+        def record(rows):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows)
+
+        return record
+
+    monkeypatch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+    monkeypatch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint))
+    return plans

@@ -1,7 +1,10 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from closebook.operators.graph import dependency_waves, reachable
+from closebook.operators.hierarchy import subtrees
 from tests.support import bag, frame
 
 
@@ -39,3 +42,16 @@ def test_an_item_waits_for_all_needs_and_any_provider(spark):
     assert bag(waves) == Counter(
         [("base", 1), ("on old", 1), ("quick overload", 2), ("report", 3), ("slow overload", 4)]
     )
+
+
+def test_long_chains_take_few_passes(spark, written_plans):
+    links = spark.range(1000).selectExpr("id AS node", "nullif(id - 1, -1) AS parent")
+    items = links.selectExpr("node AS item", "node AS provides", "parent AS needs")
+    walks = [
+        subtrees(links, F.col("node") == 0).select("node", "distance"),
+        reachable(links.where("node = 0"), links.toDF("target", "source").dropna()).drop("origin"),
+        dependency_waves(items, items.select("provides").limit(0)).selectExpr("item", "wave - 1"),
+    ]
+    assert len(written_plans) < 60
+    for walk in walks:
+        assert bag(walk) == Counter((node, node) for node in range(1000))

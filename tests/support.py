@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,6 +24,11 @@ SPLIT_SMALL_SKEW = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
 }
+# Joins without a key, row-by-row Python, and anything but partial totals gathered in one task.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|EvalPython"
+    r"|Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\], functions=\[partial_)"
+)
 
 
 def sample_dir(name: str) -> str:
@@ -108,7 +114,12 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def plan(rows: DataFrame) -> str:
+    """The physical plan."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan after running the rows, with adaptive execution's decisions in it."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan(rows).split("== Initial Plan ==")[0]

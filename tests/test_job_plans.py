@@ -3,23 +3,14 @@
 import re
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
-from closebook.jobs import all_jobs
+from closebook.jobs import plain_jobs
 from closebook.sources.schemas import SCHEMAS
-from tests.support import configured, deliver, sample_dir
+from closebook.sql_files import sql_files
+from tests.support import UNSCALABLE, configured, deliver, plan, sample_dir
 
-JOBS = all_jobs()
+JOBS = plain_jobs()
 AUDITED_STEPS = {"full_refresh": 6, "source_load_audit": 4, "workbook_refresh": 3}
-# Joins without a key, row-by-row Python, and anything but partial totals gathered in one task.
-UNSCALABLE = re.compile(
-    r"CartesianProduct|NestedLoopJoin|EvalPython"
-    r"|Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\], functions=\[partial_)"
-)
-
-
-def plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.fixture(scope="module")
@@ -27,24 +18,7 @@ def empty_tables(spark, tmp_path_factory):
     return deliver(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plans of everything that is written or checkpointed during a test."""
-    plans = []
-
-    def recording(action):
-        def record(rows):
-            plans.append(plan(rows))
-            return action(rows)
-
-        return record
-
-    monkeypatch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
-    monkeypatch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint))
-    return plans
-
-
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"stage_folder_capture"}))
+@pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_on_empty_tables(spark, empty_tables, written_plans, name):
     result = JOBS[name](spark, empty_tables)
     assert UNSCALABLE.findall("\n".join([*written_plans, plan(result)])) == []
@@ -54,6 +28,13 @@ def test_job_on_empty_tables(spark, empty_tables, written_plans, name):
         assert result.collect() == []
 
 
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - sql_files().keys()))
+def test_plans_of_a_job_without_a_statement_on_filled_tables(spark, written_plans, name):
+    result = JOBS[name](spark, sample_dir("sf0.01"))
+    assert UNSCALABLE.findall("\n".join([*written_plans, plan(result)])) == []
+    assert result.head() is not None
+
+
 def test_the_plan_check_notices_a_window_over_everything(spark):
     numbered = spark.range(0, 9, 1, 3).selectExpr("row_number() OVER (ORDER BY id)")
     assert UNSCALABLE.search(plan(numbered))
