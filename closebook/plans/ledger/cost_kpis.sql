@@ -7,7 +7,8 @@ WITH kept AS (
 ), levels AS (
     SELECT *, 0 AS level, 'S00100' AS sls_mkt_key FROM kept
     UNION ALL
-    SELECT *, 1, 'S' || business FROM kept WHERE business_name SIMILAR TO 'SLS_MKT_[123]'
+    SELECT *, 1, 'S' || business FROM kept
+    WHERE business_name IN ('SLS_MKT_1', 'SLS_MKT_2', 'SLS_MKT_3')
 ), measured AS (
     SELECT *, unnest(map_entries(MAP {
         'SALES_TARGET_TPW': sales AND target,
