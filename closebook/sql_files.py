@@ -11,12 +11,13 @@ from pathlib import Path
 PACKAGE = Path(__file__).parent
 
 
-def sql_files() -> dict[str, Path]:
-    """Every SQL file in the package, by the name of what it computes."""
-    return {path.stem: path for path in PACKAGE.rglob("*.sql")}
+def sql_files(*more_folders: Path) -> dict[str, Path]:
+    """Every SQL file in the package or the further folders, by the name of what it computes."""
+    folders = (PACKAGE, *more_folders)
+    return {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
 
 
-def load_sql(name: str) -> str:
+def load_sql(name: str, *more_folders: Path) -> str:
     """The statement for ``name``, with the statements it builds on filled in."""
-    text = sql_files()[name].read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda included: f"(\n{load_sql(included[1])})", text)
+    text = sql_files(*more_folders)[name].read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)\}", lambda part: f"(\n{load_sql(part[1], *more_folders)})", text)
