@@ -166,6 +166,7 @@ def working_capital_days_load(
         facts = with_last_years_sales(forecast, results.read(), context)
         counted = days_outstanding(facts, [DAYS_SALES, DAYS_PAYABLES], context)
         replaced = {"sources": [FORECAST_SOURCE], "code": [DAYS_SALES, DAYS_PAYABLES]}
-        written = results.replace_slice(_as_kpi_rows(counted, context), replaced)
+        rows = _as_kpi_rows(counted, context)
+        written = results.replace_slice(rows, replaced)
         step.rows_written = written.count
-    return written.rows
+    return written.rows.select(*rows.columns)
