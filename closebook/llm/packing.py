@@ -1,7 +1,7 @@
 """Packing documents into training sequences of fixed length, with little padding.
 
 Pieces are dealt by hash into groups of bounded size, each a fair mix of all lengths, and every
-group is packed on its own in one shuffle. No source, text or length can make a group hot.
+group is packed on its own in one shuffle. No source, text, id or length can make a group hot.
 """
 
 import math
@@ -37,12 +37,14 @@ def pack_pieces(
     """Give every row of ``doc_id``, ``piece`` and ``length`` a ``sequence_id`` and an ``offset``.
 
     Offsets in a sequence are gapless from 0, and its lengths add up to at most ``capacity``. Other
-    columns pass through, unless they have one of the two names. Equal lengths are ordered by a hash
-    of the row, so the result does not depend on partitioning. A repeated row is packed as often as
-    it occurs, null ids are like any other, and a length outside 1 to ``capacity`` is an error.
+    columns pass through, unless they have one of the two names. Equal lengths are ordered by
+    hash, so the same files give the same result. A repeated row is packed as often as it occurs,
+    null ids are like any other, and a length outside 1 to ``capacity`` is an error.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    dealt = pieces.select(F.struct("*").alias("row"), F.xxhash64("*").alias("draw"))
+    # The partition parts even identical rows and, unlike a random salt, is the same on a retry.
+    draw = F.xxhash64("doc_id", "piece", "length", F.spark_partition_id())
+    dealt = pieces.select(F.struct("*").alias("row"), draw.alias("draw"))
     dealt = dealt.select("*", F.col("row.length"), F.pmod("draw", groups).alias("group"))
 
     def pack(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:

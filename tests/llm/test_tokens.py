@@ -111,14 +111,17 @@ def test_pieces_add_up_to_their_documents(spark, byte_level, rows):
     assert_gapless(found, 64)
 
 
-def test_separate_groups_beat_one_best_fit_whatever_the_partitioning(spark):
+def test_separate_groups_beat_one_best_fit_and_share_identical_rows(spark):
     draw = random.Random(1)
     rows = [(n, 0, draw.randint(20, 50) if n % 3 else 30, "old") for n in range(3000)]
     table = frame(spark, "doc_id long, piece int, length long, offset string", rows)
     found = pack_pieces(table, groups=3, capacity=100).collect()
     assert_gapless(found, 100)
     assert len({row.sequence_id for row in found}) < len(best_fit([row[2] for row in rows], 100))
-    assert Counter(map(tuple, found)) == bag(pack_pieces(table.repartition(5), 3, 100))
+    assert Counter(map(tuple, found)) == bag(pack_pieces(table, 3, 100))
+
+    identical = spark.range(0, 60, 1, 30).selectExpr("1 doc_id", "0 piece", "1 length")
+    assert len(bag(pack_pieces(identical, 3, 100), "sequence_id")) == 3
 
 
 def test_exchanges_empty_a_bin_that_best_fit_needs():
