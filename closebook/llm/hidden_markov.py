@@ -7,7 +7,7 @@ grows with the corpus. Words are told apart by 64-bit hashes.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import binary_column, bounds_of, flat_bytes, list_column, owners, ranges
+from closebook.llm.arrays import binary_column, flat_bytes, list_column, owners, ranges
 from closebook.llm.batches import Batches, Columns, by_size, map_batches, map_texts, once_per_worker
 from closebook.llm.corpus import whole_text
 from closebook.llm.hashing import hash_slices
@@ -58,21 +58,20 @@ class Vocabulary(NamedTuple):
     distinct: int
 
 
-def _in_step(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The sequences, longest first, and for each step the symbols of those that last so long."""
+def _in_step(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sequences, longest first; their symbols, step after step; and how many each step has."""
     lengths = np.diff(bounds)
     order = np.argsort(-lengths, kind="stable")
     alive = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
-    packed = symbols[bounds[order][ranges(0, alive)] + owners(alive)].astype(np.intp)
-    return order, [packed[start:stop] for start, stop in pairwise(bounds_of(alive).tolist())]
+    return order, symbols[bounds[order][ranges(0, alive)] + owners(alive)].astype(np.intp), alive
 
 
-def _forward(model: Model, steps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+def _forward(model: Model, seen: np.ndarray, alive: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """The scaled forward recursion: per step the state beliefs, emissions and scale factors."""
     ahead, onward = model.start[:, None], model.transitions.T.copy()
-    for symbols in steps:
-        emitted = model.emissions.take(symbols, axis=1)
-        belief = ahead[:, : len(symbols)] * emitted
+    for start, stop in pairwise(accumulate(alive.tolist(), initial=0)):
+        emitted = model.emissions.take(seen[start:stop], axis=1)
+        belief = ahead[:, : stop - start] * emitted
         scale = belief.sum(axis=0)
         belief /= scale
         yield belief, emitted, scale
@@ -81,15 +80,18 @@ def _forward(model: Model, steps: list[np.ndarray]) -> Iterator[tuple[np.ndarray
 
 def log10_likelihoods(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Each sequence's probability, summed over all paths of states."""
-    order, steps = _in_step(symbols, bounds)
-    scales = np.concatenate([scale for _, _, scale in _forward(model, steps)])
-    return np.bincount(order[ranges(0, np.array(list(map(len, steps))))], np.log10(scales))
+    order, seen, alive = _in_step(symbols, bounds)
+    scales, done = np.empty(len(seen)), 0
+    for _, _, scale in _forward(model, seen, alive):
+        scales[done : done + len(scale)] = scale
+        done += len(scale)
+    return np.bincount(order[ranges(0, alive)], np.log10(scales))
 
 
 def expected_counts(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How often each state is expected to start, lead to each state and emit each symbol."""
-    steps = _in_step(symbols, bounds)[1]
-    passes = list(_forward(model, steps))
+    _, seen, alive = _in_step(symbols, bounds)
+    passes = list(_forward(model, seen, alive))
     moves, after = np.zeros_like(model.transitions), np.empty((len(model.start), 0))
     for belief, emitted, scale in reversed(passes):
         going_on = after.shape[1]
@@ -98,7 +100,7 @@ def expected_counts(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> np
         belief[:, :going_on] *= backward
         emitted[:, :going_on] *= backward
         after = emitted / scale
-    seen, beliefs = np.concatenate(steps), np.hstack([belief for belief, _, _ in passes])
+    beliefs = np.hstack([belief for belief, _, _ in passes])
     emissions = [np.bincount(seen, weights, model.emissions.shape[1]) for weights in beliefs]
     starts = passes[0][0].sum(axis=1, keepdims=True)
     return np.hstack([starts, moves * model.transitions, emissions])

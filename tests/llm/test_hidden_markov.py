@@ -59,7 +59,9 @@ def test_states_learn_what_unigrams_cannot(spark):
     texts = [" ".join(draw.choices(words, k=250)) for words in ["abcdefghij", "klmnopqrst"] * 45]
     scores = score_documents(documents(spark, list(enumerate(texts))), F.col("doc_id") >= 10)
     for row in scores.where("held_out").collect():
-        assert row.score - row.base_score == pytest.approx(250 * math.log10(2), rel=0.03)
+        kept_for_unknown_words = row.n_tokens * math.log10(1 + 1023 / row.train_tokens)
+        gain = row.score + kept_for_unknown_words - row.base_score
+        assert gain == pytest.approx(250 * math.log10(2), rel=0.03)
 
 
 def test_nothing_to_learn_from_or_to_score(spark):
