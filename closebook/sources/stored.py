@@ -1,16 +1,12 @@
 """Publishing Parquet tables: write first, then switch once.
 
 Parquet cannot be changed in place, and Spark cannot overwrite a table that the same job reads. So a
-change writes new folders and then replaces one small pointer file. A table is the folders that its
-pointer names, plus the delivered and appended files that no change has taken over. Read as plain
-Parquet, these hold exactly its rows.
+change writes new folders and then replaces the one small pointer file that names a table's folders.
 """
 
 import json
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,81 +14,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.functions.logic import all_of, is_true
-from closebook.operators.reshape import conform, no_rows, union_all
+from closebook.operators.reshape import conform, union_all
 from closebook.sources import files
-from closebook.sources.layout import SLICED_BY, Place, declared_schema, slice_name, slice_names
+from closebook.sources.contents import Contents, Folder, find_contents, read_pointer
+from closebook.sources.layout import SLICED_BY, Place, declared_schema, slice_names
 from closebook.sources.scratch import Written, side_by_side, write_new
 
-# The rows in which every named column holds one of the values given for it.
-Slice = Mapping[str, Sequence[str | int]]
-
 
 class ConcurrentChangeError(RuntimeError):
     """Another job changed a table after this one had read it."""
 
 
-class Folder(NamedTuple):
-    """A folder of a table, with the slice that all its rows lie in and the load that wrote it."""
-
-    path: str
-    slice: str | None = None
-    load: str | None = None
-
-
-class State(NamedTuple):
-    """What the pointer says of a table."""
-
-    schema: StructType | None
-    folders: list[Folder]
-    taken_over: list[str]
-
-
 class StoredTable:
-    """A table in ``output_dir``, changed by one job at a time. No change ever deletes a file.
-
-    Until it is first changed there, it is the table of that name in ``data_dir``.
-    """
+    """A table in ``output_dir`` that starts as the one in ``data_dir``. Nothing is ever deleted."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        data_dir: str,
-        output_dir: str,
-        sliced_by: str | None = None,
+        self, spark: SparkSession, name: str, data_dir: str, output_dir: str, sliced_by: str = ""
     ) -> None:
-        self.spark, self.name = spark, name
-        self.sliced_by = sliced_by or SLICED_BY.get(name)
-        folders = dict.fromkeys(files.absolute(spark, folder) for folder in (output_dir, data_dir))
-        self.places = [Place(folder, name) for folder in folders]
-        self._last_read: tuple[State, DataFrame | None] | None = None
+        self.spark, self.name, self.sliced_by = spark, name, sliced_by or SLICED_BY.get(name)
+        roots = dict.fromkeys(files.absolute(spark, root) for root in (output_dir, data_dir))
+        self.places = [Place(root, name) for root in roots]
+        self._last_read: Contents | None = None
 
     def exists(self) -> bool:
         """Whether there is a table, be it an empty one."""
-        return self.is_rewritten() or bool(self._arrivals())
+        return find_contents(self.spark, self.places) is not None
 
-    def is_rewritten(self) -> bool:
-        """Whether it was changed otherwise than by deliveries and ``append``."""
-        return self._state().schema is not None
+    def contents(self) -> Contents:
+        """What the table consists of now."""
+        found = find_contents(self.spark, self.places)
+        return found or Contents(declared_schema(self.name), [], [])
+
+    def base(self) -> Contents:
+        """What a change builds on: the table as the change's rows may have been computed from."""
+        self._last_read = self._last_read or self.contents()
+        return self._last_read
 
     def read(self, slices: Sequence[str | int] | None = None) -> DataFrame:
         """The table as it stands, or some slices of it. Later changes do not affect the result."""
-        state, arrived = self._last_read = self._look()
-        if slices is None:
-            return self._rows(state, state.folders, arrived)
-        rows = self._rows(state, self._holding(state, slices), arrived)
-        return rows.where(F.col(self.sliced_by).isin(list(slices)))
+        now = self._last_read = self.contents()
+        if now.schema is None:
+            raise FileNotFoundError(f"no table {self.name} in {[p.root for p in self.places]}")
+        rows = now._replace(folders=now.holding(slices)).read(self.spark)
+        return rows if slices is None else rows.where(F.col(self.sliced_by).isin(list(slices)))
 
     def folders(self) -> list[str]:
         """The paths that the table is read from now; a retention job must spare these."""
-        state, arrived = self._look()
-        loose = self._loose_files(state, arrived) if state.taken_over else self._arrivals()
-        return [folder.path for folder in state.folders] + loose
+        return self.contents().paths()
 
     def view(self) -> str:
         """The name of a view of the table, which each change made in this session repoints."""
-        state, arrived = self._look()
-        self._rows(state, state.folders, arrived).createOrReplaceTempView(self.places[0].view)
+        self.contents().read(self.spark).createOrReplaceTempView(self.places[0].view)
         return self.places[0].view
 
     def new_folder(self) -> str:
@@ -111,120 +83,59 @@ class StoredTable:
 
     def publish(self, schema: StructType, folders: Sequence[str]) -> None:
         """Make already written folders the whole table."""
-        switch_together({self: self.replacement(schema, [Folder(path) for path in folders])})
+        switch({self: self.base().rewritten_as([Folder(path) for path in folders], schema)})
 
     def replace(self, rows: DataFrame, audit_columns: Sequence[str] = ()) -> Written:
         """Make ``rows`` the whole table. ``audit_columns`` are written but not published."""
-        self._base()
-        written = self.stage(rows)
-        schema = written.rows.drop(*audit_columns).schema
-        switch_together({self: self.replacement(schema, self._folders_of(written))})
-        return written
+        base, new = self.base(), self.stage(rows)
+        switch({self: base.rewritten_as(_folders(new), new.rows.drop(*audit_columns).schema)})
+        return new
 
     def append(self, rows: DataFrame) -> Written:
-        """Add rows by column name, in the table's types; columns they lack are null.
-
-        Their finished folder is moved to where batch jobs and streams look for new files.
-        """
+        """Add rows by column name, in the table's types, where streams also find them."""
         schema, path = self.read().schema, f"{self.places[0].appended}/{uuid4().hex}"
-        count = write_new(conform(rows, schema), draft := self.new_folder()).count
-        files.move(self.spark, draft, path)
+        draft = write_new(conform(rows, schema), self.new_folder())
+        files.move(self.spark, draft.folder, path)
         self._changed()
-        return Written(path, self.spark.read.schema(schema).parquet(path), count, {})
+        return Written(path, self.spark.read.schema(schema).parquet(path), draft.count, {})
 
     def append_once(self, rows: DataFrame, load: str) -> Written:
         """Add rows in the place of any that were added under the same ``load`` name."""
-        state, _ = self._base()
-        written = self.stage(conform(rows, state.schema))
-        others = [folder for folder in state.folders if folder.load != load]
-        switch_together({self: state._replace(folders=others + self._folders_of(written, load))})
-        return written
+        base = self.base()
+        new = self.stage(conform(rows, base.schema))
+        others = [folder for folder in base.folders if folder.load != load]
+        switch({self: base._replace(folders=others + _folders(new, load))})
+        return new
 
-    def replace_slice(self, rows: DataFrame, where: Slice) -> Written:
-        """Put ``rows``, of which there may be none, in the place of one slice of the table.
+    def replace_slice(self, rows: DataFrame, where: Mapping[str, Sequence[str | int]]) -> Written:
+        """Put ``rows``, if any, in the place of those with one of the given values in each column.
 
-        Folders of other slices are not touched. Files that mix the slice with other rows, as
-        delivered ones do, have those rows rewritten.
+        Folders of other slices stay. Files that mix the slice with other rows are rewritten.
         """
-        state, arrived = self._base()
+        base = self.base()
         inside = is_true(all_of(F.col(name).isin(list(values)) for name, values in where.items()))
-        touched = self._holding(state, where.get(self.sliced_by))
+        touched = base.holding(where.get(self.sliced_by))
         mixed = [folder for folder in touched if not folder.slice or set(where) != {self.sliced_by}]
-        writes = [partial(self.stage, conform(rows, state.schema), strays=F.count_if(~inside))]
-        if mixed or self._loose_files(state, arrived):
-            writes.append(partial(self.stage, self._rows(state, mixed, arrived).where(~inside)))
+        writes = [partial(self.stage, conform(rows, base.schema), strays=F.count_if(~inside))]
+        if (rest := base._replace(folders=mixed)).paths():
+            writes.append(partial(self.stage, rest.read(self.spark).where(~inside)))
         written = side_by_side(self.spark, writes)
         if strays := written[0].metrics["strays"]:
             raise ValueError(f"{strays} new rows lie outside the slice {where}")
-        folders = [folder for folder in state.folders if folder not in touched]
-        folders += [folder for part in written for folder in self._folders_of(part)]
-        switch_together({self: self.replacement(state.schema, folders)})
+        kept = [folder for folder in base.folders if folder not in touched]
+        switch({self: base.rewritten_as(kept + [f for new in written for f in _folders(new)])})
         return written[0]
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Rewrite every row on its own, and return the rows with any columns that ``change`` adds.
-
-        Each named load is rewritten apart from the rest, so that it can still be repeated.
-        """
-        state, arrived = self._base()
-        folders, results = [], []
-        for load in dict.fromkeys([None, *(folder.load for folder in state.folders)]):
-            own = [folder for folder in state.folders if folder.load == load]
-            written = self.stage(change(self._rows(state, own, None if load else arrived)))
-            folders += self._folders_of(written, load)
-            results.append(written.rows)
-        switch_together({self: self.replacement(state.schema, folders)})
-        return union_all(results)
-
-    def replacement(self, schema: StructType, folders: list[Folder]) -> State:
-        """The state in which these folders stand for everything that the table was read from."""
-        _, arrived = self._base()
-        return State(schema, folders, sorted(arrived.inputFiles()) if arrived else [])
-
-    def _state(self) -> State:
-        for place in self.places:
-            if saved := _pointer(self.spark, place).get(self.name):
-                folders = [Folder(*folder) for folder in saved["folders"]]
-                return State(StructType.fromJson(saved["schema"]), folders, saved["taken_over"])
-        return State(None, [], [])
-
-    def _arrivals(self) -> list[str]:
-        patterns = (place.arrivals for place in self.places)
-        return [path for pattern in patterns for path in files.matching(self.spark, pattern)]
-
-    def _look(self) -> tuple[State, DataFrame | None]:
-        state, paths = self._state(), self._arrivals()
-        schema = state.schema or declared_schema(self.name)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        arrived = reader.parquet(*paths) if paths else None
-        return state._replace(schema=arrived.schema if arrived else schema), arrived
-
-    def _base(self) -> tuple[State, DataFrame | None]:
-        """What a change builds on: the table as its rows may have been computed from."""
-        self._last_read = self._last_read or self._look()
-        return self._last_read
-
-    def _loose_files(self, state: State, arrived: DataFrame | None) -> list[str]:
-        listed = set(arrived.inputFiles()) if arrived else set()
-        return [files.literal(unquote(path)) for path in sorted(listed - set(state.taken_over))]
-
-    def _rows(self, state: State, folders: list[Folder], arrived: DataFrame | None) -> DataFrame:
-        if state.schema is None:
-            raise FileNotFoundError(f"no table {self.name} in {[p.root for p in self.places]}")
-        if arrived and not folders and not state.taken_over:
-            return arrived
-        paths = [folder.path for folder in folders] + self._loose_files(state, arrived)
-        reader = self.spark.read.schema(state.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*paths) if paths else no_rows(self.spark, state.schema)
-
-    def _holding(self, state: State, slices: Sequence[str | int] | None) -> list[Folder]:
-        names = {None, *map(slice_name, slices or ())}
-        return [folder for folder in state.folders if slices is None or folder.slice in names]
-
-    def _folders_of(self, written: Written, load: str | None = None) -> list[Folder]:
-        if self.sliced_by not in written.rows.columns:
-            return [Folder(written.folder, None, load)]
-        return [Folder(path, name, load) for name, path in written.slices().items()]
+        """Rewrite every row, each named load apart; return them with any added columns."""
+        base, written = self.base(), {}
+        for load in dict.fromkeys([None, *(folder.load for folder in base.folders)]):
+            own = [folder for folder in base.folders if folder.load == load]
+            part = base._replace(folders=own, arrived=None if load else base.arrived)
+            written[load] = self.stage(change(part.read(self.spark)))
+        folders = [folder for load, new in written.items() for folder in _folders(new, load)]
+        switch({self: base.rewritten_as(folders)})
+        return union_all(new.rows for new in written.values())
 
     def _changed(self) -> None:
         self._last_read = None
@@ -232,21 +143,22 @@ class StoredTable:
             self.view()
 
 
-def _pointer(spark: SparkSession, place: Place) -> dict:
-    exists = files.exists(spark, place.pointer)
-    return json.loads(files.read_text(spark, place.pointer)) if exists else {}
+def _folders(written: Written, load: str | None = None) -> list[Folder]:
+    slices = written.slices() or ({None: written.folder} if written.count else {})
+    return [Folder(path, name, load) for name, path in slices.items()]
 
 
-def switch_together(states: Mapping[StoredTable, State]) -> None:
-    """Give tables that share a pointer their new states, in one step."""
-    first = next(iter(states))
-    saved = _pointer(first.spark, first.places[0])
-    for table, state in states.items():
-        if table.places[0].pointer != first.places[0].pointer:
-            raise ValueError(f"{table.name} and {first.name} are not declared to change together")
-        if table._state()[1:] != table._base()[0][1:]:
+def switch(changes: Mapping[StoredTable, Contents]) -> None:
+    """Give tables that share a pointer their new contents, in one step."""
+    spark, place = next((table.spark, table.places[0]) for table in changes)
+    saved = read_pointer(spark, place)
+    for table, (schema, folders, taken_over, _) in changes.items():
+        if table.places[0].pointer != place.pointer:
+            raise ValueError(f"{table.name} and {place.name} are not declared to change together")
+        now, base = table.contents(), table.base()
+        if (now.folders, now.taken_over) != (base.folders, base.taken_over):
             raise ConcurrentChangeError(f"{table.name} has changed since it was read")
-        saved[table.name] = state._asdict() | {"schema": state.schema.jsonValue()}
-    files.write_text(first.spark, first.places[0].pointer, json.dumps(saved))
-    for table in states:
+        saved[table.name] = dict(schema=schema.jsonValue(), folders=folders, taken_over=taken_over)
+    files.write_text(spark, place.pointer, json.dumps(saved))
+    for table in changes:
         table._changed()

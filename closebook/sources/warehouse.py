@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from closebook.context import ReportingContext
 from closebook.functions.text import recode
 from closebook.sources import files
+from closebook.sources.contents import Folder, find_contents
 from closebook.sources.runlog import RunLog
 from closebook.sources.scratch import Written, scratch_path, side_by_side, write_new
-from closebook.sources.stored import Folder, StoredTable, switch_together
+from closebook.sources.stored import StoredTable, switch
 
 
 def _existing(table: StoredTable) -> DataFrame:
-    if not table.exists():
+    if (contents := find_contents(table.spark, table.places)) is None:
         raise FileNotFoundError(f"no table {table.name} in {[p.root for p in table.places]}")
-    return table.read()
+    return contents.read(table.spark)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,12 +65,11 @@ class Warehouse:
         tables = {name: self.table(name) for name in contents} | {t.name: t for t in read}
         writes = [partial(tables[name].stage, rows) for name, rows in contents.items()]
         staged = dict(zip(contents, side_by_side(self.spark, writes)))
-        switch_together(
-            {
-                tables[name]: tables[name].replacement(new.rows.schema, [Folder(new.folder)])
-                for name, new in staged.items()
-            }
-        )
+        changes = {
+            tables[name]: tables[name].base().rewritten_as([Folder(new.folder)], new.rows.schema)
+            for name, new in staged.items()
+        }
+        switch(changes)
         return staged
 
     def replace_split(self, rows: DataFrame, column: str, names: Mapping[str, str]) -> Written:
@@ -82,7 +82,7 @@ class Warehouse:
         written = write_new(rows, tables[0].new_folder(), target, **counts)
         folders = {name: [Folder(path)] for name, path in written.slices().items()}
         schema = written.rows.schema
-        switch_together({t: t.replacement(schema, folders.get(t.name, [])) for t in tables})
+        switch({t: t.base().rewritten_as(folders.get(t.name, []), schema) for t in tables})
         return written
 
     def export_path(self, name: str) -> str:

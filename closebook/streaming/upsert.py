@@ -39,7 +39,7 @@ class Polling:
     def read(self, warehouse: Warehouse, name: str, schema: str | None = None) -> DataFrame:
         """The files that are delivered or appended to a table, as a stream."""
         table = warehouse.table(name)
-        if table.is_rewritten():
+        if (now := table.contents()).folders or now.taken_over:
             logger.warning("%s was rewritten; only delivered and appended rows are streamed", name)
         reader = files.arrivals(warehouse.spark).schema(schema or SCHEMAS[name])
         if self.files_per_batch:
