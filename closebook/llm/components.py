@@ -4,7 +4,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,19 +13,21 @@ from closebook.llm.workspace import Workspace
 LINKS_PER_TASK = 1_000_000
 
 
-def _contract(batches: Batches) -> Iterator[Columns]:
-    """Replace a task's links by one from each node to the least that they let it reach."""
-    if not (held := list(batches)):
-        return
-    links = pa.concat_batches(held)
-    nodes, ends = np.unique([links["node"], links["parent"]], return_inverse=True)
+def spanning_links(ends: np.ndarray) -> Columns:
+    """For two rows of link ends, one link from each node to the least that they let it reach."""
+    nodes, ends = np.unique(ends, return_inverse=True)
     root = np.arange(len(nodes))
     while (ends := root[ends[:, ends[0] != ends[1]]]).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(higher := root[root], root):
             root = higher
     below = root < np.arange(len(nodes))
-    yield dict(node=nodes[below], parent=nodes[root[below]])
+    return dict(node=nodes[below], parent=nodes[root[below]])
+
+
+def _contract(batches: Batches) -> Iterator[Columns]:
+    if held := [[batch["node"], batch["parent"]] for batch in batches]:
+        yield spanning_links(np.hstack(held))
 
 
 def components(

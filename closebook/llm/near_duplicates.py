@@ -4,11 +4,15 @@ Documents with equal shingle sets become one node. Nodes that agree in a band of
 bucket; pairs in a bucket are estimated from their sketches, and the plausible ones are verified on
 their full sets. A large family of near copies would have too many pairs, so this takes two passes.
 The first links each node to its likeliest neighbour in each bucket, which joins most of a family.
-The second tries every pair of a bucket that is still in two components, in tiles of bounded size.
+The second settles every pair of a bucket that is still in two components. Two such nodes can share
+only shingles that occur in more than one component, which rules many out exactly. The rest are
+estimated and verified within tiles of bounded size, which pass on nodes and trees but never pairs.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +21,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.arrays import (
     binary_column,
+    bounds_of,
     flat_bytes,
     list_column,
     owners,
@@ -26,7 +31,7 @@ from closebook.llm.arrays import (
     slabs,
 )
 from closebook.llm.batches import Batches, Columns, map_batches, map_texts, whole_groups
-from closebook.llm.components import components
+from closebook.llm.components import components, spanning_links
 from closebook.llm.corpus import (
     DOCUMENT,
     DOCUMENT_COLUMNS,
@@ -37,7 +42,7 @@ from closebook.llm.corpus import (
     unwrapped,
 )
 from closebook.llm.hashing import mix
-from closebook.llm.set_sketch import JointEstimate, shingle_sets, sketch_sets
+from closebook.llm.set_sketch import JointEstimate, shared_counts, shingle_sets, sketch_sets
 from closebook.llm.workspace import Workspace, workspace
 from closebook.operators.reshape import union_all
 from closebook.sources.scratch import materialize
@@ -54,10 +59,15 @@ REGISTERS = BANDS * BAND_REGISTERS
 DECISIVE_LOG_RATIO = 13.0
 
 NEIGHBOURS = 8
-TILE = 1024
+# A side of a tile holds about this many shingles, with a fixed number more for each of its nodes.
+TILE_SHINGLES = 500_000
+SHINGLES_PER_NODE = 400
+TILE = ["bucket", "row", "column"]
 PAIRS_AT_ONCE = 8192
 DIGEST = ["sum", "mixed_sum"]
 
+Sizes = TypeVar("Sizes", Column, np.ndarray)
+
 
 def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> Columns:
@@ -84,6 +94,12 @@ def _bucket_members(space: Workspace, nodes: DataFrame) -> DataFrame:
     return space.table(members.join(shared, "bucket", "left_semi"))
 
 
+def _enough(shared: Sizes, both_sizes: Sizes, similarity: float) -> Sizes:
+    """Whether two sets that share so many elements reach the similarity, in whole numbers."""
+    least, whole = Fraction(str(similarity)).as_integer_ratio()
+    return shared * (whole + least) >= both_sizes * least
+
+
 def _plausible(
     batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray, similarity: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,11 +122,6 @@ def _row_pairs(first: np.ndarray, partners: np.ndarray) -> Iterator[tuple[np.nda
         yield rows.start + owners(partners[rows]), ranges(first[rows], partners[rows])
 
 
-def _node_pairs(batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> Columns:
-    ends = batch["node"].to_numpy()[[left, right]]
-    return dict(node=ends.max(axis=0), other=ends.min(axis=0))
-
-
 def _likeliest_neighbours(members: DataFrame, similarity: float) -> DataFrame:
     """Sort each bucket by the registers after its band, which puts like nodes side by side.
 
@@ -125,7 +136,8 @@ def _likeliest_neighbours(members: DataFrame, similarity: float) -> DataFrame:
             for pairs in _row_pairs(np.arange(batch.num_rows) - partners, partners):
                 left, right, estimate = _plausible(batch, *pairs, similarity)
                 best = np.lexsort([-estimate, left])[run_bounds(left)[:-1]]
-                yield _node_pairs(batch, left[best], right[best])
+                ends = batch["node"].to_numpy()[[left[best], right[best]]]
+                yield dict(node=ends.max(axis=0), other=ends.min(axis=0))
 
     after_band = (F.col("band") + 1) * 2 * BAND_REGISTERS + 1
     order = ["bucket", F.substring(F.concat("sketch", "sketch"), after_band, 128), "node"]
@@ -133,13 +145,29 @@ def _likeliest_neighbours(members: DataFrame, similarity: float) -> DataFrame:
     return map_batches(in_order, propose, "node long, other long").distinct()
 
 
+def _open_nodes(
+    space: Workspace, sets: DataFrame, roots: DataFrame, similarity: float
+) -> DataFrame:
+    """The nodes that might yet be linked to another component, each with its ``root`` and its
+    ``reach``: the number of its shingles that another component has too."""
+    rooted = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    size, shingle = F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    held = rooted.select("node", "root", size, "shingles").select("node", "root", "size", shingle)
+    holders = held.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("several"))
+    common = space.table(holders.where("several").select("shingle"))
+    counts = held.join(common, "shingle", "left_semi").groupBy("node", "root", "size").count()
+    could_link = _enough(F.col("count"), F.col("size") + F.col("count"), similarity)
+    return space.table(counts.where(could_link).withColumnRenamed("count", "reach"))
+
+
 def _tiles(space: Workspace, members: DataFrame, tile: int) -> DataFrame:
     """Set each bucket's strays, the nodes outside its largest component, against all its nodes."""
-    parts = members.groupBy("bucket", "root").count()
+    load = F.sum(F.col("size") + SHINGLES_PER_NODE).alias("load")
+    parts = members.groupBy("bucket", "root").agg(load)
     buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("count", "root"))["root"].alias("main"),
-        F.ceil((F.sum("count") - F.max("count")) / tile).alias("rows"),
-        F.ceil(F.sum("count") / tile).alias("columns"),
+        F.max(F.struct("load", "root"))["root"].alias("main"),
+        F.ceil((F.sum("load") - F.max("load")) / tile).alias("rows"),
+        F.ceil(F.sum("load") / tile).alias("columns"),
     )
     unsettled = space.table(members.join(space.table(buckets.where("rows > 0")), "bucket"))
     unsettled = unsettled.withColumn("stray", F.col("root") != F.col("main"))
@@ -153,28 +181,58 @@ def _tiles(space: Workspace, members: DataFrame, tile: int) -> DataFrame:
     asking = dict(asks=F.lit(True), row=own("rows"), column=every("columns"))
     asked = dict(asks=F.lit(False), row=every("rows"), column=own("columns"))
     sides = [unsettled.where("stray").withColumns(asking), unsettled.withColumns(asked)]
-    return union_all(sides).drop("main", "rows", "columns")
+    return union_all(sides).drop("main", "rows", "columns", "size")
 
 
-def _remaining_pairs(tiles: DataFrame, similarity: float) -> DataFrame:
-    """The plausible pairs across components, each from the first band that its nodes share."""
-    keys = ["bucket", "row", "column"]
+def _by_tile(tiles: DataFrame) -> DataFrame:
+    return tiles.repartition(*TILE).sortWithinPartitions(*TILE, "asks")
+
+
+def _contenders(tiles: DataFrame, similarity: float) -> DataFrame:
+    """Each tile's nodes with a plausible partner in another component.
+
+    A pair counts only in the first band that its nodes share.
+    """
 
     def compare(batches: Batches) -> Iterator[Columns]:
-        for batch, bounds in whole_groups(batches, *keys):
-            asks, stray, node, root, band = (
+        for batch, bounds in whole_groups(batches, *TILE):
+            asks, stray, node, root, band, reach, size = (
                 batch[name].to_numpy(zero_copy_only=False)
-                for name in ("asks", "stray", "node", "root", "band")
+                for name in ("asks", "stray", "node", "root", "band", "reach", "n_shingles")
             )
             bands, group = _registers(batch).view(f"V{2 * BAND_REGISTERS}"), owners(np.diff(bounds))
+            contends = np.zeros(batch.num_rows, bool)
             for left, right in _row_pairs(bounds[group], row_sums(~asks, bounds)[group] * asks):
                 apart = (root[left] != root[right]) & (~stray[right] | (node[left] < node[right]))
+                most_shared = np.minimum(reach[left], reach[right])
+                apart &= _enough(most_shared, size[left] + size[right], similarity)
                 left, right, _ = _plausible(batch, left[apart], right[apart], similarity)
                 here = (bands[left] == bands[right]).argmax(axis=1) == band[left]
-                yield _node_pairs(batch, left[here], right[here])
+                contends[left[here]] = contends[right[here]] = True
+            yield batch.filter(contends)
+
+    columns = "bucket long, row long, column long, asks boolean, node long, root long"
+    return map_batches(_by_tile(tiles), compare, columns)
 
-    by_tile = tiles.repartition(*keys).sortWithinPartitions(*keys, "asks")
-    return map_batches(by_tile, compare, "node long, other long")
+
+def _verified_in_tiles(contenders: DataFrame, similarity: float) -> DataFrame:
+    """Intersect the full sets of each tile's two sides, and link the components that qualify."""
+
+    def verify(batches: Batches) -> Iterator[Columns]:
+        for batch, bounds in whole_groups(batches, *TILE):
+            ends = []
+            for start, stop in pairwise(bounds.tolist()):
+                tile = batch[start:stop]
+                asked, roots = tile["asks"].false_count, tile["root"].to_numpy()
+                sizes = tile["shingles"].value_lengths().to_numpy().astype(np.int64)
+                shingles = tile["shingles"].flatten().to_numpy()
+                shared = shared_counts(shingles, bounds_of(sizes), asked)
+                both_sizes = np.add.outer(sizes[:asked], sizes[asked:])
+                left, right = _enough(shared, both_sizes, similarity).nonzero()
+                ends.append(roots[[left, asked + right]])
+            yield spanning_links(np.hstack(ends))
+
+    return map_batches(_by_tile(contenders), verify, "node long, parent long")
 
 
 def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -189,8 +247,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     both = pairs.join(sets, "node").join(sets.toDF("other", "other_shingles"), "other")
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     total = F.size("shingles").cast("long") + F.size("other_shingles")
-    least, whole = Fraction(str(similarity)).as_integer_ratio()
-    return both.where(shared * (whole + least) >= total * least).select("node", "other")
+    return both.where(_enough(shared, total, similarity)).select("node", "other")
 
 
 def _roots(
@@ -210,9 +267,9 @@ def _roots(
     likely = _likeliest_neighbours(members.join(sketches, "node"), similarity)
     roots = components(space, _verified(likely, sets, similarity))
 
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = members.join(_open_nodes(space, sets, roots, similarity), "node")
     tiles = _tiles(space, space.table(placed), tile).join(sketches, "node")
-    more = _verified(_remaining_pairs(tiles, similarity), sets, similarity)
+    more = _verified_in_tiles(_contenders(tiles, similarity).join(sets, "node"), similarity)
     return components(space, roots.union(more))
 
 
@@ -220,7 +277,7 @@ def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     similarity: float = SIMILARITY,
-    tile: int = TILE,
+    tile: int = TILE_SHINGLES,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 

@@ -9,10 +9,11 @@ tells more, so the similarity is estimated from all three outcomes by their join
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from closebook.llm.arrays import bounds_of, ranges
+from closebook.llm.arrays import bounds_of, owners, ranges
 from closebook.llm.hashing import RollingHash, fixed_randoms, mix
 from closebook.llm.words import split_words
 
@@ -21,6 +22,8 @@ BASE = 1.001
 RATE = 20.0
 TOP = 0xFFFF
 
+ELEMENTS_AT_ONCE = 2048
+
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles as ascending 64-bit hashes, and their bounds.
@@ -42,6 +45,22 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[new[:-1]], bounds_of(new[:-1])[bounds]
 
 
+def shared_counts(elements: np.ndarray, bounds: np.ndarray, first: int) -> np.ndarray:
+    """How many elements each of the ``first`` sets has in common with each of the others."""
+    middle, owner = bounds[first], owners(np.diff(bounds))
+    codes, distinct = pd.factorize(elements)
+    sides = [np.bincount(side, minlength=len(distinct)) for side in np.split(codes, [middle])]
+    on_both_sides = np.all(sides, axis=0)
+    column = np.where(on_both_sides, np.cumsum(on_both_sides) - 1, -1)[codes]
+    shared = np.zeros((first, len(bounds) - 1 - first), np.int64)
+    for start in range(0, on_both_sides.sum(), ELEMENTS_AT_ONCE):
+        here = (column >= start) & (column < start + ELEMENTS_AT_ONCE)
+        has = np.zeros((len(bounds) - 1, ELEMENTS_AT_ONCE), np.float32)
+        has[owner[here], column[here] - start] = 1
+        shared += (has[:first] @ has[first:].T).astype(np.int64)
+    return shared
+
+
 def sketch_sets(elements: np.ndarray, bounds: np.ndarray, registers: int) -> np.ndarray:
     """One row of registers for each set of hashes. Those of an empty set are 0."""
     filled = np.flatnonzero(np.diff(bounds))

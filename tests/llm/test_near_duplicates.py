@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from closebook.llm import near_duplicates
 from closebook.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from closebook.llm.set_sketch import JointEstimate, merge, sketch_sets
 from tests.llm.support import (
@@ -60,8 +61,10 @@ def groups_by_all_pairs(rows, size):
     return Counter((at, len(sets[at]), min(group[at]), at == min(group[at])) for at in sets)
 
 
-@pytest.mark.parametrize("size, tile", [(5, 1024), (4, 7)])
-def test_groups_are_those_of_all_pairs(spark, size, tile):
+@pytest.mark.parametrize("size, tile, neighbours", [(5, 500_000, 8), (4, 4000, 0)])
+def test_groups_are_those_of_all_pairs(spark, monkeypatch, size, tile, neighbours):
+    # Without neighbours the first pass finds nothing, and the second must find every link.
+    monkeypatch.setattr(near_duplicates, "NEIGHBOURS", neighbours)
     draw, family = random.Random(size), [prose(1, 150)]
     for seed in range(250):
         family.append(reworded(draw.choice(family), seed, draw.randint(1, 5)))
