@@ -166,7 +166,7 @@ def working_capital_days_load(
         facts = with_last_years_sales(forecast, results.read(), context)
         counted = days_outstanding(facts, [DAYS_SALES, DAYS_PAYABLES], context)
         replaced = {"sources": [FORECAST_SOURCE], "code": [DAYS_SALES, DAYS_PAYABLES]}
-        rows = _as_kpi_rows(counted, context)
-        written = results.replace_slice(rows, replaced)
-        step.rows_written = written.count
-    return written.rows.select(*rows.columns)
+        # The table rounds amounts to six places, so the unrounded rows to return are kept apart.
+        rows = materialize(_as_kpi_rows(counted, context))
+        step.rows_written = results.replace_slice(rows, replaced).count
+    return rows
