@@ -21,16 +21,28 @@ class Workspace:
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
-        self.folder = scratch_path(spark)
+        self._folder = scratch_path(spark)
+        self._steps = 0
 
     def write(self, rows: DataFrame, **metrics: Column) -> Written:
         """Write a table, counting its rows and taking ``metrics`` on the way."""
-        return write_new(rows, f"{self.folder}/{uuid4().hex}", **metrics)
+        return write_new(rows, f"{self._folder}/{uuid4().hex}", **metrics)
 
     def table(self, rows: DataFrame) -> DataFrame:
         """The rows as a written table. Spark splits hot keys in any join of two such tables."""
         return self.write(rows).rows
 
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write the next table of a chain, and remove the one before it."""
+        self._steps += 1
+        written = write_new(rows, f"{self._folder}/step{self._steps}")
+        self._remove(f"/step{self._steps - 1}")
+        return written.rows
+
+    def _remove(self, part: str = "") -> None:
+        file_system, own_path = files.locate(self.spark, self._folder + part)
+        file_system.delete(own_path, True)
+
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
@@ -44,5 +56,4 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
-        file_system, own_folder = files.locate(spark, space.folder)
-        file_system.delete(own_folder, True)
+        space._remove()

@@ -77,5 +77,5 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
     *filters, (_, last) = STAGES
     with workspace(spark) as space:
         for _, stage in filters:
-            docs = space.table(stage(spark, docs, sf_dir))
+            docs = space.advance(stage(spark, docs, sf_dir))
         return write_new(last(spark, docs, sf_dir), output).rows

@@ -50,6 +50,14 @@ def test_a_workspace_is_cleared_even_after_a_failure(spark):
     assert {key: spark.conf.get(key) for key in SETTINGS} == before
 
 
+def test_a_chain_keeps_only_its_newest_table(spark):
+    with workspace(spark) as space:
+        first = space.advance(spark.range(3))
+        second = space.advance(first.where("id > 0"))
+        assert second.count() == 2
+        assert not any(Path(path.removeprefix("file://")).exists() for path in first.inputFiles())
+
+
 def test_components_are_joined_across_tasks(spark):
     chain = random.Random(1).sample(range(100, 160), 60)
     links = [*pairwise(chain), *((50, leaf) for leaf in range(10, 40)), (7, 7), (8, 9), (9, 8)]
