@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 DOCUMENT = ["doc_rank", "doc_key"]
 DOCUMENT_COLUMNS = "doc_rank long, doc_key long"
-RANK_WITHOUT_ID = (1 << 63) - 1
+LAST_RANK = (1 << 63) - 1
 
 
 def whole_text(name: str = "text") -> Column:
@@ -21,17 +21,22 @@ def whole_text(name: str = "text") -> Column:
 
 
 def identity() -> list[Column]:
-    """The two columns, never null, by which documents are joined and ordered."""
+    """The two columns, never null, by which documents are joined and ordered.
+
+    The key's sign tells a missing id from the greatest one, which has the same rank.
+    """
     doc_id = F.col("doc_id").cast("long")
+    bits = F.shiftrightunsigned(F.xxhash64(doc_id, whole_text()), 1)
     return [
-        F.coalesce(doc_id, F.lit(RANK_WITHOUT_ID)).alias("doc_rank"),
-        F.xxhash64(doc_id, whole_text()).alias("doc_key"),
+        F.coalesce(doc_id, F.lit(LAST_RANK)).alias("doc_rank"),
+        bits.bitwiseXOR(-doc_id.isNotNull().cast("long")).alias("doc_key"),
     ]
 
 
-def id_of(rank: str = "doc_rank") -> Column:
-    """The ``doc_id`` that a rank stands for."""
-    return F.nullif(F.col(rank), F.lit(RANK_WITHOUT_ID)).alias("doc_id")
+def id_of(document: Column | None = None) -> Column:
+    """The ``doc_id`` of a row's identity columns, or of a struct of them."""
+    document = F.struct(*DOCUMENT) if document is None else document
+    return F.when(document["doc_key"] < 0, document["doc_rank"]).alias("doc_id")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -304,7 +304,7 @@ def near_duplicate_groups(
         labels = rooted.join(keepers, "root").select(*DIGEST, "keeper")
         found = sketches.join(labels, DIGEST, "left")
         found = found.withColumn("keeper", F.coalesce("keeper", place))
-        component_id = id_of("keeper.doc_rank").alias("component_id")
+        component_id = id_of(F.col("keeper")).alias("component_id")
         kept = (F.col("keeper") == place).alias("kept")
         return materialize(found.select(id_of(), "n_shingles", component_id, kept, *DOCUMENT))
 

@@ -91,5 +91,12 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert bag(drop_near_duplicates(documents(spark, kept + copies))) == bag(documents(spark, kept))
 
 
+def test_the_extreme_ids_are_not_taken_for_missing_ones(spark):
+    rows = [(None, "a b"), (2**63 - 1, "a b"), (-(2**63), "c"), (None, "d")]
+    found = near_duplicate_groups(documents(spark, rows))
+    expected = [(None, 2**63 - 1), (2**63 - 1, 2**63 - 1), (-(2**63), -(2**63)), (None, None)]
+    assert bag(found, "doc_id", "component_id") == Counter(expected)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
