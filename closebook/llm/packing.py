@@ -76,3 +76,15 @@ def pack_documents(
     those two say.
     """
     return pack_pieces(cut_pieces(docs, tokenizer, capacity, end_id), group_count(docs), capacity)
+
+
+def training_sequences(packed: DataFrame) -> DataFrame:
+    """Each ``sequence_id`` with its ``ids`` joined, and its pieces' ``doc_ids`` and ``offsets``.
+
+    A sequence has no more pieces than tokens, so these groups are small.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
+    sequences = packed.groupBy("sequence_id").agg(pieces)
+    found = sequences.select("sequence_id", ids, "pieces.doc_id", "pieces.offset")
+    return found.toDF("sequence_id", "ids", "doc_ids", "offsets")

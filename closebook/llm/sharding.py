@@ -87,3 +87,8 @@ def number_slots(placed: DataFrame) -> DataFrame:
     rows = placed.select("shard", "doc_id", F.struct("*").alias("row"))
     numbered = number_within(rows, ["shard"], ["doc_id"], "number")
     return unwrapped(numbered, slot=F.col("number") - 1)
+
+
+def write_shards(docs: DataFrame, layout: Sequence[Shard], folder: str) -> None:
+    """Write every row as Parquet under ``<folder>/shard=<number>``, without a shuffle."""
+    assign_shards(docs, layout).write.parquet(folder, partitionBy="shard")

@@ -5,9 +5,12 @@ the ``labels`` and ``benchmark`` tables. All stages but the last return the colu
 Nulls, repeated rows, empty tables and extra columns are treated as each stage's operator says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook import build_session
 from closebook.llm.corpus import unwrapped
 from closebook.llm.decontamination import drop_contaminated
 from closebook.llm.near_duplicates import drop_near_duplicates
@@ -79,3 +82,11 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
         for _, stage in filters:
             docs = space.advance(stage(spark, docs, sf_dir))
         return write_new(last(spark, docs, sf_dir), output).rows
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, output=arguments.output)

@@ -5,7 +5,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from closebook.llm.sharding import Shard, assign_shards, even_layout, number_slots, shard_of
+from closebook.llm.sharding import (
+    Shard,
+    assign_shards,
+    even_layout,
+    number_slots,
+    shard_of,
+    write_shards,
+)
 from tests.llm.support import ODD_TEXTS, documents, numbered, prose
 from tests.support import bag
 
@@ -58,6 +65,12 @@ def test_slots_are_gapless_and_every_odd_row_is_placed(spark):
     assert number_slots(assign_shards(documents(spark, []), even_layout(8))).collect() == []
 
 
+def test_written_shards_read_back_as_they_were_assigned(spark, output_dir):
+    docs = documents(spark, numbered(ODD_TEXTS * 5))
+    write_shards(docs, even_layout(3), output_dir)
+    assert bag(spark.read.parquet(output_dir)) == bag(assign_shards(docs, even_layout(3)))
+
+
 @pytest.mark.parametrize(
     "layout", [[], [Shard("a", "b", 0, -1)], [Shard("a", "b", 0), Shard("c", "d", 0)]]
 )

@@ -13,9 +13,10 @@ from tokenizers import Tokenizer
 
 from closebook.llm import pieces, transducer
 from closebook.llm.bin_search import best_fit, pack_sizes
-from closebook.llm.packing import pack_documents, pack_pieces
+from closebook.llm.packing import pack_documents, pack_pieces, training_sequences
 from closebook.llm.token_counts import count_texts, count_tokens
 from closebook.llm.tokenizer_files import BYTE_TOKENIZER, WORD_TOKENIZER, read_tokenizer
+from closebook.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, documents, numbered, prose
 from tests.support import bag, frame
 
@@ -106,9 +107,15 @@ def test_pieces_add_up_to_their_documents(spark, byte_level, rows):
         cuts = [0, *range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)]
         for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
             expected[doc_id, piece, start, end - start, ids[start:end].tobytes()] += 1
-    found = pack_documents(documents(spark, rows), definition, capacity=64).collect()
+    packed = materialize(pack_documents(documents(spark, rows), definition, capacity=64))
+    found = packed.collect()
     assert Counter(row[:5] for row in found) == expected
     assert_gapless(found, 64)
+    sequences = {row.sequence_id: row for row in training_sequences(packed).collect()}
+    for row in found:
+        _, ids, doc_ids, offsets = sequences[row.sequence_id]
+        assert ids[4 * row.offset :].startswith(row.ids)
+        assert doc_ids[offsets.index(row.offset)] == row.doc_id
 
 
 def test_separate_groups_beat_one_best_fit_and_share_identical_rows(spark):
