@@ -36,6 +36,12 @@ def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([typed(columns[field.name], field.type) for field in schema], schema)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. A reused worker would otherwise keep the peak of all its tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], columns: str
 ) -> DataFrame:
@@ -43,8 +49,9 @@ def map_batches(
     schema = arrow_schema(columns)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for result in work(batch for batch in batches if batch.num_rows):
-            yield as_batch(result, schema)
+        _release_memory()
+        yield from (as_batch(result, schema) for result in work(filter(len, batches)))
+        _release_memory()
 
     return rows.mapInArrow(run, columns)
 

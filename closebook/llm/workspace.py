@@ -13,6 +13,8 @@ SETTINGS = {
     # Once a table is written nothing reads its shuffles again, so disk holds one step at a time.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Batches lie outside the heap, once in the JVM and once in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
