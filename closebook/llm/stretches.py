@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from closebook.llm.arrays import binary_column, bounds_of, flat_bytes, ranges, run_bounds
 from closebook.llm.batches import Columns, map_texts
-from closebook.llm.corpus import DOCUMENT, DOCUMENT_COLUMNS, identities
+from closebook.llm.corpus import DOCUMENT, DOCUMENT_COLUMNS, identities, keyed_texts
 from closebook.llm.hashing import RollingHash, fixed_randoms
 from closebook.llm.words import split_words
 from closebook.llm.workspace import Workspace, workspace
 
+# A part of a document is its text from the symbol numbered ``base`` on.
+PART = [*DOCUMENT, "base"]
 VARIANT = ["anchor", "content"]
 REPEAT = ["anchor", "repeat"]
 REPEAT_COLUMNS = "anchor long, repeat long, content long, offset int, length int"
@@ -72,7 +74,7 @@ class WordSymbols:
 
 
 class Stretches(NamedTuple):
-    """``places`` says where each variant occurs: its document, ``start`` and ``length``.
+    """``places`` says where each variant occurs: its part, ``start`` there and ``length``.
     ``variants`` has each one's ``text``, ``length`` and number of ``copies``."""
 
     places: DataFrame
@@ -80,7 +82,7 @@ class Stretches(NamedTuple):
 
     def occurrences(self, repeats: DataFrame) -> DataFrame:
         """From repeats at an ``offset`` of variants to their ``start`` in every document."""
-        start = (F.col("start") + F.col("offset")).alias("start")
+        start = (F.col("base") + F.col("start") + F.col("offset")).alias("start")
         found = self.places.drop("length").join(repeats, VARIANT)
         return found.select(*REPEAT, *DOCUMENT, start, "length")
 
@@ -107,11 +109,12 @@ def _cut(texts: DataFrame, symbols: type[Symbols], window: int, anchor_length: i
         return identities(batch, rows) | dict(
             anchor=grams[anchors[runs[:-1]]],
             content=hashes.runs(starts, ends),
-            start=starts - read.bounds[rows] + batch["start"].to_numpy()[rows],
+            base=batch["base"].take(rows),
+            start=starts - read.bounds[rows],
             length=ends - starts,
         )
 
-    columns = f"anchor long, content long, {DOCUMENT_COLUMNS}, start int, length int"
+    columns = f"anchor long, content long, {DOCUMENT_COLUMNS}, base int, start int, length int"
     return map_texts(texts, cut, columns, limit=1 << 18)
 
 
@@ -124,30 +127,26 @@ def _fetch(texts: DataFrame, variants: DataFrame, symbols: type[Symbols]) -> Dat
         return fields | dict(text=read.spell(read.bounds[rows] + starts, lengths))
 
     wanted = F.collect_list(F.struct(*VARIANT, "copies", "start", "length")).alias("wanted")
-    by_document = variants.groupBy(*DOCUMENT).agg(wanted)
-    found = texts.join(by_document, DOCUMENT).dropDuplicates(DOCUMENT)
+    by_part = variants.groupBy(*PART).agg(wanted)
+    found = texts.join(by_part, PART).dropDuplicates(PART)
     columns = "anchor long, content long, copies long, length int, text binary"
     return map_texts(found, fetch, columns)
 
 
+def whole_documents(docs: DataFrame) -> DataFrame:
+    """Each document as one part."""
+    return keyed_texts(docs).withColumn("base", F.lit(0))
+
+
 def shared_stretches(
-    space: Workspace,
-    texts: DataFrame,
-    symbols: type[Symbols],
-    window: int,
-    anchor_length: int,
-    parts: DataFrame | None = None,
+    space: Workspace, parts: DataFrame, symbols: type[Symbols], window: int, anchor_length: int
 ) -> Stretches:
-    """The stretches of ``keyed_texts`` whose anchor occurs more than once.
-
-    If ``parts`` of the texts are given, each with its ``start``, only those are searched.
-    """
-    parts = texts.withColumn("start", F.lit(0)) if parts is None else parts
+    """The stretches in these parts of documents whose anchor occurs more than once."""
     with workspace(space.spark) as first_pass:
         every = first_pass.table(_cut(parts, symbols, window, anchor_length))
         shared = every.groupBy("anchor").count().where("count > 1").select("anchor")
         places = space.table(every.join(first_pass.table(shared), "anchor", "left_semi"))
-    first = F.min(F.struct(*DOCUMENT, "start", "length")).alias("first")
+    first = F.min(F.struct(*PART, "start", "length")).alias("first")
     counted = places.groupBy(*VARIANT).agg(F.count("*").alias("copies"), first)
-    variants = _fetch(texts, counted.select(*VARIANT, "copies", "first.*"), symbols)
+    variants = _fetch(parts, counted.select(*VARIANT, "copies", "first.*"), symbols)
     return Stretches(places, space.table(variants))

@@ -17,10 +17,17 @@ from pyspark.sql import functions as F
 
 from closebook.llm.arrays import binary_column, bounds_of, flat_bytes, owners, ranges, slabs
 from closebook.llm.batches import Batches, Columns, map_batches, whole_groups
-from closebook.llm.corpus import DOCUMENT, id_of, keyed_texts
+from closebook.llm.corpus import DOCUMENT, id_of
 from closebook.llm.hashing import hash_slices
 from closebook.llm.spans import REMOVAL_COLUMNS, cut_spans, mark, packed_span
-from closebook.llm.stretches import REPEAT, REPEAT_COLUMNS, VARIANT, ByteSymbols, shared_stretches
+from closebook.llm.stretches import (
+    REPEAT,
+    REPEAT_COLUMNS,
+    VARIANT,
+    ByteSymbols,
+    shared_stretches,
+    whole_documents,
+)
 from closebook.llm.workspace import Workspace, workspace
 from closebook.operators.reshape import union_all
 from closebook.sources.scratch import materialize
@@ -113,15 +120,16 @@ def _variant_repeats(variants: DataFrame, min_length: int) -> DataFrame:
 
 def _occurrences(space: Workspace, docs: DataFrame, min_length: int, capacity: int) -> DataFrame:
     """An anchor with too many variants for one array is split, with whole windows as anchors."""
-    texts = keyed_texts(docs)
+    texts = whole_documents(docs)
     coarse = shared_stretches(space, texts, ByteSymbols, min_length, (min_length + 1) // 2)
     sizes = coarse.variants.groupBy("anchor").count()
     crowded = space.table(sizes.where(F.col("count") > capacity).select("anchor"))
     levels = [coarse._replace(variants=coarse.variants.join(crowded, "anchor", "left_anti"))]
     if not crowded.isEmpty():
         places, variants = (table.join(crowded, "anchor", "left_semi") for table in coarse)
-        parts = places.join(variants, VARIANT).select(*DOCUMENT, "start", "text")
-        levels.append(shared_stretches(space, texts, ByteSymbols, min_length, min_length, parts))
+        parts = places.join(variants, VARIANT).selectExpr(*DOCUMENT, "start AS base", "text")
+        fine = shared_stretches(space, space.table(parts), ByteSymbols, min_length, min_length)
+        levels.append(fine)
     return union_all(
         level.occurrences(space.table(_variant_repeats(level.variants, min_length)))
         for level in levels

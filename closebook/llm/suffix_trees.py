@@ -25,9 +25,9 @@ from closebook.llm.arrays import (
     row_sums,
 )
 from closebook.llm.batches import Batches, Columns, map_batches, whole_groups
-from closebook.llm.corpus import DOCUMENT, id_of, keyed_texts
+from closebook.llm.corpus import DOCUMENT, id_of
 from closebook.llm.spans import REMOVAL_COLUMNS, cut_spans, mark, packed_span
-from closebook.llm.stretches import REPEAT, VARIANT, WordSymbols, shared_stretches
+from closebook.llm.stretches import REPEAT, VARIANT, WordSymbols, shared_stretches, whole_documents
 from closebook.llm.words import split_words
 from closebook.llm.workspace import Workspace, workspace
 from closebook.operators.reshape import union_all
@@ -144,7 +144,7 @@ def _subtree_repeats(groups: DataFrame, min_words: int) -> DataFrame:
 
 def _occurrences(space: Workspace, docs: DataFrame, min_words: int, capacity: int) -> DataFrame:
     anchor_words = -(-min_words * 2 // 5)
-    stretches = shared_stretches(space, keyed_texts(docs), WordSymbols, min_words, anchor_words)
+    stretches = shared_stretches(space, whole_documents(docs), WordSymbols, min_words, anchor_words)
     with workspace(space.spark) as trees:
         suffixes = _suffixes(trees, stretches.variants, min_words)
         groups, upper_nodes = _partition(trees, suffixes, min_words, capacity)
