@@ -7,6 +7,7 @@ lost by leaving it out. Stretches of the same content are one variant, whose tex
 however many copies it has. The suffix structures are then built on the variants.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -14,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import binary_column, bounds_of, flat_bytes, ranges, run_bounds
-from closebook.llm.batches import Columns, map_texts
-from closebook.llm.corpus import DOCUMENT, DOCUMENT_COLUMNS, identities, keyed_texts
+from closebook.llm.arrays import binary_column, bounds_of, flat_bytes, ranges, run_bounds, slabs
+from closebook.llm.batches import Batches, Columns, by_size, map_batches
+from closebook.llm.corpus import DOCUMENT, DOCUMENT_COLUMNS, keyed_texts
 from closebook.llm.hashing import RollingHash, fixed_randoms
 from closebook.llm.words import split_words
 from closebook.llm.workspace import Workspace, workspace
@@ -29,6 +30,7 @@ REPEAT_COLUMNS = "anchor long, repeat long, content long, offset int, length int
 
 BYTE_HASHES = fixed_randoms(256)
 PLACE = np.uint64(0xFFFFFFFF)
+SYMBOLS_AT_ONCE = 1 << 18
 
 
 class Symbols(Protocol):
@@ -96,41 +98,62 @@ def _lowest_places(hashes: np.ndarray, width: int) -> np.ndarray:
     return (lowest & PLACE).view(np.int64)
 
 
-def _cut(texts: DataFrame, symbols: type[Symbols], window: int, anchor_length: int) -> DataFrame:
-    def cut(batch: pa.RecordBatch) -> Columns:
-        read = symbols(batch["text"])
-        hashes = RollingHash(read.hashes())
+def _stretches(
+    symbols: np.ndarray, bounds: np.ndarray, window: int, anchor_length: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The anchors, contents, starts and lengths of the texts' stretches.
+
+    They are found a section at a time, with margins wide enough that no stretch is cut.
+    """
+    for first in range(0, len(symbols), SYMBOLS_AT_ONCE):
+        margin = min(first, 1)
+        section = symbols[first - margin : first + SYMBOLS_AT_ONCE + 2 * window]
+        hashes, inside = RollingHash(section), np.clip(bounds - first + margin, 0, len(section))
         grams = hashes.grams(anchor_length)
-        windows = ranges(read.bounds[:-1], np.maximum(np.diff(read.bounds) - window + 1, 0))
+        windows = ranges(inside[:-1], np.maximum(np.diff(inside) - window + 1, 0))
         anchors = _lowest_places(grams, window - anchor_length + 1)[windows]
         runs = run_bounds(anchors)
+        own, beyond = np.searchsorted(windows[runs[:-1]], [margin, margin + SYMBOLS_AT_ONCE])
+        runs = runs[own : beyond + 1]
         starts, ends = windows[runs[:-1]], windows[runs[1:] - 1] + window
-        rows = np.searchsorted(read.bounds, starts, "right") - 1
-        return identities(batch, rows) | dict(
-            anchor=grams[anchors[runs[:-1]]],
-            content=hashes.runs(starts, ends),
-            base=batch["base"].take(rows),
-            start=starts - read.bounds[rows],
-            length=ends - starts,
-        )
+        contents = hashes.runs(starts, ends)
+        yield grams[anchors[runs[:-1]]], contents, starts + first - margin, ends - starts
+
+
+def _cut(parts: DataFrame, symbols: type[Symbols], window: int, anchor_length: int) -> DataFrame:
+    def cut(batches: Batches) -> Iterator[Columns]:
+        for batch in by_size(batches, limit=SYMBOLS_AT_ONCE):
+            read = symbols(batch["text"])
+            found = _stretches(read.hashes(), read.bounds, window, anchor_length)
+            for anchors, contents, starts, lengths in found:
+                rows = np.searchsorted(read.bounds, starts, "right") - 1
+                yield {name: batch[name].take(rows) for name in PART} | {
+                    "anchor": anchors,
+                    "content": contents,
+                    "start": starts - read.bounds[rows],
+                    "length": lengths,
+                }
 
     columns = f"anchor long, content long, {DOCUMENT_COLUMNS}, base int, start int, length int"
-    return map_texts(texts, cut, columns, limit=1 << 18)
+    return map_batches(parts, cut, columns)
 
 
-def _fetch(texts: DataFrame, variants: DataFrame, symbols: type[Symbols]) -> DataFrame:
-    def fetch(batch: pa.RecordBatch) -> Columns:
-        read, wanted = symbols(batch["text"]), batch["wanted"].flatten()
-        rows = batch["wanted"].value_parent_indices().to_numpy()
-        starts, lengths = (wanted.field(name).to_numpy() for name in ("start", "length"))
-        fields = {name: wanted.field(name) for name in (*VARIANT, "copies", "length")}
-        return fields | dict(text=read.spell(read.bounds[rows] + starts, lengths))
+def _fetch(parts: DataFrame, variants: DataFrame, symbols: type[Symbols]) -> DataFrame:
+    def fetch(batches: Batches) -> Iterator[Columns]:
+        for batch in by_size(batches):
+            read, wanted = symbols(batch["text"]), batch["wanted"].flatten()
+            rows = batch["wanted"].value_parent_indices().to_numpy()
+            starts = read.bounds[rows] + wanted.field("start").to_numpy()
+            lengths = wanted.field("length").to_numpy()
+            for some in slabs(lengths, SYMBOLS_AT_ONCE):
+                fields = {name: wanted.field(name)[some] for name in (*VARIANT, "copies", "length")}
+                yield fields | dict(text=read.spell(starts[some], lengths[some]))
 
     wanted = F.collect_list(F.struct(*VARIANT, "copies", "start", "length")).alias("wanted")
     by_part = variants.groupBy(*PART).agg(wanted)
-    found = texts.join(by_part, PART).dropDuplicates(PART)
+    found = parts.join(by_part, PART).dropDuplicates(PART)
     columns = "anchor long, content long, copies long, length int, text binary"
-    return map_texts(found, fetch, columns)
+    return map_batches(found, fetch, columns)
 
 
 def whole_documents(docs: DataFrame) -> DataFrame:
