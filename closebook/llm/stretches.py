@@ -12,15 +12,17 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.functions.logic import is_true
 from closebook.llm.arrays import binary_column, bounds_of, flat_bytes, ranges, run_bounds, slabs
 from closebook.llm.batches import Batches, Columns, by_size, map_batches
-from closebook.llm.corpus import DOCUMENT, DOCUMENT_COLUMNS, keyed_texts
+from closebook.llm.corpus import DOCUMENT, DOCUMENT_COLUMNS, id_of, keyed_texts
 from closebook.llm.hashing import RollingHash, fixed_randoms
 from closebook.llm.words import split_words
 from closebook.llm.workspace import Workspace, workspace
+from closebook.sources.scratch import materialize
 
 # A part of a document is its text from the symbol numbered ``base`` on.
 PART = [*DOCUMENT, "base"]
@@ -173,3 +175,31 @@ def shared_stretches(
     counted = places.groupBy(*VARIANT).agg(F.count("*").alias("copies"), first)
     variants = _fetch(parts, counted.select(*VARIANT, "copies", "first.*"), symbols)
     return Stretches(places, space.table(variants))
+
+
+def whole_repeats(space: Workspace, sections: DataFrame) -> DataFrame:
+    """Join the repeats of single stretches where they overlap and all their occurrences line up.
+
+    Sections line up if their occurrences lie at the same distances from the first. Those that do
+    all begin in one document, whose length therefore bounds the windows here.
+    """
+    sections = space.table(sections)
+    first = F.min(F.struct(*DOCUMENT, "start"))["start"].alias("first")
+    firsts = space.table(sections.groupBy(*REPEAT).agg(first))
+    placed = F.xxhash64(*DOCUMENT, F.col("start") - F.col("first")).cast("decimal(28,0)")
+    shapes = sections.join(firsts, REPEAT).groupBy(*REPEAT, "first", "length")
+
+    in_order = Window.partitionBy("shape").orderBy("first", *REPEAT)
+    end = F.col("first") + F.col("length")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    last_end = F.max(end).over(Window.partitionBy("shape", "number"))
+    openings = (
+        shapes.agg(F.sum(placed).alias("shape"))
+        .withColumn("opens", ~is_true(reached >= F.col("first")))
+        .withColumn("number", F.count_if("opens").over(in_order))
+        .withColumn("length", last_end - F.col("first"))
+        .where("opens")
+    )
+    found = sections.drop("length").join(space.table(openings.select(*REPEAT, "length")), REPEAT)
+    repeat_id = F.struct(*REPEAT).alias("repeat_id")
+    return materialize(found.select(repeat_id, "length", id_of(), "start"))

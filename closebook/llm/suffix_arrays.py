@@ -17,16 +17,16 @@ from pyspark.sql import functions as F
 
 from closebook.llm.arrays import binary_column, bounds_of, flat_bytes, owners, ranges, slabs
 from closebook.llm.batches import Batches, Columns, map_batches, whole_groups
-from closebook.llm.corpus import DOCUMENT, id_of
+from closebook.llm.corpus import DOCUMENT
 from closebook.llm.hashing import hash_slices
 from closebook.llm.spans import REMOVAL_COLUMNS, cut_spans, mark, packed_span
 from closebook.llm.stretches import (
-    REPEAT,
     REPEAT_COLUMNS,
     VARIANT,
     ByteSymbols,
     shared_stretches,
     whole_documents,
+    whole_repeats,
 )
 from closebook.llm.workspace import Workspace, workspace
 from closebook.operators.reshape import union_all
@@ -141,15 +141,13 @@ def repeat_groups(
 ) -> DataFrame:
     """Every occurrence of every maximal repeat of at least ``min_length`` UTF-8 bytes.
 
-    A row has ``repeat_id``, ``length``, ``doc_id`` and ``start``. Repeats are maximal within their
-    stretches, so a long one comes as overlapping sections of under twice ``min_length``. One suffix
-    array holds at most ``capacity`` variants of an anchor. For odd input see
-    ``remove_repeated_bytes``.
+    A row has ``repeat_id``, ``length``, ``doc_id`` and ``start``. If a long part of a repeat also
+    occurs elsewhere, that part is a group with all its occurrences, and what lies on either side of
+    it is reported apart. One suffix array holds at most ``capacity`` variants of an anchor. For odd
+    input see ``remove_repeated_bytes``.
     """
     with workspace(docs.sparkSession) as space:
-        found = _occurrences(space, docs, min_length, capacity)
-        repeat_id = F.struct(*REPEAT).alias("repeat_id")
-        return materialize(found.select(repeat_id, "length", id_of(), "start"))
+        return whole_repeats(space, _occurrences(space, docs, min_length, capacity))
 
 
 def _cut_bytes(texts: pa.Array, spans: pa.Array) -> Columns:

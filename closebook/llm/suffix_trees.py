@@ -25,9 +25,16 @@ from closebook.llm.arrays import (
     row_sums,
 )
 from closebook.llm.batches import Batches, Columns, map_batches, whole_groups
-from closebook.llm.corpus import DOCUMENT, id_of
+from closebook.llm.corpus import DOCUMENT
 from closebook.llm.spans import REMOVAL_COLUMNS, cut_spans, mark, packed_span
-from closebook.llm.stretches import REPEAT, VARIANT, WordSymbols, shared_stretches, whole_documents
+from closebook.llm.stretches import (
+    REPEAT,
+    VARIANT,
+    WordSymbols,
+    shared_stretches,
+    whole_documents,
+    whole_repeats,
+)
 from closebook.llm.words import split_words
 from closebook.llm.workspace import Workspace, workspace
 from closebook.operators.reshape import union_all
@@ -157,15 +164,13 @@ def repeated_passages(
 ) -> DataFrame:
     """Every occurrence of every maximal repeat of at least ``min_words`` words.
 
-    A row has ``repeat_id``, ``length``, ``doc_id`` and ``start``, counted in words. Repeats are
-    maximal within their stretches, so a long one comes as overlapping sections of under twice
-    ``min_words``. A subtree has at most ``capacity`` suffixes. For odd input see
-    ``remove_repeated_passages``.
+    A row has ``repeat_id``, ``length``, ``doc_id`` and ``start``, counted in words. If a long part
+    of a repeat also occurs elsewhere, that part is a group with all its occurrences, and what lies
+    on either side of it is reported apart. A subtree has at most ``capacity`` suffixes. For odd
+    input see ``remove_repeated_passages``.
     """
     with workspace(docs.sparkSession) as space:
-        found = _occurrences(space, docs, min_words, capacity)
-        repeat_id = F.struct(*REPEAT).alias("repeat_id")
-        return materialize(found.select(repeat_id, "length", id_of(), "start"))
+        return whole_repeats(space, _occurrences(space, docs, min_words, capacity))
 
 
 def _cut_words(texts: pa.Array, spans: pa.Array) -> Columns:
