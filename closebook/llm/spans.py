@@ -15,9 +15,11 @@ from closebook.llm.words import words_between
 REMOVAL_COLUMNS = "n_removed long, removed array<struct<start: long, end: long>>"
 
 
-def packed_span() -> Column:
-    """``start`` and ``length`` in one number, which is cheaper to gather than a struct."""
-    return F.shiftleft(F.col("start").cast("long"), 32) + F.col("length")
+def packed_span(first_turn: int, last_turn: Column | int) -> Column:
+    """What an occurrence covers in some turns of its loop, as start and length in one number."""
+    start = F.col("start") + first_turn * F.col("stride")
+    length = F.col("length") + (last_turn - first_turn) * F.col("stride")
+    return F.shiftleft(start.cast("long"), 32) + length
 
 
 def mark(spans: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, Columns]:

@@ -4,7 +4,8 @@ Every window takes as its anchor the shorter run inside it with the lowest hash,
 windows with the same anchor form a stretch (Schleimer et al., "Winnowing", 2003). Equal windows
 have equal anchors, so a stretch whose anchor occurs nowhere else holds no repeat, and no repeat is
 lost by leaving it out. Stretches of the same content are one variant, whose text is fetched once
-however many copies it has. The suffix structures are then built on the variants.
+however many copies it has, and text that runs in a loop is one row with the number of its turns.
+The suffix structures are then built on the variants.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.logic import is_true
+from closebook.functions.logic import constants, is_true
 from closebook.llm.arrays import binary_column, bounds_of, flat_bytes, ranges, run_bounds, slabs
 from closebook.llm.batches import Batches, Columns, by_size, map_batches
 from closebook.llm.corpus import DOCUMENT, DOCUMENT_COLUMNS, id_of, keyed_texts
@@ -27,6 +28,8 @@ from closebook.sources.scratch import materialize
 # A part of a document is its text from the symbol numbered ``base`` on.
 PART = [*DOCUMENT, "base"]
 VARIANT = ["anchor", "content"]
+# What a row describes stands there ``times`` times, each ``stride`` symbols after the last.
+LOOP = ["times", "stride"]
 REPEAT = ["anchor", "repeat"]
 REPEAT_COLUMNS = "anchor long, repeat long, content long, offset int, length int"
 
@@ -88,7 +91,7 @@ class Stretches(NamedTuple):
         """From repeats at an ``offset`` of variants to their ``start`` in every document."""
         start = (F.col("base") + F.col("start") + F.col("offset")).alias("start")
         found = self.places.drop("length").join(repeats, VARIANT)
-        return found.select(*REPEAT, *DOCUMENT, start, "length")
+        return found.select(*REPEAT, *DOCUMENT, start, "length", *LOOP)
 
 
 def _lowest_places(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -129,14 +132,21 @@ def _cut(parts: DataFrame, symbols: type[Symbols], window: int, anchor_length: i
             found = _stretches(read.hashes(), read.bounds, window, anchor_length)
             for anchors, contents, starts, lengths in found:
                 rows = np.searchsorted(read.bounds, starts, "right") - 1
-                yield {name: batch[name].take(rows) for name in PART} | {
-                    "anchor": anchors,
-                    "content": contents,
-                    "start": starts - read.bounds[rows],
-                    "length": lengths,
+                loops = run_bounds(rows, contents)
+                first, turns = loops[:-1], np.diff(loops)
+                part = batch.drop_columns(["text"]).take(rows[first])
+                yield {name: part[name] for name in PART} | {
+                    "anchor": anchors[first],
+                    "content": contents[first],
+                    "start": (starts - read.bounds[rows])[first],
+                    "length": lengths[first],
+                    # A part that loops is a single stretch, and has no loop inside it.
+                    "times": turns * part["times"].to_numpy(),
+                    "stride": np.where(turns > 1, lengths[first] - window + 1, part["stride"]),
                 }
 
-    columns = f"anchor long, content long, {DOCUMENT_COLUMNS}, base int, start int, length int"
+    places = "base int, start int, length int, times int, stride int"
+    columns = f"anchor long, content long, {DOCUMENT_COLUMNS}, {places}"
     return map_batches(parts, cut, columns)
 
 
@@ -160,7 +170,7 @@ def _fetch(parts: DataFrame, variants: DataFrame, symbols: type[Symbols]) -> Dat
 
 def whole_documents(docs: DataFrame) -> DataFrame:
     """Each document as one part."""
-    return keyed_texts(docs).withColumn("base", F.lit(0))
+    return keyed_texts(docs).withColumns(constants(base=0, times=1, stride=0))
 
 
 def shared_stretches(
@@ -169,10 +179,11 @@ def shared_stretches(
     """The stretches in these parts of documents whose anchor occurs more than once."""
     with workspace(space.spark) as first_pass:
         every = first_pass.table(_cut(parts, symbols, window, anchor_length))
-        shared = every.groupBy("anchor").count().where("count > 1").select("anchor")
-        places = space.table(every.join(first_pass.table(shared), "anchor", "left_semi"))
+        shared = every.groupBy("anchor").agg(F.sum("times").alias("uses")).where("uses > 1")
+        shared = first_pass.table(shared.select("anchor"))
+        places = space.table(every.join(shared, "anchor", "left_semi"))
     first = F.min(F.struct(*PART, "start", "length")).alias("first")
-    counted = places.groupBy(*VARIANT).agg(F.count("*").alias("copies"), first)
+    counted = places.groupBy(*VARIANT).agg(F.sum("times").alias("copies"), first)
     variants = _fetch(parts, counted.select(*VARIANT, "copies", "first.*"), symbols)
     return Stretches(places, space.table(variants))
 
@@ -183,7 +194,8 @@ def whole_repeats(space: Workspace, sections: DataFrame) -> DataFrame:
     Sections line up if their occurrences lie at the same distances from the first. Those that do
     all begin in one document, whose length therefore bounds the windows here.
     """
-    sections = space.table(sections)
+    turns = sections.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
+    sections = space.table(turns.withColumn("start", F.expr("start + turn * stride")))
     first = F.min(F.struct(*DOCUMENT, "start"))["start"].alias("first")
     firsts = space.table(sections.groupBy(*REPEAT).agg(first))
     placed = F.xxhash64(*DOCUMENT, F.col("start") - F.col("first")).cast("decimal(28,0)")

@@ -21,6 +21,7 @@ from closebook.llm.corpus import DOCUMENT
 from closebook.llm.hashing import hash_slices
 from closebook.llm.spans import REMOVAL_COLUMNS, cut_spans, mark, packed_span
 from closebook.llm.stretches import (
+    LOOP,
     REPEAT_COLUMNS,
     VARIANT,
     ByteSymbols,
@@ -127,7 +128,7 @@ def _occurrences(space: Workspace, docs: DataFrame, min_length: int, capacity: i
     levels = [coarse._replace(variants=coarse.variants.join(crowded, "anchor", "left_anti"))]
     if not crowded.isEmpty():
         places, variants = (table.join(crowded, "anchor", "left_semi") for table in coarse)
-        parts = places.join(variants, VARIANT).selectExpr(*DOCUMENT, "start AS base", "text")
+        parts = places.join(variants, VARIANT).selectExpr(*DOCUMENT, "start AS base", *LOOP, "text")
         fine = shared_stretches(space, space.table(parts), ByteSymbols, min_length, min_length)
         levels.append(fine)
     return union_all(
@@ -172,6 +173,6 @@ def remove_repeated_bytes(
     """
     with workspace(docs.sparkSession) as space:
         found = _occurrences(space, docs, min_length, capacity)
-        spans = found.groupBy(*DOCUMENT).agg(F.collect_set(packed_span()).alias("spans"))
-        spans = materialize(spans)
+        every_turn = F.collect_set(packed_span(0, F.col("times") - 1)).alias("spans")
+        spans = materialize(found.groupBy(*DOCUMENT).agg(every_turn))
     return cut_spans(docs, spans, _cut_bytes, f"n_bytes long, {REMOVAL_COLUMNS}, kept binary")

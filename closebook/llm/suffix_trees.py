@@ -201,9 +201,12 @@ def remove_repeated_passages(
     """
     with workspace(docs.sparkSession) as space:
         found = _occurrences(space, docs, min_words, capacity)
-        found = space.table(found.select(*REPEAT, *DOCUMENT, packed_span().alias("span")))
+        span = packed_span(0, 0).alias("span")
+        again = F.when(F.col("times") > 1, packed_span(1, F.col("times") - 1)).alias("again")
+        found = space.table(found.select(*REPEAT, *DOCUMENT, span, again))
         first = F.min(F.struct(*DOCUMENT, F.col("span").alias("first"))).alias("place")
         firsts = found.groupBy(*REPEAT).agg(first).select("place.*")
-        later = F.array_except(F.collect_set("span"), F.collect_set("first")).alias("spans")
-        spans = materialize(union_all([found, firsts]).groupBy(*DOCUMENT).agg(later))
+        later = F.array_except(F.collect_set("span"), F.collect_set("first"))
+        gone = F.concat(later, F.collect_set("again")).alias("spans")
+        spans = materialize(union_all([found, firsts]).groupBy(*DOCUMENT).agg(gone))
     return cut_spans(docs, spans, _cut_words, f"n_words long, {REMOVAL_COLUMNS}, kept string")
