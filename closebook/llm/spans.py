@@ -46,5 +46,7 @@ def cut_spans(
         return pa.concat_batches(parts).to_struct_array()
 
     own = F.coalesce("spans", F.array().cast("array<long>"))
-    rows = joined(docs, spans).select("row", cut_texts(whole_text("row.text"), own).alias("cut"))
+    # Spark would otherwise run it again, in a second worker, for any filter on its result.
+    result = cut_texts.asNondeterministic()(whole_text("row.text"), own)
+    rows = joined(docs, spans).select("row", result.alias("cut"))
     return unwrapped(rows, **{name: F.col("cut")[name] for name in schema.names})
