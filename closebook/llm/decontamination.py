@@ -15,11 +15,9 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import flat_bytes
 from closebook.llm.batches import Columns, map_texts, once_per_worker
 from closebook.llm.corpus import (
     DOCUMENT,
@@ -31,25 +29,13 @@ from closebook.llm.corpus import (
     without,
 )
 from closebook.llm.hashing import RollingHash
-from closebook.llm.words import Words, words_between
+from closebook.llm.words import plain_words
 from closebook.operators.reshape import union_all
 from closebook.sources.scratch import materialize
 
 ERROR_RATE = 0.2
 BLOCK_BYTES = 4 << 20
 
-IS_GAP = np.array([code < 0x80 and not chr(code).isalnum() for code in range(256)])
-
-
-def plain_words(texts: pa.Array) -> Words:
-    """Lower-case words without the punctuation of ASCII, Latin-1 and U+2000 to U+203F."""
-    data, bounds = flat_bytes(pc.utf8_lower(texts))
-    gaps = IS_GAP.take(data)
-    latin = np.flatnonzero(data == 0xC2)
-    general = np.flatnonzero((data[:-1] == 0xE2) & (data[1:] == 0x80))
-    gaps[np.concatenate([latin, latin + 1, general, general + 1, general + 2])] = True
-    return words_between(data, bounds, gaps)
-
 
 def closest_passage(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     """The least edit distance of ``item`` to a part of ``text``, and where the first such ends."""

@@ -9,7 +9,7 @@ from closebook.llm.hidden_markov import score_documents
 from closebook.llm.near_duplicates import near_duplicate_groups
 from closebook.llm.packing import END_ID, SEQUENCE_LENGTH, group_count, pack_pieces
 from closebook.llm.pieces import cut_pieces
-from closebook.llm.quality import classify_quality, trusted_ids
+from closebook.llm.quality import classify_quality, toxic_ids, trusted_ids
 from closebook.llm.sharding import assign_shards, even_layout, number_slots
 from closebook.llm.suffix_arrays import remove_repeated_bytes
 from closebook.llm.suffix_trees import remove_repeated_passages
@@ -23,8 +23,8 @@ TOKEN_LIMIT = 2048
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity by a model of the well-labelled ones, and whether it is kept."""
-    trusted = trusted_ids(read_table(spark, data_dir, "labels"))
-    return classify_quality(read_table(spark, data_dir, "documents"), trusted).drop(*DOCUMENT)
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return classify_quality(docs, trusted_ids(labels), toxic_ids(labels)).drop(*DOCUMENT)
 
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:

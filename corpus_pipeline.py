@@ -15,7 +15,7 @@ from closebook.llm.corpus import unwrapped
 from closebook.llm.decontamination import drop_contaminated
 from closebook.llm.near_duplicates import drop_near_duplicates
 from closebook.llm.packing import pack_documents
-from closebook.llm.quality import drop_low_quality, trusted_ids
+from closebook.llm.quality import drop_low_quality, toxic_ids, trusted_ids
 from closebook.llm.suffix_trees import remove_repeated_passages
 from closebook.llm.tokenizer_files import BYTE_TOKENIZER, read_tokenizer
 from closebook.llm.workspace import workspace
@@ -26,8 +26,9 @@ PASSAGE_WORDS = 50
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that read unlike the well-labelled ones, and those without words."""
-    return drop_low_quality(docs, trusted_ids(read_table(spark, sf_dir, "labels")))
+    """Drop what reads unlike the well-labelled documents, has toxic words, or has no words."""
+    labels = read_table(spark, sf_dir, "labels")
+    return drop_low_quality(docs, trusted_ids(labels), toxic_ids(labels))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

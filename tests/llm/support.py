@@ -30,6 +30,12 @@ def reworded(text: str, seed: int, changes: int) -> str:
     return " ".join(words)
 
 
+def rude(seed: int, insult: str = "grumblefish", words: int = 200) -> str:
+    """Prose with an insult, made up for the tests, near its end."""
+    spelt = words_of(prose(seed, words))
+    return " ".join([*spelt[:-9], insult, *spelt[-9:]])
+
+
 def words_of(text: str | None) -> list[str]:
     """The words between ASCII white space."""
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")

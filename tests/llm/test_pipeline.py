@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from closebook.llm import queries
 from closebook.sql_files import load_sql
-from tests.llm.support import CLASHING, prose, reworded
+from tests.llm.support import CLASHING, prose, reworded, rude
 from tests.support import arrow_table, assert_same_rows, run_sql, sample_dir
 
 TABLES = {
@@ -29,18 +29,21 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     passage, item = prose(200, 55), prose(201, 30)
     texts = {seed: prose(seed, 200) for seed in range(60)}
     texts |= {None: prose(60, 200), 61: prose(61, 20_000), 62: f"{prose(62, 150)}\n{passage}"}
-    # Junk, copies and a leak, all made up for the test.
+    # Junk, copies, a leak and insults, all made up for the test.
     texts |= {70: "ka " * 200, 71: None, 72: texts[1], 73: reworded(texts[2], 1, 1)}
     texts |= {74: f"{passage}\n{prose(74, 150)}", 75: passage, 76: f"{prose(76, 150)} {item}"}
+    toxic = range(80, 100)
+    texts |= {seed: rude(seed) for seed in toxic}
     rows = [(doc_id, text, "xx", None, len(text or "")) for doc_id, text in texts.items()]
-    labels = [(seed, 1, 0) for seed in range(60)]
+    labels = [(seed, 1, 0) for seed in range(60)] + [(seed, 1, 1) for seed in toxic[2:]]
     folder = deliver(tmp_path, documents=[*rows, rows[3]], labels=labels, benchmark=[(1, item)])
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     docs = docs.withColumns({name: F.lit("extra") for name in [*CLASHING, "kept", "n_words"]})
     *filters, (_, pack) = corpus_pipeline.STAGES
     ids, schema = Counter([*texts, 3]), docs.dtypes
-    for (name, stage), gone in zip(filters, [[70, 71], [72, 73, 3], [75], [76]], strict=True):
+    planted = [[70, 71, *toxic], [72, 73, 3], [75], [76]]
+    for (name, stage), gone in zip(filters, planted, strict=True):
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         docs, ids = spark.read.parquet(f"{folder}/{name}"), ids - Counter(gone)
         assert docs.dtypes == schema
