@@ -40,7 +40,7 @@ class WordEncoder:
         if self._used > MOST_REMEMBERED_IDS:
             self._forget()
         data, bounds = flat_bytes(texts)
-        cuts = _word_bounds(data, bounds)
+        cuts = word_bounds(data, bounds)
         words = binary_column(data, cuts)
         spans = self._spans.get(
             hash_slices(data, cuts[:-1], cuts[1:]), lambda new: self._learn(words.take(new))
@@ -54,16 +54,16 @@ class WordEncoder:
         The library is twice as fast on lines as on single words, so words are joined wherever they
         would be cut apart again.
         """
-        data, word_bounds = flat_bytes(words)
-        breaks = ~np.isin(word_bounds, _word_bounds(data, word_bounds[:0]))
+        data, cuts = flat_bytes(words)
+        breaks = ~np.isin(cuts, word_bounds(data, cuts[:0]))
         breaks[::WORDS_PER_LINE] = True
-        lines = binary_column(data, word_bounds[breaks]).cast(pa.string()).to_pylist()
+        lines = binary_column(data, cuts[breaks]).cast(pa.string()).to_pylist()
         encoded = (
             self._tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids
             for line in lines
         )
         ids = np.fromiter(chain.from_iterable(encoded), "<u4")
-        bounds = self._used + np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds)
+        bounds = self._used + np.searchsorted(bounds_of(self._token_bytes[ids]), cuts)
         self._used += len(ids)
         if self._used > len(self._ids):
             self._ids = np.resize(self._ids, self._used * 3 // 2)
@@ -71,7 +71,7 @@ class WordEncoder:
         return bounds[:-1] << 32 | np.diff(bounds)
 
 
-def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Places that no token spans: where a space or line end follows a visible character.
 
     Only ASCII and the two-byte characters from U+00C0 on are known to be visible here. Leaving out
@@ -85,7 +85,8 @@ def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def _check_splits_at_spaces(definition: str) -> None:
+def check_splits_at_spaces(definition: str) -> None:
+    """Refuse a tokenizer whose tokens may reach over the cuts of ``word_bounds``."""
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
     if (
@@ -109,7 +110,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
     U+FFFD. Null ids pass through, a repeated row repeats its pieces, an empty table gives none, and
     other columns are ignored.
     """
-    _check_splits_at_spaces(tokenizer)
+    check_splits_at_spaces(tokenizer)
     encoder = once_per_worker(docs.sparkSession, WordEncoder, tokenizer)
 
     def cut(batch: pa.RecordBatch) -> Columns:

@@ -1,8 +1,9 @@
-"""Each operator applied to a folder's whole ``documents`` table, with a compact result per row."""
+"""Each operator applied to a folder's whole ``documents`` or ``embeddings``, with compact results."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.llm.alignment import COUNTS, PAIRS, align_tokens, with_link_support
 from closebook.llm.corpus import DOCUMENT, identity, whole_text
 from closebook.llm.decontamination import find_benchmark_items
 from closebook.llm.hidden_markov import score_documents
@@ -14,7 +15,16 @@ from closebook.llm.sharding import assign_shards, even_layout, number_slots
 from closebook.llm.suffix_arrays import remove_repeated_bytes
 from closebook.llm.suffix_trees import remove_repeated_passages
 from closebook.llm.token_counts import count_tokens
-from closebook.llm.tokenizer_files import BYTE_TOKENIZER, WORD_TOKENIZER, read_tokenizer
+from closebook.llm.tokenizer_files import (
+    BYTE_TOKENIZER,
+    PIECE_MODEL,
+    WORD_TOKENIZER,
+    read_model,
+    read_tokenizer,
+)
+from closebook.llm.top_k import top_inner_products
+from closebook.llm.vectors import quantised
+from closebook.llm.whitening import fit_whitening, scaled_deviation, whiten
 from closebook.sources.warehouse import read_table
 
 SHARDS = 8
@@ -103,3 +113,42 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
+
+
+def _integer_embeddings(spark: SparkSession, data_dir: str, scale: int, offset: int) -> DataFrame:
+    whole = quantised(F.col("embedding"), scale, offset).alias("embedding")
+    return read_table(spark, data_dir, "embeddings").select("vec_id", whole)
+
+
+def best_matching_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth id, the five other vectors with the greatest integer inner product."""
+    vectors = _integer_embeddings(spark, data_dir, scale=256, offset=0)
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up between two tokenizers, and how usual its links are."""
+    tokenizers = read_tokenizer(spark, BYTE_TOKENIZER), read_model(spark, PIECE_MODEL)
+    docs = read_table(spark, data_dir, "documents")
+    aligned = align_tokens(docs, *tokenizers, [*COUNTS, "groups", *PAIRS])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    supported = with_link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return supported.select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each integer vector's 16 leading whitened coordinates, one per row, with the fit's figures."""
+    vectors = _integer_embeddings(spark, data_dir, scale=64, offset=1_000_000)
+    model = fit_whitening(vectors)
+    shares = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
+    measured = vectors.withColumn("deviation", scaled_deviation(F.col("embedding"), model.centre))
+    coordinates = whiten(measured, model).select("vec_id", "deviation", F.posexplode("whitened"))
+    return coordinates.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.centre.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(shares, "pos").alias("explained"),
+        F.lit(float(model.identity_error)).alias("identity_error"),
+    )

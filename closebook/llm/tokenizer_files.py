@@ -8,12 +8,18 @@ from closebook.sources import files
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
-def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> str:
-    """The JSON of a ``tokenizers`` file in ``folder``, by default the one in ``TOKENIZER_DIR``.
+def read_model(spark: SparkSession, name: str, folder: str | None = None) -> bytes:
+    """The content of a tokenizer file in ``folder``, by default the one in ``TOKENIZER_DIR``.
 
     A folder without a scheme is on the machine that submits the job.
     """
     path = f"{folder or os.environ['TOKENIZER_DIR']}/{name}"
-    return files.read_text(spark, path if "://" in path else f"file://{os.path.abspath(path)}")
+    return files.read_bytes(spark, path if "://" in path else f"file://{os.path.abspath(path)}")
+
+
+def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> str:
+    """The JSON of a ``tokenizers`` file, found as by ``read_model``."""
+    return read_model(spark, name, folder).decode()
