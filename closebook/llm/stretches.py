@@ -31,7 +31,7 @@ VARIANT = ["anchor", "content"]
 # What a row describes stands there ``times`` times, each ``stride`` symbols after the last.
 LOOP = ["times", "stride"]
 REPEAT = ["anchor", "repeat"]
-REPEAT_COLUMNS = "anchor long, repeat long, content long, offset int, length int"
+SPAN_COLUMNS = "anchor long, content long, offset int, length int"
 
 BYTE_HASHES = fixed_randoms(256)
 PLACE = np.uint64(0xFFFFFFFF)
@@ -82,16 +82,15 @@ class WordSymbols:
 
 class Stretches(NamedTuple):
     """``places`` says where each variant occurs: its part, ``start`` there and ``length``.
-    ``variants`` has each one's ``text``, ``length`` and number of ``copies``."""
+    ``variants`` has each one's ``text``, ``length``, number of ``copies`` and first place."""
 
     places: DataFrame
     variants: DataFrame
 
-    def occurrences(self, repeats: DataFrame) -> DataFrame:
-        """From repeats at an ``offset`` of variants to their ``start`` in every document."""
-        start = (F.col("base") + F.col("start") + F.col("offset")).alias("start")
-        found = self.places.drop("length").join(repeats, VARIANT)
-        return found.select(*REPEAT, *DOCUMENT, start, "length", *LOOP)
+    def occurrences(self, spans: DataFrame) -> DataFrame:
+        """From spans at an ``offset`` of variants to their ``start`` in every document."""
+        found = self.places.drop("length").join(spans, VARIANT)
+        return found.withColumn("start", F.col("base") + F.col("start") + F.col("offset"))
 
 
 def _lowest_places(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -158,13 +157,15 @@ def _fetch(parts: DataFrame, variants: DataFrame, symbols: type[Symbols]) -> Dat
             starts = read.bounds[rows] + wanted.field("start").to_numpy()
             lengths = wanted.field("length").to_numpy()
             for some in slabs(lengths, SYMBOLS_AT_ONCE):
-                fields = {name: wanted.field(name)[some] for name in (*VARIANT, "copies", "length")}
-                yield fields | dict(text=read.spell(starts[some], lengths[some]))
+                fields = {field.name: wanted.field(field.name)[some] for field in wanted.type}
+                part = {name: batch[name].take(rows[some]) for name in PART}
+                yield fields | part | dict(text=read.spell(starts[some], lengths[some]))
 
     wanted = F.collect_list(F.struct(*VARIANT, "copies", "start", "length")).alias("wanted")
     by_part = variants.groupBy(*PART).agg(wanted)
     found = parts.join(by_part, PART).dropDuplicates(PART)
-    columns = "anchor long, content long, copies long, length int, text binary"
+    place = f"{DOCUMENT_COLUMNS}, base int, start int"
+    columns = f"anchor long, content long, copies long, length int, text binary, {place}"
     return map_batches(found, fetch, columns)
 
 
@@ -194,6 +195,7 @@ def whole_repeats(space: Workspace, sections: DataFrame) -> DataFrame:
     Sections line up if their occurrences lie at the same distances from the first. Those that do
     all begin in one document, whose length therefore bounds the windows here.
     """
+    sections = sections.select(*REPEAT, *DOCUMENT, "start", "length", *LOOP)
     turns = sections.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
     sections = space.table(turns.withColumn("start", F.expr("start + turn * stride")))
     first = F.min(F.struct(*DOCUMENT, "start"))["start"].alias("first")

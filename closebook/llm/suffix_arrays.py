@@ -7,7 +7,7 @@ suffixes do not all follow the same byte is a maximal repeat, and its suffixes a
 repeat's occurrences (Abouelhoda, Kurtz and Ohlebusch, 2004).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +15,25 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import binary_column, bounds_of, flat_bytes, owners, ranges, slabs
+from closebook.llm.arrays import (
+    binary_column,
+    bounds_of,
+    flat_bytes,
+    owners,
+    ranges,
+    run_bounds,
+    slabs,
+)
 from closebook.llm.batches import Batches, Columns, map_batches, whole_groups
 from closebook.llm.corpus import DOCUMENT
 from closebook.llm.hashing import hash_slices
 from closebook.llm.spans import REMOVAL_COLUMNS, cut_spans, mark, packed_span
 from closebook.llm.stretches import (
     LOOP,
-    REPEAT_COLUMNS,
+    SPAN_COLUMNS,
     VARIANT,
     ByteSymbols,
+    Stretches,
     shared_stretches,
     whole_documents,
     whole_repeats,
@@ -85,27 +94,52 @@ def maximal_intervals(
             stack.append((depth, first))
 
 
-def _repeats_in(variants: pa.RecordBatch, suffixes: np.ndarray, min_length: int) -> Columns:
-    data, bounds = flat_bytes(variants["text"])
-    # A variant with copies has its first suffix entered again, which makes it repeat as a whole.
-    twins = np.flatnonzero(variants["copies"].to_numpy() > 1)
-    row = np.append(owners(suffixes), twins)
-    offset = np.append(ranges(0, suffixes), np.zeros_like(twins))
-    starts = bounds[row] + offset
-    order, common = enhanced_suffix_array(data, starts, bounds[row + 1])
-    before = np.where(offset > 0, data[starts - 1].astype(np.int16), -1)[order]
-
-    found = np.array(list(maximal_intervals(common, before, min_length)), np.int64).reshape(-1, 3)
-    length, first, stop = found.T
-    repeat = hash_slices(data, starts[order[first]], starts[order[first]] + length)
-    member, interval = order[ranges(first, stop - first)], owners(stop - first)
-    no_twin = member < len(row) - len(twins)
-    member, interval = member[no_twin], interval[no_twin]
-    keys = {name: variants[name].take(row[member]) for name in VARIANT}
-    return keys | dict(repeat=repeat[interval], offset=offset[member], length=length[interval])
-
-
-def _variant_repeats(variants: DataFrame, min_length: int) -> DataFrame:
+class _IntervalTree:
+    """The maximal intervals in the suffix array of some variants."""
+
+    def __init__(self, variants: pa.RecordBatch, suffixes: np.ndarray, min_length: int) -> None:
+        data, bounds = flat_bytes(variants["text"])
+        # A variant with copies has its first suffix entered again, so that it repeats as a whole.
+        twins = np.flatnonzero(variants["copies"].to_numpy() > 1)
+        row = np.append(owners(suffixes), twins)
+        offset = np.append(ranges(0, suffixes), np.zeros_like(twins))
+        starts = bounds[row] + offset
+        order, common = enhanced_suffix_array(data, starts, bounds[row + 1])
+        before = np.where(offset > 0, data[starts - 1].astype(np.int16), -1)[order]
+        self._intervals = list(maximal_intervals(common, before, min_length))
+        self._variants, self._data, self._is_twin = variants, data, order >= suffixes.sum()
+        self._row, self._offset, self._starts = row[order], offset[order], starts[order]
+
+    def _keys(self, rows: np.ndarray) -> Columns:
+        return {name: self._variants[name].take(rows) for name in VARIANT}
+
+    def repeats(self) -> Columns:
+        """Every occurrence of every repeat in the variants."""
+        length, first, stop = np.array(self._intervals, np.int64).reshape(-1, 3).T
+        repeat = hash_slices(self._data, self._starts[first], self._starts[first] + length)
+        member, interval = ranges(first, stop - first), owners(stop - first)
+        member, interval = member[~self._is_twin[member]], interval[~self._is_twin[member]]
+        found = dict(repeat=repeat[interval], offset=self._offset[member], length=length[interval])
+        return self._keys(self._row[member]) | found
+
+    def coverage(self) -> Columns:
+        """What repeats cover of each variant: one span, as a stretch is under two windows long."""
+        reach = np.zeros(len(self._row), np.int64)
+        # Intervals close from the inside out, so backwards the deepest has the last word.
+        for length, first, stop in reversed(self._intervals):
+            reach[first:stop] = length
+        member = np.flatnonzero(reach)
+        member = member[np.argsort(self._row[member])]
+        rows, offset = self._row[member], self._offset[member]
+        firsts = run_bounds(rows)[:-1]
+        start = np.minimum.reduceat(offset, firsts)
+        end = np.maximum.reduceat(offset + reach[member], firsts)
+        return self._keys(rows[firsts]) | dict(offset=start, length=end - start)
+
+
+def _scan(
+    variants: DataFrame, min_length: int, report: Callable[[_IntervalTree], Columns], columns: str
+) -> DataFrame:
     def scan(batches: Batches) -> Iterator[Columns]:
         for batch, groups in whole_groups(batches, "anchor"):
             # The later suffixes of an anchor's only variant cannot differ to the left.
@@ -113,13 +147,13 @@ def _variant_repeats(variants: DataFrame, min_length: int) -> DataFrame:
             suffixes = np.where(alone, 1, batch["length"].to_numpy() - min_length + 1)
             for some in slabs(np.diff(bounds_of(suffixes)[groups]), SUFFIXES_AT_ONCE):
                 rows = slice(groups[some.start], groups[some.stop])
-                yield _repeats_in(batch[rows], suffixes[rows], min_length)
+                yield report(_IntervalTree(batch[rows], suffixes[rows], min_length))
 
-    by_anchor = variants.repartition("anchor").sortWithinPartitions("anchor")
-    return map_batches(by_anchor, scan, REPEAT_COLUMNS)
+    by_anchor = variants.select(*VARIANT, "copies", "length", "text").repartition("anchor")
+    return map_batches(by_anchor.sortWithinPartitions("anchor"), scan, columns)
 
 
-def _occurrences(space: Workspace, docs: DataFrame, min_length: int, capacity: int) -> DataFrame:
+def _levels(space: Workspace, docs: DataFrame, min_length: int, capacity: int) -> list[Stretches]:
     """An anchor with too many variants for one array is split, with whole windows as anchors."""
     texts = whole_documents(docs)
     coarse = shared_stretches(space, texts, ByteSymbols, min_length, (min_length + 1) // 2)
@@ -128,13 +162,10 @@ def _occurrences(space: Workspace, docs: DataFrame, min_length: int, capacity: i
     levels = [coarse._replace(variants=coarse.variants.join(crowded, "anchor", "left_anti"))]
     if not crowded.isEmpty():
         places, variants = (table.join(crowded, "anchor", "left_semi") for table in coarse)
-        parts = places.join(variants, VARIANT).selectExpr(*DOCUMENT, "start AS base", *LOOP, "text")
-        fine = shared_stretches(space, space.table(parts), ByteSymbols, min_length, min_length)
-        levels.append(fine)
-    return union_all(
-        level.occurrences(space.table(_variant_repeats(level.variants, min_length)))
-        for level in levels
-    )
+        spelt = places.join(variants.select(*VARIANT, "text"), VARIANT)
+        parts = space.table(spelt.selectExpr(*DOCUMENT, "start AS base", *LOOP, "text"))
+        levels.append(shared_stretches(space, parts, ByteSymbols, min_length, min_length))
+    return levels
 
 
 def repeat_groups(
@@ -148,7 +179,11 @@ def repeat_groups(
     input see ``remove_repeated_bytes``.
     """
     with workspace(docs.sparkSession) as space:
-        return whole_repeats(space, _occurrences(space, docs, min_length, capacity))
+        found, columns = [], f"{SPAN_COLUMNS}, repeat long"
+        for level in _levels(space, docs, min_length, capacity):
+            repeats = _scan(level.variants, min_length, _IntervalTree.repeats, columns)
+            found.append(level.occurrences(space.table(repeats)))
+        return whole_repeats(space, union_all(found))
 
 
 def _cut_bytes(texts: pa.Array, spans: pa.Array) -> Columns:
@@ -172,7 +207,10 @@ def remove_repeated_bytes(
     row repeats its text and so loses it, and an empty table stays empty.
     """
     with workspace(docs.sparkSession) as space:
-        found = _occurrences(space, docs, min_length, capacity)
+        found = []
+        for level in _levels(space, docs, min_length, capacity):
+            covered = _scan(level.variants, min_length, _IntervalTree.coverage, SPAN_COLUMNS)
+            found.append(level.occurrences(space.table(covered)))
         every_turn = F.collect_set(packed_span(0, F.col("times") - 1)).alias("spans")
-        spans = materialize(found.groupBy(*DOCUMENT).agg(every_turn))
+        spans = materialize(union_all(found).groupBy(*DOCUMENT).agg(every_turn))
     return cut_spans(docs, spans, _cut_bytes, f"n_bytes long, {REMOVAL_COLUMNS}, kept binary")
