@@ -15,11 +15,15 @@ from closebook.llm.words import words_between
 REMOVAL_COLUMNS = "n_removed long, removed array<struct<start: long, end: long>>"
 
 
+def packed(start: Column, length: Column) -> Column:
+    """A span as one number."""
+    return F.shiftleft(start.cast("long"), 32) + length
+
+
 def packed_span(first_turn: int, last_turn: Column | int) -> Column:
-    """What an occurrence covers in some turns of its loop, as start and length in one number."""
+    """What an occurrence covers in some turns of its loop."""
     start = F.col("start") + first_turn * F.col("stride")
-    length = F.col("length") + (last_turn - first_turn) * F.col("stride")
-    return F.shiftleft(start.cast("long"), 32) + length
+    return packed(start, F.col("length") + (last_turn - first_turn) * F.col("stride"))
 
 
 def mark(spans: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, Columns]:

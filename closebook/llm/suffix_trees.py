@@ -26,10 +26,10 @@ from closebook.llm.arrays import (
 )
 from closebook.llm.batches import Batches, Columns, map_batches, whole_groups
 from closebook.llm.corpus import DOCUMENT
-from closebook.llm.spans import REMOVAL_COLUMNS, cut_spans, mark, packed_span
+from closebook.llm.spans import REMOVAL_COLUMNS, cut_spans, mark, packed, packed_span
 from closebook.llm.stretches import (
-    REPEAT,
     VARIANT,
+    Stretches,
     WordSymbols,
     shared_stretches,
     whole_documents,
@@ -77,7 +77,7 @@ def _words(text: Column, spaces: Column) -> Column:
 
 
 def _suffixes(space: Workspace, variants: DataFrame, min_words: int) -> DataFrame:
-    """The suffixes that can begin a maximal repeat, with a hash of the word ``before`` each.
+    """The suffixes that can begin a maximal repeat, with their ``first`` place and word ``before``.
 
     The later suffixes of an anchor's only variant cannot differ to the left, and are left out.
     """
@@ -88,6 +88,7 @@ def _suffixes(space: Workspace, variants: DataFrame, min_words: int) -> DataFram
     return marked.withColumn("offset", F.explode(F.sequence(F.lit(0), "last"))).select(
         *VARIANT,
         "offset",
+        F.struct(*DOCUMENT, (F.col("start") + offset).alias("start")).alias("first"),
         ((offset == 0) & (F.col("copies") > 1)).alias("copied"),
         F.xxhash64(F.substring_index(_words(text, offset), " ", -1)).alias("before"),
         _words(text, offset - F.col("length") - 1).alias("suffix"),
@@ -114,8 +115,11 @@ def _partition(
         groups.append(suffixes.join(overfull.rows, "prefix", "left_anti"))
         suffixes = space.table(suffixes.join(overfull.rows, "prefix", "left_semi"))
         if length >= min_words:
-            node = dict(repeat=F.col("prefix"), length=F.lit(length))
-            upper_nodes.append(suffixes.withColumns(node).select(*VARIANT, "offset", *node))
+            origins = space.table(suffixes.groupBy("prefix").agg(F.min("first").alias("origin")))
+            earliest = F.col("first") == F.col("origin")
+            node = dict(repeat=F.col("prefix"), length=F.lit(length), earliest=earliest)
+            leaves = suffixes.join(origins, "prefix").withColumns(node)
+            upper_nodes.append(leaves.select(*VARIANT, "offset", *node))
             suffixes = suffixes.where(F.col("suffix") != label)
     return union_all([*groups, suffixes]), upper_nodes
 
@@ -136,27 +140,56 @@ def _subtree_repeats(groups: DataFrame, min_words: int) -> DataFrame:
                     if depth >= min_words and any(turns):
                         labels.append(label)
                         depths.append(depth)
-                        members.append(set(rows))
+                        members.append(sorted(set(rows)))
             rows = np.fromiter(chain.from_iterable(members), np.int64)
             found = batch.select([*VARIANT, "offset"]).take(rows).to_struct_array()
             sizes = bounds_of(np.fromiter(map(len, members), np.int64))
             yield dict(label=labels, length=depths, leaves=list_column(found, sizes))
 
     groups = groups.withColumn("suffix", F.col("suffix").cast("binary"))
-    by_prefix = groups.repartition("prefix").sortWithinPartitions("prefix")
+    by_prefix = groups.repartition("prefix").sortWithinPartitions("prefix", "first").drop("first")
     leaves = "leaves array<struct<anchor: long, content: long, offset: int>>"
     nodes = map_batches(by_prefix, search, f"label binary, length int, {leaves}")
-    return nodes.select(F.xxhash64("label").alias("repeat"), "length", F.inline("leaves"))
+    found = nodes.select(F.xxhash64("label").alias("repeat"), "length", F.posexplode("leaves"))
+    return found.select("repeat", "length", "col.*", (F.col("pos") == 0).alias("earliest"))
 
 
-def _occurrences(space: Workspace, docs: DataFrame, min_words: int, capacity: int) -> DataFrame:
+def _repeats(
+    space: Workspace, docs: DataFrame, min_words: int, capacity: int
+) -> tuple[Stretches, DataFrame]:
+    """The stretches, and each repeat's leaves in them. One leaf has its ``earliest`` occurrence."""
     anchor_words = -(-min_words * 2 // 5)
     stretches = shared_stretches(space, whole_documents(docs), WordSymbols, min_words, anchor_words)
     with workspace(space.spark) as trees:
         suffixes = _suffixes(trees, stretches.variants, min_words)
         groups, upper_nodes = _partition(trees, suffixes, min_words, capacity)
         repeats = space.table(union_all([_subtree_repeats(groups, min_words), *upper_nodes]))
-    return stretches.occurrences(repeats)
+    return stretches, repeats
+
+
+def _later_uses(space: Workspace, stretches: Stretches, repeats: DataFrame) -> DataFrame:
+    """Each document's ``spans`` that repeat earlier text.
+
+    A stretch is under two windows long, so its repeats merge into one span before they meet its
+    places. At the variant's first place, only those count that have occurred before.
+    """
+
+    def merged(counts: Column) -> Column:
+        offset = F.when(counts, F.col("offset"))
+        start, end = F.min(offset), F.max(offset + F.col("length"))
+        return F.struct(start.alias("offset"), (end - start).alias("length"))
+
+    covered = repeats.groupBy(*VARIANT).agg(
+        merged(F.lit(True)).alias("repeated"), merged(~F.col("earliest")).alias("known")
+    )
+    firsts = stretches.variants.select(*VARIANT, F.struct(*DOCUMENT, "start").alias("first"))
+    spans = covered.join(firsts, VARIANT).select(*VARIANT, "repeated.*", "known", "first")
+    place = (F.col("start") - F.col("offset")).alias("start")
+    known = packed(place + F.col("known.offset"), F.col("known.length"))
+    once = F.when(F.struct(*DOCUMENT, place) == F.col("first"), known).otherwise(packed_span(0, 0))
+    again = F.when(F.col("times") > 1, packed_span(1, F.col("times") - 1))
+    gone = F.concat(F.collect_set(once), F.collect_set(again)).alias("spans")
+    return stretches.occurrences(space.table(spans)).groupBy(*DOCUMENT).agg(gone)
 
 
 def repeated_passages(
@@ -170,7 +203,8 @@ def repeated_passages(
     input see ``remove_repeated_passages``.
     """
     with workspace(docs.sparkSession) as space:
-        return whole_repeats(space, _occurrences(space, docs, min_words, capacity))
+        stretches, repeats = _repeats(space, docs, min_words, capacity)
+        return whole_repeats(space, stretches.occurrences(repeats))
 
 
 def _cut_words(texts: pa.Array, spans: pa.Array) -> Columns:
@@ -200,13 +234,5 @@ def remove_repeated_passages(
     empty table stays empty.
     """
     with workspace(docs.sparkSession) as space:
-        found = _occurrences(space, docs, min_words, capacity)
-        span = packed_span(0, 0).alias("span")
-        again = F.when(F.col("times") > 1, packed_span(1, F.col("times") - 1)).alias("again")
-        found = space.table(found.select(*REPEAT, *DOCUMENT, span, again))
-        first = F.min(F.struct(*DOCUMENT, F.col("span").alias("first"))).alias("place")
-        firsts = found.groupBy(*REPEAT).agg(first).select("place.*")
-        later = F.array_except(F.collect_set("span"), F.collect_set("first"))
-        gone = F.concat(later, F.collect_set("again")).alias("spans")
-        spans = materialize(union_all([found, firsts]).groupBy(*DOCUMENT).agg(gone))
+        spans = materialize(_later_uses(space, *_repeats(space, docs, min_words, capacity)))
     return cut_spans(docs, spans, _cut_words, f"n_words long, {REMOVAL_COLUMNS}, kept string")
