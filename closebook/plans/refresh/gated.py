@@ -1,31 +1,17 @@
 """Starting the monthly loads by themselves, when the gate allows it."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.context import CURRENT_CLOSE, ReportingContext
 from closebook.plans.refresh.gate import refresh_where_open
 from closebook.plans.refresh.monthly import WHOLE_REFRESH, full_refresh
-from closebook.sources import files
-from closebook.sources.runlog import STARTED
+from closebook.sources.claims import ClaimedError
 from closebook.sources.warehouse import Warehouse
 
 
-def _claim_next_refresh(warehouse: Warehouse) -> bool:
-    """Whether no refresh is running, and this is the first call to ask since the last one ended."""
-    entries = warehouse.log.read().where(F.col("step_name") == WHOLE_REFRESH)
-    last_status = F.max_by("run_status", F.coalesce("ended_at", "started_at"))
-    status, ended = entries.agg(last_status, F.count("ended_at")).first()
-    if status == STARTED:
-        return False
-    try:
-        claim = f"{warehouse.output_dir}/refresh_claims/{ended}"
-        files.create_text(warehouse.spark, claim, warehouse.log.user)
-    except FileExistsError:
-        return False
-    return True
-
-
 def refresh_if_open(
     signals: DataFrame,
     upstream: str,
@@ -34,13 +20,13 @@ def refresh_if_open(
 ) -> DataFrame:
     """Run ``full_refresh`` once if any warehouse's gate is open; say for each what came of it.
 
-    While another refresh of the same tables runs, an open gate gives ``LOAD_NOT_IDLE``. That also
-    holds after one was killed, until ``full_refresh`` is started by hand and finishes it.
+    While another refresh of the same tables runs, an open gate gives ``LOAD_NOT_IDLE``. If that
+    one was killed, the first call after its claim has run out finishes its work.
     """
     rows_by_step = {}
 
     def refresh(_: DataFrame) -> None:
-        if _claim_next_refresh(warehouse):
+        with suppress(ClaimedError):
             options = dict(output_dir=warehouse.output_dir, user=warehouse.log.user)
             audit = full_refresh(warehouse.spark, warehouse.data_dir, context=context, **options)
             rows_by_step.update(audit.select("step_name", "rows_written").collect())

@@ -10,10 +10,12 @@ from closebook.plans.kpis.accuracy import publish_accuracy
 from closebook.plans.kpis.growth import publish_growth
 from closebook.plans.kpis.scenarios import publish_scenarios
 from closebook.plans.reports.traffic_lights import publish_lights
+from closebook.sources.claims import Claim
 from closebook.sources.runlog import COMPLETED, RunLog
 from closebook.sources.warehouse import Load, Warehouse
 
 WHOLE_REFRESH = "TOTAL"
+REFRESH_TERM_SECONDS = 300.0
 STEPS: dict[str, Load] = {
     "forecast_load": publish_forecast,
     "growth_kpi_load": publish_growth,
@@ -23,6 +25,12 @@ STEPS: dict[str, Load] = {
 }
 
 
+def refresh_claim(warehouse: Warehouse) -> Claim:
+    """The claim that a refresh holds on a warehouse's reporting tables."""
+    folder = f"{warehouse.output_dir}/refresh_claims"
+    return Claim(warehouse.spark, folder, warehouse.log.user, REFRESH_TERM_SECONDS)
+
+
 def _finished_steps(log: RunLog) -> dict[str, int]:
     """The steps that an interrupted refresh of the same close got through, with their rows."""
     latest = (
@@ -48,12 +56,16 @@ def full_refresh(
     A failing step is logged and its error raised, and later steps do not run. Started again, the
     refresh goes on after the last finished step. Every step publishes all of its rows or none and
     replaces those of its earlier runs, so a stop at any moment doubles nothing.
+
+    A refresh holds a claim on its ``output_dir``, and a second one raises ``ClaimedError`` before it
+    does anything. The claim of a refresh that was killed runs out after five minutes.
     """
     warehouse = Warehouse(spark, data_dir, output_dir, user, run_id=f"refresh {context}")
-    rows = _finished_steps(warehouse.log)
-    with warehouse.log.step(WHOLE_REFRESH) as refresh:
+    with refresh_claim(warehouse) as claim, warehouse.log.step(WHOLE_REFRESH) as refresh:
+        rows = _finished_steps(warehouse.log)
         for name, load in STEPS.items():
             if name not in rows:
+                claim.confirm()
                 rows[name] = warehouse.run(name, load, context).count
         rows[WHOLE_REFRESH] = refresh.rows_written = sum(rows.values())
     audit = [

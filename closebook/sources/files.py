@@ -1,5 +1,6 @@
 """Small control files and streams of files, on whichever file system Spark is set up to reach."""
 
+import os
 import re
 from uuid import uuid4
 
@@ -52,8 +53,19 @@ def read_text(spark: SparkSession, path: str) -> str:
     return read_bytes(spark, path).decode()
 
 
-def _drafted(spark: SparkSession, path: str, text: str) -> tuple[JavaObject, ...]:
-    """The file system, a new file beside the path that holds the text, and the path."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, location = locate(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        # This one leaves checksum files out, however the session is set up.
+        local = getattr(spark._jvm, "org.apache.hadoop.fs.LocalFileSystem")()
+        local.initialize(file_system.getUri(), file_system.getConf())
+        file_system = local
+    return file_system.getContentSummary(location).getLength()
+
+
+def _drafted(spark: SparkSession, path: str, content: bytes) -> tuple[JavaObject, ...]:
+    """The file system, a new file beside the path that holds the content, and the path."""
     file_system, location = locate(spark, path)
     if file_system.getUri().getScheme() == "file":
         # A checksum file beside it could not be renamed in the same step.
@@ -62,22 +74,28 @@ def _drafted(spark: SparkSession, path: str, text: str) -> tuple[JavaObject, ...
     _, draft = locate(spark, f"{path.rpartition('/')[0]}/_{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     return file_system, draft, location
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that readers see whole or not at all. An existing file is never replaced."""
-    file_system, draft, location = _drafted(spark, path, text)
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+    """Create a file that readers see whole or not at all. Of all who try, exactly one succeeds."""
+    file_system, draft, location = _drafted(spark, path, text.encode())
+    try:
+        if file_system.getUri().getScheme() == "file":
+            # A local rename would replace what is there. A link refuses, as a rename does on HDFS.
+            os.link(*(file_system.pathToFile(end).getPath() for end in (draft, location)))
+        elif file_system.exists(location) or not file_system.rename(draft, location):
+            raise FileExistsError(path)
+    finally:
+        file_system.delete(draft, False)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a file in one step, where the file system can rename in one."""
-    file_system, draft, location = _drafted(spark, path, text)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file in one step, where the file system can rename in one."""
+    file_system, draft, location = _drafted(spark, path, content)
     if not file_system.rename(draft, location):
         hadoop = spark._jvm.org.apache.hadoop.fs
         overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
@@ -86,6 +104,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         context.rename(draft, location, overwrite)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a UTF-8 file as ``write_bytes`` does."""
+    write_bytes(spark, path, text.encode())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder to a path that is not yet taken."""
     file_system, location = locate(spark, target)

@@ -1,10 +1,12 @@
 """What the finance loads leave in the stored tables, also after a rerun or a failure."""
 
+import time
 from collections import Counter
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,6 +23,7 @@ from closebook.plans.refresh import monthly
 from closebook.plans.refresh.gated import refresh_if_open
 from closebook.plans.reports.delivery import latest_report_export, measure_pivot_view
 from closebook.plans.reports.traffic_lights import traffic_light_load
+from closebook.sources import claims
 from closebook.sources.catalog import create_table_function
 from closebook.sources.schemas import STAGED_FACT
 from closebook.sql_files import load_sql
@@ -183,6 +186,22 @@ def test_an_open_gate_starts_one_refresh_and_a_closed_one_none(spark, output_dir
     assert meanwhile == [(1, "LOAD_NOT_IDLE", 0, 0)] * 2
 
 
+def test_a_killed_refresh_closes_the_gate_only_until_its_claim_ends(spark, output_dir, monkeypatch):
+    columns = "warehouse_id int, at int, sequence int, finished_process string, log_text string"
+    signals = frame(spark, columns, [(1, 1, 1, "feed", "end")]).selectExpr("*", "true flag_active")
+    warehouse = Warehouse(spark, sample_dir("sf0.001"), output_dir)
+    monkeypatch.setattr(monthly, "STEPS", {"growth_kpi_load": monthly.publish_growth})
+    monkeypatch.setattr(claims.Claim, "_renew", lambda claim: None)
+    monthly.refresh_claim(warehouse).__enter__()
+
+    assert refresh_if_open(signals, "feed", warehouse).first().outcome == "LOAD_NOT_IDLE"
+    with pytest.raises(claims.ClaimedError):
+        monthly.full_refresh(spark, warehouse.data_dir, output_dir=output_dir)
+    later = SimpleNamespace(**vars(time) | {"time": lambda: time.time() + monthly.REFRESH_TERM_SECONDS})
+    monkeypatch.setattr(claims, "time", later)
+    assert refresh_if_open(signals, "feed", warehouse).first().outcome == "REFRESHED"
+
+
 def test_all_sources_load_once_with_unique_ids(spark, output_dir):
     data_dir = sample_dir("sf0.01")
     create_table_function("F_STG_OTHER", frame(spark, STAGED_FACT, [{}]), STAGED_FACT)
