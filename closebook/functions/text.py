@@ -37,6 +37,16 @@ def whole_word(word: str) -> str:
     return f"(?<!{WORD_CHARACTER}){re.escape(word)}(?!{WORD_CHARACTER})"
 
 
+def backticked(name: str) -> str:
+    """Any name as a single SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(text: str) -> str:
+    """Any text as a SQL literal."""
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
+
+
 def column_identifier(header: Column) -> Column:
     """A sheet header as a column name: upper case, with each space made an underscore."""
     return F.translate(F.upper(header), " ", "_")

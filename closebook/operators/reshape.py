@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebook.functions.text import backticked
+
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Arrange and cast columns as in ``schema``. Missing ones are null; unknown ones an error."""
@@ -16,7 +18,7 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
         raise ValueError(f"the table has no columns {sorted(unknown)}")
     return rows.select(
         *[
-            (F.col(column.name) if column.name in given else F.lit(None))
+            (F.col(backticked(column.name)) if column.name in given else F.lit(None))
             .cast(column.dataType)
             .alias(column.name)
             for column in schema

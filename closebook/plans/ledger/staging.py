@@ -61,7 +61,7 @@ def load_sources(warehouse: Warehouse, prefix: str = SOURCE_PREFIX) -> DataFrame
                 written[source] = table.stage(facts.withColumn("id", row_id))
                 step.rows_written = written[source].count
         schema = StructType.fromDDL(f"{STAGED_FACT}, id bigint")
-        table.publish(schema, [part.folder for part in written.values()])
+        table.publish(schema, list(written.values()))
         whole_load.record(written)
     return table.read()
 

@@ -32,13 +32,12 @@ CHART_MEASURES = {
 EXPORT_ORDER = ["oru", "kpi_key", "column_key"]
 
 
-def create_chart_view(
-    spark: SparkSession, view: str, cells_table: str, temporary: bool = True
-) -> None:
+def create_chart_view(spark: SparkSession, view: str, cells_table: str) -> None:
     """Define a view with one column per chart measure over a named table or view of cells.
 
     It is defined in SQL because Spark resolves such a view anew on every use, so it follows later
-    changes of the table. A view made from a DataFrame would keep reading the old files.
+    changes of the table. A view made from a DataFrame would keep reading the old files. It is a
+    catalog view, which all sessions share, unless the cells are a temporary one.
     """
     keys = ", ".join(name for name in [*PLACE, "column_key", "column_label"] if name != "kpi_key")
     measures = ", ".join(
@@ -46,6 +45,7 @@ def create_chart_view(
         for name, (kpi, scenario) in CHART_MEASURES.items()
     )
     kpis = ", ".join(sorted({f"'{kpi}'" for kpi, _ in CHART_MEASURES.values()}))
+    temporary = spark.catalog.getTable(quoted(cells_table)).isTemporary
     spark.sql(f"""
         CREATE OR REPLACE {"TEMPORARY" if temporary else ""} VIEW {quoted(view)} AS
         SELECT {keys}, {measures}
@@ -61,10 +61,11 @@ def measure_pivot_view(
     """Create the view ``chart_measures`` and return its rows.
 
     It reads the catalog's ``table`` if one is named. Else it reads the warehouse's report cells,
-    and shows whatever this session later appends or publishes to them.
+    and shows whatever any session later appends or publishes to them. Without an ``output_dir`` it
+    writes nothing to a warehouse in which the cells have never been published.
     """
-    warehouse = Warehouse(spark, data_dir, output_dir or data_dir)
-    create_chart_view(spark, "chart_measures", table or warehouse.table("report_cells").view())
+    cells = Warehouse(spark, data_dir, output_dir or data_dir).table("report_cells")
+    create_chart_view(spark, "chart_measures", table or cells.view(prepare=output_dir is not None))
     return spark.table("chart_measures")
 
 

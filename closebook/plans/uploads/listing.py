@@ -61,7 +61,7 @@ def stage_changes(
         earlier = current_listing(feed.where(before))
     later = stored.stage(current_listing(feed))
     changes = warehouse.table("last_stage_changes").replace(compare_listings(earlier, later.rows))
-    stored.publish(later.rows.schema, [later.folder])
+    stored.publish(later.rows.schema, [later])
     return changes.rows
 
 

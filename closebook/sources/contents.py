@@ -1,24 +1,32 @@
 """Finding the files of a table.
 
-A table is the folders that its pointer file names, plus the delivered and appended files that no
-change has taken over. Read as plain Parquet, these hold exactly its rows.
+A table is the folders that its pointer file names, the appends that came after them, and its
+delivery until the first rewrite. Read as plain Parquet, these hold exactly its rows. The pointer
+names no input file and no folder of its own by more than a relative path, so inputs and warehouse
+can both be copied or mounted elsewhere.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from closebook.operators.reshape import no_rows
+from closebook.functions.text import backticked
+from closebook.operators.reshape import no_rows, union_all
 from closebook.sources import files
-from closebook.sources.layout import Place, declared_schema, slice_name
+from closebook.sources.layout import SLICES, Place, declared_schema, partition_of
+
+
+class DeliveryChangedError(RuntimeError):
+    """A delivery differs from the one that its table was rewritten from."""
 
 
 class Folder(NamedTuple):
-    """A folder of a table, with the slice that all its rows lie in and the load that wrote it."""
+    """A folder of a table, with the partition that its rows belong to and the load that wrote it."""
 
     path: str
     slice: str | None = None
@@ -26,36 +34,58 @@ class Folder(NamedTuple):
 
 
 class Contents(NamedTuple):
-    """What a table consists of at one time."""
+    """What a table consists of at one time.
+
+    ``arrived`` are the delivery and the appends that are in no folder yet. ``appends`` counts the
+    appends of each place, and ``absorbed`` those that are. ``rewritten`` says that the delivery is
+    too. ``release`` names the release that last gave the table its columns.
+    """
 
     schema: StructType | None
-    folders: list[Folder]
-    taken_over: list[str]
-    arrived: DataFrame | None = None
+    folders: Sequence[Folder] = ()
+    arrived: Sequence[str] = ()
+    appends: Sequence[int] = (0, 0)
+    absorbed: Sequence[int] = (0, 0)
+    delivered_bytes: int = 0
+    rewritten: bool = False
+    release: str | None = None
+    version: str | None = None
 
     def paths(self) -> list[str]:
-        """Its folders, and the arrived files that still count."""
-        loose = sorted(set(self._arrived_files()) - set(self.taken_over))
-        return [folder.path for folder in self.folders] + [files.literal(unquote(f)) for f in loose]
+        """Its folders, and what has arrived beside them."""
+        return [*(folder.path for folder in self.folders), *self.arrived]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Its rows, in one scan."""
-        if self.arrived and not self.folders and not self.taken_over:
-            return self.arrived
-        reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*paths) if (paths := self.paths()) else no_rows(spark, self.schema)
+        """Its rows. The slices are partitions to Spark, which so prunes them by any filter."""
+        by_base = defaultdict(list)
+        for path in self.paths():
+            base = path.rsplit("/", 2)[0]
+            is_slice = base.endswith(f"/{SLICES}") and path not in self.arrived
+            by_base[base if is_slice else None].append(files.literal(path))
+        scans = []
+        for base, paths in by_base.items():
+            reader = spark.read.schema(self.schema)
+            scan = (reader.option("basePath", base) if base else reader).parquet(*paths)
+            scans.append(scan.selectExpr(*map(backticked, self.schema.names)) if base else scan)
+        return union_all(scans or [no_rows(spark, self.schema)])
 
     def holding(self, slices: Sequence[str | int] | None) -> list[Folder]:
         """The folders that may have rows of these slices, or of any."""
-        names = {None, *map(slice_name, slices or ())}
+        names = {None, *map(partition_of, slices or ())}
         return [folder for folder in self.folders if slices is None or folder.slice in names]
 
     def rewritten_as(self, folders: list[Folder], schema: StructType | None = None) -> "Contents":
         """The contents once these folders stand for all that is there now."""
-        return Contents(schema or self.schema, folders, sorted(self._arrived_files()))
+        return self._replace(
+            schema=schema or self.schema, folders=folders, absorbed=self.appends, rewritten=True
+        )
 
-    def _arrived_files(self) -> list[str]:
-        return self.arrived.inputFiles() if self.arrived else []
+    def entry(self, place: Place) -> dict:
+        """What the pointer of this place says to make these the contents."""
+        own = [f._replace(path=f.path.removeprefix(f"{place.root}/")) for f in self.folders]
+        kept = ("absorbed", "delivered_bytes", "rewritten", "release")
+        saved = dict(schema=self.schema.jsonValue(), folders=own, version=uuid4().hex)
+        return saved | {name: getattr(self, name) for name in kept}
 
 
 def read_pointer(spark: SparkSession, place: Place) -> dict[str, dict]:
@@ -64,15 +94,42 @@ def read_pointer(spark: SparkSession, place: Place) -> dict[str, dict]:
     return json.loads(files.read_text(spark, place.pointer)) if exists else {}
 
 
-def find_contents(spark: SparkSession, places: Sequence[Place]) -> Contents | None:
-    """The table by the first of its places with a pointer, or None if nothing is in any."""
-    entries = (read_pointer(spark, place).get(place.name) for place in places)
-    entry = next(filter(None, entries), None)
-    schema = StructType.fromJson(entry["schema"]) if entry else declared_schema(places[0].name)
-    paths = [path for place in places for path in files.matching(spark, place.arrivals)]
-    reader = spark.read.schema(schema) if schema else spark.read
-    arrived = reader.parquet(*paths) if paths else None
-    if entry:
-        folders = [Folder(*folder) for folder in entry["folders"]]
-        return Contents(schema, folders, entry["taken_over"], arrived)
-    return Contents(arrived.schema, [], [], arrived) if arrived else None
+def append_numbers(spark: SparkSession, place: Place) -> dict[int, str]:
+    """The folder of each append to a place, by its number."""
+    return {int(path.rpartition("=")[2]): path for path in files.matching(spark, place.append("*"))}
+
+
+def published(spark: SparkSession, places: Sequence[Place]) -> Contents | None:
+    """What the first of the places with a pointer says."""
+    for number, place in enumerate(places):
+        if entry := read_pointer(spark, place).get(place.name):
+            folders = [
+                Folder(path if ":/" in path else f"{place.root}/{path}", *about)
+                for path, *about in entry["folders"]
+            ]
+            schema, absorbed = StructType.fromJson(entry["schema"]), [0] * number + entry["absorbed"]
+            return Contents(**entry | dict(schema=schema, folders=folders, absorbed=absorbed[:2]))
+    return None
+
+
+def find_contents(
+    spark: SparkSession, places: Sequence[Place], any_delivery: bool = False
+) -> Contents | None:
+    """The table in its own place and the one that it starts from, or None if nothing is in either."""
+    name, saved = places[0].name, published(spark, places)
+    found = saved or Contents(declared_schema(name))
+    deliveries = [place.delivery for place in places if files.exists(spark, place.delivery)]
+    size = sum(files.size(spark, path) for path in deliveries) or found.delivered_bytes
+    if found.rewritten and size != found.delivered_bytes and not any_delivery:
+        raise DeliveryChangedError(
+            f"{name} was rewritten from another delivery than {deliveries}: call ignore_delivery() "
+            "on the table, and append whatever rows are new"
+        )
+    arrived, appends = [] if found.rewritten else deliveries, list(found.absorbed)
+    for at, place in enumerate(places):
+        later = {n: path for n, path in append_numbers(spark, place).items() if n > appends[at]}
+        arrived, appends[at] = [*arrived, *later.values()], max(later, default=appends[at])
+    if not (saved or arrived):
+        return None
+    schema = found.schema or spark.read.parquet(*map(files.literal, arrived)).schema
+    return found._replace(schema=schema, arrived=arrived, appends=appends, delivered_bytes=size)

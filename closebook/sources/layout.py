@@ -4,14 +4,16 @@ import re
 from functools import cache
 from hashlib import md5
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebook.functions.text import full_match
 from closebook.sources.schemas import SCHEMAS
 
-# The column by whose values a table is written to separate folders.
+# The column that a table is partitioned by.
 SLICED_BY = {"kpi_results": "sources", "report_cells": "prompt_date"}
 
 # Tables that are replaced together share a pointer, so that no reader sees some old and some new.
@@ -33,6 +35,14 @@ TABLE_SETS = {
 NAME_LENGTH = 200
 UNSAFE = r"[^A-Za-z0-9_]"
 
+# The folders of a table's partitioned and other parts.
+SLICES, WHOLE = "slices", "whole"
+
+# Spark would read an empty partition value back as null, and file systems refuse long ones. Values
+# that are not plain therefore share one folder, which is read by its files' own column.
+PLAIN_VALUE = rf"[A-Za-z0-9][A-Za-z0-9_.-]{{0,{NAME_LENGTH}}}"
+NULL_SLICE, OTHER_SLICES = "__HIVE_DEFAULT_PARTITION__", "__OTHER__"
+
 
 class Place(NamedTuple):
     """A table in one warehouse folder."""
@@ -45,27 +55,49 @@ class Place(NamedTuple):
         """What holds all that is published under the name."""
         return f"{self.root}/{_escaped(self.name)}"
 
+    @property
+    def delivery(self) -> str:
+        """The delivered file or folder."""
+        return f"{self.folder}.parquet"
+
     @property
     def appended(self) -> str:
         """What holds one folder for each append."""
         return f"{self.folder}/appended"
 
+    def append(self, number: int | str) -> str:
+        """The folder of one append. They are numbered from 1."""
+        return f"{self.appended}/table_append={number}"
+
     @property
     def arrivals(self) -> str:
-        """A pattern for the delivered file or folder, and for the appended folders."""
-        name = _escaped(self.name)
-        return f"{self.root}/{{{name}.parquet,{name}/appended/*}}"
+        """A pattern for the delivery and all appends."""
+        paths = (path.removeprefix(f"{self.root}/") for path in (self.delivery, self.append("*")))
+        return f"{self.root}/{{{','.join(paths)}}}"
+
+    def new_part(self) -> str:
+        """An unused path for rows of any slices."""
+        return f"{self.folder}/{WHOLE}/table_part=p{uuid4().hex}"
+
+    def new_slice(self, column: str, partition: str) -> str:
+        """An unused path for the rows of one slice, named as Spark names a partition."""
+        return f"{self.folder}/{SLICES}/table_part=p{uuid4().hex}/{column}={partition}"
 
     @property
     def pointer(self) -> str:
         """The file that names the table's current folders."""
         sets = (name for name, members in TABLE_SETS.items() if self.name in members)
-        return f"{self.root}/{_escaped(next(sets, self.name))}/_current.json"
+        return f"{self.root}/{_escaped(next(sets, self.name))}/current.json"
+
+    @property
+    def claims(self) -> str:
+        """The folder of the claims on that file."""
+        return f"{self.pointer.rpartition('/')[0]}/claims"
 
     @property
     def view(self) -> str:
         """A name in SQL that no table of another folder has."""
-        return f"closebook_{md5(self.folder.encode()).hexdigest()}"
+        return f"default.closebook_{md5(self.folder.encode()).hexdigest()}"
 
 
 def _escaped(name: str) -> str:
@@ -80,14 +112,19 @@ def declared_schema(name: str) -> StructType | None:
     return StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else None
 
 
-def slice_name(value: str | int) -> str:
-    """A folder name for any value: its legible start and its hash."""
-    text = str(value)
-    return f"{re.sub(UNSAFE, '_', text)[:NAME_LENGTH]}-{md5(text.encode()).hexdigest()}"
+def partition_of(value: str | int) -> str:
+    """The partition that holds the rows with this value."""
+    return str(value) if re.fullmatch(PLAIN_VALUE, str(value)) else OTHER_SLICES
 
 
-def slice_names(values: Column) -> Column:
-    """The ``slice_name`` of each value of a column, and one more for null."""
+def partitions_of(values: Column) -> Column:
+    """The ``partition_of`` each value of a column, and one more for null."""
     text = values.cast("string")
-    legible = F.left(F.regexp_replace(text, UNSAFE, "_"), F.lit(NAME_LENGTH))
-    return F.coalesce(F.concat(legible, F.lit("-"), F.md5(text)), F.lit("null"))
+    named = F.when(text.isNull(), NULL_SLICE).when(full_match(text, PLAIN_VALUE), text)
+    return named.otherwise(OTHER_SLICES)
+
+
+def folder_names(texts: Column) -> Column:
+    """A folder name for any text: its legible start and its hash."""
+    legible = F.left(F.regexp_replace(texts, UNSAFE, "_"), F.lit(NAME_LENGTH))
+    return F.concat(legible, F.lit("-"), F.md5(texts))

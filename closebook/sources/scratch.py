@@ -1,9 +1,10 @@
 """Intermediate results, kept where they outlive any executor."""
 
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ from closebook.sources import files
 
 SLICE = "slice_name"
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Written:
@@ -70,7 +73,7 @@ def write_new(
     return Written(folder, written, count, observed)
 
 
-def side_by_side(spark: SparkSession, writes: Sequence[Callable[[], Written]]) -> list[Written]:
+def side_by_side(spark: SparkSession, writes: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run writes at the same time, and wait for all of them even if one fails."""
     with ThreadPoolExecutor() as pool:
         # Wrapping anew gives each write its own copy of the caller's job group and tags.

@@ -6,6 +6,7 @@ change writes new folders and then replaces the one small pointer file that name
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
@@ -16,15 +17,33 @@ from pyspark.sql.types import StructType
 from closebook.functions.logic import all_of, is_true
 from closebook.operators.reshape import conform, union_all
 from closebook.sources import files
-from closebook.sources.contents import Contents, Folder, find_contents, read_pointer
-from closebook.sources.layout import SLICED_BY, Place, declared_schema, slice_names
+from closebook.sources.claims import Claim
+from closebook.sources.contents import Contents, Folder, find_contents, published, read_pointer
+from closebook.sources.layout import (
+    OTHER_SLICES,
+    SLICED_BY,
+    Place,
+    declared_schema,
+    partitions_of,
+)
 from closebook.sources.scratch import Written, side_by_side, write_new
+from closebook.sources.views import create_table_view
+
+# A switch or an append holds its table for a few file operations. That of a killed job ends so late.
+SWITCH_SECONDS = 60.0
 
 
 class ConcurrentChangeError(RuntimeError):
     """Another job changed a table after this one had read it."""
 
 
+@dataclass(frozen=True)
+class Staged(Written):
+    """Rows that lie in ``folders`` of a table, whether or not its pointer names them yet."""
+
+    folders: list[Folder]
+
+
 class StoredTable:
     """A table in ``output_dir`` that starts as the one in ``data_dir``. Nothing is ever deleted."""
 
@@ -42,8 +61,7 @@ class StoredTable:
 
     def contents(self) -> Contents:
         """What the table consists of now."""
-        found = find_contents(self.spark, self.places)
-        return found or Contents(declared_schema(self.name), [], [])
+        return find_contents(self.spark, self.places) or Contents(declared_schema(self.name))
 
     def base(self) -> Contents:
         """What a change builds on: the table as the change's rows may have been computed from."""
@@ -62,49 +80,75 @@ class StoredTable:
         """The paths that the table is read from now; a retention job must spare these."""
         return self.contents().paths()
 
-    def view(self) -> str:
-        """The name of a view of the table, which each change made in this session repoints."""
-        self.contents().read(self.spark).createOrReplaceTempView(self.places[0].view)
-        return self.places[0].view
+    def view(self, prepare: bool = True) -> str:
+        """The name of a catalog view that shows the table as it is whenever it is read.
 
-    def new_folder(self) -> str:
-        """An unused path within the table's folder."""
-        return f"{self.places[0].folder}/{uuid4().hex}"
+        The view reads the pointer, so it follows jobs in any session or application. A table that
+        has none yet gets one, unless ``prepare`` is off because the folder is only to be read. The
+        view then follows the jobs that share its catalog, and after their first change all others.
+        """
+        if prepare and not published(self.spark, self.places[:1]):
+            switch({self: self.base()})
+        return create_table_view(self.spark, self.places, self.contents(), self.sliced_by)
 
-    def stage(self, rows: DataFrame, **metrics: Column) -> Written:
-        """Write rows, one folder per slice, without showing them to readers yet."""
-        slices = slice_names(F.col(self.sliced_by)) if self.sliced_by in rows.columns else None
-        return write_new(rows, self.new_folder(), slices, **metrics)
+    def new_folder(self) -> str:
+        """An unused path for a draft within the table's folder."""
+        return f"{self.places[0].folder}/drafts/{uuid4().hex}"
+
+    def adopt(self, draft: str | None) -> list[Folder]:
+        """Move a draft, if there is one, among the table's parts without showing it yet."""
+        if draft is None:
+            return []
+        files.move(self.spark, draft, path := self.places[0].new_part())
+        return [Folder(path)]
+
+    def stage(self, rows: DataFrame, **metrics: Column) -> Staged:
+        """Write rows, one partition per slice, without showing them to readers yet."""
+        place = self.places[0]
+        if self.sliced_by not in rows.columns:
+            written = write_new(rows, place.new_part(), **metrics)
+            return Staged(**vars(written), folders=[Folder(written.folder)] if written.count else [])
+        draft = write_new(rows, self.new_folder(), partitions_of(F.col(self.sliced_by)), **metrics)
+        folders = []
+        for name, path in draft.slices().items():
+            own = place.new_part() if name == OTHER_SLICES else place.new_slice(self.sliced_by, name)
+            files.move(self.spark, path, own)
+            folders.append(Folder(own, name))
+        moved = Contents(draft.rows.schema, folders).read(self.spark)
+        return Staged(place.folder, moved, draft.count, draft.metrics, folders)
 
     def create_if_absent(self, schema: StructType) -> None:
         """Start an empty table. An existing one stays as it is."""
         if not self.exists():
             self.publish(schema, [])
 
-    def publish(self, schema: StructType, folders: Sequence[str]) -> None:
-        """Make already written folders the whole table."""
-        switch({self: self.base().rewritten_as([Folder(path) for path in folders], schema)})
+    def publish(self, schema: StructType, parts: Sequence[Staged], release: str = "") -> None:
+        """Make staged rows the whole table, noting the ``release`` if one defined it so."""
+        new = self.base().rewritten_as([f for part in parts for f in part.folders], schema)
+        switch({self: new._replace(release=release or new.release)})
 
     def replace(self, rows: DataFrame, audit_columns: Sequence[str] = ()) -> Written:
         """Make ``rows`` the whole table. ``audit_columns`` are written but not published."""
         base, new = self.base(), self.stage(rows)
-        switch({self: base.rewritten_as(_folders(new), new.rows.drop(*audit_columns).schema)})
+        switch({self: base.rewritten_as(new.folders, new.rows.drop(*audit_columns).schema)})
         return new
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows by column name, in the table's types, where streams also find them."""
-        schema, path = self.read().schema, f"{self.places[0].appended}/{uuid4().hex}"
+        schema = self.read().schema
         draft = write_new(conform(rows, schema), self.new_folder())
-        files.move(self.spark, draft.folder, path)
+        with _exclusive(self):
+            path = self.places[0].append(self.contents().appends[0] + 1)
+            files.move(self.spark, draft.folder, path)
         self._changed()
-        return Written(path, self.spark.read.schema(schema).parquet(path), draft.count, {})
+        return Written(path, Contents(schema, arrived=[path]).read(self.spark), draft.count, {})
 
     def append_once(self, rows: DataFrame, load: str) -> Written:
         """Add rows in the place of any that were added under the same ``load`` name."""
         base = self.base()
         new = self.stage(conform(rows, base.schema))
         others = [folder for folder in base.folders if folder.load != load]
-        switch({self: base._replace(folders=others + _folders(new, load))})
+        switch({self: base._replace(folders=others + [f._replace(load=load) for f in new.folders])})
         return new
 
     def replace_slice(self, rows: DataFrame, where: Mapping[str, Sequence[str | int]]) -> Written:
@@ -114,16 +158,16 @@ class StoredTable:
         """
         base = self.base()
         inside = is_true(all_of(F.col(name).isin(list(values)) for name, values in where.items()))
-        touched = base.holding(where.get(self.sliced_by))
-        mixed = [folder for folder in touched if not folder.slice or set(where) != {self.sliced_by}]
+        touched, whole = base.holding(where.get(self.sliced_by)), set(where) == {self.sliced_by}
+        mixed = [folder for folder in touched if not whole or folder.slice in (None, OTHER_SLICES)]
         writes = [partial(self.stage, conform(rows, base.schema), strays=F.count_if(~inside))]
         if (rest := base._replace(folders=mixed)).paths():
             writes.append(partial(self.stage, rest.read(self.spark).where(~inside)))
         written = side_by_side(self.spark, writes)
         if strays := written[0].metrics["strays"]:
             raise ValueError(f"{strays} new rows lie outside the slice {where}")
-        kept = [folder for folder in base.folders if folder not in touched]
-        switch({self: base.rewritten_as(kept + [f for new in written for f in _folders(new)])})
+        kept = sorted(set(base.folders) - set(touched))
+        switch({self: base.rewritten_as(kept + [f for new in written for f in new.folders])})
         return written[0]
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -131,34 +175,45 @@ class StoredTable:
         base, written = self.base(), {}
         for load in dict.fromkeys([None, *(folder.load for folder in base.folders)]):
             own = [folder for folder in base.folders if folder.load == load]
-            part = base._replace(folders=own, arrived=None if load else base.arrived)
+            part = base._replace(folders=own, arrived=() if load else base.arrived)
             written[load] = self.stage(change(part.read(self.spark)))
-        folders = [folder for load, new in written.items() for folder in _folders(new, load)]
+        folders = [f._replace(load=load) for load, new in written.items() for f in new.folders]
         switch({self: base.rewritten_as(folders)})
         return union_all(new.rows for new in written.values())
 
+    def ignore_delivery(self) -> None:
+        """Let a rewritten table go on as it is, although its delivery has changed since."""
+        self._last_read = find_contents(self.spark, self.places, any_delivery=True)
+        switch({self: self._last_read})
+
     def _changed(self) -> None:
-        self._last_read = None
-        if self.spark.catalog.tableExists(self.places[0].view):
+        """A view that still names the delivery, or has no pointer to follow, is made anew."""
+        before, self._last_read = self._last_read, None
+        if not before.rewritten and self.spark.catalog.tableExists(self.places[0].view):
             self.view()
 
 
-def _folders(written: Written, load: str | None = None) -> list[Folder]:
-    slices = written.slices() or ({None: written.folder} if written.count else {})
-    return [Folder(path, name, load) for name, path in slices.items()]
+def _exclusive(table: StoredTable) -> Claim:
+    return Claim(table.spark, table.places[0].claims, term=SWITCH_SECONDS, wait=2 * SWITCH_SECONDS)
 
 
 def switch(changes: Mapping[StoredTable, Contents]) -> None:
-    """Give tables that share a pointer their new contents, in one step."""
-    spark, place = next((table.spark, table.places[0]) for table in changes)
-    saved = read_pointer(spark, place)
-    for table, (schema, folders, taken_over, _) in changes.items():
-        if table.places[0].pointer != place.pointer:
-            raise ValueError(f"{table.name} and {place.name} are not declared to change together")
-        now, base = table.contents(), table.base()
-        if (now.folders, now.taken_over) != (base.folders, base.taken_over):
-            raise ConcurrentChangeError(f"{table.name} has changed since it was read")
-        saved[table.name] = dict(schema=schema.jsonValue(), folders=folders, taken_over=taken_over)
-    files.write_text(spark, place.pointer, json.dumps(saved))
+    """Give tables that share a pointer their new contents, in one step.
+
+    Of several changes that build on the same state, exactly one succeeds.
+    """
+    first = next(iter(changes))
+    spark, place = first.spark, first.places[0]
+    with _exclusive(first) as claim:
+        saved = read_pointer(spark, place)
+        for table, new in changes.items():
+            if table.places[0].pointer != place.pointer:
+                raise ValueError(f"{table.name} and {place.name} are not declared to change together")
+            now = published(spark, table.places)
+            if (now and now.version) != new.version:
+                raise ConcurrentChangeError(f"{table.name} has changed since it was read")
+            saved[table.name] = new.entry(place)
+        claim.confirm()
+        files.write_text(spark, place.pointer, json.dumps(saved))
     for table in changes:
         table._changed()

@@ -6,6 +6,7 @@ delivered one of its name, so with both in one folder each job sees what earlier
 """
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import partial
 from uuid import uuid4
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from closebook.context import ReportingContext
 from closebook.functions.text import recode
 from closebook.sources import files
-from closebook.sources.contents import Folder, find_contents
+from closebook.sources.contents import Contents, find_contents
 from closebook.sources.runlog import RunLog
 from closebook.sources.scratch import Written, scratch_path, side_by_side, write_new
 from closebook.sources.stored import StoredTable, switch
@@ -56,9 +57,9 @@ class Warehouse:
         """The current state of a published or delivered table, which must exist."""
         return _existing(self.table(name))
 
-    def table(self, name: str) -> StoredTable:
+    def table(self, name: str, sliced_by: str = "") -> StoredTable:
         """A table to publish to. It starts from the one in ``data_dir``, without a copy."""
-        return StoredTable(self.spark, name, self.data_dir, self.output_dir)
+        return StoredTable(self.spark, name, self.data_dir, self.output_dir, sliced_by)
 
     def replace_together(self, *read: StoredTable, **contents: DataFrame) -> dict[str, Written]:
         """Replace tables of one set, all or none. Pass any that the rows were ``read`` from."""
@@ -66,7 +67,7 @@ class Warehouse:
         writes = [partial(tables[name].stage, rows) for name, rows in contents.items()]
         staged = dict(zip(contents, side_by_side(self.spark, writes)))
         changes = {
-            tables[name]: tables[name].base().rewritten_as([Folder(new.folder)], new.rows.schema)
+            tables[name]: tables[name].base().rewritten_as(new.folders, new.rows.schema)
             for name, new in staged.items()
         }
         switch(changes)
@@ -80,10 +81,11 @@ class Warehouse:
         tables, target = list(map(self.table, names.values())), recode(F.col(column), names)
         counts = {name: F.count_if(target == name) for name in names.values()}
         written = write_new(rows, tables[0].new_folder(), target, **counts)
-        folders = {name: [Folder(path)] for name, path in written.slices().items()}
-        schema = written.rows.schema
-        switch({t: t.base().rewritten_as(folders.get(t.name, []), schema) for t in tables})
-        return written
+        drafts, schema = written.slices(), written.rows.schema
+        changes = {t: t.base().rewritten_as(t.adopt(drafts.get(t.name)), schema) for t in tables}
+        switch(changes)
+        together = Contents(schema, [folder for new in changes.values() for folder in new.folders])
+        return replace(written, rows=together.read(self.spark))
 
     def export_path(self, name: str) -> str:
         """The one folder in which other tools find an export."""

@@ -29,6 +29,7 @@ def stream_forecast_totals(
 ) -> DataFrame:
     """Keep monthly KPI totals per market unit current as forecast lines arrive."""
     warehouse = Warehouse(spark, data_dir, output_dir)
+    polling = polling.following(warehouse, "forecast_extract")
     codes = warehouse.read("master_codes")
     kpis = code_list(codes, "forecast_kpi", plan_item="code", code="mapped_to")
     label = F.col("time_label")
@@ -57,6 +58,7 @@ def stream_traffic_lights(
 ) -> DataFrame:
     """Keep the month's actual-against-forecast light current; either side's cell rescores it."""
     warehouse = Warehouse(spark, data_dir, output_dir)
+    polling = polling.following(warehouse, "report_cells")
     codes = warehouse.read("master_codes")
     scored = polarities(codes).where(F.col("comparison") == MONTHLY_COMPARISON)
     sides = {

@@ -24,6 +24,7 @@ def stream_employee_upsert(
     Each close has its own table and position, since a stream never rereads what it has skipped.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
+    polling = polling.following(warehouse, "employee_history")
     started = (
         polling.read(warehouse, "employee_history")
         .where(F.col("start_date") <= context.month_end)

@@ -11,7 +11,8 @@ from closebook.plans.uploads.sites import SITE_LAYOUT, SITE_SHEET, site_sheets
 from closebook.sources.stage import is_upload, is_workbook
 from closebook.sources.warehouse import Warehouse
 from closebook.sources.workbooks import is_data_row, typed_cells
-from closebook.streaming.upsert import CATCH_UP, KeyedTable, Polling, keep_current
+from closebook.streaming.keyed import KeyedTable
+from closebook.streaming.upsert import CATCH_UP, Polling, keep_current
 
 POLLING_INTERVAL = "5 minutes"
 
@@ -46,8 +47,12 @@ def file_arrival_consume(
     output_dir: str | None = None,
     polling: Polling = CATCH_UP,
 ) -> DataFrame:
-    """Record every file arrival exactly once, in office time, across stops and restarts."""
+    """Record every file arrival exactly once, in office time, across stops and restarts.
+
+    The record cannot start over, so the feed must only be appended to; otherwise this fails.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
+    polling = polling.following(warehouse, "stage_files", start_over=False)
     return record_arrivals(_changes(warehouse, polling), warehouse, polling).drop("loaded_local")
 
 
@@ -63,6 +68,7 @@ def stream_stage_listing(
     A deleted file keeps its row in the stored table, marked as such, and is left out on reading.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
+    polling = polling.following(warehouse, "stage_files")
     changes = _changes(warehouse, polling).select(
         "relative_path", "change_id", "change_action", "changed_at", "size_bytes"
     )
@@ -83,6 +89,7 @@ def stream_arrival_windows(
 ) -> DataFrame:
     """Keep counts of uploads and deletions per five-minute interval and top folder."""
     warehouse = Warehouse(spark, data_dir, output_dir)
+    polling = polling.following(warehouse, "stage_files")
     counts = (
         _changes(warehouse, polling)
         .withColumn("window_start", F.window("changed_at", POLLING_INTERVAL)["start"])
@@ -122,11 +129,12 @@ def stream_site_workbooks(
 ) -> DataFrame:
     """Load site workbooks as they arrive; overwrites replace and deletions remove their rows."""
     warehouse = Warehouse(spark, data_dir, output_dir)
+    polling = polling.following(warehouse, "stage_files")
     changes = _changes(warehouse, polling).where(is_workbook("sites/"))
     schema = _site_file_versions(no_rows(spark, changes.schema)).schema
     table = KeyedTable(warehouse, "site_file_rows", schema, ["relative_path"], "relative_path")
     writer = changes.writeStream.foreachBatch(
         lambda batch, _: table.upsert(_site_file_versions(batch), "change_id")
     )
-    polling.run(writer, warehouse, "site_file_rows")
+    polling.run(writer, warehouse, "site_file_rows", table)
     return table.read().dropna(subset=["row_no"])

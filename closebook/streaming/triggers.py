@@ -9,7 +9,8 @@ from closebook.operators.ordered import over_earlier_rows
 from closebook.plans.refresh.gate import ends_load, newest
 from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import Warehouse
-from closebook.streaming.upsert import CATCH_UP, KeyedTable, Polling
+from closebook.streaming.keyed import KeyedTable
+from closebook.streaming.upsert import CATCH_UP, Polling
 
 
 def judge_finishes(history: DataFrame, arrived: DataFrame, upstream: str) -> DataFrame:
@@ -48,7 +49,7 @@ def track_triggers(
 
     A late signal can add or withdraw a trigger however far back, so all signals are kept. They go
     into a table, not into stream state, where one warehouse's history would have to fit one task.
-    A batch reads the history of only those buckets of warehouses that it has signals for.
+    A batch reads only the partitions with history of the warehouses that it has signals for.
     """
     signals = signals.dropna(subset=["warehouse_id", "at"])
     history = KeyedTable(
@@ -60,7 +61,9 @@ def track_triggers(
 
     def take(batch: DataFrame, _: int) -> None:
         arrived = materialize(batch.distinct())
-        triggers.upsert(judge_finishes(history.upsert(arrived), arrived, upstream))
+        history.upsert(arrived)
+        triggers.upsert(judge_finishes(history.read_groups(arrived), arrived, upstream))
 
-    polling.run(signals.writeStream.foreachBatch(take), warehouse, "refresh_triggers")
+    writer = signals.writeStream.foreachBatch(take)
+    polling.run(writer, warehouse, "refresh_triggers", history, triggers)
     return triggers.read().dropna(subset=["idle_since"])

@@ -1,29 +1,38 @@
 """Running a stream into a keyed table.
 
-No stream here has a watermark: a late row counts however late it is. State is one row per key. The
-table lies in one folder per hash bucket, and a batch reads and rewrites only those it touches.
+No stream here has a watermark: a late row counts however late it is. State is one row per key.
+
+A stream can take added rows, but cannot take back those that a load has replaced. After such a
+load of its input table it therefore starts over from that table's rows as they then are.
 """
 
-import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
+from closebook.functions.text import digits
 from closebook.operators.reshape import union_all
 from closebook.sources import files
+from closebook.sources.contents import Contents
 from closebook.sources.schemas import SCHEMAS
-from closebook.sources.scratch import write_new
 from closebook.sources.stored import StoredTable
 from closebook.sources.warehouse import Warehouse
+from closebook.streaming.keyed import KeyedTable
+
+# How often a running stream looks whether a load has changed its input table.
+CHECK_SECONDS = 10
+
 
-BUCKET = "bucket"
-BUCKETS = 32
+class InputRewrittenError(RuntimeError):
+    """A load has changed a stream's input table in a way that the stream cannot follow."""
 
-logger = logging.getLogger(__name__)
+
+def _edition(contents: Contents) -> str:
+    """What tells apart two states of a table that differ by more than appends and deliveries."""
+    return contents.version if contents.folders or contents.rewritten else ""
 
 
 @dataclass(frozen=True)
@@ -35,77 +44,68 @@ class Polling:
 
     interval: str | None = None
     files_per_batch: int | None = None
+    source: StoredTable | None = field(default=None, repr=False)
+    edition: str = field(default="", repr=False)
+
+    def following(self, warehouse: Warehouse, name: str, start_over: bool = True) -> "Polling":
+        """Tie a stream to its input table. One that must not ``start_over`` fails after a load."""
+        table = warehouse.table(name)
+        return replace(self, source=table, edition=_edition(table.contents()) if start_over else "")
 
     def read(self, warehouse: Warehouse, name: str, schema: str | None = None) -> DataFrame:
-        """The files that are delivered or appended to a table, as a stream."""
+        """All rows of a table, and those that are later delivered or appended, as a stream."""
         table = warehouse.table(name)
-        if (now := table.contents()).folders or now.taken_over:
-            logger.warning("%s was rewritten; only delivered and appended rows are streamed", name)
+        now = self._unchanged(table)
         reader = files.arrivals(warehouse.spark).schema(schema or SCHEMAS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return union_all(reader.parquet(place.arrivals) for place in table.places)
+        append = digits(F.col("_metadata.file_path"), r"/appended/\w+=(\d+)/[^/]+$")
+        parts = [reader.parquet(files.literal(folder.path)) for folder in now.folders]
+        for place, absorbed in zip(table.places, now.absorbed):
+            arriving = reader.parquet(place.append("*") if now.rewritten else place.arrivals)
+            parts.append(arriving.where(append > absorbed) if now.rewritten else arriving)
+        return union_all(parts)
+
+    def run(
+        self, writer: DataStreamWriter, warehouse: Warehouse, name: str, *kept: KeyedTable
+    ) -> None:
+        """Run a stream until it ends, starting where the last run of that name stopped.
 
-    def run(self, writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
-        """Run a stream until it ends, starting where the last run of that name stopped."""
+        If it starts from the beginning instead, the tables that it has ``kept`` are emptied first.
+        """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        position = f"{warehouse.output_dir}/stream_positions/{name}"
-        writer.option("checkpointLocation", position).trigger(**trigger).start().awaitTermination()
+        position = f"{warehouse.output_dir}/stream_positions/{name}{self.edition}"
+        if not files.exists(warehouse.spark, position):
+            for table in kept:
+                table.clear()
+        query = writer.option("checkpointLocation", position).trigger(**trigger).start()
+        try:
+            while not query.awaitTermination(CHECK_SECONDS):
+                if self.source:
+                    self._unchanged(self.source)
+        finally:
+            query.stop()
+
+    def _unchanged(self, table: StoredTable) -> Contents:
+        if _edition(now := table.contents()) != self.edition:
+            raise InputRewrittenError(f"a load has changed {table.name}; this stream would miss it")
+        return now
 
 
 CATCH_UP = Polling()
 
 
-class KeyedTable:
-    """A stream's table. It belongs with the stream's position, so it never starts from a copy.
-
-    ``bucket_by`` must follow from the keys, and is best what the rows of one batch have in common.
-    """
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        schema: StructType,
-        keys: Sequence[str],
-        bucket_by: Column | str,
-    ) -> None:
-        folder = warehouse.output_dir
-        self.stored = StoredTable(warehouse.spark, name, folder, folder, sliced_by=BUCKET)
-        self.stored.create_if_absent(StructType(list(schema)).add(BUCKET, "long"))
-        self._keys, self._bucket = keys, F.pmod(F.xxhash64(bucket_by), BUCKETS)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.stored.read().drop(BUCKET)
-
-    def upsert(self, rows: DataFrame, *version: str) -> DataFrame:
-        """Let rows take the place of their keys' stored ones, unless those have a higher version.
-
-        Running a batch again changes nothing. Returns all rows of the buckets that were touched.
-        """
-        touched = F.array_join(F.collect_set(F.col(BUCKET).cast("string")), " ")
-        new = write_new(rows.withColumn(BUCKET, self._bucket), touched=touched)
-        buckets = list(map(int, new.metrics["touched"].split()))
-        if not buckets:
-            return new.rows.drop(BUCKET)
-        both = union_all([self.stored.read(buckets), new.rows.withColumn("_new", F.lit(True))])
-        rank = F.struct(*version, "_new")
-        ranked = both.withColumn("_wins", rank == F.max(rank).over(Window.partitionBy(*self._keys)))
-        current = ranked.where("_wins").drop("_new", "_wins").hint("rebalance", BUCKET)
-        return self.stored.replace_slice(current, {BUCKET: buckets}).rows.drop(BUCKET)
-
-
 def keep_current(
     aggregated: DataFrame,
     keys: Sequence[str],
-    bucket_by: Column | str,
+    group: Column | str,
     warehouse: Warehouse,
     name: str,
     polling: Polling,
 ) -> DataFrame:
     """Upsert the changing rows of a streaming aggregate into a table, and return that table."""
-    table = KeyedTable(warehouse, name, aggregated.schema, keys, bucket_by)
+    table = KeyedTable(warehouse, name, aggregated.schema, keys, group)
     writer = aggregated.writeStream.outputMode("update")
-    polling.run(writer.foreachBatch(lambda changed, _: table.upsert(changed)), warehouse, name)
+    writer = writer.foreachBatch(lambda changed, _: table.upsert(changed))
+    polling.run(writer, warehouse, name, table)
     return table.read()

@@ -1,4 +1,8 @@
+import re
+import shutil
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook import Warehouse
+from closebook.plans.kpis.scenarios import replace_source_slice
 from closebook.sources import files
+from closebook.sources.contents import DeliveryChangedError
 from closebook.sources.layout import TABLE_SETS
 from closebook.sources.scratch import scratch_path, shared_folder
 from closebook.sources.stored import ConcurrentChangeError, StoredTable
 from closebook.sources.warehouse import read_table
-from tests.support import arrow_table, bag, deliver, frame
+from tests.support import arrow_table, bag, configured, deliver, frame, plan, sample_dir
 
 COLUMNS = "source string, value bigint"
 ROWS = [("A", 1), ("A", 1), ("a", 2), ("", 3), (None, 4)]
@@ -111,7 +117,7 @@ def test_a_rewrite_fails_if_the_table_changed_since_it_was_read(spark, table):
     with pytest.raises(ConcurrentChangeError):
         table.replace(stale)
     with pytest.raises(ConcurrentChangeError):
-        table.publish(stale.schema, [table.stage(stale).folder])
+        table.publish(stale.schema, [table.stage(stale)])
     assert table.replace(table.read()).count == len(ROWS) + 1
 
 
@@ -122,7 +128,7 @@ def test_rows_appended_during_a_rewrite_outlive_it(spark, table):
     assert bag(table.read()) == Counter([*ROWS, ("other", 5)])
 
 
-def test_a_slice_is_a_folder_and_later_deliveries_still_count(spark, tmp_path):
+def test_a_slice_is_a_folder_and_a_later_delivery_is_never_passed_over_silently(spark, tmp_path):
     def arrive(name, *sources):
         rows = arrow_table("sources string", [(source,) for source in sources])
         pq.write_table(rows, tmp_path / "kpi_results.parquet" / name)
@@ -135,9 +141,87 @@ def test_a_slice_is_a_folder_and_later_deliveries_still_count(spark, tmp_path):
     table.replace_slice(frame(spark, "sources string", []), {"sources": ["A"]})
     assert len(before) == 3 and set(table.folders()) < before
     arrive("second [1].parquet", "C")
+    with pytest.raises(DeliveryChangedError):
+        table.read()
+    table.ignore_delivery()
+    table.append(frame(spark, "sources string", [("C",)]))
     assert bag(table.read(), "sources") == {("B",): 2, (None,): 1, ("C",): 1}
 
 
+@pytest.mark.parametrize(
+    "name, column, values",
+    [
+        ("kpi_results", "sources", ["EFR", "efr", "EFR ", "007", "", None, "ż/=%", "x" * 300]),
+        ("report_cells", "prompt_date", [date(2024, 5, 31), date(2024, 4, 30), None]),
+    ],
+)
+def test_spark_prunes_slices_as_partitions_and_every_value_survives(
+    spark, output_dir, name, column, values
+):
+    warehouse = Warehouse(spark, output_dir, output_dir)
+    rows = frame(spark, name, [{column: value} for value in values])
+    warehouse.table(name).replace(rows)
+    assert (warehouse.read(name).dtypes, bag(warehouse.read(name))) == (rows.dtypes, bag(rows))
+
+    chosen = warehouse.read(name).where(F.col(column) == values[0])
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        assert re.search(rf"PartitionFilters: \[[^]]*\({column}#\d+ = {values[0]}\)", plan(chosen))
+    (other,) = Path(output_dir).rglob(f"{column}={values[1]}/*.parquet")
+    # Damaged on purpose: a scan that opened this file would fail.
+    other.write_bytes(bytes(other.stat().st_size))
+    assert bag(chosen, column) == {(values[0],): 1}
+
+
+def test_a_replaced_table_stays_so_when_input_and_warehouse_move(spark, tmp_path):
+    given, first = sample_dir("sf0.001"), tmp_path / "first"
+    expected = bag(replace_source_slice(spark, given, output_dir=str(first)))
+    copied, moved = shutil.copytree(given, tmp_path / "copy"), first.rename(tmp_path / "moved")
+    assert bag(Warehouse(spark, str(copied), str(moved)).read("kpi_results")) == expected
+    assert bag(replace_source_slice(spark, str(copied), output_dir=str(moved))) == expected
+    assert bag(read_table(spark, str(moved), "kpi_results")) == expected
+
+
+def test_of_racing_switches_one_wins_and_racing_appends_all_count(spark, table):
+    rivals, row = [as_another_job(table) for _ in range(4)], frame(spark, COLUMNS, [("A", 9)])
+    with ThreadPoolExecutor() as pool:
+        for _ in range(10):
+            schemas = [rival.read().schema for rival in rivals]
+            tries = [pool.submit(rival.publish, schemas[0], []) for rival in rivals]
+            outcomes = Counter(type(attempt.exception()) for attempt in tries)
+            assert outcomes == {type(None): 1, ConcurrentChangeError: 3}
+        list(pool.map(lambda rival: rival.append(row), rivals))
+    assert bag(table.read()) == {("A", 9): 4}
+
+
+@pytest.mark.parametrize("trial", [False, True], ids=["in place", "from another warehouse"])
+def test_a_view_defined_once_follows_jobs_that_know_nothing_of_it(
+    spark, tmp_path, output_dir, monkeypatch, trial
+):
+    def rows(*sources):
+        return frame(spark, "kpi_results", [{"sources": name, "amount": 1} for name in sources])
+
+    data_dir = deliver(tmp_path, kpi_results=[{"sources": name} for name in ("A", "", None, "07")])
+    if trial:
+        Warehouse(spark, data_dir, data_dir).table("kpi_results").append_once(rows("B"), "load")
+        Warehouse(spark, data_dir, data_dir).table("kpi_results").append(rows("C"))
+    folders = data_dir, output_dir if trial else data_dir
+    view = Warehouse(spark, *folders).table("kpi_results").view()
+    table = Warehouse(spark.newSession(), *folders).table("kpi_results")
+    # As in an application with a catalog of its own.
+    monkeypatch.setattr(table.spark.catalog, "tableExists", lambda name: False)
+    for change in [
+        lambda: None,
+        lambda: table.append(rows("A", "D")),
+        lambda: table.append_once(rows("1", None), "load"),
+        lambda: table.replace_slice(rows("A"), {"sources": ["A"]}),
+        lambda: table.stage(rows("never published")),
+        lambda: table.append(rows("")),
+        lambda: table.replace(rows()),
+    ]:
+        change()
+        assert bag(spark.table(view)) == bag(table.read())
+
+
 def test_create_if_absent_leaves_an_existing_table(table):
     table.create_if_absent(StructType.fromDDL("other int"))
     assert bag(table.read()) == Counter(ROWS)

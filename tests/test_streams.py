@@ -19,13 +19,14 @@ from closebook.jobs import all_jobs
 from closebook.plans.refresh.gate import refresh_where_open
 from closebook.plans.uploads.capture import stage_folder_capture
 from closebook.sql_files import load_sql
+from closebook.streaming.keyed import RANGE, KeyedTable
 from closebook.streaming.stage import (
     file_arrival_consume,
     stream_site_workbooks,
     stream_stage_listing,
 )
 from closebook.streaming.triggers import track_triggers
-from closebook.streaming.upsert import KeyedTable, Polling
+from closebook.streaming.upsert import InputRewrittenError, Polling
 from tests.support import arrow_table, assert_same_rows, bag, deliver, frame, run_sql, sample_dir
 
 FILE_BY_FILE = Polling(files_per_batch=1)
@@ -118,19 +119,44 @@ def test_a_trial_run_does_not_mix_with_the_batches_of_a_published_stream(spark,
     assert_same_rows(stream_stage_listing(spark, folder), expected)
 
 
-def test_a_batch_reads_and_rewrites_only_its_own_buckets(spark, output_dir):
+def test_a_batch_reads_and_rewrites_only_its_own_partitions(spark, output_dir):
     columns, warehouse = "key string, batch int", Warehouse(spark, output_dir, output_dir)
-    table = KeyedTable(warehouse, "keyed", StructType.fromDDL(columns), ["key"], "key")
-    table.upsert(frame(spark, columns, [("a", 0)]))
-    (untouched,) = Path(table.stored.folders()[0].removeprefix("file:")).glob("*.parquet")
+    table = KeyedTable(warehouse, "keyed", StructType.fromDDL(columns), ["key"], "key", 4)
+    first = [(key, 0) for key in "acdefghijklm"]
+    table.upsert(frame(spark, columns, [*first, (None, 0), ("b", 0)]))
+    in_use = bag(table.stored.read().where("key IS NULL OR key = 'b'"), RANGE)
+    others = [f.path for f in table.stored.contents().folders if (int(f.slice),) not in in_use]
+    (untouched,) = Path(others[0].removeprefix("file:")).glob("*.parquet")
     content = untouched.read_bytes()
-    # Damaged on purpose for a while: a batch that opened this bucket would fail.
+    # Damaged on purpose for a while: a batch that opened this partition would fail.
     untouched.write_bytes(bytes(len(content)))
     for batch, key in enumerate([None, None, "b"], start=1):
         table.upsert(frame(spark, columns, [(key, batch)]))
     untouched.write_bytes(content)
-    in_files = spark.read.parquet(*table.stored.folders()).drop("bucket")
-    assert bag(table.read()) == bag(in_files) == Counter([("a", 0), (None, 2), ("b", 3)])
+    in_files = spark.read.parquet(*table.stored.folders()).drop(RANGE)
+    assert bag(table.read()) == bag(in_files) == Counter([*first, (None, 2), ("b", 3)])
+
+
+def test_a_stream_never_misses_what_a_load_did_to_its_table(spark, tmp_path, output_dir):
+    def upload(*numbers):
+        return [{"change_id": n, "relative_path": str(n), "change_action": "INSERT"} for n in numbers]
+
+    def rows(*numbers):
+        return frame(spark, "stage_files", upload(*numbers))
+
+    data_dir = deliver(tmp_path, stage_files=upload(1))
+    feed = Warehouse(spark, data_dir, output_dir).table("stage_files")
+    for change in [
+        lambda: feed.append(rows(2)),
+        lambda: feed.append_once(rows(3), "load"),
+        lambda: feed.replace(rows(4)),
+        lambda: feed.append(rows(5)),
+    ]:
+        change()
+        listing = stream_stage_listing(spark, data_dir, output_dir=output_dir)
+        assert bag(listing, "change_id", "uploads") == bag(feed.read().selectExpr("change_id", "1"))
+    with pytest.raises(InputRewrittenError):
+        file_arrival_consume(spark, data_dir, output_dir=output_dir)
 
 
 @pytest.mark.parametrize("same_folder", [True, False])
