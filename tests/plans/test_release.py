@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from closebook import Warehouse
 from closebook.operators.merge import assign_where
-from closebook.plans.release.backup import TABLE, PooledTables, SeparateTables
+from closebook.plans.release import schemas
+from closebook.plans.release.backup import Redefinition, redefine_tables
 from closebook.plans.release.dependencies import release_waves
 from closebook.plans.release.inventory import OBJECT_LIST, release_prepare, routine_arguments
 from closebook.plans.release.rewrite import release_rewrite
@@ -124,12 +125,12 @@ def test_one_schema_goes_into_another_and_a_restart_loses_no_backup(
     reviewed = assign_where(listed, F.col("obj_name") == "HELD", {"to_release": F.lit(0)})
     warehouse.table(OBJECT_LIST).replace(reviewed)
 
-    def empty_and_stop(tables, chosen, empty=SeparateTables.empty):
-        empty(tables, chosen)
+    def empty_and_stop(warehouse, chosen):
+        redefine_tables(warehouse, chosen)
         raise ConnectionError("stopped before the list was updated")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(SeparateTables, "empty", empty_and_stop)
+        patch.setattr(schemas, "redefine_tables", empty_and_stop)
         schemas_apply(spark, data_dir, output_dir=output_dir)
     for _ in range(2):
         released = schemas_apply(spark, data_dir, output_dir=output_dir)
@@ -142,14 +143,20 @@ def test_one_schema_goes_into_another_and_a_restart_loses_no_backup(
     for name in ("_TRANS_COPY_CHANGED", "HELD", "SAME"):
         assert bag(warehouse.read(f"LIVE.{name}")) == bag(rows)
 
+    schemas_prepare(spark, data_dir, schemas=["WORK=LIVE"], output_dir=output_dir)
+    schemas_apply(spark, data_dir, output_dir=output_dir)
+    for name in ("_TRANS_COPY_CHANGED", "_TRANS_COPY_HELD", "SAME"):
+        assert bag(warehouse.read(f"LIVE.{name}")) == bag(rows)
+
 
-def test_pooled_copies_replace_older_ones_and_outlive_their_tables(spark, output_dir):
-    columns = "table_schema string, table_name string, value int"
-    untouched = [("S", "other", 3), ("T", "a b", 4)]
-    rows = [("S", "a b", 1), ("S", "a b", 1), ("S", "_TRANS_COPY_a b", 2), *untouched]
-    tables = PooledTables(Warehouse(spark, output_dir, output_dir).table("pool"))
-    tables.stored.replace(frame(spark, columns, rows))
-    chosen = frame(spark, columns, [("S", "a b", 0), ("S", "absent", 0)]).select(*TABLE)
-    tables.back_up(chosen)
-    tables.empty(chosen)
-    assert sorted(tables.stored.read().collect()) == [("S", "_TRANS_COPY_a b", 1)] * 2 + untouched
+def test_copies_replace_older_ones_and_outlive_their_tables(spark, output_dir):
+    warehouse = Warehouse(spark, output_dir, output_dir)
+    untouched = {"S.other": [(3,)], "T.a b": [(4,)]}
+    for name, rows in {"S.a b": [(1,), (1,)], "S._TRANS_COPY_a b": [(2,)], **untouched}.items():
+        warehouse.table(name).replace(frame(spark, "value int", rows))
+    chosen = ["a b", "_TRANS_COPY_a b", "absent"]
+    redefine_tables(warehouse, [Redefinition(name, schema="S") for name in chosen])
+    copies = {"S._TRANS_COPY_a b": [(1,), (1,)], "S._TRANS_COPY__TRANS_COPY_a b": [(2,)]}
+    for name, rows in {"S.a b": [], **copies, **untouched}.items():
+        assert warehouse.read(name).collect() == rows
+    assert not warehouse.has("S.absent") and not warehouse.has("S._TRANS_COPY_absent")
