@@ -17,6 +17,7 @@ OPTION_FORMS = {
     "roots": {"nargs": "+"},
     "schemas": {"nargs": "+"},
     "tables": {"nargs": "+"},
+    "settle_seconds": {"type": float},
     "share": {"type": float},
     "strict": {"action": "store_true"},
 }

@@ -60,9 +60,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """The folder as PyArrow names it."""
+    return quote(files.absolute(spark, folder), safe="/:@")
+
+
 def open_folder(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
     """A file system that tasks can use, and the folder's path in it."""
-    return FileSystem.from_uri(quote(files.absolute(spark, folder), safe="/:@"))
+    return FileSystem.from_uri(folder_uri(spark, folder))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
