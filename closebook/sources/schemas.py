@@ -69,6 +69,9 @@ SCHEMAS = {
         entry_id bigint, document_no string, tax_id string, issued_on date, amount decimal(26,6),
         register_name string
     """,
+    "file_locks": """
+        lock_id bigint, relative_path string, locked_at timestamp_ntz, released_at timestamp_ntz
+    """,
 }
 
 # The shape in which every source offers its rows to the staging table.
