@@ -2,23 +2,53 @@
 
 A node with a single edge into it is reached one step after its parent, so chains and trees of such
 nodes are first contracted by pointer jumping. The walk then takes a pass per junction on a path,
-however long the chains between, and each pass writes only the distances that it improves. There is
-no limit on depth, and a lost executor costs one pass at most.
+however long the chains between. There is no limit on depth, and a lost executor costs one pass.
+
+The hops and the visited set are both partitioned by a hash of the node. A pass reads only the
+partitions that its frontier lies in, and adds to the visited set without rewriting it.
 """
 
-from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.logic import constants
 from closebook.operators.hierarchy import climb
-from closebook.sources.scratch import materialize, scratch_path, write_new
+from closebook.operators.keyed import lookup
+from closebook.operators.reshape import no_rows
+from closebook.sources.scratch import SLICE, materialize, scratch_path, write_new
 
 PAIR = ["origin", "node"]
+FEWEST_PARTITIONS = 32
+HOPS_PER_PARTITION = 1_000_000
+
+
+class _ByNode:
+    """A growing table, partitioned by the node in the column ``key``."""
 
-# From the hops, the distances that just changed and the best so far, the distances on offer.
-Relax = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+    def __init__(self, rows: DataFrame, key: str, partitions: int) -> None:
+        self._spark, self._schema = rows.sparkSession, rows.schema
+        self._folder, self._partition = scratch_path(self._spark), F.pmod(F.xxhash64(key), partitions)
+        self._filled: dict[str, set[int]] = {}
+        self.add(rows)
+
+    def add(self, rows: DataFrame) -> None:
+        """Write more rows, which become the ``newest``, in the partitions ``touched``."""
+        dealt = rows.withColumn("_partition", self._partition).hint("rebalance", "_partition")
+        folder = f"{self._folder}/addition={len(self._filled)}"
+        written = write_new(dealt.select(*self._schema.names), folder, self._partition)
+        self.newest, self.touched = written.rows, set(map(int, written.slices()))
+        self._filled[folder] = self.touched
+
+    def read(self, partitions: set[int] | None = None) -> DataFrame:
+        """The rows of some partitions, or of all."""
+        wanted = set().union(*self._filled.values()) if partitions is None else partitions
+        folders = [folder for folder, filled in self._filled.items() if filled & wanted]
+        if not folders:
+            return no_rows(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._folder)
+        return reader.parquet(*folders).where(F.col(SLICE).isin(wanted)).select(*self._schema.names)
 
 
 def _along(reached: DataFrame, hops: DataFrame) -> DataFrame:
@@ -26,33 +56,54 @@ def _along(reached: DataFrame, hops: DataFrame) -> DataFrame:
     return arrived.withColumn("distance", F.col("distance") + F.col("length"))
 
 
-def _walk(seeds: DataFrame, edges: DataFrame, relax: Relax) -> DataFrame:
-    edges = materialize(edges.select("source", F.col("target").alias("node")).distinct())
-    folder = scratch_path(seeds.sparkSession)
-    changed = write_new(seeds.distinct().withColumn("distance", F.lit(0)), f"{folder}/pass=0")
+def _distances(arrivals: DataFrame, **counted: Column) -> DataFrame:
+    """Each pair's distance by the arrivals that meet a condition, for each named condition.
+
+    A node has some number of ``gates``, and is reached when the last of them first is.
+    """
+    firsts = (F.min(F.when(holds, F.col("distance"))).alias(name) for name, holds in counted.items())
+    lasts = (F.when(F.count(name) == F.max("gates"), F.max(name)).alias(name) for name in counted)
+    return arrivals.groupBy(*PAIR, "gate", "gates").agg(*firsts).groupBy(*PAIR).agg(*lasts)
+
 
+def _contract(edges: DataFrame, seeds: DataFrame, needs_all: Column) -> tuple[DataFrame, DataFrame]:
+    """The way to each node in a chain from the junction above it, and the hops into junctions."""
     inputs = edges.groupBy("node").agg(F.count("*").alias("edges"), F.min("source").alias("parent"))
-    links = inputs.where("edges = 1").join(changed.rows, "node", "left_anti").drop("edges")
+    links = inputs.where("edges = 1").join(seeds, "node", "left_anti").drop("edges")
     chains = climb(links).selectExpr("top AS source", "node", "distance AS length")
+    into_junctions = lookup(edges, inputs, ["node"]).join(chains, "node", "left_anti")
     heads = chains.toDF("head", "source", "depth")
-    hops = materialize(
-        edges.join(chains, "node", "left_anti")
-        .join(heads, "source", "left")
-        .withColumns({"source": F.coalesce("head", "source"), "length": F.zeroifnull("depth") + 1})
-        .select("source", "node", "length")
+    return chains, into_junctions.join(heads, "source", "left").select(
+        F.coalesce("head", "source").alias("source"),
+        "node",
+        (F.zeroifnull("depth") + 1).alias("length"),
+        F.when(needs_all, F.col("source")).alias("gate"),
+        F.when(needs_all, F.col("edges")).otherwise(1).alias("gates"),
     )
-    for number in count(1):
-        known = seeds.sparkSession.read.schema(changed.rows.schema).parquet(folder)
-        best = known.groupBy(*PAIR).agg(F.min("distance").alias("distance"))
-        compared = relax(hops, changed.rows, best).join(best.toDF(*PAIR, "before"), PAIR, "left")
-        improved = compared.where("before IS NULL OR distance < before").drop("before")
-        changed = write_new(improved, f"{folder}/pass={number}")
-        if not changed.count:
-            return best.union(_along(best, chains).select(*best.columns))
 
 
-def _by_any_edge(hops: DataFrame, changed: DataFrame, best: DataFrame) -> DataFrame:
-    return _along(changed, hops).groupBy(*PAIR).agg(F.min("distance").alias("distance"))
+def _walk(seeds: DataFrame, edges: DataFrame, needs_all: Column) -> DataFrame:
+    """A node is reached by any edge, or only by all of them where it ``needs_all``."""
+    edges = materialize(edges.select("source", F.col("target").alias("node")).dropna().distinct())
+    seeds = materialize(seeds.distinct())
+    chains, hops = _contract(edges, seeds, needs_all)
+    hops = write_new(hops)
+    partitions = FEWEST_PARTITIONS + hops.count // HOPS_PER_PARTITION
+    onward = _ByNode(hops.rows, "source", partitions)
+
+    types = dict(hops.rows.dtypes, distance=dict(hops.rows.dtypes)["length"], step="int")
+    start = constants(gate=None, gates=1, distance=0, step=0)
+    start = {name: value.cast(types[name]) for name, value in start.items()}
+    visited = _ByNode(seeds.withColumns(start), "node", partitions)
+    for step in count():
+        if not visited.touched:
+            best = _distances(visited.read(), distance=F.lit(True)).dropna(subset=["distance"])
+            return best.union(_along(best, chains).select(*best.columns))
+        known = visited.read(visited.touched).join(visited.newest, PAIR, "left_semi")
+        compared = _distances(known, distance=F.lit(True), before=F.col("step") < step)
+        frontier = compared.where(~F.col("distance").eqNullSafe(F.col("before")))
+        offers = _along(frontier, onward.read(visited.touched)).groupBy(*PAIR, "gate", "gates")
+        visited.add(offers.agg(F.min("distance").alias("distance"), F.lit(step + 1).alias("step")))
 
 
 def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
@@ -60,16 +111,7 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
     Returns ``origin``, ``node`` and their shortest ``distance``; a seed reaches itself at 0.
     """
-    return _walk(seeds.select(F.col("node").alias("origin"), "node"), edges, _by_any_edge)
-
-
-def _by_all_needs(hops: DataFrame, changed: DataFrame, best: DataFrame) -> DataFrame:
-    """A name is there with its first provider, and an item can go once all its names are."""
-    offers, is_item = _by_any_edge(hops, changed, best), F.col("node.item").isNotNull()
-    needs = offers.where(is_item).select(*PAIR).join(hops, "node")
-    met = needs.join(best.withColumnRenamed("node", "source"), ["origin", "source"], "left")
-    last = F.when(F.count("distance") == F.count("*"), F.max(F.col("distance") + F.col("length")))
-    return offers.where(~is_item).union(met.groupBy(*PAIR).agg(last.alias("distance")).dropna())
+    return _walk(seeds.select(F.col("node").alias("origin"), "node"), edges, F.lit(False))
 
 
 def dependency_waves(items: DataFrame, in_place: DataFrame) -> DataFrame:
@@ -95,6 +137,7 @@ def dependency_waves(items: DataFrame, in_place: DataFrame) -> DataFrame:
     edges = needed.union(provided).toDF("source", "target")
     free = items.join(unmet.select("item"), "item", "left_anti")
     seeds = free.select(F.lit(0).alias("origin"), node("item", None).alias("node"))
+    # A name is there with its first provider, and an item can go once all its names are.
+    reached = _walk(seeds, edges, needs_all=F.col("node.item").isNotNull())
     # From one item to the next are two edges, by way of a name.
-    waves = _walk(seeds, edges, _by_all_needs).selectExpr("node.item", "int(distance / 2) + 1 wave")
-    return waves.dropna(subset=["item"])
+    return reached.selectExpr("node.item", "int(distance / 2) + 1 wave").dropna(subset=["item"])

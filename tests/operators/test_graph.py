@@ -3,6 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from closebook.operators import graph
 from closebook.operators.graph import dependency_waves, reachable
 from closebook.operators.hierarchy import subtrees
 from tests.support import bag, frame
@@ -55,3 +56,19 @@ def test_long_chains_take_few_passes(spark, written_plans):
     assert len(written_plans) < 60
     for walk in walks:
         assert bag(walk) == Counter((node, node) for node in range(1000))
+
+
+def test_rows_read_grow_in_step_with_the_depth_of_a_ladder(spark, monkeypatch):
+    def counted(table, partitions=None, read=graph._ByNode.read):
+        rows = read(table, partitions)
+        rows_read[-1] += rows.count()
+        return rows
+
+    monkeypatch.setattr(graph._ByNode, "read", counted)
+    rows_read = []
+    for depth in (5, 15):
+        edges = [(node, node // 2 * 2 + step) for node in range(2 * depth) for step in (2, 3)]
+        rows_read.append(0)
+        found = reachable(frame(spark, "node int", [(0,)]), frame(spark, "source int, target int", edges))
+        assert bag(found) == Counter((0, n, n // 2) for n in range(2 * depth + 2) if n != 1)
+    assert rows_read[1] < 4.5 * rows_read[0]
