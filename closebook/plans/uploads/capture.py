@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.clock import wall_time
+from closebook.operators.keyed import latest_per_key
 from closebook.operators.ordered import number_rows
 from closebook.operators.reshape import no_rows, union_all
 from closebook.plans.uploads.listing import compare_listings
 from closebook.sources.folders import with_contents
-from closebook.sources.stage import current_listing, folder_listing, is_upload
+from closebook.sources.scratch import write_new
+from closebook.sources.stage import ENTRY, current_listing, folder_listing, is_upload
 from closebook.sources.warehouse import Warehouse
 
 CHANGE = ["relative_path", "change_action"]
@@ -20,6 +22,14 @@ def _expected_files(spark: SparkSession, manifest: str | None) -> DataFrame:
     return listed.dropna().groupBy("relative_path").agg(F.min("site").alias("site"))
 
 
+def _still_unread(feed: DataFrame, listing: DataFrame) -> DataFrame:
+    """Another upload, as a ``retry``, for each unchanged file that was locked when it was taken."""
+    unread = (is_upload() & F.col("file_bytes").isNull()).alias("retry")
+    changes = feed.select(*CHANGE, "change_id", *ENTRY, unread)
+    last = latest_per_key(changes, ["relative_path"], ["change_id"]).where("retry")
+    return last.join(listing, ["relative_path", *ENTRY], "left_semi").drop("change_id")
+
+
 def _new_changes(feed: DataFrame, listing: DataFrame, expected: DataFrame) -> DataFrame:
     """The feed's next rows. An expected file that has never been there counts as deleted, once."""
     seen = feed.select("relative_path").union(listing.select("relative_path")).distinct()
@@ -32,9 +42,10 @@ def _new_changes(feed: DataFrame, listing: DataFrame, expected: DataFrame) -> Da
         upload_time.over(Window.partitionBy("relative_path")),
         wall_time(F.current_timestamp(), "UTC"),
     )
+    differing = compare_listings(current_listing(feed), listing)
     changes = (
-        union_all([compare_listings(current_listing(feed), listing), never_seen])
-        .select(*CHANGE, "size_bytes", changed_at.alias("changed_at"))
+        union_all([differing, never_seen, _still_unread(feed, listing)])
+        .select(*CHANGE, "size_bytes", changed_at.alias("changed_at"), "retry")
         .join(expected, "relative_path", "left")
     )
     last_id = feed.agg(F.max("change_id")).first()[0] or 0
@@ -48,11 +59,14 @@ def stage_folder_capture(
 
     All other upload jobs and streams read that feed, so they also see overwritten and removed
     files. ``manifest`` is a CSV file with a header that gives each site workbook's path and site.
+    A locked file is entered once without its bytes, and every later run tries it again.
     """
     feed = Warehouse(spark, data_dir, data_dir).table("stage_files")
     expected = _expected_files(spark, manifest)
     changes = _new_changes(feed.read(), folder_listing(spark, stage), expected)
-    if not changes.isEmpty():
-        uploads = with_contents(changes.where(is_upload()), stage)
-        feed.append(union_all([uploads, changes.where(~is_upload())]))
-    return changes
+    uploads = with_contents(changes.where(is_upload()), stage)
+    uploads = uploads.where(F.col("retry").isNull() | F.col("file_bytes").isNotNull())
+    taken = write_new(union_all([uploads, changes.where(~is_upload())]).drop("retry"))
+    if taken.count:
+        feed.append(taken.rows)
+    return taken.rows.drop("file_bytes").orderBy("change_id")

@@ -7,7 +7,7 @@ from closebook.functions.amounts import total
 from closebook.operators.keyed import lookup
 from closebook.operators.merge import ACTION, INSERT, KEEP, UPDATE
 from closebook.operators.reshape import union_all
-from closebook.plans.uploads.invoices import INVOICE_SHEETS, validated_rows
+from closebook.plans.uploads.invoices import INVOICE_LAYOUT, INVOICE_SHEETS, TRANSFERS, validated_rows
 from closebook.plans.uploads.sites import INVOICE_KEY, site_invoices, site_sheets
 from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import Warehouse
@@ -22,21 +22,21 @@ def merged_invoices(booked: DataFrame, validated: DataFrame) -> DataFrame:
     A booked invoice that nobody touched stays (``KEEP``). One that was transferred to other
     registers or restated gives way to the hand-kept rows of its document and tax id (``UPDATE``),
     and one that accounting lacks is added (``INSERT``). An invoice kept by hand in several places
-    counts once: transfers go before the other sheets, and then the first path wins.
+    counts once: transfers go before the other sheets, and then the first path and sheet name win.
+    Every row keeps its own values, and ``booked_register`` is the first that accounting had.
     """
     hand_kept = validated.where(F.col("sheet_name").isin(INVOICE_SHEETS))
-    precedence = F.array_position(F.lit(INVOICE_SHEETS), F.col("sheet_name"))
-    place = F.struct(precedence.alias("precedence"), "relative_path")
+    is_no_transfer = (F.col("sheet_name") != TRANSFERS).alias("is_no_transfer")
+    place = F.struct(is_no_transfer, "relative_path", "sheet_name")
     leading = hand_kept.groupBy(*INVOICE_KEY).agg(F.min(place).alias("leading"))
     bookings = booked.groupBy(*INVOICE_KEY).agg(
         F.count("*").alias("bookings"), F.min("register_name").alias("booked_register")
     )
     corrections = (
         lookup(hand_kept, leading.join(bookings, INVOICE_KEY, "left"), INVOICE_KEY)
-        .withColumn("original_register", F.coalesce("original_register", "booked_register"))
         .withColumn(ACTION, F.when(F.col("bookings").isNull(), INSERT).otherwise(UPDATE))
         .withColumn(REASON, F.when(place != F.col("leading"), KEPT_ELSEWHERE))
-        .drop("bookings", "booked_register")
+        .drop("bookings")
     )
     originals = lookup(booked, leading, INVOICE_KEY).withColumns(
         {ACTION: F.lit(KEEP), REASON: F.when(F.col("leading").isNotNull(), RESTATED)}
@@ -74,7 +74,8 @@ def invoice_master_merge(
 ) -> DataFrame:
     """Rebuild the master invoice table from accounting's bookings and the clean workbooks."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    return publish_master(warehouse, _validated(warehouse))
+    master = publish_master(warehouse, _validated(warehouse))
+    return master.select("entry_id", "relative_path", "sheet_name", "row_no", *INVOICE_LAYOUT)
 
 
 def reconcile(site_rows: DataFrame, master: DataFrame) -> DataFrame:

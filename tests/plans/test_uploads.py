@@ -8,6 +8,7 @@ import pytest
 from closebook import Warehouse
 from closebook.plans.forecast.extract import forecast_csv_load, forecast_files_publish
 from closebook.plans.refresh.workbooks import workbook_refresh
+from closebook.plans.uploads import capture
 from closebook.plans.uploads.capture import stage_folder_capture
 from closebook.plans.uploads.database import invoice_database_reload
 from closebook.plans.uploads.invoices import SHEET_TABLES, invoice_validated_load
@@ -129,8 +130,10 @@ def test_hand_kept_rows_replace_booked_ones_once(spark, tmp_path, output_dir):
     }
     feed = uploads(hand_kept)
     data_dir = deliver(tmp_path, stage_files=feed, master_codes=REGISTERS, system_invoices=booked)
-    master = invoice_master_merge(spark, data_dir, output_dir=output_dir)
-    columns = ["document_no", "original_register", "register_name", "amount", "merge_action"]
+    for _ in range(2):
+        invoice_master_merge(spark, data_dir, output_dir=output_dir)
+    master = Warehouse(spark, data_dir, output_dir).read("master_invoices")
+    columns = ["document_no", "booked_register", "register_name", "amount", "merge_action"]
     assert bag(master, *columns) == {
         ("kept", None, "NORTH", 1, "KEEP"): 1,
         (None, None, "NORTH", 2, "KEEP"): 1,
@@ -335,3 +338,20 @@ def test_a_plain_folder_feeds_the_upload_jobs(spark, tmp_path):
         ("SOUTH", "MISSING", None): 1,
         ("EAST", "MISSING", None): 1,
     }
+
+
+def test_a_locked_file_is_loaded_once_it_is_freed_unchanged(spark, tmp_path, monkeypatch):
+    def run():
+        changes = stage_folder_capture(spark, data_dir, stage=str(sites.parent))
+        return changes.count(), site_ingest_status(spark, data_dir).first().file_status
+
+    def locked(listed, folder):
+        return listed.selectExpr("*", "binary(null) AS file_bytes")
+
+    data_dir, sites = str(tmp_path / "data"), tmp_path / "stage/sites"
+    sites.mkdir(parents=True)
+    (sites / "n.xlsx").write_bytes(site_book(["d", "t", 1]))
+    with monkeypatch.context() as patch:
+        patch.setattr(capture, "with_contents", locked)
+        assert [run(), run()] == [(1, "LOCKED"), (0, "LOCKED")]
+    assert [run(), run()] == [(1, "LOADED"), (0, "LOADED")]

@@ -11,7 +11,7 @@ from zipfile import BadZipFile, ZipFile
 import pyarrow.parquet as pq
 import pytest
 
-from closebook.plans.uploads import invoices, sheets, sites
+from closebook.plans.uploads import invoices, master, sheets, sites
 from closebook.streaming.stage import stream_site_workbooks
 from tests.support import bag, sample_dir
 
@@ -227,6 +227,21 @@ def test_validated_load(spark, stage):
     )
 
 
+def test_master_invoices(spark, stage):
+    headers = ["VaV_Wariant", "Data", "VaV_Rejestr_Master", "VaV_Rejestr_Optima", "Razem_Netto"]
+    by_hand = defaultdict(lambda: defaultdict(list))
+    for path, name, _, number, row in stage.clean_rows(INVOICE_SHEETS):
+        invoice = row["VaV_Dokument"], row["VaV_KntNipE"]
+        entry = (None, path, name, number, *invoice, *map(row.get, headers))
+        by_hand[invoice][name != "Faktury_Przeniesione", path, name].append(entry)
+    expected = Counter(entry for places in by_hand.values() for entry in places[min(places)])
+    for line in pq.read_table(f"{stage.folder}/system_invoices.parquet").to_pylist():
+        if (invoice := (line["document_no"], line["tax_id"])) not in by_hand:
+            details = None, line["issued_on"], line["register_name"], None, line["amount"]
+            expected[line["entry_id"], None, None, None, *invoice, *details] += 1
+    assert bag(master.invoice_master_merge(spark, stage.folder)) == expected
+
+
 def test_site_costs(spark, stage):
     rows, costs, unpaid, contracts = Counter(), Counter(), Counter(), Counter()
     for row in stage.site_rows():
