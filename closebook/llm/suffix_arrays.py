@@ -26,7 +26,7 @@ from closebook.llm.arrays import (
 )
 from closebook.llm.batches import Batches, Columns, map_batches, whole_groups
 from closebook.llm.corpus import DOCUMENT
-from closebook.llm.hashing import hash_slices
+from closebook.llm.maximal_repeats import maximal_repeats
 from closebook.llm.spans import REMOVAL_COLUMNS, cut_spans, mark, packed_span
 from closebook.llm.stretches import (
     LOOP,
@@ -36,7 +36,6 @@ from closebook.llm.stretches import (
     Stretches,
     shared_stretches,
     whole_documents,
-    whole_repeats,
 )
 from closebook.llm.workspace import Workspace, workspace
 from closebook.operators.reshape import union_all
@@ -106,40 +105,34 @@ class _IntervalTree:
         starts = bounds[row] + offset
         order, common = enhanced_suffix_array(data, starts, bounds[row + 1])
         before = np.where(offset > 0, data[starts - 1].astype(np.int16), -1)[order]
-        self._intervals = list(maximal_intervals(common, before, min_length))
-        self._variants, self._data, self._is_twin = variants, data, order >= suffixes.sum()
-        self._row, self._offset, self._starts = row[order], offset[order], starts[order]
-
-    def _keys(self, rows: np.ndarray) -> Columns:
-        return {name: self._variants[name].take(rows) for name in VARIANT}
-
-    def repeats(self) -> Columns:
-        """Every occurrence of every repeat in the variants."""
-        length, first, stop = np.array(self._intervals, np.int64).reshape(-1, 3).T
-        repeat = hash_slices(self._data, self._starts[first], self._starts[first] + length)
-        member, interval = ranges(first, stop - first), owners(stop - first)
-        member, interval = member[~self._is_twin[member]], interval[~self._is_twin[member]]
-        found = dict(repeat=repeat[interval], offset=self._offset[member], length=length[interval])
-        return self._keys(self._row[member]) | found
-
-    def coverage(self) -> Columns:
-        """What repeats cover of each variant: one span, as a stretch is under two windows long."""
-        reach = np.zeros(len(self._row), np.int64)
+        reach = np.zeros(len(order), np.int64)
         # Intervals close from the inside out, so backwards the deepest has the last word.
-        for length, first, stop in reversed(self._intervals):
+        for length, first, stop in reversed(list(maximal_intervals(common, before, min_length))):
             reach[first:stop] = length
         member = np.flatnonzero(reach)
-        member = member[np.argsort(self._row[member])]
-        rows, offset = self._row[member], self._offset[member]
-        firsts = run_bounds(rows)[:-1]
-        start = np.minimum.reduceat(offset, firsts)
-        end = np.maximum.reduceat(offset + reach[member], firsts)
-        return self._keys(rows[firsts]) | dict(offset=start, length=end - start)
+        member = member[np.argsort(starts[order[member]])]
+        self._variants, self._reach = variants, reach[member]
+        self._row, self._offset = row[order[member]], offset[order[member]]
 
+    def _merged(self, *keys: np.ndarray) -> Columns:
+        firsts = run_bounds(*keys)[:-1]
+        start, end = self._offset[firsts], np.maximum.reduceat(self._offset + self._reach, firsts)
+        variant = {name: self._variants[name].take(self._row[firsts]) for name in VARIANT}
+        return variant | dict(offset=start, length=end - start)
 
-def _scan(
-    variants: DataFrame, min_length: int, report: Callable[[_IntervalTree], Columns], columns: str
-) -> DataFrame:
+    def beginnings(self) -> Columns:
+        """Each suffix that begins a repeat, with the longest one that it begins."""
+        return self._merged(self._row, self._offset)
+
+    def coverage(self) -> Columns:
+        """What repeats cover of each variant: one span, as a stretch is under two windows long."""
+        return self._merged(self._row)
+
+
+Report = Callable[[_IntervalTree], Columns]
+
+
+def _scan(variants: DataFrame, min_length: int, report: Report) -> DataFrame:
     def scan(batches: Batches) -> Iterator[Columns]:
         for batch, groups in whole_groups(batches, "anchor"):
             # The later suffixes of an anchor's only variant cannot differ to the left.
@@ -150,7 +143,7 @@ def _scan(
                 yield report(_IntervalTree(batch[rows], suffixes[rows], min_length))
 
     by_anchor = variants.select(*VARIANT, "copies", "length", "text").repartition("anchor")
-    return map_batches(by_anchor.sortWithinPartitions("anchor"), scan, columns)
+    return map_batches(by_anchor.sortWithinPartitions("anchor"), scan, SPAN_COLUMNS)
 
 
 def _levels(space: Workspace, docs: DataFrame, min_length: int, capacity: int) -> list[Stretches]:
@@ -168,22 +161,27 @@ def _levels(space: Workspace, docs: DataFrame, min_length: int, capacity: int) -
     return levels
 
 
+def _in_documents(
+    space: Workspace, docs: DataFrame, min_length: int, capacity: int, report: Report
+) -> DataFrame:
+    return union_all(
+        level.occurrences(space.table(_scan(level.variants, min_length, report)))
+        for level in _levels(space, docs, min_length, capacity)
+    )
+
+
 def repeat_groups(
     docs: DataFrame, min_length: int = MIN_BYTES, capacity: int = VARIANTS_PER_ARRAY
 ) -> DataFrame:
     """Every occurrence of every maximal repeat of at least ``min_length`` UTF-8 bytes.
 
-    A row has ``repeat_id``, ``length``, ``doc_id`` and ``start``. If a long part of a repeat also
-    occurs elsewhere, that part is a group with all its occurrences, and what lies on either side of
-    it is reported apart. One suffix array holds at most ``capacity`` variants of an anchor. For odd
-    input see ``remove_repeated_bytes``.
+    A row has ``repeat_id``, ``length``, ``doc_id`` and ``start``. A part of a repeat that also occurs
+    elsewhere is a group of its own. One suffix array holds at most ``capacity`` variants of an
+    anchor, which changes no result. For odd input see ``remove_repeated_bytes``.
     """
     with workspace(docs.sparkSession) as space:
-        found, columns = [], f"{SPAN_COLUMNS}, repeat long"
-        for level in _levels(space, docs, min_length, capacity):
-            repeats = _scan(level.variants, min_length, _IntervalTree.repeats, columns)
-            found.append(level.occurrences(space.table(repeats)))
-        return whole_repeats(space, union_all(found))
+        found = _in_documents(space, docs, min_length, capacity, _IntervalTree.beginnings)
+        return maximal_repeats(space, docs, found, ByteSymbols, min_length)
 
 
 def _cut_bytes(texts: pa.Array, spans: pa.Array) -> Columns:
@@ -207,10 +205,7 @@ def remove_repeated_bytes(
     row repeats its text and so loses it, and an empty table stays empty.
     """
     with workspace(docs.sparkSession) as space:
-        found = []
-        for level in _levels(space, docs, min_length, capacity):
-            covered = _scan(level.variants, min_length, _IntervalTree.coverage, SPAN_COLUMNS)
-            found.append(level.occurrences(space.table(covered)))
+        found = _in_documents(space, docs, min_length, capacity, _IntervalTree.coverage)
         every_turn = F.collect_set(packed_span(0, F.col("times") - 1)).alias("spans")
-        spans = materialize(union_all(found).groupBy(*DOCUMENT).agg(every_turn))
+        spans = materialize(found.groupBy(*DOCUMENT).agg(every_turn))
     return cut_spans(docs, spans, _cut_bytes, f"n_bytes long, {REMOVAL_COLUMNS}, kept binary")

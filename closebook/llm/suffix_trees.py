@@ -26,6 +26,7 @@ from closebook.llm.arrays import (
 )
 from closebook.llm.batches import Batches, Columns, map_batches, whole_groups
 from closebook.llm.corpus import DOCUMENT
+from closebook.llm.maximal_repeats import maximal_repeats
 from closebook.llm.spans import REMOVAL_COLUMNS, cut_spans, mark, packed, packed_span
 from closebook.llm.stretches import (
     VARIANT,
@@ -33,7 +34,6 @@ from closebook.llm.stretches import (
     WordSymbols,
     shared_stretches,
     whole_documents,
-    whole_repeats,
 )
 from closebook.llm.words import split_words
 from closebook.llm.workspace import Workspace, workspace
@@ -117,7 +117,7 @@ def _partition(
         if length >= min_words:
             origins = space.table(suffixes.groupBy("prefix").agg(F.min("first").alias("origin")))
             earliest = F.col("first") == F.col("origin")
-            node = dict(repeat=F.col("prefix"), length=F.lit(length), earliest=earliest)
+            node = dict(length=F.lit(length), earliest=earliest)
             leaves = suffixes.join(origins, "prefix").withColumns(node)
             upper_nodes.append(leaves.select(*VARIANT, "offset", *node))
             suffixes = suffixes.where(F.col("suffix") != label)
@@ -132,26 +132,25 @@ def _subtree_repeats(groups: DataFrame, min_words: int) -> DataFrame:
             leaves = owners(times).tolist()
             suffixes = batch["suffix"].to_numpy(zero_copy_only=False).tolist()
             before, offsets = (batch[name].to_numpy().tolist() for name in ("before", "offset"))
-            labels, depths, members = [], [], []
+            depths, members = [], []
             for start, stop in pairwise(bounds_of(times)[bounds].tolist()):
                 for label, rows in internal_nodes(suffixes, leaves[start:stop]):
                     depth, left = label.count(b" "), before[rows[0]]
                     turns = (before[row] != left or not offsets[row] for row in rows)
                     if depth >= min_words and any(turns):
-                        labels.append(label)
                         depths.append(depth)
                         members.append(sorted(set(rows)))
             rows = np.fromiter(chain.from_iterable(members), np.int64)
             found = batch.select([*VARIANT, "offset"]).take(rows).to_struct_array()
             sizes = bounds_of(np.fromiter(map(len, members), np.int64))
-            yield dict(label=labels, length=depths, leaves=list_column(found, sizes))
+            yield dict(length=depths, leaves=list_column(found, sizes))
 
     groups = groups.withColumn("suffix", F.col("suffix").cast("binary"))
     by_prefix = groups.repartition("prefix").sortWithinPartitions("prefix", "first").drop("first")
     leaves = "leaves array<struct<anchor: long, content: long, offset: int>>"
-    nodes = map_batches(by_prefix, search, f"label binary, length int, {leaves}")
-    found = nodes.select(F.xxhash64("label").alias("repeat"), "length", F.posexplode("leaves"))
-    return found.select("repeat", "length", "col.*", (F.col("pos") == 0).alias("earliest"))
+    nodes = map_batches(by_prefix, search, f"length int, {leaves}")
+    found = nodes.select("length", F.posexplode("leaves"))
+    return found.select("length", "col.*", (F.col("pos") == 0).alias("earliest"))
 
 
 def _repeats(
@@ -197,14 +196,15 @@ def repeated_passages(
 ) -> DataFrame:
     """Every occurrence of every maximal repeat of at least ``min_words`` words.
 
-    A row has ``repeat_id``, ``length``, ``doc_id`` and ``start``, counted in words. If a long part
-    of a repeat also occurs elsewhere, that part is a group with all its occurrences, and what lies
-    on either side of it is reported apart. A subtree has at most ``capacity`` suffixes. For odd
-    input see ``remove_repeated_passages``.
+    A row has ``repeat_id``, ``length``, ``doc_id`` and ``start``, counted in words. A part of a
+    repeat that also occurs elsewhere is a group of its own, and a repeated row repeats its text. A
+    subtree has at most ``capacity`` suffixes, which changes no result. For other odd input see
+    ``remove_repeated_passages``.
     """
     with workspace(docs.sparkSession) as space:
         stretches, repeats = _repeats(space, docs, min_words, capacity)
-        return whole_repeats(space, stretches.occurrences(repeats))
+        beginnings = stretches.occurrences(repeats.select(*VARIANT, "offset").distinct())
+        return maximal_repeats(space, docs, beginnings, WordSymbols, min_words)
 
 
 def _cut_words(texts: pa.Array, spans: pa.Array) -> Columns:
