@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import binary_column, flat_bytes, list_column, owners, ranges
+from closebook.llm.arrays import binary_column, bounds_of, flat_bytes, list_column, owners, ranges
 from closebook.llm.batches import Batches, Columns, by_size, map_batches, map_texts, once_per_worker
 from closebook.llm.corpus import whole_text
 from closebook.llm.hashing import hash_slices
@@ -35,9 +35,10 @@ END = RARE_CLASSES
 FIRST_WORD = END + 1
 ENDING_BYTES = 3
 
-# Training reads long texts as runs of this many tokens, which can then be taken in step.
+# Training takes long texts in step as runs of this many tokens, which changes no count.
 TRAINING_RUN = 128
 SEED_TOKENS = 200
+FIRST_STAY_ODDS = 128
 
 
 class Model(NamedTuple):
@@ -66,9 +67,11 @@ def _in_step(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     return order, symbols[bounds[order][ranges(0, alive)] + owners(alive)].astype(np.intp), alive
 
 
-def _forward(model: Model, seen: np.ndarray, alive: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def _forward(
+    model: Model, seen: np.ndarray, alive: np.ndarray, ahead: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
     """The scaled forward recursion: per step the state beliefs, emissions and scale factors."""
-    ahead, onward = model.start[:, None], model.transitions.T.copy()
+    onward = model.transitions.T.copy()
     for start, stop in pairwise(accumulate(alive.tolist(), initial=0)):
         emitted = model.emissions.take(seen[start:stop], axis=1)
         belief = ahead[:, : stop - start] * emitted
@@ -82,27 +85,64 @@ def log10_likelihoods(model: Model, symbols: np.ndarray, bounds: np.ndarray) ->
     """Each sequence's probability, summed over all paths of states."""
     order, seen, alive = _in_step(symbols, bounds)
     scales, done = np.empty(len(seen)), 0
-    for _, _, scale in _forward(model, seen, alive):
+    for _, _, scale in _forward(model, seen, alive, model.start[:, None]):
         scales[done : done + len(scale)] = scale
         done += len(scale)
     return np.bincount(order[ranges(0, alive)], np.log10(scales))
 
 
-def expected_counts(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """How often each state is expected to start, lead to each state and emit each symbol."""
-    _, seen, alive = _in_step(symbols, bounds)
-    passes = list(_forward(model, seen, alive))
-    moves, after = np.zeros_like(model.transitions), np.empty((len(model.start), 0))
+def _transfers(model: Model, seen: np.ndarray, alive: np.ndarray) -> np.ndarray:
+    """For each run, how likely it is and then leads to each state, by its first state; up to scale."""
+    states, onward = len(model.start), model.transitions.T.copy()
+    transfers = np.repeat(np.eye(states)[:, :, None], alive[0], axis=2)
+    for start, stop in pairwise(accumulate(alive.tolist(), initial=0)):
+        running = transfers[:, :, : stop - start]
+        # Every state can follow every other, so one state's row tells the scale of all.
+        emitted = model.emissions.take(seen[start:stop], axis=1) / running[0].sum(axis=0)
+        stepped = onward @ (running * emitted[:, None]).reshape(states, -1)
+        running[:] = stepped.reshape(running.shape)
+    return transfers
+
+
+def _across_cuts(model: Model, transfers: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The forward vector that enters each run, and the backward vector that awaits it at its end."""
+    bounds, count = bounds_of(runs), transfers.shape[2]
+    ahead, behind = np.tile(model.start[:, None], count), np.ones((len(model.start), count))
+    for number in range(1, runs.max()):
+        later, earlier = bounds[:-1][runs > number] + number, bounds[1:][runs > number] - 1 - number
+        forward = np.einsum("tfr,fr->tr", transfers[:, :, later - 1], ahead[:, later - 1])
+        backward = np.einsum("tfr,tr->fr", transfers[:, :, earlier + 1], behind[:, earlier + 1])
+        ahead[:, later] = forward / forward.sum(axis=0)
+        behind[:, earlier] = backward / backward.sum(axis=0)
+    return ahead, behind / (behind * np.roll(ahead, -1, axis=1)).sum(axis=0)
+
+
+def expected_counts(
+    model: Model, symbols: np.ndarray, bounds: np.ndarray, run: int = TRAINING_RUN
+) -> np.ndarray:
+    """How often each state is expected to start, lead to each state and emit each symbol.
+
+    The sequences are taken in step as runs of ``run`` symbols. The forward and backward vectors are
+    carried across the cuts, so the counts are those of the whole sequences.
+    """
+    runs = -(-np.diff(bounds) // run)
+    number = ranges(0, runs)
+    cuts = np.append(np.repeat(bounds[:-1], runs) + number * run, bounds[-1])
+    order, seen, alive = _in_step(symbols, cuts)
+    ahead, after = _across_cuts(model, _transfers(model, seen, alive)[:, :, np.argsort(order)], runs)
+    after, goes_on = after[:, order], np.roll(number, -1)[order] > 0
+
+    passes = list(_forward(model, seen, alive, ahead[:, order]))
+    moves = np.zeros_like(model.transitions)
     for belief, emitted, scale in reversed(passes):
-        going_on = after.shape[1]
-        moves += belief[:, :going_on] @ after.T
-        backward = model.transitions @ after
-        belief[:, :going_on] *= backward
-        emitted[:, :going_on] *= backward
-        after = emitted / scale
+        running = slice(len(scale))
+        moves += (belief * goes_on[running]) @ after[:, running].T
+        backward = model.transitions @ after[:, running]
+        belief *= backward
+        after[:, running], goes_on[running] = emitted * backward / scale, True
     beliefs = np.hstack([belief for belief, _, _ in passes])
     emissions = [np.bincount(seen, weights, model.emissions.shape[1]) for weights in beliefs]
-    starts = passes[0][0].sum(axis=1, keepdims=True)
+    starts = passes[0][0][:, number[order] == 0].sum(axis=1, keepdims=True)
     return np.hstack([starts, moves * model.transitions, emissions])
 
 
@@ -188,7 +228,7 @@ def _first_guess(lessons: DataFrame, vocabulary: Vocabulary, states: int) -> Mod
     emissions = np.tile(_shares(vocabulary.tokens + vocabulary.outcomes), (states, 1))
     for state, (counts,) in enumerate(sorted(seeds.collect())):
         emissions[state, : len(counts)] += _shares(np.array(counts))
-    sticky = np.eye(states) * TRAINING_RUN + 1 / states
+    sticky = np.eye(states) * FIRST_STAY_ODDS + 1 / states
     return Model(np.full(states, 1 / states), _shares(sticky), _shares(emissions))
 
 
@@ -201,10 +241,7 @@ def _baum_welch_step(lessons: DataFrame, model: Model, outcomes: np.ndarray) ->
     def expect(batches: Batches) -> Iterator[Columns]:
         counts = np.zeros(shape)
         for batch in by_size(batches, "symbols", limit=1 << 19):
-            symbols, bounds = _symbols(batch["symbols"])
-            runs = -(-np.diff(bounds) // TRAINING_RUN)
-            cuts = np.repeat(bounds[:-1], runs) + ranges(0, runs) * TRAINING_RUN
-            counts += expected_counts(Model(*shared.value), symbols, np.append(cuts, bounds[-1]))
+            counts += expected_counts(Model(*shared.value), *_symbols(batch["symbols"]))
         used = np.flatnonzero(counts.any(axis=0))
         yield dict(zip(states, counts[:, used]), place=used)
 
@@ -260,7 +297,8 @@ def score_documents(
 
     A null or empty text is the end alone. A row where ``training`` is null is held out, and without
     any training rows all outcomes are equally likely. Null ids pass through, repeated rows count
-    each time, an empty table gives no rows, and other columns serve ``training`` only.
+    each time, an empty table gives no rows, and other columns serve ``training`` only. Long texts
+    are learnt from and scored whole.
     """
     if FIRST_WORD + frequent_words > 1 << 16:
         raise ValueError(f"at most {(1 << 16) - FIRST_WORD} words can be symbols of their own")

@@ -31,7 +31,18 @@ def test_forward_and_backward_sum_over_all_paths():
             for event in events:
                 counts[event] += chance / likelihoods[-1]
     assert log10_likelihoods(model, symbols, bounds) == pytest.approx(np.log10(likelihoods))
-    assert expected_counts(model, symbols, bounds) == pytest.approx(counts)
+    for run in (1, 2, 128):
+        assert expected_counts(model, symbols, bounds, run) == pytest.approx(counts)
+
+
+def test_cutting_long_texts_into_runs_changes_no_count():
+    draw = np.random.default_rng(2)
+    transitions = np.eye(4) * (1 - 4e-9) + 1e-9
+    model = Model(draw.dirichlet([1] * 4), transitions, draw.dirichlet([50] * 3000, 4))
+    symbols, bounds = draw.integers(0, 3000, 1700), np.array([0, 1000, 1001, 1257, 1700])
+    uncut = expected_counts(model, symbols, bounds, run=1000)
+    assert expected_counts(model, symbols, bounds) == pytest.approx(uncut)
+    assert uncut[:, :5].sum() == pytest.approx(1700)
 
 
 def test_counts_and_base_scores_cover_frequent_and_rare_words(spark):
