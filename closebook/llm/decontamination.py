@@ -1,24 +1,24 @@
 """Finding benchmark items in documents, even where some of their words were changed.
 
 An item of ``m`` words may differ from a passage by ``k`` inserted, dropped or replaced words. Cut
-into ``k + 1`` pieces, it must then have one piece in the passage unchanged. Exact piece hits are
-found by hashing, and only their surroundings are checked with the bit-parallel edit distance of
-Myers (1999). No match within the budget is missed, and the documents are never shuffled.
+into ``k + 1`` pieces, it must then have one piece in the passage unchanged. One scan sets the runs of
+words against a filter of the pieces' hashes, which is of bounded size. Its hits are joined to the
+table of pieces, and only their surroundings are checked with the bit-parallel edit distance of Myers
+(1999). No match within the budget is missed, however large the benchmark is.
 """
 
-import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import pairwise
+from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.batches import Columns, map_texts, once_per_worker
+from closebook.llm.arrays import binary_column, bounds_of, owners, ranges, slabs
+from closebook.llm.batches import Batches, Columns, by_size, map_batches, map_texts
 from closebook.llm.corpus import (
     DOCUMENT,
     DOCUMENT_COLUMNS,
@@ -30,11 +30,16 @@ from closebook.llm.corpus import (
 )
 from closebook.llm.hashing import RollingHash
 from closebook.llm.words import plain_words
-from closebook.operators.reshape import union_all
-from closebook.sources.scratch import materialize
+from closebook.llm.workspace import workspace
+from closebook.sources.scratch import Written, materialize
 
 ERROR_RATE = 0.2
-BLOCK_BYTES = 4 << 20
+FILTER_BYTES = 32 << 20
+FILTER_BYTES_PER_PIECE = 64
+
+# A piece is looked for by so many of its first words, which bounds the lengths of runs to hash.
+KEY_WORDS = 8
+WORDS_AT_ONCE = 1 << 18
 
 
 def closest_passage(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -56,89 +61,125 @@ def closest_passage(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]
     return best
 
 
-class PieceIndex:
-    """One block of benchmark items, with the pieces of each by length and hash."""
-
-    def __init__(self, items: pa.Table, error_rate: Fraction) -> None:
-        words = plain_words(items["text"].combine_chunks())
-        self.item_ids = items["item_id"].combine_chunks()
-        self.symbols, self.bounds = words.hashes(), words.bounds.tolist()
-        self.budgets = [int((end - start) * error_rate) for start, end in pairwise(self.bounds)]
-        hashes = RollingHash(self.symbols)
-        pieces = defaultdict(lambda: defaultdict(list))
-        for item, (start, end) in enumerate(pairwise(self.bounds)):
-            count = self.budgets[item] + 1
-            cuts = start + np.arange(count + 1) * (end - start) // count
-            for (at, stop), key in zip(pairwise(cuts.tolist()), hashes.runs(cuts[:-1], cuts[1:])):
-                pieces[stop - at][key].append((item, at - start))
-        self.by_length = {
-            length: (pd.Index(np.array(list(held), np.uint64)), list(held.values()))
-            for length, held in pieces.items()
-            if length
-        }
-
-    def _suspects(self, symbols: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """For each text and item with a piece hit, where the item would start if it were there."""
-        hashes, suspects = RollingHash(symbols), defaultdict(set)
-        for length, (keys, pieces) in self.by_length.items():
-            found = keys.get_indexer(hashes.grams(length))
-            hits = np.flatnonzero(found >= 0)
-            rows = np.searchsorted(bounds, hits, "right") - 1
-            for at, row, piece in zip(hits.tolist(), rows.tolist(), found[hits].tolist()):
-                for item, offset in pieces[piece]:
-                    suspects[row, item].add(at - offset)
-        return suspects
-
-    def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-        """The row, item, distance and end of the closest passage, where it is within budget."""
-        words = plain_words(texts)
-        symbols = words.hashes()
-        for (row, item), starts in self._suspects(symbols, words.bounds).items():
-            wanted = self.symbols[self.bounds[item] : self.bounds[item + 1]].tolist()
-            budget, (first, last) = self.budgets[item], words.bounds[row : row + 2].tolist()
-            found = []
-            for start, stop in _surroundings(sorted(starts), budget, len(wanted) + budget):
-                start, stop = max(start, first), min(stop, last)
-                distance, end = closest_passage(wanted, symbols[start:stop].tolist())
-                found.append((distance, start - first + end))
-            if min(found)[0] <= budget:
-                yield row, item, *min(found)
-
-
-def _surroundings(places: list[int], before: int, after: int) -> Iterator[tuple[int, int]]:
-    """The spans around ascending places, joined where they overlap."""
-    start, stop = places[0] - before, places[0] + after
-    for place in places[1:]:
-        if place - before > stop:
-            yield start, stop
-            start = place - before
-        stop = place + after
-    yield start, stop
-
-
-def _search(texts: DataFrame, index: Callable[[], PieceIndex], id_type: str) -> DataFrame:
-    def search(batch: pa.RecordBatch) -> Columns:
-        found = np.array(list(index().matches(batch["text"])), np.int64).reshape(-1, 4)
-        rows, items, distances, ends = found.T
-        item_ids = index().item_ids.take(items)
-        return identities(batch, rows) | dict(item_id=item_ids, distance=distances, end_word=ends)
-
-    columns = f"{DOCUMENT_COLUMNS}, item_id {id_type}, distance int, end_word long"
-    return map_texts(texts, search, columns)
+def _item_words(items: DataFrame) -> DataFrame:
+    def split(batch: pa.RecordBatch) -> Columns:
+        words = plain_words(batch["text"])
+        return dict(item=batch["item"], words=binary_column(words.hashes(), words.bounds))
+
+    return map_texts(items, split, "item long, words binary").where(F.length("words") > 0)
+
+
+def _pieces(items: DataFrame, error_rate: Fraction) -> DataFrame:
+    """Each piece's ``key``, and how far a passage with its item can reach back and on from a hit."""
+
+    def cut(batch: pa.RecordBatch) -> Columns:
+        words = plain_words(batch["text"])
+        sizes = np.diff(words.bounds)
+        counts = np.array([int(size * error_rate) + (size > 0) for size in sizes.tolist()])
+        row, number = owners(counts), ranges(0, counts)
+        size, budget = sizes[row], counts[row] - 1
+        offset, stop = (n * size // counts[row] for n in (number, number + 1))
+        at, length = words.bounds[row] + offset, np.minimum(stop - offset, KEY_WORDS)
+        key, item = RollingHash(words.hashes()).runs(at, at + length), batch["item"].take(row)
+        reach = dict(back=offset + budget, onward=size - offset + budget)
+        return dict(item=item, key=key, length=length, budget=budget) | reach
+
+    columns = "item long, key long, length int, budget long, back long, onward long"
+    return map_texts(items, cut, columns)
+
+
+def _filter_places(keys: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each key in a Bloom filter, and its four bits there."""
+    bits = [np.uint64(1) << (keys >> shift & 63) for shift in (8, 14, 20, 26)]
+    return _filter_cells(keys, cells), np.bitwise_or.reduce(bits)
+
+
+def _filter_cells(keys: np.ndarray, cells: int) -> np.ndarray:
+    return ((keys >> 32) * np.uint64(cells) >> 32).view(np.int64)
+
+
+def _hits(texts: DataFrame, pieces: Written, filter_bytes: int) -> DataFrame:
+    """The ``key`` and place of every run of words that may be a piece."""
+    cells = min(pieces.count * FILTER_BYTES_PER_PIECE, filter_bytes) // 8 or 1
+    lengths = [n for n in range(1, KEY_WORDS + 1) if pieces.metrics["lengths"] >> n & 1]
+
+    def place(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            cell, bits = _filter_places(batch["key"].to_numpy().view(np.uint64), cells)
+            yield dict(cell=cell, bits=bits)
+
+    placed = map_batches(pieces.rows.select("key"), place, "cell long, bits long")
+    filled, bits = placed.groupBy("cell").agg(F.bit_or("bits")).toArrow().columns
+    bloom = np.zeros(cells, np.uint64)
+    bloom[filled.to_numpy()] = bits.to_numpy().view(np.uint64)
+    shared = texts.sparkSession.sparkContext.broadcast(bloom)
+
+    def search(batches: Batches) -> Iterator[Columns]:
+        for batch in by_size(batches):
+            words = plain_words(batch["text"])
+            for keys in map(RollingHash(words.hashes()).grams, lengths):
+                at = np.flatnonzero(shared.value.take(_filter_cells(keys, cells)))
+                cell, bits = _filter_places(keys[at], cells)
+                at = at[shared.value[cell] & bits == bits]
+                rows = np.searchsorted(words.bounds, at, "right") - 1
+                yield identities(batch, rows) | dict(key=keys[at], at=at - words.bounds[rows])
+
+    return map_batches(texts, search, f"{DOCUMENT_COLUMNS}, key long, at long")
+
+
+def _joined_spans(batch: pa.RecordBatch) -> Iterator[tuple[int, ...]]:
+    """Each row's ascending spans for each item, joined where they overlap."""
+    rows, spans = batch["spans"].value_parent_indices(), batch["spans"].flatten().flatten()
+    for owner, own in groupby(zip(*(c.to_pylist() for c in (rows, *spans))), lambda s: s[:3]):
+        start, stop = next(own)[3:]
+        for *_, later_start, later_stop in own:
+            if later_start > stop:
+                yield *owner, start, stop
+                start = later_start
+            stop = later_stop
+        yield *owner, start, stop
+
+
+def _surroundings(suspects: DataFrame) -> DataFrame:
+    def cut(batches: Batches) -> Iterator[Columns]:
+        for batch in by_size(batches):
+            words = plain_words(batch["text"])
+            symbols, spans = words.hashes(), np.array(list(_joined_spans(batch)))
+            for some in slabs(spans[:, -1] - spans[:, -2], WORDS_AT_ONCE):
+                row, item, budget, *ends = spans[some].T
+                start, stop = np.clip(ends, 0, np.diff(words.bounds)[row])
+                passages = symbols[ranges(words.bounds[row] + start, stop - start)]
+                yield {name: batch[name].take(row) for name in (*DOCUMENT, "copy")} | dict(
+                    item=item,
+                    budget=budget,
+                    start=start,
+                    passage=binary_column(passages, bounds_of(stop - start)),
+                )
+
+    columns = "copy long, item long, budget long, start long, passage binary"
+    return map_batches(suspects, cut, f"{DOCUMENT_COLUMNS}, {columns}")
+
+
+def _closest(items: pa.Array, passages: pa.Array) -> pa.Array:
+    def symbols(words: pa.Scalar) -> list[int]:
+        return np.frombuffer(words.as_py(), np.uint64).tolist()
+
+    found = [closest_passage(*map(symbols, pair)) for pair in zip(items, passages)]
+    return pa.array(found, pa.struct({"distance": pa.int32(), "end": pa.int64()}))
 
 
 def find_benchmark_items(
     docs: DataFrame,
     items: DataFrame,
     error_rate: float = ERROR_RATE,
-    block_bytes: int = BLOCK_BYTES,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` where the document holds the item's ``text``.
 
     Up to ``error_rate`` of the item's words, rounded down, may be edited; case and punctuation do
     not count. ``distance`` is the number of edits in the closest passage, and ``end_word`` the
-    number of words up to the end of the first such passage. The items are broadcast in blocks of
-    about ``block_bytes``, with one pass over the documents for each block.
+    number of words up to the end of the first such passage. The documents are read twice. All that
+    is broadcast is a filter of at most ``filter_bytes``, whose size changes no result.
 
     Null texts and those without words match nothing, on either side, and so an empty table gives no
     rows. Long texts are searched whole. Null ids pass through, a repeated document repeats its
@@ -146,16 +187,30 @@ def find_benchmark_items(
     """
     if not 0 <= error_rate < 1:
         raise ValueError("the error rate must be at least 0 and below 1")
-    text = F.make_valid_utf8(whole_text()).alias("text")
-    texts, items = docs.select(*identity(), text), items.select("item_id", text).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    blocks, id_type = math.ceil(size / block_bytes), dict(items.dtypes)["item_id"]
-    found = []
-    for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number).toArrow()
-        index = once_per_worker(docs.sparkSession, PieceIndex, block, Fraction(str(error_rate)))
-        found.append(materialize(_search(texts, index, id_type)))
-    return union_all(found).select(id_of(), "item_id", "distance", "end_word", *DOCUMENT)
+    text, number = F.make_valid_utf8(whole_text()).alias("text"), F.monotonically_increasing_id()
+    texts, at = docs.select(*identity(), text), F.col("at")
+    with workspace(docs.sparkSession) as space:
+        items = space.table(items.select("item_id", text).distinct().withColumn("item", number))
+        lengths = F.zeroifnull(F.bit_or(F.expr("1 << length")))
+        pieces = space.write(_pieces(items, Fraction(str(error_rate))), lengths=lengths)
+        hits = space.table(_hits(texts, pieces, filter_bytes)).join(pieces.rows, "key")
+
+        span = F.struct("item", "budget", at - F.col("back"), at + F.col("onward"))
+        spans = hits.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(span)).alias("spans"))
+        suspects = texts.join(space.table(spans), DOCUMENT).withColumn("copy", number)
+        compared = space.table(_surroundings(suspects)).join(space.table(_item_words(items)), "item")
+        # Spark would otherwise compute the distances again for the filter on them.
+        closest = F.arrow_udf(_closest, "distance int, end long").asNondeterministic()
+        compared = compared.withColumn("found", closest("words", "passage"))
+
+        end_word = (F.col("start") + F.col("found.end")).alias("end_word")
+        return materialize(
+            compared.where("found.distance <= budget")
+            .groupBy(*DOCUMENT, "copy", "item")
+            .agg(F.min(F.struct("found.distance", end_word)).alias("closest"))
+            .join(items, "item")
+            .select(id_of(), "item_id", "closest.*", *DOCUMENT)
+        )
 
 
 def drop_contaminated(

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -28,7 +29,8 @@ def test_the_bit_parallel_distance_is_the_edit_distance(item, text):
     assert closest_passage(item, text) == closest_by_table(item, text)
 
 
-def test_every_match_within_the_budget_is_found(spark):
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 8], ids=["roomy filter", "full filter"])
+def test_every_match_within_the_budget_is_found(spark, filter_bytes):
     draw = random.Random(1)
     items = [draw.choices("abc", k=draw.randint(1, 18)) for _ in range(25)]
     texts = [draw.choices("abc", k=draw.randint(0, 60)) for _ in range(60)]
@@ -41,7 +43,7 @@ def test_every_match_within_the_budget_is_found(spark):
     assert {distance for _, _, distance, _ in expected} == {0, 1, 2, 3}
     docs = documents(spark, list(enumerate(map(" ".join, texts))))
     benchmark = frame(spark, ITEMS, list(enumerate(map(" ".join, items))))
-    found = find_benchmark_items(docs, benchmark, block_bytes=200)
+    found = find_benchmark_items(docs, benchmark, filter_bytes=filter_bytes)
     assert bag(found, "doc_id", "item_id", "distance", "end_word") == expected
 
 
