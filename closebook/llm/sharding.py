@@ -90,5 +90,8 @@ def number_slots(placed: DataFrame) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, layout: Sequence[Shard], folder: str) -> None:
-    """Write every row as Parquet under ``<folder>/shard=<number>``, without a shuffle."""
+    """Write every row as Parquet under ``<folder>/shard=<number>``, without a shuffle.
+
+    Odd rows go where ``assign_shards`` says. An empty table leaves a folder without shards.
+    """
     assign_shards(docs, layout).write.parquet(folder, partitionBy="shard")

@@ -48,7 +48,11 @@ class Workspace:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
-    """A new workspace. What must outlast the block is written outside it with ``materialize``."""
+    """A new workspace. What must outlast the block is written outside it with ``materialize``.
+
+    The block changes ``SETTINGS`` for its whole session, and Spark then removes shuffle files as
+    soon as their query ends. Run other jobs at the same time in a ``spark.newSession()``.
+    """
     before = {key: spark.conf.get(key) for key in SETTINGS}
     space = Workspace(spark)
     for key, value in SETTINGS.items():

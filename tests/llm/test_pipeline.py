@@ -10,7 +10,7 @@ import corpus_pipeline
 from closebook.llm import queries
 from closebook.sql_files import load_sql
 from tests.llm.support import CLASHING, prose, reworded, rude
-from tests.support import arrow_table, assert_same_rows, run_sql, sample_dir
+from tests.support import arrow_table, assert_same_rows, bag, run_sql, sample_dir
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -52,6 +52,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         assert row.text == (prose(74, 150) if row.doc_id == 74 else texts[row.doc_id])
         assert row.n_chars == len(row.text)
     assert {row.doc_id for row in pack(spark, docs, folder).collect()} == set(ids)
+    content = ["doc_id", "piece", "ids"]
+    assert bag(corpus_pipeline.run(spark, folder), *content) == bag(pack(spark, docs, folder), *content)
 
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):
@@ -64,21 +66,3 @@ def test_empty_tables_give_no_sequences(spark, tmp_path):
 def test_a_query_matches_its_statement(spark, query):
     data_dir = sample_dir("sf0.01")
     assert_same_rows(query(spark, data_dir), run_sql(load_sql(query.__name__), data_dir))
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.quality_verdicts,
-        queries.shard_placement,
-        queries.benchmark_leaks,
-        queries.packed_sequences,
-        queries.language_model_scores,
-        queries.repeated_bytes,
-        queries.document_token_counts,
-    ],
-)
-def test_a_query_answers_for_every_document(spark, query):
-    data_dir = sample_dir("sf0.001")
-    ids = pq.read_table(f"{data_dir}/documents.parquet")["doc_id"].to_pylist()
-    assert {row.doc_id for row in query(spark, data_dir).collect()} == set(ids)

@@ -1,8 +1,10 @@
 """Placement by the weighted hash tree: shares, and what moves when the tree changes."""
 
+import math
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from closebook.llm.sharding import (
@@ -33,6 +35,24 @@ def test_shards_get_rows_in_proportion_to_their_weights(spark):
     assert shares == pytest.approx([weight / sum(weights) for weight in weights], rel=0.06)
 
 
+def test_placement_equals_a_plain_descent_of_the_tree(spark):
+    layout = [shard._replace(weight=1 + shard.number % 3) for shard in even_layout(11)]
+
+    def straw(key, path):
+        seed = xxhash.xxh64_intdigest("/".join(map(str, path)), seed=42)
+        bits = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), seed=seed) >> 11
+        weight = sum(shard.weight for shard in layout if shard[: len(path)] == path)
+        return math.log((bits + 1) / 2**53) / weight
+
+    def descend(key, path=()):
+        children = {shard[: len(path) + 1] for shard in layout if shard[: len(path)] == path}
+        longest = max(children, key=lambda child: straw(key, child))
+        return longest[-1] if len(longest) == 3 else descend(key, longest)
+
+    placed = spark.range(-500, 500).select("id", shard_of(F.col("id"), layout))
+    assert dict(placed.collect()) == {key: descend(key) for key in range(-500, 500)}
+
+
 def test_a_shard_in_a_new_region_takes_rows_only_into_itself(spark):
     moved = moves(spark, even_layout(8), even_layout(9))
     assert moved.keys() == {(old, 8) for old in range(8)}

@@ -147,6 +147,20 @@ def test_the_search_keeps_every_item_and_never_lowers_the_squared_fill(sizes):
     assert len(bins) <= len(first) and squared(bins) >= squared(first)
 
 
+def test_small_inputs_are_packed_as_well_as_by_trying_everything():
+    def fewest(sizes, rooms=()):
+        if not sizes:
+            return len(rooms)
+        fitting = (at for at, room in enumerate(rooms) if room >= sizes[0])
+        choices = {(*rooms[:at], rooms[at] - sizes[0], *rooms[at + 1 :]) for at in fitting}
+        return min(fewest(sizes[1:], choice) for choice in {*choices, (*rooms, 30 - sizes[0])})
+
+    draw = random.Random(2)
+    inputs = [[draw.randint(6, 16) for _ in range(8)] for _ in range(300)]
+    excess = Counter(len(pack_sizes(sizes, 30, sweeps=12)) - fewest(sizes) for sizes in inputs)
+    assert excess.keys() <= {0, 1} and excess[1] <= len(inputs) / 100
+
+
 def test_a_piece_longer_than_a_sequence_is_an_error():
     with pytest.raises(ValueError, match="from 1 to 10"):
         pack_sizes([3, 11], 10, sweeps=1)
