@@ -91,14 +91,12 @@ class _Aligner:
             for name, places, by_text in (("links", linked, by_link), ("cuts", cut, by_group)):
                 own = places - np.repeat(bounds[:-1], np.diff(by_text))
                 found[f"{name}_{side}"] = list_column(own, by_text)
-        found["groups"] = self._groups(a.ids, b.ids, *cuts, a.words[words] + b.words[words])
+        found["groups"] = self._groups(a.ids, b.ids, cuts, a.words[words] + b.words[words])
         return found | self._pairs(a.ids[links.a], b.ids[links.b], by_link)
 
-    def _groups(
-        self, a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray, texts: np.ndarray
-    ) -> pa.Array:
-        """Lay the ids out group by group, each with what follows it, and look their spellings up."""
-        sizes = np.diff(np.column_stack([cuts_a, cuts_b]), axis=0, prepend=0).ravel()
+    def _groups(self, a: np.ndarray, b: np.ndarray, cuts: tuple, texts: np.ndarray) -> pa.Array:
+        """Lay the ids out group by group, each with what follows it, and spell them."""
+        sizes = np.diff(np.column_stack(cuts), axis=0, prepend=0).ravel()
         from_a = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
         entries, lasts = np.empty(len(from_a), np.int32), np.cumsum(sizes) - 1
         entries[from_a], entries[~from_a] = a, b

@@ -1,10 +1,10 @@
 """Finding benchmark items in documents, even where some of their words were changed.
 
 An item of ``m`` words may differ from a passage by ``k`` inserted, dropped or replaced words. Cut
-into ``k + 1`` pieces, it must then have one piece in the passage unchanged. One scan sets the runs of
-words against a filter of the pieces' hashes, which is of bounded size. Its hits are joined to the
-table of pieces, and only their surroundings are checked with the bit-parallel edit distance of Myers
-(1999). No match within the budget is missed, however large the benchmark is.
+into ``k + 1`` pieces, it must then have one piece in the passage unchanged. One scan sets the runs
+of words against a filter of the pieces' hashes, which is of bounded size. Its hits are joined to
+the table of pieces, and only their surroundings are checked with the bit-parallel edit distance of
+Myers (1999). No match within the budget is missed, however large the benchmark is.
 """
 
 from collections import defaultdict
@@ -70,7 +70,7 @@ def _item_words(items: DataFrame) -> DataFrame:
 
 
 def _pieces(items: DataFrame, error_rate: Fraction) -> DataFrame:
-    """Each piece's ``key``, and how far a passage with its item can reach back and on from a hit."""
+    """Each piece's ``key``, and how far a match of its item can reach back and on from a hit."""
 
     def cut(batch: pa.RecordBatch) -> Columns:
         words = plain_words(batch["text"])
@@ -198,7 +198,8 @@ def find_benchmark_items(
         span = F.struct("item", "budget", at - F.col("back"), at + F.col("onward"))
         spans = hits.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(span)).alias("spans"))
         suspects = texts.join(space.table(spans), DOCUMENT).withColumn("copy", number)
-        compared = space.table(_surroundings(suspects)).join(space.table(_item_words(items)), "item")
+        passages = space.table(_surroundings(suspects))
+        compared = passages.join(space.table(_item_words(items)), "item")
         # Spark would otherwise compute the distances again for the filter on them.
         closest = F.arrow_udf(_closest, "distance int, end long").asNondeterministic()
         compared = compared.withColumn("found", closest("words", "passage"))

@@ -17,7 +17,7 @@ CLUSTER_GAP = 1e-3
 
 
 def tridiagonalise(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The diagonal and off-diagonal of a similar matrix, and the unit normals of the reflections."""
+    """The diagonal and off-diagonal of a similar matrix, and the reflections' unit normals."""
     matrix, normals = matrix.astype(float), []
     for column in range(len(matrix) - 2):
         below, rest = matrix[column + 1 :, column], matrix[column + 1 :, column + 1 :]
@@ -35,7 +35,7 @@ def tridiagonalise(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.
 
 
 def sturm_counts(diagonal: np.ndarray, beside: np.ndarray, shifts: np.ndarray) -> np.ndarray:
-    """How many eigenvalues lie below each shift: as many as the shifted matrix's negative pivots."""
+    """How many eigenvalues lie below each shift: the shifted matrix's negative pivots."""
     counts, pivots = np.zeros(len(shifts), int), np.ones(len(shifts))
     for entry, square in zip(diagonal, np.append(0, beside**2)):
         pivots = entry - shifts - square / pivots

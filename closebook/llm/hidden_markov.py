@@ -92,7 +92,7 @@ def log10_likelihoods(model: Model, symbols: np.ndarray, bounds: np.ndarray) ->
 
 
 def _transfers(model: Model, seen: np.ndarray, alive: np.ndarray) -> np.ndarray:
-    """For each run, how likely it is and then leads to each state, by its first state; up to scale."""
+    """Each run's chance of being seen and leading to each state, by its first; up to a factor."""
     states, onward = len(model.start), model.transitions.T.copy()
     transfers = np.repeat(np.eye(states)[:, :, None], alive[0], axis=2)
     for start, stop in pairwise(accumulate(alive.tolist(), initial=0)):
@@ -105,7 +105,7 @@ def _transfers(model: Model, seen: np.ndarray, alive: np.ndarray) -> np.ndarray:
 
 
 def _across_cuts(model: Model, transfers: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The forward vector that enters each run, and the backward vector that awaits it at its end."""
+    """The forward vector that enters each run, and the backward vector at its end."""
     bounds, count = bounds_of(runs), transfers.shape[2]
     ahead, behind = np.tile(model.start[:, None], count), np.ones((len(model.start), count))
     for number in range(1, runs.max()):
@@ -129,7 +129,8 @@ def expected_counts(
     number = ranges(0, runs)
     cuts = np.append(np.repeat(bounds[:-1], runs) + number * run, bounds[-1])
     order, seen, alive = _in_step(symbols, cuts)
-    ahead, after = _across_cuts(model, _transfers(model, seen, alive)[:, :, np.argsort(order)], runs)
+    transfers = _transfers(model, seen, alive)[:, :, np.argsort(order)]
+    ahead, after = _across_cuts(model, transfers, runs)
     after, goes_on = after[:, order], np.roll(number, -1)[order] > 0
 
     passes = list(_forward(model, seen, alive, ahead[:, order]))

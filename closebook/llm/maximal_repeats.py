@@ -89,15 +89,16 @@ def maximal_repeats(
     """
     places = beginnings.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
     depths = F.lit(window).alias("length"), F.lit(UNBOUNDED).alias("limit")
-    open_ranges = space.table(places.select(*DOCUMENT, F.expr("start + turn * stride AS start"), *depths))
+    start = (F.col("start") + F.col("turn") * F.col("stride")).alias("start")
+    open_ranges = space.table(places.select(*DOCUMENT, start, *depths))
     texts = keyed_texts(docs).join(open_ranges, DOCUMENT, "left_semi").dropDuplicates(DOCUMENT)
     texts, found, settled = space.table(texts), [], F.col("limit") == F.col("length") + 1
     while True:
         pieces = space.advance(_probe(texts, open_ranges, symbols))
         branches = (F.count("*") > 1) & _differs("before") & _differs("longer")
         branching = pieces.groupBy(*INTERVAL).agg(branches.alias("branches")).where("branches")
-        members = pieces.join(space.table(branching), INTERVAL, "left_semi").drop("before", "longer")
-        kept = space.write(members, unsettled=F.count_if(~settled))
+        members = pieces.join(space.table(branching), INTERVAL, "left_semi")
+        kept = space.write(members.drop("before", "longer"), unsettled=F.count_if(~settled))
         found.append(kept.rows.where(settled))
         if not kept.metrics["unsettled"]:
             repeat_id = F.xxhash64(*INTERVAL).alias("repeat_id")

@@ -1,4 +1,4 @@
-"""Each operator applied to a folder's whole ``documents`` or ``embeddings``, with compact results."""
+"""Each operator on a folder's whole ``documents`` or ``embeddings``, with a compact result."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,7 +137,7 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each integer vector's 16 leading whitened coordinates, one per row, with the fit's figures."""
+    """Each integer vector's 16 leading whitened coordinates as rows, with the fit's figures."""
     vectors = _integer_embeddings(spark, data_dir, scale=64, offset=1_000_000)
     model = fit_whitening(vectors)
     shares = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")

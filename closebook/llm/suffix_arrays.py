@@ -175,9 +175,9 @@ def repeat_groups(
 ) -> DataFrame:
     """Every occurrence of every maximal repeat of at least ``min_length`` UTF-8 bytes.
 
-    A row has ``repeat_id``, ``length``, ``doc_id`` and ``start``. A part of a repeat that also occurs
-    elsewhere is a group of its own. One suffix array holds at most ``capacity`` variants of an
-    anchor, which changes no result. For odd input see ``remove_repeated_bytes``.
+    A row has ``repeat_id``, ``length``, ``doc_id`` and ``start``. A part of a repeat that also
+    occurs elsewhere is a group of its own. One suffix array holds at most ``capacity`` variants of
+    an anchor, which changes no result. For odd input see ``remove_repeated_bytes``.
     """
     with workspace(docs.sparkSession) as space:
         found = _in_documents(space, docs, min_length, capacity, _IntervalTree.beginnings)

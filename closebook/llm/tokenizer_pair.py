@@ -53,7 +53,7 @@ def check_word_by_word(byte_tokenizer: str, piece_model: bytes) -> None:
 
 
 class Tokens(NamedTuple):
-    """One tokenizer's ``ids`` for a batch, the byte at which each ``ends``, and each word's bounds."""
+    """One tokenizer's ``ids``, the byte at which each ``ends``, and the bounds of the ``words``."""
 
     ids: np.ndarray
     ends: np.ndarray

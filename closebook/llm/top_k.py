@@ -112,6 +112,7 @@ def top_inner_products(
     kind = "long" if entry_type(queries) == entry_type(candidates) == "long" else "double"
     columns = f"row long, query_id long, vec_id long, score {kind}"
     by_score = Window.partitionBy("row").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"))
+    rank = F.row_number().over(by_score)
     with workspace(queries.sparkSession) as space:
         asked, offered = (_numbered(space, side, kind) for side in (queries, candidates))
         width = max(asked.metrics["width"], offered.metrics["width"])
@@ -132,6 +133,6 @@ def top_inner_products(
                 .cogroup(due.withColumn("block", _each_of(range(blocks))).groupBy(*TILE))
                 .applyInArrow(partial(_search_tile, **sizes), columns)
             )
-            ranked = best.drop("rank").union(found).withColumn("rank", F.row_number().over(by_score))
+            ranked = best.drop("rank").union(found).withColumn("rank", rank)
             best = ranked.where(F.col("rank") <= k)
         return materialize(best.select("query_id", "rank", "vec_id", "score"))

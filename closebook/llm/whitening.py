@@ -56,7 +56,7 @@ def _centre(vectors: DataFrame) -> Centre:
     """That of the vectors with the most common length, or with the greater of two as common."""
     entries = vectors.select(F.size("vector").alias("width"), F.posexplode("vector"))
     sums = entries.groupBy("width", "pos").agg(F.sum("col").alias("sum"), F.count("*").alias("n"))
-    found = sums.toArrow().sort_by([("n", "descending"), ("width", "descending"), ("pos", "ascending")])
+    found = sums.toArrow().sort_by("pos").sort_by([("n", "descending"), ("width", "descending")])
     count, width = (found[name][0].as_py() if len(found) else 0 for name in ("n", "width"))
     return Centre(count, found["sum"].to_numpy()[:width])
 
@@ -108,7 +108,7 @@ def fit_whitening(rows: DataFrame, components: int = COMPONENTS) -> Whitening:
 
 
 def _shared(rows: DataFrame, model: Whitening) -> Callable[[np.ndarray], np.ndarray]:
-    """The model's projection for tasks. Only plain arrays are broadcast, as tasks lack the class."""
+    """The projection for tasks. Only plain arrays are broadcast, as executors lack the class."""
     parts = rows.sparkSession.sparkContext.broadcast((tuple(model.centre), model[1:]))
 
     def project(vectors: np.ndarray) -> np.ndarray:
@@ -134,7 +134,7 @@ def whiten(rows: DataFrame, model: Whitening) -> DataFrame:
         return pa.ListArray.from_arrays(offsets, white.ravel(), mask=vectors.is_null())
 
     vector = F.col("embedding").cast(f"array<{entry_type(rows)}>")
-    fitting = F.when(is_usable(vector) & (F.size(vector) == max(width, 1)) & (width > 0), vector)
+    fitting = F.when(is_usable(vector) & (F.size(vector) == width) & (width > 0), vector)
     # Spark would otherwise project again for any filter on the result.
     return rows.withColumn("whitened", projected.asNondeterministic()(fitting))
 

@@ -31,8 +31,8 @@ def brute_force(definitions, texts):
     a.encode_special_tokens = True
 
     def piece(number):
-        spelt = b.id_to_piece(number)
-        return bytes([int(spelt[1:-1], 16)]) if b.is_byte(number) else spelt.replace("▁", " ").encode()
+        spelt = b.id_to_piece(number).replace("▁", " ")
+        return bytes([int(spelt[1:-1], 16)]) if b.is_byte(number) else spelt.encode()
 
     found = []
     for text in texts:
@@ -83,7 +83,8 @@ def test_null_ids_repeated_rows_broken_text_and_an_empty_table(spark, definition
     # Bytes that are no UTF-8, made up for the test.
     broken = spark.sql("SELECT 2L AS doc_id, string(X'61FF') AS text")
     found = with_link_support(align_tokens(docs.unionByName(broken, True), *definitions))
-    assert bag(found, "doc_id", "n_links", "count_sum") == {(None, 1, 3): 1, (1, 1, 3): 2, (2, 0, 0): 1}
+    expected = {(None, 1, 3): 1, (1, 1, 3): 2, (2, 0, 0): 1}
+    assert bag(found, "doc_id", "n_links", "count_sum") == expected
     assert with_link_support(align_tokens(docs.limit(0), *definitions)).collect() == []
 
 

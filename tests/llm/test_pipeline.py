@@ -52,8 +52,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         assert row.text == (prose(74, 150) if row.doc_id == 74 else texts[row.doc_id])
         assert row.n_chars == len(row.text)
     assert {row.doc_id for row in pack(spark, docs, folder).collect()} == set(ids)
-    content = ["doc_id", "piece", "ids"]
-    assert bag(corpus_pipeline.run(spark, folder), *content) == bag(pack(spark, docs, folder), *content)
+    content, in_one_go = ["doc_id", "piece", "ids"], corpus_pipeline.run(spark, folder)
+    assert bag(in_one_go, *content) == bag(pack(spark, docs, folder), *content)
 
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):

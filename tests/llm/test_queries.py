@@ -1,4 +1,4 @@
-"""Every column of the queries without a SQL statement, against plain Python on the sample tables."""
+"""Every column of the queries without a SQL statement, against plain Python."""
 
 import math
 import re
@@ -69,7 +69,8 @@ def test_benchmark_leaks(answers):
     for row, text in answers(queries.benchmark_leaks):
         words, held = plain(text), set(plain(text))
         # Each word that the text lacks altogether costs an edit.
-        possible = (at for at, item in items.items() if sum(w not in held for w in item) <= len(item) // 5)
+        lacking = {at: sum(word not in held for word in item) for at, item in items.items()}
+        possible = (at for at, item in items.items() if lacking[at] <= len(item) // 5)
         distances = ((closest_passage(items[at], words)[0], at) for at in possible)
         found = sorted(match for match in distances if match[0] <= len(items[match[1]]) // 5)
         assert (row.contaminated, row.n_items) == (bool(found), len(found))
