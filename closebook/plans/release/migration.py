@@ -9,7 +9,7 @@ from pyspark.sql.types import AtomicType, StructField, StructType
 
 from closebook.functions.text import backticked
 from closebook.operators.reshape import union_all
-from closebook.plans.release.backup import Outcome, Redefinition, redefine_tables
+from closebook.plans.release.backup import Outcome, Redefinition, redefine_tables, restore_tables
 from closebook.sources.warehouse import Warehouse
 
 
@@ -32,19 +32,20 @@ def migrate_tables(
 def column_counts(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     """Each column of these tables with its rows, values and distinct values, to audit a release by.
 
-    All counts are exact and take one scan per table. Lists and other nested values are not compared,
-    so their ``distinct_count`` is null.
+    All counts are exact and take one scan per table. Lists and other nested values are not
+    compared, so their ``distinct_count`` is null.
     """
 
     def counted(table: str, number: int, field: StructField) -> Column:
         value, plain = F.col(backticked(field.name)), isinstance(field.dataType, AtomicType)
+        distinct = F.count_distinct(value) if plain else F.lit(None).cast("long")
         return F.struct(
             F.lit(table).alias("table_name"),
             F.lit(field.name).alias("column_name"),
             F.lit(number).alias("column_no"),
             F.count("*").alias("row_count"),
             F.count(value).alias("filled_count"),
-            (F.count_distinct(value) if plain else F.lit(None).cast("long")).alias("distinct_count"),
+            distinct.alias("distinct_count"),
         )
 
     def of_table(name: str) -> DataFrame:
@@ -55,6 +56,10 @@ def column_counts(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     return union_all(map(of_table, names))
 
 
+def _as_rows(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist([outcome._asdict() for outcome in outcomes]))
+
+
 def tables_migrate(
     spark: SparkSession,
     data_dir: str,
@@ -70,5 +75,23 @@ def tables_migrate(
     """
     pairs = (definition.partition("=") for definition in tables)
     columns = {name: StructType.fromDDL(listed) for name, _, listed in pairs}
-    outcomes = migrate_tables(Warehouse(spark, data_dir, output_dir), columns, release)
-    return spark.createDataFrame(pa.Table.from_pylist([outcome._asdict() for outcome in outcomes]))
+    return _as_rows(spark, migrate_tables(Warehouse(spark, data_dir, output_dir), columns, release))
+
+
+def tables_restore(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables: Sequence[str],
+    output_dir: str,
+    schema: str | None = None,
+) -> DataFrame:
+    """Undo the last release of some tables, by giving them the rows and columns of their copies.
+
+    Rows that were loaded since the release are replaced too. The release can then be run again.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    with warehouse.log.step("tables_restore") as step:
+        outcomes = restore_tables(warehouse, [Redefinition(name, schema=schema) for name in tables])
+        step.rows_written = sum(outcome.rows_copied for outcome in outcomes)
+    return _as_rows(spark, outcomes)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from closebook import Warehouse
-from closebook.plans.release.migration import column_counts, tables_migrate
+from closebook.plans.release.migration import column_counts, tables_migrate, tables_restore
 from closebook.sources.stored import StoredTable
 from tests.support import bag, frame
 
@@ -23,12 +23,14 @@ def production(spark, output_dir):
     return warehouse
 
 
-def release(production, tables=RELEASE, **options):
-    return bag(tables_migrate(production.spark, production.data_dir, tables=tables, output_dir=production.output_dir, **options))
+def release(production, tables=RELEASE, job=tables_migrate, **options):
+    folder = production.output_dir
+    return bag(job(production.spark, folder, tables=tables, output_dir=folder, **options))
 
 
 def data_files(production):
-    return {path: path.stat().st_mtime_ns for path in Path(production.output_dir).rglob("*.parquet")}
+    paths = Path(production.output_dir).rglob("*.parquet")
+    return {path: path.stat().st_mtime_ns for path in paths}
 
 
 def test_a_release_started_again_changes_nothing_even_after_later_loads(spark, production):
@@ -54,7 +56,17 @@ def test_the_next_release_replaces_the_copy(production):
     release(production)
     assert release(production, ["costs=id bigint"]) == {("costs", "RECREATED", 4): 1}
     assert production.read("_TRANS_COPY_costs").columns == ["site", "id"]
-    assert release(production, ["costs=id bigint"], release="again") == {("costs", "RECREATED", 4): 1}
+    named = release(production, ["costs=id bigint"], release="again")
+    assert named == {("costs", "RECREATED", 4): 1}
+
+
+def test_a_release_can_be_undone_once_and_then_run_again(production):
+    release(production)
+    undone = release(production, ["costs", "notes"], tables_restore)
+    assert undone == {("costs", "RESTORED", 4): 1, ("notes", "NO_COPY", 0): 1}
+    assert production.read("other").exceptAll(production.read("costs")).isEmpty()
+    assert release(production, ["costs"], tables_restore) == {("costs", "ALREADY_RESTORED", 0): 1}
+    assert release(production)["costs", "RECREATED", 4] == 1
 
 
 @pytest.mark.parametrize("stopped_after", ["_TRANS_COPY_costs", "costs"])
