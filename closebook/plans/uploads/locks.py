@@ -1,11 +1,15 @@
 """Which site workbooks people hold open, and so keep from being loaded."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.logic import is_true
+from closebook.operators.intervals import compact_intervals, point_in_time_join
 from closebook.operators.keyed import latest_per_key
 from closebook.operators.ordered import over_earlier_rows
+from closebook.sources.scratch import materialize
 from closebook.sources.stage import is_upload, is_workbook
 from closebook.sources.warehouse import read_table
 
@@ -38,7 +42,7 @@ def held_paths(locks: DataFrame, moment: Column) -> DataFrame:
 
 
 def site_lock_report(spark: SparkSession, data_dir: str, *, moment: str = LOAD_MOMENT) -> DataFrame:
-    """The site workbooks that are held open at a ``moment`` in UTC, and for how long they have been.
+    """The site workbooks that are held open at a ``moment`` in UTC, and since when.
 
     The stage is taken as it stood then, whatever its files hold.
     """
@@ -51,3 +55,52 @@ def site_lock_report(spark: SparkSession, data_dir: str, *, moment: str = LOAD_M
     return current.join(held, "relative_path").select(
         "relative_path", "site", "open_locks", "locked_since", seconds.alias("held_seconds")
     )
+
+
+def locked_nights(locks: DataFrame) -> DataFrame:
+    """Each path's runs of days, from ``start_date`` to ``end_date``, that began with it locked."""
+    nights = locks.select(
+        "relative_path",
+        F.date_add(F.col("locked_at").cast("date"), 1).alias("start_date"),
+        F.coalesce(F.col("released_at").cast("date"), F.lit(date.max)).alias("end_date"),
+    )
+    return compact_intervals(nights, ["relative_path"])
+
+
+def site_load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the nightly load gets each uploaded site workbook, which it skips while that is locked.
+
+    The load runs at midnight UTC and tries a locked file again every night. ``missed_loads`` counts
+    the nights on which it found an upload locked. The ``outcome`` is ``LOADED`` on ``loaded_on``,
+    ``SUPERSEDED`` if the file was overwritten or deleted first, or ``STILL_LOCKED`` with no count.
+    """
+    is_site = is_workbook("sites/")
+    feed = read_table(spark, data_dir, "stage_files").where(is_site)
+    day, last = F.col("changed_at").cast("date"), F.col("last_night")
+    changes = over_earlier_rows(
+        feed.select("change_id", "relative_path", "site", "change_action", "changed_at"),
+        ["relative_path"],
+        [F.desc("change_id")],
+        {"last_night": ("min", day)},
+    )
+    uploads = changes.where(is_upload()).withColumn("first_attempt", F.date_add(day, 1))
+    # The calendar bounds a path's runs, and so the rows that one upload is compared with.
+    blocked = materialize(locked_nights(read_table(spark, data_dir, "file_locks").where(is_site)))
+    tried = point_in_time_join(uploads, blocked, ["relative_path"], "first_attempt", "left")
+
+    waited_until = F.coalesce("end_date", day)
+    outcome = (
+        F.when(last <= waited_until, "SUPERSEDED")
+        .when(waited_until == date.max, "STILL_LOCKED")
+        .otherwise("LOADED")
+    )
+    missed = F.greatest(F.datediff(F.least(waited_until, last), day), F.lit(0))
+    return tried.select(
+        "change_id",
+        "relative_path",
+        "site",
+        "first_attempt",
+        outcome.alias("outcome"),
+        F.when(outcome == "LOADED", F.date_add(waited_until, 1)).alias("loaded_on"),
+        F.when(outcome != "STILL_LOCKED", missed).alias("missed_loads"),
+    )

@@ -1,8 +1,8 @@
-"""The lock report on worked cases."""
+"""The reports on locks, on worked cases."""
 
 from datetime import datetime, timedelta
 
-from closebook.plans.uploads.locks import site_lock_report
+from closebook.plans.uploads.locks import site_load_delays, site_lock_report
 from tests.support import configured, deliver
 
 MOMENT = datetime(2024, 4, 1)
@@ -38,3 +38,23 @@ def test_sessions_join_back_to_the_last_moment_that_a_file_was_free(spark, tmp_p
             ("sites/reversed.xlsx", "OLD", 1, before(3), 3 * 3600),
             ("sites/touching.xlsx", "NEW", 2, before(50), 50 * 3600),
         ]
+
+
+def test_a_locked_upload_is_loaded_on_its_first_free_night(spark, tmp_path):
+    sessions = {
+        "locked by day": [(90, 80), (72, 60)],
+        "two nights": [(80, 72), (50, 40)],
+        "for good": [(80, None)],
+        "deleted": [(80, None)],
+    }
+    spans = [(name, *span) for name, own in sessions.items() for span in own]
+    locks = [(n, f"sites/{name}.xlsx", *map(before, span)) for n, (name, *span) in enumerate(spans)]
+    feed = [(n, f"sites/{name}.xlsx", "INSERT", before(96)) for n, name in enumerate(sessions)]
+    feed += [(9, "sites/deleted.xlsx", "DELETE", before(24))]
+    found = site_load_delays(spark, deliver(tmp_path, stage_files=feed, file_locks=locks))
+    assert [row[4:] for row in sorted(found.collect())] == [
+        ("LOADED", before(72).date(), 0),
+        ("LOADED", before(24).date(), 2),
+        ("STILL_LOCKED", None, None),
+        ("SUPERSEDED", None, 3),
+    ]
