@@ -29,7 +29,8 @@ class _ByNode:
 
     def __init__(self, rows: DataFrame, key: str, partitions: int) -> None:
         self._spark, self._schema = rows.sparkSession, rows.schema
-        self._folder, self._partition = scratch_path(self._spark), F.pmod(F.xxhash64(key), partitions)
+        self._folder = scratch_path(self._spark)
+        self._partition = F.pmod(F.xxhash64(key), partitions)
         self._filled: dict[str, set[int]] = {}
         self.add(rows)
 
@@ -61,7 +62,8 @@ def _distances(arrivals: DataFrame, **counted: Column) -> DataFrame:
 
     A node has some number of ``gates``, and is reached when the last of them first is.
     """
-    firsts = (F.min(F.when(holds, F.col("distance"))).alias(name) for name, holds in counted.items())
+    distance = F.col("distance")
+    firsts = (F.min(F.when(holds, distance)).alias(name) for name, holds in counted.items())
     lasts = (F.when(F.count(name) == F.max("gates"), F.max(name)).alias(name) for name in counted)
     return arrivals.groupBy(*PAIR, "gate", "gates").agg(*firsts).groupBy(*PAIR).agg(*lasts)
 

@@ -57,8 +57,8 @@ def full_refresh(
     refresh goes on after the last finished step. Every step publishes all of its rows or none and
     replaces those of its earlier runs, so a stop at any moment doubles nothing.
 
-    A refresh holds a claim on its ``output_dir``, and a second one raises ``ClaimedError`` before it
-    does anything. The claim of a refresh that was killed runs out after five minutes.
+    A refresh holds a claim on its ``output_dir``, and a second one raises ``ClaimedError`` before
+    it does anything. The claim of a refresh that was killed runs out after five minutes.
     """
     warehouse = Warehouse(spark, data_dir, output_dir, user, run_id=f"refresh {context}")
     with refresh_claim(warehouse) as claim, warehouse.log.step(WHOLE_REFRESH) as refresh:

@@ -7,7 +7,12 @@ from closebook.functions.amounts import total
 from closebook.operators.keyed import lookup
 from closebook.operators.merge import ACTION, INSERT, KEEP, UPDATE
 from closebook.operators.reshape import union_all
-from closebook.plans.uploads.invoices import INVOICE_LAYOUT, INVOICE_SHEETS, TRANSFERS, validated_rows
+from closebook.plans.uploads.invoices import (
+    INVOICE_LAYOUT,
+    INVOICE_SHEETS,
+    TRANSFERS,
+    validated_rows,
+)
 from closebook.plans.uploads.sites import INVOICE_KEY, site_invoices, site_sheets
 from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import Warehouse

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from closebook.functions.text import backticked
 from closebook.operators.reshape import no_rows, union_all
 from closebook.sources import files
-from closebook.sources.layout import SLICES, Place, declared_schema, partition_of
+from closebook.sources.layout import PART, SLICES, Place, declared_schema, partition_of
 
 
 class DeliveryChangedError(RuntimeError):
@@ -26,7 +26,7 @@ class DeliveryChangedError(RuntimeError):
 
 
 class Folder(NamedTuple):
-    """A folder of a table, with the partition that its rows belong to and the load that wrote it."""
+    """A folder of a table, with the partition of its rows and the load that wrote it."""
 
     path: str
     slice: str | None = None
@@ -99,23 +99,32 @@ def append_numbers(spark: SparkSession, place: Place) -> dict[int, str]:
     return {int(path.rpartition("=")[2]): path for path in files.matching(spark, place.append("*"))}
 
 
+def _located(spark: SparkSession, path: str, own: Place, source: Place) -> str:
+    """Where a pointer's folder is now. One of the warehouse it started from may have moved too."""
+    if ":/" not in path:
+        return f"{own.root}/{path}"
+    moved = source.folder + path[path.rindex("/", 0, path.rindex(f"/{PART}=")) :]
+    return moved if moved == path or files.exists(spark, moved) else path
+
+
 def published(spark: SparkSession, places: Sequence[Place]) -> Contents | None:
     """What the first of the places with a pointer says."""
     for number, place in enumerate(places):
         if entry := read_pointer(spark, place).get(place.name):
+            saved = Contents(**entry)
             folders = [
-                Folder(path if ":/" in path else f"{place.root}/{path}", *about)
-                for path, *about in entry["folders"]
+                Folder(_located(spark, path, place, places[-1]), *about)
+                for path, *about in saved.folders
             ]
-            schema, absorbed = StructType.fromJson(entry["schema"]), [0] * number + entry["absorbed"]
-            return Contents(**entry | dict(schema=schema, folders=folders, absorbed=absorbed[:2]))
+            schema, absorbed = StructType.fromJson(saved.schema), [0] * number + saved.absorbed
+            return saved._replace(schema=schema, folders=folders, absorbed=absorbed[:2])
     return None
 
 
 def find_contents(
     spark: SparkSession, places: Sequence[Place], any_delivery: bool = False
 ) -> Contents | None:
-    """The table in its own place and the one that it starts from, or None if nothing is in either."""
+    """The table in its own place and the one it starts from, or None if nothing is in either."""
     name, saved = places[0].name, published(spark, places)
     found = saved or Contents(declared_schema(name))
     deliveries = [place.delivery for place in places if files.exists(spark, place.delivery)]

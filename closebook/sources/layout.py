@@ -37,6 +37,8 @@ UNSAFE = r"[^A-Za-z0-9_]"
 
 # The folders of a table's partitioned and other parts.
 SLICES, WHOLE = "slices", "whole"
+# The partition columns that tell the parts in these apart, and the appends.
+PART, APPEND = "table_part", "table_append"
 
 # Spark would read an empty partition value back as null, and file systems refuse long ones. Values
 # that are not plain therefore share one folder, which is read by its files' own column.
@@ -67,7 +69,7 @@ class Place(NamedTuple):
 
     def append(self, number: int | str) -> str:
         """The folder of one append. They are numbered from 1."""
-        return f"{self.appended}/table_append={number}"
+        return f"{self.appended}/{APPEND}={number}"
 
     @property
     def arrivals(self) -> str:
@@ -77,11 +79,11 @@ class Place(NamedTuple):
 
     def new_part(self) -> str:
         """An unused path for rows of any slices."""
-        return f"{self.folder}/{WHOLE}/table_part=p{uuid4().hex}"
+        return f"{self.folder}/{WHOLE}/{PART}=p{uuid4().hex}"
 
     def new_slice(self, column: str, partition: str) -> str:
         """An unused path for the rows of one slice, named as Spark names a partition."""
-        return f"{self.folder}/{SLICES}/table_part=p{uuid4().hex}/{column}={partition}"
+        return f"{self.folder}/{SLICES}/{PART}=p{uuid4().hex}/{column}={partition}"
 
     @property
     def pointer(self) -> str:

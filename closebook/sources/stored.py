@@ -29,7 +29,7 @@ from closebook.sources.layout import (
 from closebook.sources.scratch import Written, side_by_side, write_new
 from closebook.sources.views import create_table_view
 
-# A switch or an append holds its table for a few file operations. That of a killed job ends so late.
+# A switch or an append claims its table for a few file operations; a killed job for this long.
 SWITCH_SECONDS = 60.0
 
 
@@ -107,11 +107,13 @@ class StoredTable:
         place = self.places[0]
         if self.sliced_by not in rows.columns:
             written = write_new(rows, place.new_part(), **metrics)
-            return Staged(**vars(written), folders=[Folder(written.folder)] if written.count else [])
+            folders = [Folder(written.folder)] if written.count else []
+            return Staged(**vars(written), folders=folders)
         draft = write_new(rows, self.new_folder(), partitions_of(F.col(self.sliced_by)), **metrics)
         folders = []
         for name, path in draft.slices().items():
-            own = place.new_part() if name == OTHER_SLICES else place.new_slice(self.sliced_by, name)
+            mixed = name == OTHER_SLICES
+            own = place.new_part() if mixed else place.new_slice(self.sliced_by, name)
             files.move(self.spark, path, own)
             folders.append(Folder(own, name))
         moved = Contents(draft.rows.schema, folders).read(self.spark)
@@ -140,7 +142,7 @@ class StoredTable:
         with _exclusive(self):
             path = self.places[0].append(self.contents().appends[0] + 1)
             files.move(self.spark, draft.folder, path)
-        self._changed()
+        self._changed(schema)
         return Written(path, Contents(schema, arrived=[path]).read(self.spark), draft.count, {})
 
     def append_once(self, rows: DataFrame, load: str) -> Written:
@@ -186,10 +188,11 @@ class StoredTable:
         self._last_read = find_contents(self.spark, self.places, any_delivery=True)
         switch({self: self._last_read})
 
-    def _changed(self) -> None:
-        """A view that still names the delivery, or has no pointer to follow, is made anew."""
+    def _changed(self, schema: StructType) -> None:
+        """A view is made anew if it had no pointer, names the delivery, or has other columns."""
         before, self._last_read = self._last_read, None
-        if not before.rewritten and self.spark.catalog.tableExists(self.places[0].view):
+        outdated = not before.rewritten or before.schema.simpleString() != schema.simpleString()
+        if outdated and self.spark.catalog.tableExists(self.places[0].view):
             self.view()
 
 
@@ -204,16 +207,16 @@ def switch(changes: Mapping[StoredTable, Contents]) -> None:
     """
     first = next(iter(changes))
     spark, place = first.spark, first.places[0]
+    if strangers := [table.name for table in changes if table.places[0].pointer != place.pointer]:
+        raise ValueError(f"{strangers} and {place.name} are not declared to change together")
     with _exclusive(first) as claim:
         saved = read_pointer(spark, place)
         for table, new in changes.items():
-            if table.places[0].pointer != place.pointer:
-                raise ValueError(f"{table.name} and {place.name} are not declared to change together")
             now = published(spark, table.places)
             if (now and now.version) != new.version:
                 raise ConcurrentChangeError(f"{table.name} has changed since it was read")
             saved[table.name] = new.entry(place)
         claim.confirm()
         files.write_text(spark, place.pointer, json.dumps(saved))
-    for table in changes:
-        table._changed()
+    for table, new in changes.items():
+        table._changed(new.schema)

@@ -17,9 +17,9 @@ from pyspark.sql.types import StructType
 from closebook.functions.text import backticked, sql_text
 from closebook.sources import files
 from closebook.sources.contents import Contents, published
-from closebook.sources.layout import OTHER_SLICES, SLICES, WHOLE, Place
+from closebook.sources.layout import APPEND, OTHER_SLICES, PART, SLICES, WHOLE, Place
 
-PART_IN_PATH = r"/table_part=(p[0-9a-f]{32})"
+PART_IN_PATH = rf"/{PART}=(p[0-9a-f]+)"
 ENTRY = "struct<folders: array<array<string>>, absorbed: array<bigint>, rewritten: boolean>"
 
 
@@ -38,7 +38,7 @@ def _state(place: Place) -> str:
 
 
 def _declare(spark: SparkSession, folder: str, schema: StructType) -> None:
-    """Leave a file without rows, from which Spark takes the columns of an otherwise empty path."""
+    """Leave a file without rows. Its name sorts first, so Spark takes a path's columns from it."""
     empty = pa.BufferOutputStream()
     pq.write_table(to_arrow_schema(schema).empty_table(), empty)
     files.write_bytes(spark, f"{folder}/columns.parquet", empty.getvalue().to_pybytes())
@@ -47,16 +47,16 @@ def _declare(spark: SparkSession, folder: str, schema: StructType) -> None:
 def _followed(
     spark: SparkSession, places: Sequence[Place], contents: Contents, sliced_by: str | None
 ) -> Iterator[tuple[str, str]]:
-    """Each path that holds rows of the table or can come to, with the condition for them to count."""
+    """Each path that has or may get rows of the table, with the condition for them to count."""
     own, state = places[0], _state(places[0])
     areas = {WHOLE: ""} | ({SLICES: f"/{sliced_by}={OTHER_SLICES}"} if sliced_by else {})
     for area, partition in areas.items():
-        _declare(spark, f"{own.folder}/{area}/table_part=none{partition}", contents.schema)
-        yield f"{own.folder}/{area}", f"array_contains({state}.parts, table_part)"
+        _declare(spark, f"{own.folder}/{area}/{PART}=none{partition}", contents.schema)
+        yield f"{own.folder}/{area}", f"array_contains({state}.parts, {PART})"
     _declare(spark, own.append(0), contents.schema)
     for at, place in enumerate(places):
         if files.matching(spark, place.append("*")):
-            yield place.appended, f"table_append > {state}.absorbed[{at}]"
+            yield place.appended, f"{APPEND} > {state}.absorbed[{at}]"
         if place.delivery in contents.arrived:
             yield place.delivery, f"NOT {state}.rewritten"
     for path, *_ in contents.folders:

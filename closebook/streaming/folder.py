@@ -53,7 +53,7 @@ def watch_folder(
     def take(listed: DataFrame, poll: int) -> None:
         new = write_new(unconsumed(listed.where(settled), arrivals.read()))
         if new.count and (read := write_new(with_digests(new.rows, folder))).count:
-            stamps = {"upload_no": F.lit(poll + 1), "loaded_local": wall_time(F.current_timestamp())}
+            stamps = dict(upload_no=F.lit(poll + 1), loaded_local=wall_time(F.current_timestamp()))
             claim.confirm()
             arrivals.append(read.rows.withColumns(stamps))
 

@@ -62,7 +62,7 @@ class KeyedTable:
         self.stored = StoredTable(warehouse.spark, name, folder, folder, sliced_by=RANGE)
         self.stored.create_if_absent(StructType(list(schema)).add(RANGE, "long"))
         self._keys, self._capacity = keys, rows_per_partition
-        self._group = F.shiftleft(F.shiftrightunsigned(F.xxhash64(group), 64 - GROUP_BITS), KEY_BITS)
+        self._group = F.shiftleft(F.pmod(F.xxhash64(group), 1 << GROUP_BITS), KEY_BITS)
         self._position = self._group + F.pmod(F.xxhash64(*keys), 1 << KEY_BITS)
 
     def read(self) -> DataFrame:
@@ -108,7 +108,7 @@ class KeyedTable:
         return rows.withColumn(RANGE, F.get(_array(starts), _range_of(self._position, starts)))
 
     def _cuts(self, rows: DataFrame) -> list[int]:
-        """Where overfull partitions are cut, from a sample as Spark's range partitioning takes it."""
+        """Where overfull partitions are cut, from a sample as in Spark's range partitioning."""
         full = min(SAMPLED_ROWS, self._capacity)
         sample = rows.select(RANGE, self._position).sample(full / self._capacity, seed=0)
         cuts, half = [], (full + 1) // 2

@@ -65,10 +65,10 @@ def test_rows_read_grow_in_step_with_the_depth_of_a_ladder(spark, monkeypatch):
         return rows
 
     monkeypatch.setattr(graph._ByNode, "read", counted)
-    rows_read = []
+    rows_read, seed = [], frame(spark, "node int", [(0,)])
     for depth in (5, 15):
         edges = [(node, node // 2 * 2 + step) for node in range(2 * depth) for step in (2, 3)]
         rows_read.append(0)
-        found = reachable(frame(spark, "node int", [(0,)]), frame(spark, "source int, target int", edges))
+        found = reachable(seed, frame(spark, "source int, target int", edges))
         assert bag(found) == Counter((0, n, n // 2) for n in range(2 * depth + 2) if n != 1)
     assert rows_read[1] < 4.5 * rows_read[0]

@@ -197,8 +197,8 @@ def test_a_killed_refresh_closes_the_gate_only_until_its_claim_ends(spark, outpu
     assert refresh_if_open(signals, "feed", warehouse).first().outcome == "LOAD_NOT_IDLE"
     with pytest.raises(claims.ClaimedError):
         monthly.full_refresh(spark, warehouse.data_dir, output_dir=output_dir)
-    later = SimpleNamespace(**vars(time) | {"time": lambda: time.time() + monthly.REFRESH_TERM_SECONDS})
-    monkeypatch.setattr(claims, "time", later)
+    later = {"time": lambda: time.time() + monthly.REFRESH_TERM_SECONDS}
+    monkeypatch.setattr(claims, "time", SimpleNamespace(**vars(time) | later))
     assert refresh_if_open(signals, "feed", warehouse).first().outcome == "REFRESHED"
 
 

@@ -38,7 +38,7 @@ def test_a_claim_names_its_owner_is_renewed_and_ends_with_a_failure(spark, outpu
         claim.confirm()
 
 
-def test_a_stalled_holder_is_taken_over_and_cannot_free_its_successor(spark, output_dir, monkeypatch):
+def test_a_stalled_holder_is_replaced_and_cannot_free_its_successor(spark, output_dir, monkeypatch):
     monkeypatch.setattr(Claim, "_renew", lambda claim: None)
     stalled = Claim(spark, output_dir, term=0.5).__enter__()
     with Claim(spark, output_dir, wait=30) as successor:

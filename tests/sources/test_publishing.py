@@ -180,6 +180,11 @@ def test_a_replaced_table_stays_so_when_input_and_warehouse_move(spark, tmp_path
     assert bag(replace_source_slice(spark, str(copied), output_dir=str(moved))) == expected
     assert bag(read_table(spark, str(moved), "kpi_results")) == expected
 
+    derived = Warehouse(spark, str(moved), str(first)).table("kpi_results")
+    derived.replace_slice(derived.read(["NMC"]), {"sources": ["NMC"]})
+    remounted = moved.rename(tmp_path / "remounted")
+    assert bag(Warehouse(spark, str(remounted), str(first)).read("kpi_results")) == expected
+
 
 def test_of_racing_switches_one_wins_and_racing_appends_all_count(spark, table):
     rivals, row = [as_another_job(table) for _ in range(4)], frame(spark, COLUMNS, [("A", 9)])

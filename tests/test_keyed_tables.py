@@ -31,8 +31,8 @@ def test_a_hundred_keys_write_about_as_much_into_a_table_ten_times_larger(spark,
 def test_partitions_split_as_they_grow_even_within_one_group(spark, output_dir):
     table, dice, expected = keyed(spark, output_dir, "growing", "unit", 200), random.Random(1), {}
     for _ in range(4):
-        keys = {(dice.choice([7, 7, None, dice.randrange(50)]), dice.randrange(900)) for _ in range(700)}
-        batch = {key: dice.randrange(9) for key in keys}
+        units = [dice.choice([7, 7, None, dice.randrange(50)]) for _ in range(700)]
+        batch = {(unit, dice.randrange(900)): dice.randrange(9) for unit in units}
         table.upsert(frame(spark, COLUMNS, [(*key, v) for key, v in batch.items()]), "version")
         expected |= {key: max(version, expected.get(key, 0)) for key, version in batch.items()}
     assert bag(table.read()) == Counter((*key, version) for key, version in expected.items())

@@ -139,7 +139,7 @@ def test_a_batch_reads_and_rewrites_only_its_own_partitions(spark, output_dir):
 
 def test_a_stream_never_misses_what_a_load_did_to_its_table(spark, tmp_path, output_dir):
     def upload(*numbers):
-        return [{"change_id": n, "relative_path": str(n), "change_action": "INSERT"} for n in numbers]
+        return [dict(change_id=n, relative_path=str(n), change_action="INSERT") for n in numbers]
 
     def rows(*numbers):
         return frame(spark, "stage_files", upload(*numbers))
