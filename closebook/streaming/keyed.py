@@ -97,9 +97,7 @@ class KeyedTable:
         ranked = both.withColumn("_wins", rank == F.max(rank).over(Window.partitionBy(*self._keys)))
         starts = sorted({*touched, *self._cuts(both)})
         current = self._placed(ranked.where("_wins").drop("_new", "_wins"), starts)
-        # The work lies in creating files, so it is divided by partitions and not by bytes.
-        tasks = min(len(starts), rows.sparkSession.sparkContext.defaultParallelism)
-        return self.stored.replace_slice(current.repartition(tasks, RANGE), {RANGE: starts}).count
+        return self.stored.replace_slice(current.hint("rebalance", RANGE), {RANGE: starts}).count
 
     def _starts(self) -> list[int]:
         return sorted({0, *(int(folder.slice) for folder in self.stored.contents().folders)})
