@@ -21,6 +21,7 @@ OPTION_FORMS = {
     "share": {"type": float},
     "strict": {"action": "store_true"},
 }
+POLLING_OPTIONS = ("every", "files_per_batch", "rows_per_partition")
 CONTEXT_OVERRIDES = {"quarter": int, "active_forecast": str, "working_forecast": str}
 
 
@@ -40,6 +41,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     elif name == "polling":
         command.add_argument("--every", help='keep running and poll this often, e.g. "5 minutes"')
         command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--rows-per-partition", type=int, default=default.rows_per_partition)
     elif default is inspect.Parameter.empty:
         command.add_argument(_flag(name), required=True, **OPTION_FORMS.get(name, {}))
     else:
@@ -70,7 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         overrides = {field: value for field, value in given.items() if value is not None}
         options["context"] = replace(options["context"], **overrides)
     if "every" in options:
-        options["polling"] = Polling(options.pop("every"), options.pop("files_per_batch"))
+        options["polling"] = Polling(*map(options.pop, POLLING_OPTIONS))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("closebook").setLevel(logging.INFO)

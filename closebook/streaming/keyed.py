@@ -8,23 +8,25 @@ group too large for one partition is split like any other range.
 
 import json
 from collections.abc import Sequence
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebook.operators.ordered import number_within
 from closebook.operators.reshape import union_all
 from closebook.sources.scratch import write_new
 from closebook.sources.stored import StoredTable
 from closebook.sources.warehouse import Warehouse
 
 RANGE = "key_range"
-ROWS_PER_PARTITION = 20_000
 GROUP_BITS, KEY_BITS = 31, 32
 
-# The rows that are drawn from a full partition to judge its size and find where to cut it.
-SAMPLED_ROWS = 64
+# This suits small, scattered batches. Where they change much of a table, larger files are better.
+ROWS_PER_PARTITION = 2_000
+
+# A bulk load makes about so many partitions at most, and later batches cut those that they touch.
+MOST_CUTS = 10_000
 
 
 def _range_of(position: Column, starts: Sequence[int]) -> Column:
@@ -46,7 +48,7 @@ class KeyedTable:
     """A stream's table. It belongs with the stream's position, so it never starts from a copy.
 
     ``group`` must follow from the keys, and is best what the rows of one batch have in common. A
-    partition that grows beyond about ``rows_per_partition`` is cut into pieces of half that size.
+    partition that grows beyond ``rows_per_partition`` is cut into pieces of half that size.
     """
 
     def __init__(
@@ -106,12 +108,13 @@ class KeyedTable:
         return rows.withColumn(RANGE, F.get(_array(starts), _range_of(self._position, starts)))
 
     def _cuts(self, rows: DataFrame) -> list[int]:
-        """Where overfull partitions are cut, from a sample as in Spark's range partitioning."""
-        full = min(SAMPLED_ROWS, self._capacity)
-        sample = rows.select(RANGE, self._position).sample(full / self._capacity, seed=0)
-        cuts, half = [], (full + 1) // 2
-        for _, drawn in groupby(sorted(sample.collect()), lambda row: row[RANGE]):
-            if len(positions := [position for _, position in drawn]) > full:
-                pieces = len(positions) // half
-                cuts += [positions[len(positions) * n // pieces] for n in range(1, pieces)]
-        return cuts
+        """Where the overfull partitions are cut. None of them has to fit one task for that."""
+        sizes = dict(rows.groupBy(RANGE).count().collect())
+        half = max(self._capacity // 2, sum(sizes.values()) // MOST_CUTS, 1)
+        if not (overfull := sorted(start for start, size in sizes.items() if size > 2 * half)):
+            return []
+        places = rows.where(F.col(RANGE).isin(overfull)).select(RANGE, self._position.alias("at"))
+        numbered, number = number_within(places, [RANGE], ["at"], "number"), F.col("number")
+        size = F.get(_array(list(map(sizes.get, overfull))), _range_of(F.col(RANGE), overfull))
+        cuts = numbered.where((number % half == 0) & (number + half <= size)).select("at")
+        return [at for (at,) in cuts.collect()]

@@ -132,7 +132,8 @@ def stream_site_workbooks(
     polling = polling.following(warehouse, "stage_files")
     changes = _changes(warehouse, polling).where(is_workbook("sites/"))
     schema = _site_file_versions(no_rows(spark, changes.schema)).schema
-    table = KeyedTable(warehouse, "site_file_rows", schema, ["relative_path"], "relative_path")
+    layout = ["relative_path"], "relative_path", polling.rows_per_partition
+    table = KeyedTable(warehouse, "site_file_rows", schema, *layout)
     writer = changes.writeStream.foreachBatch(
         lambda batch, _: table.upsert(_site_file_versions(batch), "change_id")
     )

@@ -52,12 +52,11 @@ def track_triggers(
     A batch reads only the partitions with history of the warehouses that it has signals for.
     """
     signals = signals.dropna(subset=["warehouse_id", "at"])
-    history = KeyedTable(
-        warehouse, "signal_history", signals.schema, signals.columns, "warehouse_id"
-    )
+    layout = "warehouse_id", polling.rows_per_partition
+    history = KeyedTable(warehouse, "signal_history", signals.schema, signals.columns, *layout)
     shape = signals.selectExpr("warehouse_id", "at fired_at", "at idle_since").schema
     finish = ["warehouse_id", "fired_at"]
-    triggers = KeyedTable(warehouse, "refresh_triggers", shape, finish, "warehouse_id")
+    triggers = KeyedTable(warehouse, "refresh_triggers", shape, finish, *layout)
 
     def take(batch: DataFrame, _: int) -> None:
         arrived = materialize(batch.distinct())

@@ -20,7 +20,7 @@ from closebook.sources.contents import Contents
 from closebook.sources.schemas import SCHEMAS
 from closebook.sources.stored import StoredTable
 from closebook.sources.warehouse import Warehouse
-from closebook.streaming.keyed import KeyedTable
+from closebook.streaming.keyed import ROWS_PER_PARTITION, KeyedTable
 
 # How often a running stream looks whether a load has changed its input table.
 CHECK_SECONDS = 10
@@ -40,10 +40,12 @@ class Polling:
     """How a stream takes its input.
 
     Without an ``interval``, such as "5 minutes", it works off what has arrived and then stops.
+    ``rows_per_partition`` bounds what a batch rewrites of the stream's table for one changed key.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    rows_per_partition: int = ROWS_PER_PARTITION
     source: StoredTable | None = field(default=None, repr=False)
     edition: str = field(default="", repr=False)
 
@@ -104,7 +106,7 @@ def keep_current(
     polling: Polling,
 ) -> DataFrame:
     """Upsert the changing rows of a streaming aggregate into a table, and return that table."""
-    table = KeyedTable(warehouse, name, aggregated.schema, keys, group)
+    table = KeyedTable(warehouse, name, aggregated.schema, keys, group, polling.rows_per_partition)
     writer = aggregated.writeStream.outputMode("update")
     writer = writer.foreachBatch(lambda changed, _: table.upsert(changed))
     polling.run(writer, warehouse, name, table)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql.types import StructType
 
 from closebook import Warehouse
@@ -17,15 +18,27 @@ def keyed(spark, folder, name, group, capacity):
     return KeyedTable(warehouse, name, schema, ["unit", "key"], group, capacity)
 
 
-def test_a_hundred_keys_write_about_as_much_into_a_table_ten_times_larger(spark, output_dir):
+@pytest.mark.parametrize("group, size, capacity", [("unit", 6_000, 600), ("key", 1_000, 20)])
+def test_a_hundred_keys_write_about_as_much_into_a_table_ten_times_larger(
+    spark, output_dir, group, size, capacity
+):
     written = []
-    for size in (6_000, 60_000):
-        rows = spark.range(size).selectExpr("id div 10 AS unit", "id AS key", "0 AS version")
-        table = keyed(spark, output_dir, f"of_{size}", "unit", 600)
+    for count in (size, 10 * size):
+        rows = spark.range(count).selectExpr("id div 10 AS unit", "id AS key", "0 AS version")
+        table = keyed(spark, output_dir, f"of_{count}", group, capacity)
         table.upsert(rows)
         written.append(table.upsert(rows.where("key < 100").selectExpr("unit", "key", "1 version")))
-        assert bag(table.read(), "version") == {(0,): size - 100, (1,): 100}
-    assert written[1] < 2 * written[0] and written[1] <= 10 * 600
+        assert bag(table.read(), "version") == {(0,): count - 100, (1,): 100}
+    assert written[1] < 2 * written[0] and written[1] <= size
+
+
+def test_a_bulk_load_makes_few_partitions_and_a_batch_cuts_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("closebook.streaming.keyed.MOST_CUTS", 8)
+    table = keyed(spark, str(tmp_path), "bulk", "key", 200)
+    rows = spark.range(4_000).selectExpr("id AS unit", "id AS key", "0 AS version")
+    for batch, partitions in [(rows, 8), (rows.where("key = 0"), 12)]:
+        table.upsert(batch)
+        assert (len(table.stored.folders()), table.read().count()) == (partitions, 4_000)
 
 
 def test_partitions_split_as_they_grow_even_within_one_group(spark, output_dir):
@@ -36,7 +49,7 @@ def test_partitions_split_as_they_grow_even_within_one_group(spark, output_dir):
         table.upsert(frame(spark, COLUMNS, [(*key, v) for key, v in batch.items()]), "version")
         expected |= {key: max(version, expected.get(key, 0)) for key, version in batch.items()}
     assert bag(table.read()) == Counter((*key, version) for key, version in expected.items())
-    assert max(bag(table.stored.read(), RANGE).values()) < 1.5 * 200
+    assert max(bag(table.stored.read(), RANGE).values()) <= 200
 
     nearby = table.read_groups(frame(spark, COLUMNS, [(7, 0, 0)]))
     assert bag(nearby.where("unit = 7")) == bag(table.read().where("unit = 7"))
