@@ -35,6 +35,7 @@ TABLE_SETS = {
 NAME_LENGTH = 200
 UNSAFE = r"[^A-Za-z0-9_]"
 
+POINTER = "current.json"
 # The folders of a table's partitioned and other parts.
 SLICES, WHOLE = "slices", "whole"
 # The partition columns that tell the parts in these apart, and the appends.
@@ -74,8 +75,12 @@ class Place(NamedTuple):
     @property
     def arrivals(self) -> str:
         """A pattern for the delivery and all appends."""
-        paths = (path.removeprefix(f"{self.root}/") for path in (self.delivery, self.append("*")))
-        return f"{self.root}/{{{','.join(paths)}}}"
+        return self.any_of(self.delivery, self.append("*"))
+
+    def any_of(self, *patterns: str) -> str:
+        """One pattern for several in this warehouse."""
+        relative = (pattern.removeprefix(f"{self.root}/") for pattern in patterns)
+        return f"{self.root}/{{{','.join(relative)}}}"
 
     def new_part(self) -> str:
         """An unused path for rows of any slices."""
@@ -89,7 +94,7 @@ class Place(NamedTuple):
     def pointer(self) -> str:
         """The file that names the table's current folders."""
         sets = (name for name, members in TABLE_SETS.items() if self.name in members)
-        return f"{self.root}/{_escaped(next(sets, self.name))}/current.json"
+        return f"{self.root}/{_escaped(next(sets, self.name))}/{POINTER}"
 
     @property
     def claims(self) -> str:

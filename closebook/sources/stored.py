@@ -84,10 +84,10 @@ class StoredTable:
         """The name of a catalog view that shows the table as it is whenever it is read.
 
         The view reads the pointer, so it follows jobs in any session or application. A table that
-        has none yet gets one, unless ``prepare`` is off because the folder is only to be read. The
-        view then follows the jobs that share its catalog, and after their first change all others.
+        has none yet gets one, unless ``prepare`` is off because its one folder is only to be read.
+        Such a view prunes less until a job that shares its catalog changes the table.
         """
-        if prepare and not published(self.spark, self.places[:1]):
+        if (prepare or len(self.places) > 1) and not published(self.spark, self.places[:1]):
             switch({self: self.base()})
         return create_table_view(self.spark, self.places, self.contents(), self.sliced_by)
 

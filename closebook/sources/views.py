@@ -17,13 +17,13 @@ from pyspark.sql.types import StructType
 from closebook.functions.text import backticked, sql_text
 from closebook.sources import files
 from closebook.sources.contents import Contents, published
-from closebook.sources.layout import APPEND, OTHER_SLICES, PART, SLICES, WHOLE, Place
+from closebook.sources.layout import APPEND, OTHER_SLICES, PART, POINTER, SLICES, WHOLE, Place
 
 PART_IN_PATH = rf"/{PART}=(p[0-9a-f]+)"
 ENTRY = "struct<folders: array<array<string>>, absorbed: array<bigint>, rewritten: boolean>"
 
 
-def _state(place: Place) -> str:
+def _state(place: Place, pattern: str) -> str:
     """A scalar subquery of the table's entry. Spark runs it once however often it is named."""
     return f"""(
         SELECT struct(
@@ -32,7 +32,7 @@ def _state(place: Place) -> str:
         )
         FROM (
             SELECT from_json(value, 'map<string, {ENTRY}>')[{sql_text(place.name)}] AS entry
-            FROM text.{backticked(files.literal(place.pointer))}
+            FROM text.{backticked(pattern)} WHERE _metadata.file_name = '{POINTER}'
         )
     )"""
 
@@ -48,7 +48,7 @@ def _followed(
     spark: SparkSession, places: Sequence[Place], contents: Contents, sliced_by: str | None
 ) -> Iterator[tuple[str, str]]:
     """Each path that has or may get rows of the table, with the condition for them to count."""
-    own, state = places[0], _state(places[0])
+    own, state = places[0], _state(places[0], files.literal(places[0].pointer))
     areas = {WHOLE: ""} | ({SLICES: f"/{sliced_by}={OTHER_SLICES}"} if sliced_by else {})
     for area, partition in areas.items():
         _declare(spark, f"{own.folder}/{area}/{PART}=none{partition}", contents.schema)
@@ -64,13 +64,35 @@ def _followed(
             yield path, f"array_contains({state}.parts, '{re.search(PART_IN_PATH, path)[1]}')"
 
 
+def _awaited(place: Place) -> tuple[str, str]:
+    """A pattern and a condition for a table that has no pointer or folders yet, and may get them.
+
+    Spark refuses a path that matches nothing, so both patterns take in what has arrived. Parts are
+    then no partitions, and superseded ones are filtered instead of pruned.
+    """
+    arrived, path = (place.delivery, place.append("*")), "_metadata.file_path"
+    state = _state(place, place.any_of(*arrived, place.pointer))
+    part = f"regexp_extract({path}, {sql_text(PART_IN_PATH)})"
+    append = f"try_cast(regexp_extract({path}, '/{APPEND}=([0-9]+)/') AS bigint)"
+    parts = f"{place.folder}/{WHOLE}/*", f"{place.folder}/{SLICES}/*/*"
+    counts = f"""
+        CASE WHEN {state} IS NULL THEN true
+             WHEN {part} != '' THEN array_contains({state}.parts, {part})
+             ELSE coalesce({append} > {state}.absorbed[0], NOT {state}.rewritten) END
+    """
+    return place.any_of(*arrived, *parts), counts
+
+
 def create_table_view(
     spark: SparkSession, places: Sequence[Place], contents: Contents, sliced_by: str | None
 ) -> str:
-    """Define the view and return its name. Without a pointer of its own it names fixed paths."""
+    """Define the view and return its name. Nothing is written for a table without a pointer."""
     if published(spark, places[:1]):
-        sources = list(_followed(spark, places, contents, sliced_by))
-    elif not (sources := [(path, "true") for path in contents.paths()]):
+        followed = _followed(spark, places, contents, sliced_by)
+        sources = [(files.literal(path), condition) for path, condition in followed]
+    elif contents.arrived:
+        sources = [_awaited(places[0])]
+    else:
         raise FileNotFoundError(f"no table {places[0].name} in {[p.root for p in places]}")
     columns = ", ".join(
         f"try_cast({name} AS {field.dataType.simpleString()}) AS {name}"
@@ -79,8 +101,8 @@ def create_table_view(
         for field, name in zip(contents.schema, map(backticked, contents.schema.names))
     )
     scans = (
-        f"SELECT {columns} FROM parquet.{backticked(files.literal(path))} WHERE {condition}"
-        for path, condition in sources
+        f"SELECT {columns} FROM parquet.{backticked(pattern)} WHERE {condition}"
+        for pattern, condition in sources
     )
     spark.sql(f"CREATE OR REPLACE VIEW {places[0].view} AS {' UNION ALL '.join(scans)}")
     return places[0].view

@@ -198,9 +198,13 @@ def test_of_racing_switches_one_wins_and_racing_appends_all_count(spark, table):
     assert bag(table.read()) == {("A", 9): 4}
 
 
-@pytest.mark.parametrize("trial", [False, True], ids=["in place", "from another warehouse"])
+@pytest.mark.parametrize(
+    "trial, prepare",
+    [(False, True), (False, False), (True, True)],
+    ids=["in place", "without writing", "from another warehouse"],
+)
 def test_a_view_defined_once_follows_jobs_that_know_nothing_of_it(
-    spark, tmp_path, output_dir, monkeypatch, trial
+    spark, tmp_path, output_dir, monkeypatch, trial, prepare
 ):
     def rows(*sources):
         return frame(spark, "kpi_results", [{"sources": name, "amount": 1} for name in sources])
@@ -210,7 +214,7 @@ def test_a_view_defined_once_follows_jobs_that_know_nothing_of_it(
         Warehouse(spark, data_dir, data_dir).table("kpi_results").append_once(rows("B"), "load")
         Warehouse(spark, data_dir, data_dir).table("kpi_results").append(rows("C"))
     folders = data_dir, output_dir if trial else data_dir
-    view = Warehouse(spark, *folders).table("kpi_results").view()
+    view = Warehouse(spark, *folders).table("kpi_results").view(prepare)
     table = Warehouse(spark.newSession(), *folders).table("kpi_results")
     # As in an application with a catalog of its own.
     monkeypatch.setattr(table.spark.catalog, "tableExists", lambda name: False)
