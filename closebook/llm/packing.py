@@ -1,10 +1,11 @@
 """Packing documents into training sequences of fixed length, with little padding.
 
 Pieces are dealt by hash into groups of bounded size, each a fair mix of all lengths, and every
-group is packed on its own in one shuffle. No source, text, id or length can make a group hot.
+group is packed by a task of its own. No source, text, id or length can make a group hot.
 """
 
 import math
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.llm.arrays import bounds_of, owners
-from closebook.llm.batches import BYTES_PER_ROW
+from closebook.llm.batches import BYTES_PER_ROW, Batches
 from closebook.llm.bin_search import pack_sizes
 from closebook.llm.corpus import whole_text
 from closebook.llm.pieces import cut_pieces
@@ -47,23 +48,25 @@ def pack_pieces(
     dealt = pieces.select(F.struct("*").alias("row"), draw.alias("draw"))
     dealt = dealt.select("*", F.col("row.length"), F.pmod("draw", groups).alias("group"))
 
-    def pack(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
+    def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        group = pa.Table.from_batches(batches)
         order = np.argsort(group["draw"].to_numpy())
         lengths = group["length"].to_numpy()[order]
         bins = pack_sizes(lengths.tolist(), capacity, sweeps)
         items, counts = np.fromiter(chain.from_iterable(bins), int), list(map(len, bins))
         number, before = owners(counts), bounds_of(lengths[items])[:-1]
         back = np.argsort(order[items])
-        return pa.table(
-            {
-                "row": group["row"],
-                "sequence_id": (key[0].as_py() << 32 | number)[back],
-                "offset": (before - before[bounds_of(counts)[number]])[back],
-            }
-        )
+        placed = {
+            "row": group["row"],
+            "sequence_id": (group["group"][0].as_py() << 32 | number)[back],
+            "offset": (before - before[bounds_of(counts)[number]])[back],
+        }
+        yield from pa.table(placed).to_batches()
 
     schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    packed = dealt.groupBy("group").applyInArrow(pack, schema)
+    packed = dealt.repartitionById(groups, F.col("group").cast("int")).mapInArrow(pack, schema)
     return packed.select("row.*", "sequence_id", "offset")
 
 
@@ -81,7 +84,8 @@ def pack_documents(
 def training_sequences(packed: DataFrame) -> DataFrame:
     """Each ``sequence_id`` with its ``ids`` joined, and its pieces' ``doc_ids`` and ``offsets``.
 
-    A sequence has no more pieces than tokens, so these groups are small.
+    A sequence has no more pieces than tokens, so these groups are small. Null ids stay in
+    ``doc_ids``, an empty table gives no rows, and other columns are ignored.
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
