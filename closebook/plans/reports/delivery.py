@@ -8,6 +8,7 @@ from closebook.plans.reports.traffic_lights import PLACE
 from closebook.sources.catalog import quoted
 from closebook.sources.warehouse import Warehouse
 
+CHART_VIEW = "chart_measures"
 # Each chart measure, with the KPI key and the scenario of the cells it shows.
 CHART_MEASURES = {
     "sales_proj_chart_orderbook": ("50030010", "Actual"),
@@ -65,8 +66,8 @@ def measure_pivot_view(
     writes nothing to a warehouse in which the cells have never been published.
     """
     cells = Warehouse(spark, data_dir, output_dir or data_dir).table("report_cells")
-    create_chart_view(spark, "chart_measures", table or cells.view(prepare=output_dir is not None))
-    return spark.table("chart_measures")
+    create_chart_view(spark, CHART_VIEW, table or cells.view(prepare=output_dir is not None))
+    return spark.table(CHART_VIEW)
 
 
 def latest_report_export(
