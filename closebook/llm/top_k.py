@@ -3,7 +3,8 @@
 Candidates are dealt by hash into shards and queries into blocks, both of bounded size, so neither
 a common vector nor a common id makes a task large. A task searches one shard for one block. Shards
 are searched in waves that grow eightfold. After each wave a query's kth best score is shared with
-all later shards, whose trees prune by it from the start and return only what reaches it.
+all later shards, whose trees prune by it from the start and return only what reaches it. Waves stop
+growing once one shuffles about twice the candidates, which bounds the disk that the search needs.
 """
 
 import math
@@ -23,7 +24,9 @@ from closebook.operators.reshape import no_rows
 from closebook.sources.scratch import Written, materialize
 
 # The most that a shard, and a block of queries, take as a matrix.
-TILE_BYTES = 4 << 20
+TILE_BYTES = 32 << 20
+# Shards are made smaller to use all cores, but not so small that no tree is left.
+FEWEST_LEAVES = 8
 WAVE_GROWTH = 8
 TILE = ["shard", "block"]
 
@@ -38,10 +41,10 @@ def _numbered(space: Workspace, rows: DataFrame, kind: str) -> Written:
     return space.write(usable, width=F.greatest(F.max(F.size("vector")), F.lit(1)))
 
 
-def _waves(shards: int) -> Iterator[range]:
+def _waves(shards: int, largest: int) -> Iterator[range]:
     done = 0
     while done < shards:
-        wave = range(done, min(shards, max(1, done * WAVE_GROWTH)))
+        wave = range(done, min(shards, done + largest, max(1, done * WAVE_GROWTH)))
         yield wave
         done = wave.stop
 
@@ -117,11 +120,13 @@ def top_inner_products(
         asked, offered = (_numbered(space, side, kind) for side in (queries, candidates))
         width = max(asked.metrics["width"], offered.metrics["width"])
         blocks = math.ceil(asked.count * 8 * (width + 2 * k) / tile_bytes)
-        shards = math.ceil(offered.count * 8 * width / tile_bytes) if blocks else 0
+        cores = space.spark.sparkContext.defaultParallelism
+        for_cores = min(cores, offered.count / (FEWEST_LEAVES * leaf_size))
+        shards = math.ceil(max(offered.count * 8 * width / tile_bytes, for_cores)) if blocks else 0
         sizes = dict(k=k, width=width, leaf_size=leaf_size, schema=arrow_schema(columns))
 
         best = no_rows(space.spark, f"{columns}, rank int")
-        for wave in _waves(shards):
+        for wave in _waves(shards, largest=math.ceil(max(shards, cores) / max(blocks, 1))):
             best = space.advance(best) if wave.start else best
             floors = best.where(F.col("rank") == k).select("row", F.col("score").alias("floor"))
             asking = asked.rows.join(floors, "row", "left").withColumn("block", _dealt(blocks))
