@@ -188,10 +188,18 @@ def _by_tile(tiles: DataFrame) -> DataFrame:
     return tiles.repartition(*TILE).sortWithinPartitions(*TILE, "asks")
 
 
+def _earlier_bands(batch: pa.RecordBatch, band: np.ndarray) -> np.ndarray:
+    """Codes in which two rows agree just where they share a band before that of their bucket."""
+    bands = _registers(batch).view(f"V{2 * BAND_REGISTERS}")
+    codes = np.unique(bands, return_inverse=True)[1].reshape(bands.shape)
+    own = ~np.arange(len(band))[:, None]
+    return np.where(np.arange(BANDS) < band[:, None], codes, own).astype(np.int32)
+
+
 def _contenders(tiles: DataFrame, similarity: float) -> DataFrame:
     """Each tile's nodes with a plausible partner in another component.
 
-    A pair counts only in the first band that its nodes share.
+    A pair is estimated once, in the first band that its nodes share.
     """
 
     def compare(batches: Batches) -> Iterator[Columns]:
@@ -200,15 +208,16 @@ def _contenders(tiles: DataFrame, similarity: float) -> DataFrame:
                 batch[name].to_numpy(zero_copy_only=False)
                 for name in ("asks", "stray", "node", "root", "band", "reach", "n_shingles")
             )
-            bands, group = _registers(batch).view(f"V{2 * BAND_REGISTERS}"), owners(np.diff(bounds))
+            earlier, group = _earlier_bands(batch, band), owners(np.diff(bounds))
             contends = np.zeros(batch.num_rows, bool)
             for left, right in _row_pairs(bounds[group], row_sums(~asks, bounds)[group] * asks):
                 apart = (root[left] != root[right]) & (~stray[right] | (node[left] < node[right]))
                 most_shared = np.minimum(reach[left], reach[right])
                 apart &= _enough(most_shared, size[left] + size[right], similarity)
-                left, right, _ = _plausible(batch, left[apart], right[apart], similarity)
-                here = (bands[left] == bands[right]).argmax(axis=1) == band[left]
-                contends[left[here]] = contends[right[here]] = True
+                left, right = left[apart], right[apart]
+                here = (earlier[left] != earlier[right]).all(axis=1)
+                left, right, _ = _plausible(batch, left[here], right[here], similarity)
+                contends[left] = contends[right] = True
             yield batch.filter(contends)
 
     columns = "bucket long, row long, column long, asks boolean, node long, root long"
