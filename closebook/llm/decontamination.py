@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.arrays import binary_column, bounds_of, owners, ranges, slabs
 from closebook.llm.batches import Batches, Columns, by_size, map_batches, map_texts
+from closebook.llm.bloom import MOST_FILTER_BYTES, bloom_filter
 from closebook.llm.corpus import (
     DOCUMENT,
     DOCUMENT_COLUMNS,
@@ -34,7 +35,6 @@ from closebook.llm.workspace import workspace
 from closebook.sources.scratch import Written, materialize
 
 ERROR_RATE = 0.2
-FILTER_BYTES = 32 << 20
 FILTER_BYTES_PER_PIECE = 64
 
 # A piece is looked for by so many of its first words, which bounds the lengths of runs to hash.
@@ -88,39 +88,17 @@ def _pieces(items: DataFrame, error_rate: Fraction) -> DataFrame:
     return map_texts(items, cut, columns)
 
 
-def _filter_places(keys: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of each key in a Bloom filter, and its four bits there."""
-    bits = [np.uint64(1) << (keys >> shift & 63) for shift in (8, 14, 20, 26)]
-    return _filter_cells(keys, cells), np.bitwise_or.reduce(bits)
-
-
-def _filter_cells(keys: np.ndarray, cells: int) -> np.ndarray:
-    return ((keys >> 32) * np.uint64(cells) >> 32).view(np.int64)
-
-
 def _hits(texts: DataFrame, pieces: Written, filter_bytes: int) -> DataFrame:
     """The ``key`` and place of every run of words that may be a piece."""
-    cells = min(pieces.count * FILTER_BYTES_PER_PIECE, filter_bytes) // 8 or 1
+    size = min(pieces.count * FILTER_BYTES_PER_PIECE, filter_bytes)
+    maybe_pieces = bloom_filter(pieces.rows, "key", size)
     lengths = [n for n in range(1, KEY_WORDS + 1) if pieces.metrics["lengths"] >> n & 1]
 
-    def place(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            cell, bits = _filter_places(batch["key"].to_numpy().view(np.uint64), cells)
-            yield dict(cell=cell, bits=bits)
-
-    placed = map_batches(pieces.rows.select("key"), place, "cell long, bits long")
-    filled, bits = placed.groupBy("cell").agg(F.bit_or("bits")).toArrow().columns
-    bloom = np.zeros(cells, np.uint64)
-    bloom[filled.to_numpy()] = bits.to_numpy().view(np.uint64)
-    shared = texts.sparkSession.sparkContext.broadcast(bloom)
-
     def search(batches: Batches) -> Iterator[Columns]:
         for batch in by_size(batches):
             words = plain_words(batch["text"])
             for keys in map(RollingHash(words.hashes()).grams, lengths):
-                at = np.flatnonzero(shared.value.take(_filter_cells(keys, cells)))
-                cell, bits = _filter_places(keys[at], cells)
-                at = at[shared.value[cell] & bits == bits]
+                at = maybe_pieces(keys)
                 rows = np.searchsorted(words.bounds, at, "right") - 1
                 yield identities(batch, rows) | dict(key=keys[at], at=at - words.bounds[rows])
 
@@ -172,7 +150,7 @@ def find_benchmark_items(
     docs: DataFrame,
     items: DataFrame,
     error_rate: float = ERROR_RATE,
-    filter_bytes: int = FILTER_BYTES,
+    filter_bytes: int = MOST_FILTER_BYTES,
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` where the document holds the item's ``text``.
 
