@@ -6,7 +6,7 @@ words. So the part that is broadcast has a fixed size, while the word counts sta
 grows with the corpus. Words are told apart by 64-bit hashes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -37,6 +37,10 @@ ENDING_BYTES = 3
 
 # Training takes long texts in step as runs of this many tokens, which changes no count.
 TRAINING_RUN = 128
+# The transfer matrices of so many runs stay in the cache, and cannot underflow in so many steps.
+RUNS_AT_ONCE = 256
+RESCALING_STEPS = 8
+
 SEED_TOKENS = 200
 FIRST_STAY_ODDS = 128
 
@@ -67,14 +71,19 @@ def _in_step(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     return order, symbols[bounds[order][ranges(0, alive)] + owners(alive)].astype(np.intp), alive
 
 
+def _emitted(model: Model, seen: np.ndarray, alive: np.ndarray) -> Iterator[np.ndarray]:
+    """Per step, the chance of each running sequence's symbol in each state."""
+    for start, stop in pairwise(accumulate(alive.tolist(), initial=0)):
+        yield model.emissions.take(seen[start:stop], axis=1)
+
+
 def _forward(
-    model: Model, seen: np.ndarray, alive: np.ndarray, ahead: np.ndarray
+    model: Model, steps: Iterable[np.ndarray], ahead: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """The scaled forward recursion: per step the state beliefs, emissions and scale factors."""
     onward = model.transitions.T.copy()
-    for start, stop in pairwise(accumulate(alive.tolist(), initial=0)):
-        emitted = model.emissions.take(seen[start:stop], axis=1)
-        belief = ahead[:, : stop - start] * emitted
+    for emitted in steps:
+        belief = ahead[:, : emitted.shape[1]] * emitted
         scale = belief.sum(axis=0)
         belief /= scale
         yield belief, emitted, scale
@@ -85,23 +94,26 @@ def log10_likelihoods(model: Model, symbols: np.ndarray, bounds: np.ndarray) ->
     """Each sequence's probability, summed over all paths of states."""
     order, seen, alive = _in_step(symbols, bounds)
     scales, done = np.empty(len(seen)), 0
-    for _, _, scale in _forward(model, seen, alive, model.start[:, None]):
+    for _, _, scale in _forward(model, _emitted(model, seen, alive), model.start[:, None]):
         scales[done : done + len(scale)] = scale
         done += len(scale)
     return np.bincount(order[ranges(0, alive)], np.log10(scales))
 
 
-def _transfers(model: Model, seen: np.ndarray, alive: np.ndarray) -> np.ndarray:
-    """Each run's chance of being seen and leading to each state, by its first; up to a factor."""
+def _transfers(model: Model, steps: list[np.ndarray], first: int) -> np.ndarray:
+    """For some runs from the ``first`` on, the chance of being seen and then leading to each state,
+    by the state that they begin in. Each run's chances are right up to a factor."""
     states, onward = len(model.start), model.transitions.T.copy()
-    transfers = np.repeat(np.eye(states)[:, :, None], alive[0], axis=2)
-    for start, stop in pairwise(accumulate(alive.tolist(), initial=0)):
-        running = transfers[:, :, : stop - start]
-        # Every state can follow every other, so one state's row tells the scale of all.
-        emitted = model.emissions.take(seen[start:stop], axis=1) / running[0].sum(axis=0)
-        stepped = onward @ (running * emitted[:, None]).reshape(states, -1)
-        running[:] = stepped.reshape(running.shape)
-    return transfers
+    own = [emitted[:, None, first : first + RUNS_AT_ONCE] for emitted in steps]
+    running, ended = np.repeat(np.eye(states)[:, :, None], own[0].shape[2], axis=2), []
+    for number, emitted in enumerate(own):
+        ended.append(running[:, :, emitted.shape[2] :].copy())
+        running = running[:, :, : emitted.shape[2]] * emitted
+        running = (onward @ running.reshape(states, -1)).reshape(running.shape)
+        if number % RESCALING_STEPS == 0:
+            # Every state can follow every other, so one state's row tells the scale of all.
+            running *= 1 / running[0].sum(axis=0)
+    return np.concatenate([running, *reversed(ended)], axis=2)
 
 
 def _across_cuts(model: Model, transfers: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -129,11 +141,12 @@ def expected_counts(
     number = ranges(0, runs)
     cuts = np.append(np.repeat(bounds[:-1], runs) + number * run, bounds[-1])
     order, seen, alive = _in_step(symbols, cuts)
-    transfers = _transfers(model, seen, alive)[:, :, np.argsort(order)]
-    ahead, after = _across_cuts(model, transfers, runs)
+    steps = list(_emitted(model, seen, alive))
+    transfers = [_transfers(model, steps, first) for first in range(0, len(order), RUNS_AT_ONCE)]
+    ahead, after = _across_cuts(model, np.dstack(transfers)[:, :, np.argsort(order)], runs)
     after, goes_on = after[:, order], np.roll(number, -1)[order] > 0
 
-    passes = list(_forward(model, seen, alive, ahead[:, order]))
+    passes = list(_forward(model, steps, ahead[:, order]))
     moves = np.zeros_like(model.transitions)
     for belief, emitted, scale in reversed(passes):
         running = slice(len(scale))

@@ -41,7 +41,8 @@ def test_cutting_long_texts_into_runs_changes_no_count():
     model = Model(draw.dirichlet([1] * 4), transitions, draw.dirichlet([50] * 3000, 4))
     symbols, bounds = draw.integers(0, 3000, 1700), np.array([0, 1000, 1001, 1257, 1700])
     uncut = expected_counts(model, symbols, bounds, run=1000)
-    assert expected_counts(model, symbols, bounds) == pytest.approx(uncut)
+    for run in (128, 3):
+        assert expected_counts(model, symbols, bounds, run) == pytest.approx(uncut)
     assert uncut[:, :5].sum() == pytest.approx(1700)
 
 
