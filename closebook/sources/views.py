@@ -21,10 +21,12 @@ from closebook.sources.layout import APPEND, OTHER_SLICES, PART, POINTER, SLICES
 
 PART_IN_PATH = rf"/{PART}=(p[0-9a-f]+)"
 ENTRY = "struct<folders: array<array<string>>, absorbed: array<bigint>, rewritten: boolean>"
+# What conditions call the entry and a row's file. Spark would plan each mention of a subquery anew.
+STATE, FILE = "_table_state", "_table_file"
 
 
 def _state(place: Place, pattern: str) -> str:
-    """A scalar subquery of the table's entry. Spark runs it once however often it is named."""
+    """A scalar subquery of the table's entry, which is null while there is no pointer."""
     return f"""(
         SELECT struct(
             transform(entry.folders, f -> regexp_extract(f[0], {sql_text(PART_IN_PATH)})) AS parts,
@@ -48,39 +50,41 @@ def _followed(
     spark: SparkSession, places: Sequence[Place], contents: Contents, sliced_by: str | None
 ) -> Iterator[tuple[str, str]]:
     """Each path that has or may get rows of the table, with the condition for them to count."""
-    own, state = places[0], _state(places[0], files.literal(places[0].pointer))
+    own = places[0]
     areas = {WHOLE: ""} | ({SLICES: f"/{sliced_by}={OTHER_SLICES}"} if sliced_by else {})
     for area, partition in areas.items():
         _declare(spark, f"{own.folder}/{area}/{PART}=none{partition}", contents.schema)
-        yield f"{own.folder}/{area}", f"array_contains({state}.parts, {PART})"
+        yield f"{own.folder}/{area}", f"array_contains({STATE}.parts, {PART})"
     _declare(spark, own.append(0), contents.schema)
     for at, place in enumerate(places):
         if files.matching(spark, place.append("*")):
-            yield place.appended, f"{APPEND} > {state}.absorbed[{at}]"
+            yield place.appended, f"{APPEND} > {STATE}.absorbed[{at}]"
         if place.delivery in contents.arrived:
-            yield place.delivery, f"NOT {state}.rewritten"
+            yield place.delivery, f"NOT {STATE}.rewritten"
     for path, *_ in contents.folders:
         if not path.startswith(f"{own.folder}/"):
-            yield path, f"array_contains({state}.parts, '{re.search(PART_IN_PATH, path)[1]}')"
+            yield path, f"array_contains({STATE}.parts, '{re.search(PART_IN_PATH, path)[1]}')"
+
+
+def _or_arrived(place: Place, *patterns: str) -> str:
+    """Spark refuses a path that matches nothing, so this pattern takes in what has arrived."""
+    return place.any_of(place.delivery, place.append("*"), *patterns)
 
 
 def _awaited(place: Place) -> tuple[str, str]:
     """A pattern and a condition for a table that has no pointer or folders yet, and may get them.
 
-    Spark refuses a path that matches nothing, so both patterns take in what has arrived. Parts are
-    then no partitions, and superseded ones are filtered instead of pruned.
+    Parts are no partitions in such a pattern, and superseded ones are filtered instead of pruned.
     """
-    arrived, path = (place.delivery, place.append("*")), "_metadata.file_path"
-    state = _state(place, place.any_of(*arrived, place.pointer))
-    part = f"regexp_extract({path}, {sql_text(PART_IN_PATH)})"
-    append = f"try_cast(regexp_extract({path}, '/{APPEND}=([0-9]+)/') AS bigint)"
+    part = f"regexp_extract({FILE}, {sql_text(PART_IN_PATH)})"
+    append = f"try_cast(regexp_extract({FILE}, '/{APPEND}=([0-9]+)/') AS bigint)"
     parts = f"{place.folder}/{WHOLE}/*", f"{place.folder}/{SLICES}/*/*"
     counts = f"""
-        CASE WHEN {state} IS NULL THEN true
-             WHEN {part} != '' THEN array_contains({state}.parts, {part})
-             ELSE coalesce({append} > {state}.absorbed[0], NOT {state}.rewritten) END
+        CASE WHEN {STATE} IS NULL THEN true
+             WHEN {part} != '' THEN array_contains({STATE}.parts, {part})
+             ELSE coalesce({append} > {STATE}.absorbed[0], NOT {STATE}.rewritten) END
     """
-    return place.any_of(*arrived, *parts), counts
+    return _or_arrived(place, *parts), counts
 
 
 def create_table_view(
@@ -88,9 +92,11 @@ def create_table_view(
 ) -> str:
     """Define the view and return its name. Nothing is written for a table without a pointer."""
     if published(spark, places[:1]):
+        state = _state(places[0], files.literal(places[0].pointer))
         followed = _followed(spark, places, contents, sliced_by)
         sources = [(files.literal(path), condition) for path, condition in followed]
     elif contents.arrived:
+        state = _state(places[0], _or_arrived(places[0], places[0].pointer))
         sources = [_awaited(places[0])]
     else:
         raise FileNotFoundError(f"no table {places[0].name} in {[p.root for p in places]}")
@@ -100,8 +106,9 @@ def create_table_view(
         else name
         for field, name in zip(contents.schema, map(backticked, contents.schema.names))
     )
+    known = f"SELECT *, {state} AS {STATE}, _metadata.file_path AS {FILE}"
     scans = (
-        f"SELECT {columns} FROM parquet.{backticked(pattern)} WHERE {condition}"
+        f"SELECT {columns} FROM ({known} FROM parquet.{backticked(pattern)}) WHERE {condition}"
         for pattern, condition in sources
     )
     spark.sql(f"CREATE OR REPLACE VIEW {places[0].view} AS {' UNION ALL '.join(scans)}")
