@@ -4,15 +4,13 @@ Documents with equal shingle sets become one node. Nodes that agree in a band of
 bucket; pairs in a bucket are estimated from their sketches, and the plausible ones are verified on
 their full sets. A large family of near copies would have too many pairs, so this takes two passes.
 The first links each node to its likeliest neighbour in each bucket, which joins most of a family.
-The second settles every pair of a bucket that is still in two components. Two such nodes can share
-only shingles that occur in more than one component, which rules many out exactly. The rest are
+The second settles every pair of a bucket that is still in two components. An exact prefix filter
+rules out the nodes that can have no such link, and bounds the others' partners by size. These are
 estimated and verified within tiles of bounded size, which pass on nodes and trees but never pairs.
 """
 
 from collections.abc import Iterator
-from fractions import Fraction
 from itertools import pairwise
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +40,7 @@ from closebook.llm.corpus import (
     unwrapped,
 )
 from closebook.llm.hashing import mix
+from closebook.llm.prefix_filter import enough, largest_partner, linkable_sets
 from closebook.llm.set_sketch import JointEstimate, shared_counts, shingle_sets, sketch_sets
 from closebook.llm.workspace import Workspace, workspace
 from closebook.operators.reshape import union_all
@@ -66,8 +65,6 @@ TILE = ["bucket", "row", "column"]
 PAIRS_AT_ONCE = 8192
 DIGEST = ["sum", "mixed_sum"]
 
-Sizes = TypeVar("Sizes", Column, np.ndarray)
-
 
 def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> Columns:
@@ -94,12 +91,6 @@ def _bucket_members(space: Workspace, nodes: DataFrame) -> DataFrame:
     return space.table(members.join(shared, "bucket", "left_semi"))
 
 
-def _enough(shared: Sizes, both_sizes: Sizes, similarity: float) -> Sizes:
-    """Whether two sets that share so many elements reach the similarity, in whole numbers."""
-    least, whole = Fraction(str(similarity)).as_integer_ratio()
-    return shared * (whole + least) >= both_sizes * least
-
-
 def _plausible(
     batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray, similarity: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,21 +136,6 @@ def _likeliest_neighbours(members: DataFrame, similarity: float) -> DataFrame:
     return map_batches(in_order, propose, "node long, other long").distinct()
 
 
-def _open_nodes(
-    space: Workspace, sets: DataFrame, roots: DataFrame, similarity: float
-) -> DataFrame:
-    """The nodes that might yet be linked to another component, each with its ``root`` and its
-    ``reach``: the number of its shingles that another component has too."""
-    rooted = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    size, shingle = F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    held = rooted.select("node", "root", size, "shingles").select("node", "root", "size", shingle)
-    holders = held.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("several"))
-    common = space.table(holders.where("several").select("shingle"))
-    counts = held.join(common, "shingle", "left_semi").groupBy("node", "root", "size").count()
-    could_link = _enough(F.col("count"), F.col("size") + F.col("count"), similarity)
-    return space.table(counts.where(could_link).withColumnRenamed("count", "reach"))
-
-
 def _tiles(space: Workspace, members: DataFrame, tile: int) -> DataFrame:
     """Set each bucket's strays, the nodes outside its largest component, against all its nodes."""
     load = F.sum(F.col("size") + SHINGLES_PER_NODE).alias("load")
@@ -188,6 +164,27 @@ def _by_tile(tiles: DataFrame) -> DataFrame:
     return tiles.repartition(*TILE).sortWithinPartitions(*TILE, "asks")
 
 
+def _pairs_by_size(
+    bounds: np.ndarray, asks: np.ndarray, size: np.ndarray, largest: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The asking and asked rows of each tile of which neither exceeds the other's ``largest``.
+
+    The rows that meet one of the two conditions are a run in some order; the shorter is listed.
+    """
+    tile, asked = owners(np.diff(bounds)), np.flatnonzero(~asks)
+    first, offset = np.searchsorted(tile[asked], tile), tile * 2 * (size.max() + largest.max())
+    orders, lengths = [], []
+    for value, limit in ((size, largest), (-largest, -size)):
+        keys = (offset + value)[asked]
+        orders.append(asked[keys.argsort()])
+        lengths.append(np.searchsorted(np.sort(keys), offset + limit, "right") - first)
+    rows, starts = np.concatenate(orders), first + np.argmin(lengths, axis=0) * len(asked)
+    for left, place in _row_pairs(starts, np.min(lengths, axis=0) * asks):
+        right = rows[place]
+        fitting = (size[left] <= largest[right]) & (size[right] <= largest[left])
+        yield left[fitting], right[fitting]
+
+
 def _earlier_bands(batch: pa.RecordBatch, band: np.ndarray) -> np.ndarray:
     """Codes in which two rows agree just where they share a band before that of their bucket."""
     bands = _registers(batch).view(f"V{2 * BAND_REGISTERS}")
@@ -208,12 +205,10 @@ def _contenders(tiles: DataFrame, similarity: float) -> DataFrame:
                 batch[name].to_numpy(zero_copy_only=False)
                 for name in ("asks", "stray", "node", "root", "band", "reach", "n_shingles")
             )
-            earlier, group = _earlier_bands(batch, band), owners(np.diff(bounds))
-            contends = np.zeros(batch.num_rows, bool)
-            for left, right in _row_pairs(bounds[group], row_sums(~asks, bounds)[group] * asks):
+            earlier, contends = _earlier_bands(batch, band), np.zeros(batch.num_rows, bool)
+            largest = largest_partner(reach, size, similarity).astype(np.int64)
+            for left, right in _pairs_by_size(bounds, asks, size, largest):
                 apart = (root[left] != root[right]) & (~stray[right] | (node[left] < node[right]))
-                most_shared = np.minimum(reach[left], reach[right])
-                apart &= _enough(most_shared, size[left] + size[right], similarity)
                 left, right = left[apart], right[apart]
                 here = (earlier[left] != earlier[right]).all(axis=1)
                 left, right, _ = _plausible(batch, left[here], right[here], similarity)
@@ -237,7 +232,7 @@ def _verified_in_tiles(contenders: DataFrame, similarity: float) -> DataFrame:
                 shingles = tile["shingles"].flatten().to_numpy()
                 shared = shared_counts(shingles, bounds_of(sizes), asked)
                 both_sizes = np.add.outer(sizes[:asked], sizes[asked:])
-                left, right = _enough(shared, both_sizes, similarity).nonzero()
+                left, right = enough(shared, both_sizes, similarity).nonzero()
                 ends.append(roots[[left, asked + right]])
             yield spanning_links(np.hstack(ends))
 
@@ -256,7 +251,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     both = pairs.join(sets, "node").join(sets.toDF("other", "other_shingles"), "other")
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     total = F.size("shingles").cast("long") + F.size("other_shingles")
-    return both.where(_enough(shared, total, similarity)).select("node", "other")
+    return both.where(enough(shared, total, similarity)).select("node", "other")
 
 
 def _roots(
@@ -276,7 +271,8 @@ def _roots(
     likely = _likeliest_neighbours(members.join(sketches, "node"), similarity)
     roots = components(space, _verified(likely, sets, similarity))
 
-    placed = members.join(_open_nodes(space, sets, roots, similarity), "node")
+    rooted = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = members.join(linkable_sets(space, rooted, similarity), "node")
     tiles = _tiles(space, space.table(placed), tile).join(sketches, "node")
     more = _verified_in_tiles(_contenders(tiles, similarity).join(sets, "node"), similarity)
     return components(space, roots.union(more))

@@ -100,3 +100,24 @@ def test_the_extreme_ids_are_not_taken_for_missing_ones(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("with_bare_template", [False, True])
+def test_texts_on_one_template_are_not_compared_in_all_pairs(
+    spark, monkeypatch, with_bare_template
+):
+    listed, row_pairs = spark.sparkContext.accumulator(0), near_duplicates._row_pairs
+
+    def counted(first, partners):
+        listed.add(int(partners.sum()))
+        return row_pairs(first, partners)
+
+    monkeypatch.setattr(near_duplicates, "NEIGHBOURS", 0)
+    monkeypatch.setattr(near_duplicates, "_row_pairs", counted)
+    template = prose(1, 120)
+    texts = [f"{template} {prose(10 + n, 16)}" for n in range(400)]
+    texts += [f"{text} again" for text in texts[:3]] + [template] * with_bare_template
+    found = near_duplicate_groups(documents(spark, numbered(texts)))
+    expected = groups_by_all_pairs(numbered(texts), 5)
+    assert bag(found, "doc_id", "n_shingles", "component_id", "kept") == expected
+    assert 0 < listed.value <= 2 * near_duplicates.BANDS * len(texts)
