@@ -1,5 +1,7 @@
 """Checks of the published KPI table."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from closebook.functions.amounts import TOTAL, total
 from closebook.functions.periods import quarter_of
 from closebook.functions.text import classify
 from closebook.operators.checks import column_violations, duplicate_keys, varies
+from closebook.operators.shares import in_shares
 from closebook.sources.codes import ALL_MARKETS, ALL_PRODUCTS, BUSINESS_UNIT, MARKET_GROUP
 from closebook.sources.warehouse import read_table
 
@@ -54,13 +57,14 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI keys published more than once, and whether their amounts, null included, conflict."""
-    return duplicate_keys(
-        read_table(spark, data_dir, "kpi_results"),
-        KPI_KEY,
+    duplicates = partial(
+        duplicate_keys,
+        keys=KPI_KEY,
         min_amount=F.min("amount"),
         max_amount=F.max("amount"),
         conflicting=varies("amount"),
     )
+    return in_shares(duplicates, KPI_KEY, read_table(spark, data_dir, "kpi_results"))
 
 
 def period_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
