@@ -6,6 +6,9 @@ however long the chains between. There is no limit on depth, and a lost executor
 
 The hops and the visited set are both partitioned by a hash of the node. A pass reads only the
 partitions that its frontier lies in, and adds to the visited set without rewriting it.
+
+All joins are merge joins. Nodes compress so well that Spark would take a large part of a graph for
+a small table, and gather it on the driver for a broadcast, pass after pass.
 """
 
 from itertools import count
@@ -53,7 +56,7 @@ class _ByNode:
 
 
 def _along(reached: DataFrame, hops: DataFrame) -> DataFrame:
-    arrived = reached.withColumnRenamed("node", "source").join(hops, "source")
+    arrived = reached.withColumnRenamed("node", "source").join(hops.hint("merge"), "source")
     return arrived.withColumn("distance", F.col("distance") + F.col("length"))
 
 
@@ -71,10 +74,11 @@ def _distances(arrivals: DataFrame, **counted: Column) -> DataFrame:
 def _contract(edges: DataFrame, seeds: DataFrame, needs_all: Column) -> tuple[DataFrame, DataFrame]:
     """The way to each node in a chain from the junction above it, and the hops into junctions."""
     inputs = edges.groupBy("node").agg(F.count("*").alias("edges"), F.min("source").alias("parent"))
-    links = inputs.where("edges = 1").join(seeds, "node", "left_anti").drop("edges")
+    links = inputs.where("edges = 1").join(seeds.hint("merge"), "node", "left_anti").drop("edges")
     chains = climb(links).selectExpr("top AS source", "node", "distance AS length")
-    into_junctions = lookup(edges, inputs, ["node"]).join(chains, "node", "left_anti")
-    heads = chains.toDF("head", "source", "depth")
+    counted = lookup(edges, inputs.hint("merge"), ["node"])
+    into_junctions = counted.join(chains.hint("merge"), "node", "left_anti")
+    heads = chains.toDF("head", "source", "depth").hint("merge")
     return chains, into_junctions.join(heads, "source", "left").select(
         F.coalesce("head", "source").alias("source"),
         "node",
@@ -101,7 +105,7 @@ def _walk(seeds: DataFrame, edges: DataFrame, needs_all: Column) -> DataFrame:
         if not visited.touched:
             best = _distances(visited.read(), distance=F.lit(True)).dropna(subset=["distance"])
             return best.union(_along(best, chains).select(*best.columns))
-        known = visited.read(visited.touched).join(visited.newest, PAIR, "left_semi")
+        known = visited.read(visited.touched).join(visited.newest.hint("merge"), PAIR, "left_semi")
         compared = _distances(known, distance=F.lit(True), before=F.col("step") < step)
         frontier = compared.where(~F.col("distance").eqNullSafe(F.col("before")))
         offers = _along(frontier, onward.read(visited.touched)).groupBy(*PAIR, "gate", "gates")

@@ -55,7 +55,8 @@ def climb(links: DataFrame, with_path: bool = False) -> DataFrame:
     state = write_new(links.withColumns(start), climbing=F.count_if(climbing))
     settled = [state.rows.where(~climbing)]
     while state.metrics["climbing"]:
-        targets = _as_targets(union_all([*settled[:-1], state.rows]), *carried)
+        # A broadcast would send all nodes through the driver in every pass.
+        targets = _as_targets(union_all([*settled[:-1], state.rows]), *carried).hint("merge")
         moved = state.rows.where(climbing).join(targets, "top", "left").withColumns(jump)
         state = write_new(moved.drop("above"), climbing=F.count_if(climbing))
         if state.metrics["climbing"] == state.count:
