@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebook.operators.keyed import lookup
+from closebook.operators.shares import in_shares
 from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import read_table
 
@@ -58,6 +59,17 @@ def _periods(figures: DataFrame) -> DataFrame:
     )
 
 
+def _by_period(rows: DataFrame) -> DataFrame:
+    """Series and time as one key, within which nulls are equal."""
+    return rows.withColumn("period", F.struct(*SERIES, *TIME)).drop(*SERIES, *TIME)
+
+
+def _with_periods(figures: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each distinct figure with what is known of its period."""
+    joined = figures.distinct().join(periods.hint("merge"), "period", "left")
+    return joined.select("period.*", *joined.drop("period").columns)
+
+
 def _expected() -> Column:
     """The yardstick that fits a figure best; for rival figures of a lone period, the smallest."""
     amount = F.col("amount").cast("double")
@@ -83,8 +95,8 @@ def anomaly_scores(results: DataFrame, threshold: float = ANOMALY_THRESHOLD) ->
     ``score_status`` is ``SCORED``, or else ``NO_AMOUNT`` or ``NOTHING_TO_COMPARE``, and then
     ``is_anomaly`` is null.
     """
-    figures = materialize(results.select(*SERIES, *TIME, "amount").distinct())
-    periods = materialize(_periods(figures))
+    figures = results.select(*SERIES, *TIME, "amount")
+    periods = materialize(in_shares(lambda rows: _periods(rows.distinct()), SERIES, figures))
     relative = F.percentile_approx(F.try_divide("usual", "level"), 0.5).alias("pooled")
     pooled = periods.where(F.col("periods") > BORROWED_PERIODS).groupBy(*KPI).agg(relative)
 
@@ -99,8 +111,8 @@ def anomaly_scores(results: DataFrame, threshold: float = ANOMALY_THRESHOLD) ->
         .otherwise("SCORED")
     )
     return (
-        lookup(figures, periods, [*SERIES, *TIME], nulls_match=True)
-        .transform(lookup, pooled, KPI, nulls_match=True)
+        in_shares(_with_periods, ["period"], _by_period(figures), _by_period(periods))
+        .transform(lookup, materialize(pooled), KPI, nulls_match=True)
         .withColumn("expected", _expected())
         .withColumn("score", deviation / F.greatest(spread, F.lit(SMALLEST_AMOUNT / 2 / threshold)))
         .withColumns({"is_anomaly": F.abs("score") > threshold, "score_status": status})
