@@ -26,7 +26,7 @@ GROUP_BITS, KEY_BITS = 31, 32
 ROWS_PER_PARTITION = 2_000
 
 # A bulk load makes about so many partitions at most, and later batches cut those that they touch.
-MOST_CUTS = 10_000
+MOST_CUTS = 1_000
 
 
 def _range_of(position: Column, starts: Sequence[int]) -> Column:
