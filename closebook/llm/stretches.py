op10 substring dedup: stop shuffling passages just to count them

Symptom: Removing repeated passages shuffled over seven times its input.
Evidence: On 0.10 GB, 68 of 746 MB went into counting the candidate passages per anchor (the short run of words they share) and joining that count back to their text.
Fix: Keep the number of uses that the first pass already counts per anchor. A passage is its anchor's only one when its copies equal those uses, so the count, the join and two scratch tables go.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 855 -> 919 s, shuffle 4.21 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.26 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 5251 -> 5000 s, shuffle 52.03 -> 35.49 GB, spill 0.00 -> 0.00 GB, read 39.37 -> 33.97 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 0.6 GB of input CPU 375 -> 497 s, shuffle 1.09 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.97 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -80,7 +80,8 @@ class WordSymbols:
 
 class Stretches(NamedTuple):
     """``places`` says where each variant occurs: its part, ``start`` there and ``length``.
-    ``variants`` has each one's ``text``, ``length``, number of ``copies`` and first place."""
+    ``variants`` has each one's ``text``, ``length``, number of ``copies`` and first place.
+    Both have the ``uses`` of the anchor, which are the copies of all its variants together."""
 
     places: DataFrame
     variants: DataFrame
@@ -159,11 +160,11 @@ def _fetch(parts: DataFrame, variants: DataFrame, symbols: type[Symbols]) -> Dat
                 part = {name: batch[name].take(rows[some]) for name in PART}
                 yield fields | part | dict(text=read.spell(starts[some], lengths[some]))
 
-    wanted = F.collect_list(F.struct(*VARIANT, "copies", "start", "length")).alias("wanted")
+    wanted = F.collect_list(F.struct(*VARIANT, "uses", "copies", "start", "length")).alias("wanted")
     by_part = variants.groupBy(*PART).agg(wanted)
     found = parts.join(by_part, PART).dropDuplicates(PART)
     place = f"{DOCUMENT_COLUMNS}, base int, start int"
-    columns = f"anchor long, content long, copies long, length int, text binary, {place}"
+    columns = f"anchor long, content long, uses long, copies long, length int, text binary, {place}"
     return map_batches(found, fetch, columns)
 
 
@@ -179,9 +180,8 @@ def shared_stretches(
     with workspace(space.spark) as first_pass:
         every = first_pass.table(_cut(parts, symbols, window, anchor_length))
         shared = every.groupBy("anchor").agg(F.sum("times").alias("uses")).where("uses > 1")
-        shared = first_pass.table(shared.select("anchor"))
-        places = space.table(every.join(shared, "anchor", "left_semi"))
+        places = space.table(every.join(first_pass.table(shared), "anchor"))
     first = F.min(F.struct(*PART, "start", "length")).alias("first")
-    counted = places.groupBy(*VARIANT).agg(F.sum("times").alias("copies"), first)
-    variants = _fetch(parts, counted.select(*VARIANT, "copies", "first.*"), symbols)
+    counted = places.groupBy(*VARIANT, "uses").agg(F.sum("times").alias("copies"), first)
+    variants = _fetch(parts, counted.select(*VARIANT, "uses", "copies", "first.*"), symbols)
     return Stretches(places, space.table(variants))

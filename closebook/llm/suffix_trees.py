@@ -76,16 +76,14 @@ def _words(text: Column, spaces: Column) -> Column:
     return F.call_function("substring_index", text, F.lit(" "), spaces)
 
 
-def _suffixes(space: Workspace, variants: DataFrame, min_words: int) -> DataFrame:
+def _suffixes(variants: DataFrame, min_words: int) -> DataFrame:
     """The suffixes that can begin a maximal repeat, with their ``first`` place and word ``before``.
 
     The later suffixes of an anchor's only variant cannot differ to the left, and are left out.
     """
-    rivals = space.table(variants.groupBy("anchor").count().where("count > 1"))
-    last = F.when(F.col("count").isNull(), 0).otherwise(F.col("length") - min_words)
+    last = F.when(F.col("copies") == F.col("uses"), 0).otherwise(F.col("length") - min_words)
     text, offset = F.col("text").cast("string"), F.col("offset")
-    marked = space.table(variants.join(rivals, "anchor", "left").withColumn("last", last))
-    return marked.withColumn("offset", F.explode(F.sequence(F.lit(0), "last"))).select(
+    return variants.withColumn("offset", F.explode(F.sequence(F.lit(0), last))).select(
         *VARIANT,
         "offset",
         F.struct(*DOCUMENT, (F.col("start") + offset).alias("start")).alias("first"),
@@ -160,7 +158,7 @@ def _repeats(
     anchor_words = -(-min_words * 2 // 5)
     stretches = shared_stretches(space, whole_documents(docs), WordSymbols, min_words, anchor_words)
     with workspace(space.spark) as trees:
-        suffixes = _suffixes(trees, stretches.variants, min_words)
+        suffixes = _suffixes(stretches.variants, min_words)
         groups, upper_nodes = _partition(trees, suffixes, min_words, capacity)
         repeats = space.table(union_all([_subtree_repeats(groups, min_words), *upper_nodes]))
     return stretches, repeats
