op10 substring dedup: build one-suffix subtrees where they lie

Symptom: Removing repeated passages shuffled the text of exact copies although it had nothing to meet in another task.
Evidence: On 0.10 GB, 258,974 of the 1,438,266 suffixes shuffled by prefix came from passages that share no window of words with a different passage.
Fix: Such a suffix is a whole subtree already. It now goes to the same tree builder straight from the scan, and only the others are counted and shuffled by prefix.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 855 -> 919 s, shuffle 4.21 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.26 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 5251 -> 5000 s, shuffle 52.03 -> 35.49 GB, spill 0.00 -> 0.00 GB, read 39.37 -> 33.97 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 0.6 GB of input CPU 375 -> 497 s, shuffle 1.09 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.97 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -76,12 +76,17 @@ def _words(text: Column, spaces: Column) -> Column:
     return F.call_function("substring_index", text, F.lit(" "), spaces)
 
 
+def _has_rivals() -> Column:
+    """Whether a variant's anchor has other variants too."""
+    return F.col("copies") < F.col("uses")
+
+
 def _suffixes(variants: DataFrame, min_words: int) -> DataFrame:
     """The suffixes that can begin a maximal repeat, with their ``first`` place and word ``before``.
 
     The later suffixes of an anchor's only variant cannot differ to the left, and are left out.
     """
-    last = F.when(F.col("copies") == F.col("uses"), 0).otherwise(F.col("length") - min_words)
+    last = F.when(_has_rivals(), F.col("length") - min_words).otherwise(0)
     text, offset = F.col("text").cast("string"), F.col("offset")
     return variants.withColumn("offset", F.explode(F.sequence(F.lit(0), last))).select(
         *VARIANT,
@@ -122,7 +127,17 @@ def _partition(
     return union_all([*groups, suffixes]), upper_nodes
 
 
-def _subtree_repeats(groups: DataFrame, min_words: int) -> DataFrame:
+def _subtrees(groups: DataFrame, lone: DataFrame) -> DataFrame:
+    """The suffixes, with those of one ``prefix`` side by side in the order of their first places.
+
+    An anchor's only variant shares no window with another. Its ``lone`` suffix is thus a whole
+    subtree already, and stays where it is.
+    """
+    gathered = groups.repartition("prefix").sortWithinPartitions("prefix", "first")
+    return union_all([gathered, lone.withColumn("prefix", F.col("content"))]).drop("first")
+
+
+def _subtree_repeats(subtrees: DataFrame, min_words: int) -> DataFrame:
     def search(batches: Batches) -> Iterator[Columns]:
         for batch, bounds in whole_groups(batches, "prefix"):
             # A variant with copies gets a second leaf, which makes it repeat as a whole.
@@ -143,10 +158,9 @@ def _subtree_repeats(groups: DataFrame, min_words: int) -> DataFrame:
             sizes = bounds_of(np.fromiter(map(len, members), np.int64))
             yield dict(length=depths, leaves=list_column(found, sizes))
 
-    groups = groups.withColumn("suffix", F.col("suffix").cast("binary"))
-    by_prefix = groups.repartition("prefix").sortWithinPartitions("prefix", "first").drop("first")
+    subtrees = subtrees.withColumn("suffix", F.col("suffix").cast("binary"))
     leaves = "leaves array<struct<anchor: long, content: long, offset: int>>"
-    nodes = map_batches(by_prefix, search, f"length int, {leaves}")
+    nodes = map_batches(subtrees, search, f"length int, {leaves}")
     found = nodes.select("length", F.posexplode("leaves"))
     return found.select("length", "col.*", (F.col("pos") == 0).alias("earliest"))
 
@@ -158,9 +172,10 @@ def _repeats(
     anchor_words = -(-min_words * 2 // 5)
     stretches = shared_stretches(space, whole_documents(docs), WordSymbols, min_words, anchor_words)
     with workspace(space.spark) as trees:
-        suffixes = _suffixes(stretches.variants, min_words)
+        suffixes = _suffixes(stretches.variants.where(_has_rivals()), min_words)
         groups, upper_nodes = _partition(trees, suffixes, min_words, capacity)
-        repeats = space.table(union_all([_subtree_repeats(groups, min_words), *upper_nodes]))
+        subtrees = _subtrees(groups, _suffixes(stretches.variants.where(~_has_rivals()), min_words))
+        repeats = space.table(union_all([_subtree_repeats(subtrees, min_words), *upper_nodes]))
     return stretches, repeats
 
 
