op10 substring dedup: shuffle only suffixes that can begin a repeat

Symptom: The shuffle into the suffix trees was the job's largest, because each passage went in once for every window of words in it.
Evidence: On 0.10 GB, 1,179,292 suffixes took 145 of 661 MB, while all trees together reported only 462,538 leaves.
Fix: Bring an anchor's passages together once and keep only the offsets whose window recurs, not always after the same word. An anchor too crowded for one task skips this filter. The prefix-partitioned trees still find every repeat.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 855 -> 919 s, shuffle 4.21 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.26 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 5251 -> 5000 s, shuffle 52.03 -> 35.49 GB, spill 0.00 -> 0.00 GB, read 39.37 -> 33.97 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 0.6 GB of input CPU 375 -> 497 s, shuffle 1.09 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.97 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -22,10 +22,12 @@ from closebook.llm.arrays import (
     flat_bytes,
     list_column,
     owners,
+    ranges,
     row_sums,
 )
 from closebook.llm.batches import Batches, Columns, map_batches, whole_groups
 from closebook.llm.corpus import DOCUMENT
+from closebook.llm.hashing import RollingHash
 from closebook.llm.maximal_repeats import maximal_repeats
 from closebook.llm.spans import REMOVAL_COLUMNS, cut_spans, mark, packed, packed_span
 from closebook.llm.stretches import (
@@ -76,19 +78,46 @@ def _words(text: Column, spaces: Column) -> Column:
     return F.call_function("substring_index", text, F.lit(" "), spaces)
 
 
-def _has_rivals() -> Column:
-    """Whether a variant's anchor has other variants too."""
-    return F.col("copies") < F.col("uses")
+def _compare_windows(variants: DataFrame, min_words: int) -> DataFrame:
+    """Give each variant the ``offsets`` of its windows that recur, not always after the same word.
 
+    Equal windows have equal anchors, so all occurrences of a window are in one batch.
+    """
 
-def _suffixes(variants: DataFrame, min_words: int) -> DataFrame:
-    """The suffixes that can begin a maximal repeat, with their ``first`` place and word ``before``.
-
-    The later suffixes of an anchor's only variant cannot differ to the left, and are left out.
+    def compare(batches: Batches) -> Iterator[Columns]:
+        for batch, _ in whole_groups(batches, "anchor"):
+            words, counts = WordSymbols(batch["text"]), batch["length"].to_numpy() - min_words + 1
+            rows, offsets = owners(counts), ranges(0, counts)
+            hashes, starts = words.hashes(), words.bounds[rows] + offsets
+            windows = RollingHash(hashes).runs(starts, starts + min_words)
+            _, first, window = np.unique(windows, return_index=True, return_inverse=True)
+            before = hashes[starts - 1]
+            turns = (offsets == 0) | (before != before[first[window]])
+            copied = (offsets == 0) & (batch["copies"].to_numpy()[rows] > 1)
+            begins = (np.bincount(window, 1 + copied) > 1) & (np.bincount(window, turns) > 0)
+            kept = begins[window]
+            found = list_column(offsets[kept], bounds_of(kept)[bounds_of(counts)])
+            yield dict(zip(batch.column_names, batch.columns), offsets=found)
+
+    by_anchor = variants.repartition("anchor").sortWithinPartitions("anchor")
+    return map_batches(by_anchor, compare, f"{variants.schema.toDDL()}, offsets array<int>")
+
+
+def _beginnings(rivals: DataFrame, min_words: int, capacity: int) -> DataFrame:
+    """The variants in which a maximal repeat can begin, with the ``offsets`` where it can.
+
+    An anchor that may have over ``capacity`` suffixes is too much for one task, and keeps them all.
     """
-    last = F.when(_has_rivals(), F.col("length") - min_words).otherwise(0)
+    crowded = F.col("uses") > capacity // min_words
+    compared = _compare_windows(rivals.where(~crowded), min_words).where(F.size("offsets") > 0)
+    every_offset = F.sequence(F.lit(0), F.col("length") - min_words)
+    return union_all([compared, rivals.where(crowded).withColumn("offsets", every_offset)])
+
+
+def _suffixes(variants: DataFrame) -> DataFrame:
+    """The suffixes at the variants' ``offsets``, with their ``first`` place and word ``before``."""
     text, offset = F.col("text").cast("string"), F.col("offset")
-    return variants.withColumn("offset", F.explode(F.sequence(F.lit(0), last))).select(
+    return variants.withColumn("offset", F.explode("offsets")).select(
         *VARIANT,
         "offset",
         F.struct(*DOCUMENT, (F.col("start") + offset).alias("start")).alias("first"),
@@ -171,10 +200,13 @@ def _repeats(
     """The stretches, and each repeat's leaves in them. One leaf has its ``earliest`` occurrence."""
     anchor_words = -(-min_words * 2 // 5)
     stretches = shared_stretches(space, whole_documents(docs), WordSymbols, min_words, anchor_words)
+    # The later suffixes of an anchor's only variant cannot differ to the left, and are left out.
+    alone = F.col("copies") == F.col("uses")
+    lone = stretches.variants.where(alone).withColumn("offsets", F.lit([0]))
     with workspace(space.spark) as trees:
-        suffixes = _suffixes(stretches.variants.where(_has_rivals()), min_words)
-        groups, upper_nodes = _partition(trees, suffixes, min_words, capacity)
-        subtrees = _subtrees(groups, _suffixes(stretches.variants.where(~_has_rivals()), min_words))
+        rivals = trees.table(_beginnings(stretches.variants.where(~alone), min_words, capacity))
+        groups, upper_nodes = _partition(trees, _suffixes(rivals), min_words, capacity)
+        subtrees = _subtrees(groups, _suffixes(lone))
         repeats = space.table(union_all([_subtree_repeats(subtrees, min_words), *upper_nodes]))
     return stretches, repeats
 
