@@ -9,6 +9,7 @@ from closebook.plans.forecast.load import published_forecast
 from closebook.plans.forecast.normalize import (
     COMPARABLE_SALES,
     COMPARABLE_SALES_LAST_YEAR,
+    GROUPING_ORDER,
     kpi_lines,
 )
 from closebook.sources.warehouse import read_table
@@ -26,7 +27,7 @@ def revisions(old: DataFrame, new: DataFrame) -> DataFrame:
         old.withColumn("is_new", F.lit(False))
         .unionByName(new.withColumn("is_new", F.lit(True)))
         .where(F.col("type_period").isin("ITM", "ITQ", "FY"))
-        .groupBy(*FIGURE)
+        .groupBy(*GROUPING_ORDER)
         .agg(
             F.when(F.every(is_new), "ADDED")
             .when(~F.some(is_new), "DROPPED")
@@ -35,6 +36,7 @@ def revisions(old: DataFrame, new: DataFrame) -> DataFrame:
             total(F.when(~is_new, amount)).alias("old_amount"),
             total(F.when(is_new, amount)).alias("new_amount"),
         )
+        .select(*FIGURE, "change_kind", "old_amount", "new_amount")
     )
     before, after = F.col("old_amount"), F.col("new_amount")
     differs = (F.col("change_kind") != "CHANGED") | ~before.eqNullSafe(after)

@@ -24,6 +24,10 @@ PRODUCT_NAMES = {"DLS001": "BS9001", "DLS004": "BS9003", "DLS005": "BS9002"}
 # Market unit P30011 plans this one item under P40005; its own lines of the item do not count.
 REBOOKED_ITEM = "192410_BA"
 
+# What tells a forecast's figures apart, in the order to group by. With the numbers first and the
+# texts that have few values last, shuffled rows agree in longer runs and compress better.
+GROUPING_ORDER = ["period_no", "fiscal_year", "oru", "mru", "code", "currency", "type_period"]
+
 
 def scenario_name(forecast: str) -> str:
     """The ``data_type`` that a forecast is published under."""
