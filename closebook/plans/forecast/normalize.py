@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.context import CURRENT_CLOSE, ReportingContext
-from closebook.functions.logic import is_true
+from closebook.functions.logic import constants, is_true
 from closebook.functions.periods import parse_period
 from closebook.functions.text import recode
 from closebook.operators.fiscal import sum_per_cell
@@ -60,6 +60,11 @@ def _market_unit(mapped_item: Column) -> Column:
     )
 
 
+def _labels(context: ReportingContext) -> dict[str, Column]:
+    """The columns that are the same in all rows of a forecast."""
+    return constants(data_type=scenario_name(context.working_forecast), type_of_calc="VAL")
+
+
 def kpi_lines(lines: DataFrame, codes: DataFrame, context: ReportingContext) -> DataFrame:
     """The lines that are loaded, under the warehouse's codes and not yet summed.
 
@@ -67,7 +72,7 @@ def kpi_lines(lines: DataFrame, codes: DataFrame, context: ReportingContext) ->
     loaded, and say in their code which year they came from.
     """
     items = code_list(codes, "forecast_kpi", mapped_item="code", kpi="mapped_to")
-    mapped_item, plan_rate = F.col("mapped_item"), at_plan_rate(context)
+    mapped_item, plan_rate, labels = F.col("mapped_item"), at_plan_rate(context), _labels(context)
     dated, year = parse_period(F.col("time_label")), context.calendar.load_year
     code = (
         F.when(plan_rate & (dated.fiscal_year == year), COMPARABLE_SALES)
@@ -82,20 +87,25 @@ def kpi_lines(lines: DataFrame, codes: DataFrame, context: ReportingContext) ->
             code.alias("code"),
             _market_unit(mapped_item).alias("oru"),
             recode(F.col("business"), PRODUCT_NAMES, F.col("business")).alias("mru"),
-            F.lit(scenario_name(context.working_forecast)).alias("data_type"),
+            labels["data_type"].alias("data_type"),
             F.when(plan_rate, year).otherwise(dated.fiscal_year).alias("fiscal_year"),
             dated.period_no.alias("period_no"),
             dated.type_period.alias("type_period"),
             F.when(plan_rate, "EUR").otherwise(F.col("currency")).alias("currency"),
-            F.lit("VAL").alias("type_of_calc"),
+            labels["type_of_calc"].alias("type_of_calc"),
             "amount",
         )
     )
 
 
 def normalize(lines: DataFrame, codes: DataFrame, context: ReportingContext) -> DataFrame:
-    """The loaded lines, summed to one row per KPI cell."""
-    return sum_per_cell(kpi_lines(lines, codes, context))
+    """The loaded lines, summed to one row per KPI cell.
+
+    The labels are put back after the sum, as Spark would hold and shuffle them with every cell.
+    """
+    recoded = kpi_lines(lines, codes, context)
+    cells = sum_per_cell(recoded.select(*GROUPING_ORDER, "amount"))
+    return cells.withColumns(_labels(context)).select(*recoded.columns)
 
 
 def forecast_normalize(

@@ -3,8 +3,10 @@
 import re
 from collections import Counter
 
+from closebook.context import ReportingContext
+from closebook.operators.fiscal import sum_per_cell
 from closebook.plans.forecast.analysis import FIGURE, revisions
-from closebook.plans.forecast.normalize import GROUPING_ORDER
+from closebook.plans.forecast.normalize import GROUPING_ORDER, kpi_lines, normalize
 from tests.support import bag, frame, plan
 
 FIGURES = (
@@ -39,3 +41,23 @@ def test_revisions_group_in_the_compact_order_and_keep_their_columns(spark):
             (*keyless, "CHANGED", 1, 3, 2),
         ]
     )
+
+
+def test_labels_stay_out_of_the_shuffle_and_reach_every_cell(spark):
+    sales = ("P30001", "X", "sales", "EUR", "2024.07", 2)
+    blank = (None, None, "sales", "USD", None, None)
+    unmapped = ("P30001", "X", None, "EUR_AOP_YR2", "2022.Q1", 3)
+    lines = frame(spark, "forecast_extract", [sales, sales, blank, blank, unmapped, ()])
+    codes = frame(spark, "master_codes", [("forecast_kpi", "sales", "Sales")] * 2)
+    august, scenario = ReportingContext.for_month(2024, 8), "BPC_RoFo(009.2024)"
+    found = normalize(lines, codes, august)
+    assert shuffle_keys(found) == GROUPING_ORDER
+    assert found.schema == sum_per_cell(kpi_lines(lines, codes, august)).schema
+    assert bag(found) == Counter(
+        [
+            ("Sales", "L30001", "X", scenario, 2024, 7, "ITM", "EUR", "VAL", 8),
+            ("Sales", None, None, scenario, None, None, None, "USD", "VAL", None),
+            (None, "L30001", "X", scenario, 2024, 1, "ITQ", "EUR", "VAL", 3),
+        ]
+    )
+    assert normalize(lines.limit(0), codes, august).collect() == []
